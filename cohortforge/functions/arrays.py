@@ -8,14 +8,18 @@ import numpy as np
 import pyarrow as pa
 
 # Intermediate matrices are kept to about this many entries, which bounds memory and suits the processor's cache.
-CHUNK_ENTRIES = 1 << 18
+CHUNK_ENTRIES = 1 << 17
+# A squared distance from a matrix product errs by less than this share of the squared extent of its inputs.
+PRODUCT_ERROR = 1e-13
+
+
+def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return whole(vectors).flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -24,9 +28,14 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def generator(*seeds: int) -> np.random.Generator:
+    """Random numbers that depend on nothing but ``seeds``, so that a retried task draws the same ones."""
+    return np.random.default_rng([len(seeds), *(int(seed) % 2**64 for seed in seeds)])
+
+
 def chunks(rows: int, width: int) -> Iterator[slice]:
-    """Slices of ``rows`` that keep a matrix ``width`` wide within ``CHUNK_ENTRIES``."""
-    step = max(CHUNK_ENTRIES // max(width, 1), 16)
+    """Slices of ``rows`` that keep a matrix ``width`` wide near ``CHUNK_ENTRIES``."""
+    step = max(CHUNK_ENTRIES // max(width, 1), 64)
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
@@ -34,17 +43,22 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...j,...j->...", vectors, vectors)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between all rows of two matrices, by one matrix product.
+def distance_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared Euclidean distances from successive slices of ``left`` to all of ``right``, by matrix products.
 
-    Fast, but only accurate relative to the spread of the rows. Use ``distances`` for numbers that are reported.
+    Fast, but only accurate to ``PRODUCT_ERROR``. Use ``distances`` for numbers that are reported.
     """
-    origin = right[0]
+    origin = right.mean(axis=0)
     left, right = left - origin, right - origin
     lifted_left = np.column_stack([left, squared_norms(left), np.ones(len(left))])
     lifted_right = np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right)])
-    squares = lifted_left @ lifted_right.T
-    return np.abs(squares, out=squares)
+    for rows in chunks(len(left), len(right)):
+        yield rows, lifted_left[rows] @ lifted_right.T
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All of ``distance_chunks`` as one matrix."""
+    return np.abs(np.concatenate([squares for _, squares in distance_chunks(left, right)]))
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,6 +66,30 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squared_norms(left - right))
 
 
+def entries_where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a sparse mask's true entries; several times faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of and distance to each vector's nearest centre. Close calls are measured exactly; ties go to the first."""
+    best = np.empty(len(vectors), np.int64)
+    extent = squared_norms(centres - centres.mean(axis=0)).max()
+    for rows, squares in distance_chunks(vectors, centres):
+        least = squares.min(axis=1, keepdims=True)
+        row, centre = entries_where(~(squares > least + 4 * PRODUCT_ERROR * (np.abs(least) + extent)))
+        if len(row) > len(squares):
+            order = np.lexsort((squared_norms(vectors[rows][row] - centres[centre]), row))
+            centre = centre[order[run_starts(row)]]
+        best[rows] = centre
+    return best, distances(vectors, centres[best])
+
+
+def sums_by(labels: np.ndarray, vectors: np.ndarray, groups: int) -> np.ndarray:
+    """The sum of the vectors with each label from 0 to ``groups - 1``."""
+    return np.column_stack([np.bincount(labels, column, groups) for column in vectors.T])
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])

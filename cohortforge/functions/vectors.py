@@ -16,8 +16,3 @@ def is_usable(vector: Column, width: int) -> Column:
 def has_direction(vector: Column) -> Column:
     """Whether the vector differs from zero, so that it has an angle to others."""
     return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
-
-
-def as_columns(vector: str, width: int, prefix: str) -> list[Column]:
-    """One column per entry, named ``<prefix>_0`` and so on."""
-    return [F.expr(f"{vector}[{i}] AS {prefix}_{i}") for i in range(width)]

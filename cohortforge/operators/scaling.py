@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortforge.config import PreparationOptions
 from cohortforge.operators.feature_table import FeatureTable, column_names, per_feature
 from cohortforge.operators.ordering import grouped_quantiles
+from cohortforge.operators.points import Points
 from cohortforge.operators.preparation import Prepared
 
 # A smaller spread is rounding noise on a constant feature.
@@ -44,9 +45,12 @@ class Scaler:
         )
         return F.expr(f"array({', '.join(entries)})")
 
-    def points(self, table: FeatureTable, *carried: Column | str) -> DataFrame:
-        """``customer_id``, the scaled ``vector`` and the carried columns."""
-        return table.frame.select("customer_id", self.vector().alias("vector"), *carried)
+    def vectors(self, table: FeatureTable) -> DataFrame:
+        """``customer_id`` and the scaled ``vector``."""
+        return table.frame.select("customer_id", self.vector().alias("vector"))
+
+    def points(self, table: FeatureTable, count: int | None = None) -> Points:
+        return Points.of(self.vectors(table), len(self.names), count)
 
     def long(self, table: FeatureTable) -> DataFrame:
         """The table's long form with ``center``, ``scale`` and ``scaled``."""

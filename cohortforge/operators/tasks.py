@@ -1,7 +1,7 @@
 """Running numpy kernels over the partitions and groups of a DataFrame.
 
 A kernel reads Arrow batches and yields dictionaries of columns. In such a dictionary a matrix becomes an array
-column, and a single number is repeated for every row.
+column, and a single value is repeated for every row.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortforge.functions.arrays import to_lists
-from cohortforge.session import task_slots
+from cohortforge.session import struct_of, task_slots
 
 # No task, and no collect, receives more partial results than this.
 FAN_IN = 64
@@ -45,9 +46,11 @@ def _batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([column(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def map_partitions(frame: DataFrame, kernel: Callable[[Batches], Iterable[dict]], schema: str | StructType) -> DataFrame:
+def map_partitions(
+    frame: DataFrame, kernel: Callable[[Batches], Iterable[dict]], schema: str | StructType
+) -> DataFrame:
     """Run ``kernel`` over the non-empty batches of each partition."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = struct_of(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
@@ -59,8 +62,8 @@ def map_partitions(frame: DataFrame, kernel: Callable[[Batches], Iterable[dict]]
 
 def add_columns(frame: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Add, or replace, the columns in ``schema`` with what ``kernel`` computes from each batch."""
-    added = StructType.fromDDL(schema)
-    kept = [field for field in frame.schema if field.name not in added.names]
+    added = struct_of(schema)
+    kept = [field for field in frame.schema.toNullable() if field.name not in added.names]
 
     def extend(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -69,25 +72,58 @@ def add_columns(frame: DataFrame, kernel: Callable[[pa.RecordBatch], dict], sche
     return map_partitions(frame, extend, StructType([*kept, *added]))
 
 
-def deal_out(frame: DataFrame, key: str, groups: int) -> DataFrame:
-    """Spread the groups numbered 0 to ``groups - 1`` evenly over the cluster, which hashing few keys would not."""
-    slots = task_slots(frame.sparkSession)
-    waves = min(max(groups // (slots * PARTITIONS_PER_SLOT), 1), PARTITIONS_PER_SLOT)
-    return frame.repartitionById(max(min(groups, slots * waves), 1), F.col(key))
-
-
 def map_groups(
-    frame: DataFrame, key: str, groups: int, kernel: Callable[[int, Batches], Iterable[dict]], schema: str
+    frame: DataFrame,
+    key: str,
+    groups: int,
+    kernel: Callable[[int, Batches], Iterable[dict]],
+    schema: str,
+    order: Iterable[str] = (),
 ) -> DataFrame:
-    """Run ``kernel(group, batches)`` for each numbered group. A group is streamed, not loaded as a whole."""
-    struct = StructType.fromDDL(schema)
+    """Run ``kernel(group, batches)`` for the groups numbered 0 to ``groups - 1``, each streamed in ``order``.
+
+    The groups are dealt out to partitions by number, because hashing few keys would leave some tasks idle.
+    """
+    struct = struct_of(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(group[0].as_py(), batches):
             yield _batch(columns, arrow_schema)
 
-    return deal_out(frame, key, groups).groupBy(key).applyInArrow(run, struct)
+    slots = task_slots(frame.sparkSession)
+    waves = min(max(groups // (slots * PARTITIONS_PER_SLOT), 1), PARTITIONS_PER_SLOT)
+    dealt = frame.repartitionById(max(min(groups, slots * waves), 1), F.col(key))
+    return dealt.sortWithinPartitions(key, *order).groupBy(key).applyInArrow(run, struct)
+
+
+def map_meetings(
+    hosts: DataFrame,
+    guests: DataFrame,
+    key: str,
+    groups: int,
+    kernel: Callable[[pa.Table, Batches], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """Run ``kernel(hosts, guests)`` for each numbered group that has hosts.
+
+    Unlike in a cogroup, only the hosts are held in memory. Any number of guests may stream past them.
+    """
+
+    def meet(_: int, batches: Batches) -> Iterator[dict]:
+        held, arrived = [], []
+        for batch in batches:
+            present = batch["_guest"].false_count
+            held.append(batch[:present])
+            if present < batch.num_rows:
+                arrived.append(batch[present:])
+                break
+        table = pa.Table.from_batches(held)
+        if table.num_rows:
+            yield from kernel(table, chain(arrived, batches))
+
+    everyone = hosts.selectExpr("*", "false AS _guest").unionByName(guests.selectExpr("*", "true AS _guest"), True)
+    return map_groups(everyone, key, groups, meet, schema, ["_guest"])
 
 
 def add_arrays(left: Summary, right: Summary) -> Summary:
@@ -113,15 +149,15 @@ def reduce_partitions(
     def summarise_partition(batches: Batches) -> Iterator[dict]:
         summary = merged(summarise(batches))
         if summary is not None:
-            yield {"part": TaskContext.get().partitionId(), "summary": [pickle.dumps(summary)]}
+            yield {"part": TaskContext.get().partitionId(), "summary": pickle.dumps(summary)}
 
     def merge_group(group: int, batches: Batches) -> Iterator[dict]:
-        parts = pa.Table.from_batches(batches).sort_by("part")["summary"]
-        yield {"part": group, "summary": [pickle.dumps(merged(pickle.loads(part.as_py()) for part in parts))]}
+        parts = (pickle.loads(part.as_buffer()) for batch in batches for part in batch["summary"])
+        yield {"part": group, "summary": pickle.dumps(merged(parts))}
 
     partials = map_partitions(frame, summarise_partition, _PARTIAL_SCHEMA)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         grouped = partials.withColumn("group", F.col("part") % partitions)
-        partials = map_groups(grouped, "group", partitions, merge_group, _PARTIAL_SCHEMA)
+        partials = map_groups(grouped, "group", partitions, merge_group, _PARTIAL_SCHEMA, ["part"])
     return merged(pickle.loads(summary) for _, summary in sorted(partials.collect()))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortforge.session import materialize
+from cohortforge.operators.retail import Retail
+from cohortforge.session import concurrently, materialize, store
 from cohortforge.sources import deliveries
 from cohortforge.sources.results import ResultFolder
 from cohortforge.sources.tables import read_table
@@ -27,6 +31,20 @@ def _load(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) ->
     return parsed.drop("rejected_text")
 
 
+def retail_from_lines(lines: Mapping[str, DataFrame], results: ResultFolder) -> Retail:
+    """The inputs of a run from the lines of each kind of file. Unreadable lines and files are quarantined."""
+
+    def load(kind: str) -> DataFrame:
+        if lines[kind].isEmpty():
+            raise FileNotFoundError(f"the delivery has no {kind} file")
+        parsed = materialize(deliveries.parse_lines(lines[kind], kind))
+        results.write_table(f"quarantine/{kind}", deliveries.unreadable_lines(parsed))
+        return store(deliveries.in_file_order(deliveries.readable_rows(parsed)))
+
+    tables = concurrently(results.spark, *(partial(load, kind) for kind in ("sales", "customers", "products")))
+    return Retail(*tables, repeated_ids=True)
+
+
 def load_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the sales files into one table, quarantine unreadable lines, and return every line's outcome."""
     return _load(spark, data_dir, "sales", out_dir)

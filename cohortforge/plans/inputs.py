@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.vectors import is_usable
+from cohortforge.operators.points import Points
 from cohortforge.operators.retail import Retail
 from cohortforge.sources.tables import VECTOR_WIDTH, read_table
 
@@ -19,6 +20,10 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shopper_vectors").where(is_usable(F.col("vector"), VECTOR_WIDTH))
 
 
+def read_points(spark: SparkSession, data_dir: str) -> Points:
+    return Points.of(read_vectors(spark, data_dir), VECTOR_WIDTH)
+
+
 def read_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reviewed customer's ``persona``, whatever the state of their vector."""
     return read_table(spark, data_dir, "shopper_vectors").select("customer_id", "persona").dropna()

@@ -12,6 +12,7 @@ from cohortforge.operators import feature_blocks as blocks
 from cohortforge.operators import preparation, scaling
 from cohortforge.operators.feature_table import per_feature
 from cohortforge.operators.features import build_features
+from cohortforge.operators.points import Points
 from cohortforge.operators.preparation import Prepared, capped, log_scale, prepare
 from cohortforge.plans.features import per_buyer
 from cohortforge.plans.inputs import read_retail
@@ -32,6 +33,12 @@ def default_model_input(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare(build_features(read_retail(spark, data_dir)).table)
 
 
+def default_points(spark: SparkSession, data_dir: str) -> Points:
+    """The scaled features of the default run."""
+    prepared = default_model_input(spark, data_dir)
+    return scaling.fit_standard(prepared.table).points(prepared.table, prepared.customers)
+
+
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = per_buyer(spark, data_dir, blocks.spending(), blocks.basket_sizes())
     return customers.select("customer_id", "monetary", "avg_ticket")

@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,14 +61,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``frame`` and compute some aggregates of it on the way, which saves a job of their own."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    stored, found = materialize_with(frame, rows=F.count("*"))
+    return stored, found["rows"]
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers skip the columns they don't need, and Spark knows its size."""
+    path = fresh_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+@cache
+def struct_of(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A local relation of a few rows, such as model parameters or scores."""
-    struct = StructType.fromDDL(schema)
+    struct = struct_of(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,9 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, table_path: str) -> bool:
-    """Whether a Spark write to this path ran to its end."""
-    return exists(spark, f"{table_path}/_SUCCESS")
+def stamps(table: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, size and time of last change of each file that a table reads."""
+    located = (_locate(table.sparkSession, unquote(uri)) for uri in sorted(table.inputFiles()))
+    statuses = (system.getFileStatus(location) for system, location in located)
+    return [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

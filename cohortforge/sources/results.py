@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.session import concurrently, fresh_folder
+from cohortforge.session import concurrently, fresh_folder, small_frame
 from cohortforge.sources import files
+from cohortforge.sources.stored import KeyedTable
 
 ISSUE_LOG = "logs/etl_issues"
 
@@ -55,6 +56,19 @@ class ResultFolder:
         if rows or files.exists(self.spark, self.path(name)):
             self.write_table(name, frame)
 
+    def read_table(self, name: str) -> DataFrame:
+        return self.spark.read.load(self.path(name), self.format, **(CSV_OPTIONS if self.format == "csv" else {}))
+
+    def empty_table(self, name: str) -> None:
+        self.write_if_any(name, small_frame(self.spark, [], "superseded boolean"), 0)
+
+    def write_or_empty_document(self, name, document):
+        if document or self.read_document(name):
+            self.write_document(name, document or {})
+
+    def keyed_table(self, name: str, key: str, schema: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key, schema)
+
     def replace_partitions(self, name: str, frame: DataFrame, column: str) -> DataFrame:
         """Replace the partitions of a Parquet table that ``frame`` has rows for, and return the whole table."""
         writer = frame.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")

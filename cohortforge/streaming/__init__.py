@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current."""
+"""Structured Streaming jobs.
+
+Each reads the files of an input table that it hasn't seen yet, updates its stored tables in ``out_dir`` and returns
+their state. Run again on the same ``out_dir``, it continues where it stopped.
+"""
