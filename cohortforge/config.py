@@ -2,122 +2,124 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
+from typing import Any
 
-EMBEDDINGS = ("none", "pca", "neighbors")
-CLUSTERERS = ("kmeans", "minibatch", "mixture", "spectral", "density")
 METRICS = ("euclidean", "cosine", "correlation")
-COVARIANCES = ("full", "diag")
-MIXTURE_CRITERIA = ("bic", "silhouette")
 TARGETS = ("monetary_recent_ratio", "recent_90d_monetary")
 OUTPUT_FORMATS = ("parquet", "csv")
 
 
-def _require(condition: bool, message: str) -> None:
-    if not condition:
-        raise ValueError(message)
+def _option(
+    default: object,
+    help: str,
+    choices: tuple = (),
+    least: float | None = None,
+    most: float | None = None,
+    flag: str | None = None,
+) -> Any:
+    """A field with its meaning, its allowed values and, if it differs from the name, its command-line flag."""
+    return field(default=default, metadata=dict(help=help, choices=choices, least=least, most=most, flag=flag))
 
 
-def _require_choice(name: str, value: object, choices: tuple) -> None:
-    _require(value in choices, f"{name} must be one of {choices}, not {value!r}")
+class _Checked:
+    def __post_init__(self) -> None:
+        for option in fields(self):
+            value, rules = getattr(self, option.name), option.metadata
+            if value is option.default or not rules:
+                continue
+            if rules["choices"] and value not in rules["choices"]:
+                raise ValueError(f"{option.name} must be one of {rules['choices']}, not {value!r}")
+            if rules["least"] is not None and not value >= rules["least"]:
+                raise ValueError(f"{option.name} must be at least {rules['least']}, not {value}")
+            if rules["most"] is not None and not value <= rules["most"]:
+                raise ValueError(f"{option.name} must be at most {rules['most']}, not {value}")
 
 
 @dataclass(frozen=True)
-class FeatureOptions:
-    """The chain's taxonomy and the windows and bands that features are measured in."""
-
-    # Values that get a share of their own. Anything else counts towards neither side of a share.
-    malls: tuple[str, ...] = ("MK", "TKO", "ST", "CYB")
-    categories: tuple[str, ...] = ("Electronics", "Clothing", "Groceries", "Books", "Toys")
-    payment_methods: tuple[str, ...] = ("Mobile Payment", "Credit Card", "Cash")
-    # How those values are grouped into features.
-    durable_categories: tuple[str, ...] = ("Electronics", "Toys")
-    fmcg_categories: tuple[str, ...] = ("Groceries", "Books")
-    clothing_categories: tuple[str, ...] = ("Clothing",)
-    cash_method: str = "Cash"
-    credit_method: str = "Credit Card"
-
-    recent_days: int = 90
-    price_bins: int = 4
-    flagged_categories: int = 3
+class FeatureOptions(_Checked):
+    """The chain's taxonomy, and the windows and bands that features are measured in.
+
+    A mall, category or payment method that isn't listed counts towards neither side of a share.
+    """
+
+    malls: tuple[str, ...] = _option(("MK", "TKO", "ST", "CYB"), "the malls that get a share")
+    categories: tuple[str, ...] = _option(
+        ("Electronics", "Clothing", "Groceries", "Books", "Toys"), "the categories that count; earlier ones win ties"
+    )
+    payment_methods: tuple[str, ...] = _option(("Mobile Payment", "Credit Card", "Cash"), "the methods that count")
+    durable_categories: tuple[str, ...] = _option(("Electronics", "Toys"), "the categories of durable_share")
+    fmcg_categories: tuple[str, ...] = _option(("Groceries", "Books"), "the categories of fmcg_share")
+    clothing_categories: tuple[str, ...] = _option(("Clothing",), "the categories of clothing_share")
+    cash_method: str = _option("Cash", "the method of pay_cash_share")
+    credit_method: str = _option("Credit Card", "the method of pay_credit_share")
+    recent_days: int = _option(90, "the greatest age of a recent invoice", least=0)
+    price_bins: int = _option(4, "the number of price bands", least=1)
+    flagged_categories: int = _option(3, "how many favourite categories get a flag of their own", least=0)
 
     def __post_init__(self) -> None:
-        _require(self.price_bins >= 1, "price_bins must be at least 1")
-        _require(bool(self.malls and self.categories), "list at least one mall and one category")
+        super().__post_init__()
+        if not (self.malls and self.categories):
+            raise ValueError("list at least one mall and one category")
 
 
 @dataclass(frozen=True)
-class PreparationOptions:
+class PreparationOptions(_Checked):
     """Which customers are modelled, and how their features are tamed, weighted and scaled."""
 
-    min_frequency: int = 1
-    drop_bottom_monetary_quantile: float = 0.0
-    log_monetary: bool = False
-    log_avg_ticket: bool = False
-    cap_percentile: float = 99.5
-    log_cap_percentile: float = 98.5
-    target: str | None = None
-    target_weight: float = 0.0
-    target_topk: int = 6
-    robust_scale: bool = False
-
-    def __post_init__(self) -> None:
-        _require_choice("target", self.target, (None, *TARGETS))
-        _require(0 <= self.drop_bottom_monetary_quantile <= 1, "drop_bottom_monetary_quantile must be from 0 to 1")
-        _require(0 <= self.cap_percentile <= 100, "cap_percentile must be from 0 to 100")
-        _require(0 <= self.log_cap_percentile <= 100, "log_cap_percentile must be from 0 to 100")
+    min_frequency: int = _option(1, "above 1, leave out customers with fewer visits")
+    drop_bottom_monetary_quantile: float = _option(0.0, "leave out those below this spend quantile", least=0, most=1)
+    log_monetary: bool = _option(False, "put total spend on a log scale")
+    log_avg_ticket: bool = _option(False, "cap the average ticket and put it on a log scale")
+    cap_percentile: float = _option(99.5, "where spend is capped on the plain scale", least=0, most=100)
+    log_cap_percentile: float = _option(98.5, "where values are capped before a log scale", least=0, most=100)
+    target: str | None = _option(None, "boost the features most correlated with this one", TARGETS)
+    target_weight: float = _option(0.0, "boosted features are multiplied by 1 plus this")
+    target_topk: int = _option(6, "how many features are boosted")
+    robust_scale: bool = _option(False, "scale by median and interquartile range instead of mean and deviation")
 
 
 @dataclass(frozen=True)
-class EmbeddingOptions:
+class EmbeddingOptions(_Checked):
     """The space in which customers are clustered."""
 
-    method: str = "none"
-    pca_variance: float = 0.9
-    dimensions: int = 10
-    neighbors: int = 50
-    min_dist: float = 0.1
-    metric: str = "cosine"
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        _require_choice("method", self.method, EMBEDDINGS)
-        _require_choice("metric", self.metric, METRICS)
-        _require(0 < self.pca_variance <= 1, "pca_variance must be above 0 and at most 1")
-        _require(self.dimensions >= 1, "dimensions must be at least 1")
-        _require(self.neighbors >= 2, "a neighbourhood holds the point itself and at least one other")
+    method: str = _option("none", "the space to cluster in", ("none", "pca", "neighbors"), flag="embedding")
+    pca_variance: float = _option(0.9, "pca: keep more than this share of the variance", least=0, most=1)
+    dimensions: int = _option(10, "neighbors: the number of coordinates", least=1)
+    neighbors: int = _option(50, "neighbors: the size of a neighbourhood, the customer included", least=2)
+    min_dist: float = _option(0.1, "neighbors: how tightly neighbours are packed", least=0, most=1)
+    metric: str = _option("cosine", "neighbors: the distance between customers", METRICS, flag="neighbor_metric")
+    seed: int = _option(42, "neighbors: the seed of the layout", flag="embedding_seed")
 
 
 @dataclass(frozen=True)
-class ClusterOptions:
+class ClusterOptions(_Checked):
     """The clustering algorithm, its search range and its own settings."""
 
-    algorithm: str = "kmeans"
-    kmin: int = 3
-    kmax: int = 8
-    seed: int = 42
-    starts: int = 50
-    max_iterations: int = 600
-    batch_size: int = 2048
-    mixture_covariance: str = "full"
-    mixture_starts: int = 5
-    mixture_ridge: float = 1e-6
-    mixture_criterion: str = "bic"
-    spectral_gamma: float | None = None
-    spectral_starts: int = 20
-    min_cluster_size: int = 30
-    min_samples: int = 10
-    density_metric: str = "euclidean"
-    keep_noise: bool = False
+    algorithm: str = _option(
+        "kmeans", "the algorithm", ("kmeans", "minibatch", "mixture", "spectral", "density"), flag="clusterer"
+    )
+    kmin: int = _option(3, "the fewest segments to try", least=1)
+    kmax: int = _option(8, "the most segments to try", least=1)
+    seed: int = _option(42, "the seed of the starts and samples")
+    starts: int = _option(50, "kmeans, minibatch: starts per K", least=1)
+    max_iterations: int = _option(600, "kmeans, minibatch: the most passes per start", least=1)
+    batch_size: int = _option(2048, "minibatch: customers per batch", least=1)
+    mixture_covariance: str = _option("full", "mixture: the shape of a component", ("full", "diag"))
+    mixture_starts: int = _option(5, "mixture: starts per K", least=1)
+    mixture_ridge: float = _option(1e-6, "mixture: added to every variance", least=0)
+    mixture_criterion: str = _option("bic", "mixture: what chooses K", ("bic", "silhouette"))
+    spectral_gamma: float | None = _option(None, "spectral: the affinity's decay; else 1 / median distance", least=0)
+    spectral_starts: int = _option(20, "spectral: k-means starts per K", least=1)
+    min_cluster_size: int = _option(30, "density: the smallest segment", least=2)
+    min_samples: int = _option(10, "density: the neighbour that measures a customer's isolation", least=1)
+    density_metric: str = _option("euclidean", "density: the distance between customers", METRICS)
+    keep_noise: bool = _option(False, "density: keep outliers as cluster -1 instead of giving them to the nearest")
 
     def __post_init__(self) -> None:
-        _require_choice("algorithm", self.algorithm, CLUSTERERS)
-        _require_choice("mixture_covariance", self.mixture_covariance, COVARIANCES)
-        _require_choice("mixture_criterion", self.mixture_criterion, MIXTURE_CRITERIA)
-        _require_choice("density_metric", self.density_metric, METRICS)
-        _require(1 <= self.kmin <= self.kmax, "the range of K must satisfy 1 <= kmin <= kmax")
-        _require(self.min_cluster_size >= 2, "min_cluster_size must be at least 2")
-        _require(self.min_samples >= 1, "min_samples must be at least 1")
+        super().__post_init__()
+        if self.kmin > self.kmax:
+            raise ValueError("kmin must not exceed kmax")
 
     @property
     def ks(self) -> range:
@@ -125,20 +127,17 @@ class ClusterOptions:
 
 
 @dataclass(frozen=True)
-class RunOptions:
+class RunOptions(_Checked):
     """Everything that decides the outcome of a run, and which extra reports it writes."""
 
     features: FeatureOptions = FeatureOptions()
     preparation: PreparationOptions = PreparationOptions()
     embedding: EmbeddingOptions = EmbeddingOptions()
     clustering: ClusterOptions = ClusterOptions()
-    stability_seeds: int = 0
-    neighbor_view: bool = False
-    explore_density: bool = False
-    output_format: str = "parquet"
-
-    def __post_init__(self) -> None:
-        _require_choice("output_format", self.output_format, OUTPUT_FORMATS)
+    stability_seeds: int = _option(0, "repeat the search under this many other seeds and compare", least=0)
+    neighbor_view: bool = _option(False, "also write a plane that keeps neighbours together")
+    explore_density: bool = _option(False, "also write a finer density clustering on the principal plane")
+    output_format: str = _option("parquet", "the format of the result tables", OUTPUT_FORMATS)
 
 
 RECIPES = {

@@ -28,7 +28,9 @@ def undated_rows(sales: DataFrame) -> DataFrame:
 
 def clean_invoices(sales: DataFrame) -> DataFrame:
     """The first validly dated copy of each invoice. A badly dated first copy doesn't hide a good later one."""
-    return first_per_key(dated_rows(sales), "invoice_no", "row_seq")
+    # Undated rows sort last and are dropped afterwards; a filter in front would parse every date a second time.
+    parsed = sales.withColumn("invoice_date", parse_date("invoice_date"))
+    return first_per_key(parsed, "invoice_no", F.isnull("invoice_date"), "row_seq").where("invoice_date IS NOT NULL")
 
 
 def rejected_invoices(sales: DataFrame) -> DataFrame:

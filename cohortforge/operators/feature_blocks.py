@@ -10,10 +10,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import FeatureOptions
+from cohortforge.functions.text import text_literal
 from cohortforge.operators.pricing import PriceBands
 
 # Added to the denominator of a ratio, so that a customer without spending or gaps gets 0.
@@ -31,7 +32,7 @@ class Block:
     """``features`` are SQL aggregates over baskets; ``measures`` are the extra basket columns they read."""
 
     features: dict[str, str]
-    measures: dict[str, Column] = field(default_factory=dict)
+    measures: dict[str, str] = field(default_factory=dict)
 
 
 def summarise(baskets: DataFrame, *blocks: Block) -> DataFrame:
@@ -53,8 +54,8 @@ def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def _units_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("units")).otherwise(0))
+def _units_where(condition: str) -> str:
+    return f"sum(IF({condition}, units, 0))"
 
 
 def recency(reference_date: date | None) -> Block:
@@ -115,9 +116,8 @@ def recent_activity(reference_date: date | None, days: int) -> Block:
 
 def mall_shares(options: FeatureOptions) -> Block:
     """``mall_share_<i>``: the share of the i-th listed mall among the visits to listed malls."""
-    listed = "count_if(counted AND mall_no >= 0)"
-    shares = {f"mall_share_{i}": _share(f"count_if(counted AND mall_no = {i})", listed) for i in range(len(options.malls))}
-    return Block(shares, {"mall_no": F.array_position(F.lit(list(options.malls)), F.col("shopping_mall")) - 1})
+    visits = [f"count_if(counted AND shopping_mall = {text_literal(mall)})" for mall in options.malls]
+    return Block({f"mall_share_{i}": _share(own, _total(visits)) for i, own in enumerate(visits)})
 
 
 def category_mix(options: FeatureOptions) -> Block:
@@ -139,16 +139,18 @@ def category_mix(options: FeatureOptions) -> Block:
             "top_category_share": _share(f"array_max({counts})", listed),
             "category_entropy": _share(_total(surprises), listed),
         },
-        {f"category_units_{i}": _units_where(F.col("category") == name) for i, name in enumerate(options.categories)},
+        {
+            f"category_units_{i}": _units_where(f"category = {text_literal(name)}")
+            for i, name in enumerate(options.categories)
+        },
     )
 
 
 def price_band_shares(bands: PriceBands) -> Block:
     """The share of each price band among the units bought."""
-    band = bands.band_of(F.col("price"))
     return Block(
         {f"price_bin_{i}": _share(f"sum(band_units_{i})", "sum(priced_units)") for i in range(bands.count)},
-        {f"band_units_{i}": _units_where(band == i) for i in range(bands.count)},
+        {f"band_units_{i}": _units_where(f"{bands.band} = {i}") for i in range(bands.count)},
     )
 
 

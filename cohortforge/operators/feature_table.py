@@ -31,35 +31,41 @@ def column_names(names: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """``frame`` has ``customer_id`` and then one double column for each of ``names``, in order."""
+    """``frame`` has ``customer_id`` and then one double column for each of ``names``. ``rows`` is its size, if known."""
 
     frame: DataFrame
     names: tuple[str, ...]
+    rows: int | None = None
 
     @classmethod
-    def select(cls, frame: DataFrame, features: Mapping[str, Column]) -> FeatureTable:
-        """Build the table from one expression per feature."""
-        values = (value.cast("double").alias(name) for name, value in zip(column_names(features), features.values()))
-        return cls(frame.select("customer_id", *values), tuple(features))
+    def select(cls, frame: DataFrame, features: Mapping[str, str], rows: int | None = None) -> FeatureTable:
+        """Build the table from one SQL expression per feature."""
+        values = (f"double({sql}) AS `{name}`" for name, sql in zip(column_names(features), features.values()))
+        return cls(frame.selectExpr("customer_id", *values), tuple(features), rows)
+
+    def counted(self) -> FeatureTable:
+        """The table with its size known."""
+        return self if self.rows is not None else replace(self, rows=self.frame.count())
 
     @property
     def columns(self) -> list[str]:
         return column_names(self.names)
 
-    def column(self, name: str) -> Column:
-        return F.col(self.columns[self.names.index(name)])
+    def column(self, name: str) -> str:
+        """The quoted name of the column that holds a feature."""
+        return f"`{self.columns[self.names.index(name)]}`"
 
     def values(self) -> Column:
         """All features of a row as one array."""
-        return F.expr(f"array({', '.join(f'`{column}`' for column in self.columns)})")
+        return F.expr(f"array(`{'`, `'.join(self.columns)}`)")
 
     def where(self, condition: Column) -> FeatureTable:
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), rows=None)
 
-    def updated(self, features: Mapping[str, Column]) -> FeatureTable:
-        """The table with new values for some features."""
-        columns = dict(zip(self.names, self.columns))
-        return replace(self, frame=self.frame.withColumns({columns[name]: value for name, value in features.items()}))
+    def updated(self, features: Mapping[str, str]) -> FeatureTable:
+        """The table with some features replaced by SQL expressions."""
+        unchanged = {name: f"`{column}`" for name, column in zip(self.names, self.columns)}
+        return FeatureTable.select(self.frame, {**unchanged, **features}, self.rows)
 
     def long(self, *carried: Column | str) -> DataFrame:
         """One row per customer and feature: ``customer_id, feature, position, value`` and the carried columns."""

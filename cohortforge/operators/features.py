@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortforge.config import FeatureOptions
+from cohortforge.functions.text import text_literal
 from cohortforge.operators import feature_blocks as blocks
 from cohortforge.operators import pricing, quality
 from cohortforge.operators.feature_table import FeatureTable
-from cohortforge.operators.retail import Retail, baskets, latest_date
-from cohortforge.session import concurrently, materialize
+from cohortforge.operators.retail import Retail, baskets, store_dated
+from cohortforge.session import materialize
 
-MOST_GENDER_FLAGS = 1000
+MOST_FLAG_GROUPS = 5000
 
 # The features that open every feature table, in order. Shares and flags that depend on options or data follow.
 LEADING_FEATURES = (
@@ -86,64 +89,69 @@ def profile_features(retail: Retail, options: FeatureOptions) -> DataFrame:
     return profiles.fillna(0.0, list(shares)).withColumn("noncash_share", 1.0 - F.col("pay_cash_share"))
 
 
-def gender_flags(customers: DataFrame) -> dict[str, Column]:
-    """One flag for each ``gender`` among the customers."""
-    genders = [row.gender for row in customers.select("gender").distinct().take(MOST_GENDER_FLAGS + 1)]
-    if len(genders) > MOST_GENDER_FLAGS:
-        raise ValueError(f"gender has over {MOST_GENDER_FLAGS} distinct values; it seems to hold free text")
-    return {f"gender_{gender}": F.col("gender") == gender for gender in sorted(genders)}
+def census(customers: DataFrame, *columns: str) -> list[Row]:
+    """For each combination of the columns' values: its number of ``customers`` and the ``first`` of their ids."""
+    groups = customers.groupBy(*columns).agg(F.expr("count(*) AS customers"), F.expr("min(customer_id) AS first"))
+    rows = groups.take(MOST_FLAG_GROUPS + 1)
+    if len(rows) > MOST_FLAG_GROUPS:
+        raise ValueError(f"{' and '.join(columns)} take over {MOST_FLAG_GROUPS} values, which are too many for flags")
+    return rows
 
 
-def favourite_flags(customers: DataFrame, options: FeatureOptions) -> dict[str, Column]:
-    """One flag for each of the most common values of ``top_category_no``, and one for all the others."""
-    favourites = customers.groupBy("top_category_no").agg(F.count("*").alias("fans"), F.min("customer_id").alias("first"))
-    common = [row.top_category_no for row in favourites.orderBy(F.desc("fans"), "first").take(options.flagged_categories)]
-    favourite = F.col("top_category_no")
-    flags = {f"topcat_{options.categories[number]}": favourite == number for number in common}
-    return {**{name: flags[name] for name in sorted(flags)}, "topcat_other": ~favourite.isin(common)}
+def gender_flags(groups: Sequence[Row]) -> dict[str, str]:
+    """SQL for one flag per ``gender`` in a census."""
+    genders = sorted({group.gender for group in groups})
+    return {f"gender_{gender}": f"gender = {text_literal(gender)}" for gender in genders}
+
+
+def favourite_flags(groups: Sequence[Row], options: FeatureOptions) -> dict[str, str]:
+    """SQL for one flag per most common ``top_category_no`` in a census, and for one that pools the others."""
+    fans = Counter()
+    for group in sorted(groups, key=lambda group: group.first):
+        fans[group.top_category_no] += group.customers
+    common = [number for number, _ in fans.most_common(options.flagged_categories)]
+    flags = {f"topcat_{options.categories[number]}": f"top_category_no = {number}" for number in common}
+    return {**dict(sorted(flags.items())), "topcat_other": f"NOT ({' OR '.join(flags.values()) or 'false'})"}
 
 
 def build_features(retail: Retail, options: FeatureOptions = FeatureOptions()) -> FeatureBuild:
     """Clean the inputs and compute all features.
 
-    The feed is reduced once to a stored table with a row per invoice. The reference date, the price ranks, the
-    issue report and the per-customer aggregates are all read from that table.
+    The feed is reduced once to a stored table with a row per invoice. The price ranks, the issue report and the
+    per-customer aggregates are all read from that table.
     """
-    spark = retail.sales.sparkSession
     bands = pricing.price_bands(retail.catalogue, options.price_bins)
     malls, categories = blocks.mall_shares(options), blocks.category_mix(options)
     band_shares = blocks.price_band_shares(bands)
-    measures = malls.measures | categories.measures | band_shares.measures
-    invoices = materialize(baskets(retail, measures | pricing.rank_measures() | quality.issue_measures()))
+    measures = categories.measures | band_shares.measures | pricing.RANK_MEASURES | quality.ISSUE_MEASURES
+    invoices, reference_date = store_dated(baskets(retail, measures))
 
-    reference_date, ranks = concurrently(
-        spark, lambda: latest_date(invoices), lambda: pricing.price_rank_features(invoices, bands.products)
-    )
-    behaviour = blocks.summarise(
+    sums = blocks.summarise(
         invoices,
         blocks.recency(reference_date),
         blocks.spending(),
         blocks.basket_sizes(),
-        blocks.purchase_gaps(),
         blocks.recent_activity(reference_date, options.recent_days),
         categories,
         malls,
         band_shares,
     )
-    profiles = profile_features(retail, options)
-    # A customer without counted invoices has neither dates nor ranks.
-    unknown = ["recency_days", "tenure_days", *PRICE_RANK_FEATURES]
-    customers = materialize(behaviour.join(ranks, "customer_id", "left").join(profiles, "customer_id").fillna(0, unknown))
+    # Aggregates that keep a set per customer get no generated code, so they are kept apart from the plain sums.
+    gaps = blocks.summarise(invoices, blocks.purchase_gaps())
+    ranks = pricing.price_rank_features(invoices, bands.products)
+    joined = sums.join(gaps, "customer_id").join(ranks, "customer_id", "left")
+    customers = materialize(joined.join(profile_features(retail, options), "customer_id"))
 
-    favourites, genders = concurrently(
-        spark, lambda: favourite_flags(customers, options), lambda: gender_flags(customers)
-    )
+    groups = census(customers, "gender", "top_category_no")
     features = {
-        **{name: F.col(name) for name in LEADING_FEATURES},
-        **{mall: F.col(name) for mall, name in zip(options.malls, malls.features)},
-        **favourites,
-        **{name: F.col(name) for name in PRICE_RANK_FEATURES},
-        **genders,
-        **{name: F.col(name) for name in band_shares.features},
+        **{name: name for name in LEADING_FEATURES},
+        **dict(zip(options.malls, malls.features)),
+        **favourite_flags(groups, options),
+        **{name: name for name in PRICE_RANK_FEATURES},
+        **gender_flags(groups),
+        **{name: name for name in band_shares.features},
+        # A customer without counted invoices has neither dates nor ranks.
+        **{name: f"coalesce({name}, 0)" for name in ("recency_days", "tenure_days", *PRICE_RANK_FEATURES)},
     }
-    return FeatureBuild(FeatureTable.select(customers, features), reference_date, bands.edges, retail.sales, invoices)
+    table = FeatureTable.select(customers, features, rows=sum(group.customers for group in groups))
+    return FeatureBuild(table, reference_date, bands.edges, retail.sales, invoices)

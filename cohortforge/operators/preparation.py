@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import PreparationOptions
+from cohortforge.functions.text import number_literal
 from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.ordering import grouped_quantiles
 
@@ -27,17 +28,15 @@ class Prepared:
     """The unscaled model input, the customers left out of it, and the statistics that shaped it."""
 
     table: FeatureTable
-    customers: int
     filtered_out: FeatureTable
-    filtered_out_count: int
     caps: dict[str, float]
     boosted: dict[str, float]
 
     def describe(self, options: PreparationOptions) -> dict:
         return {
-            "kept_customers": self.customers,
-            "filter": describe_filter(options, self.filtered_out_count),
-            "caps": self.caps if self.customers else {},
+            "kept_customers": self.table.rows,
+            "filter": describe_filter(options, self.filtered_out.rows),
+            "caps": self.caps if self.table.rows else {},
             "target_weighting": describe_weighting(options, self.boosted),
         }
 
@@ -64,36 +63,38 @@ def column_quantiles(
     return {column: found.get(column, [math.nan] * len(probabilities)) for column in columns}
 
 
-def log_scale(value: Column) -> Column:
-    return F.log1p(F.greatest(value, F.lit(0.0)))
+def log_scale(value: str) -> str:
+    return f"log1p(greatest({value}, 0D))"
 
 
-def capped(value: Column | str, cap: float) -> Column:
-    return F.least(value, F.lit(cap))
+def capped(value: str, cap: float) -> str:
+    return f"least({value}, {number_literal(cap)})"
 
 
-def filter_verdicts(customers: DataFrame, options: PreparationOptions) -> dict[str, Column]:
-    """Columns that tell whether a customer is modelled. The spending threshold is taken before any filter."""
+def filter_verdicts(table: FeatureTable, options: PreparationOptions) -> dict[str, str]:
+    """SQL that tells whether a customer is modelled. The spending threshold is taken before any filter."""
     quantile = options.drop_bottom_monetary_quantile
     threshold = -math.inf
     if quantile > 0:
-        (threshold,) = column_quantiles(customers, ["monetary"], [quantile], customers.count())["monetary"]
-    too_rare = F.col("frequency") < options.min_frequency if options.min_frequency > 1 else F.lit(False)
-    too_small = F.col("monetary") < threshold - ROUNDING
-    return {"threshold": F.lit(threshold), "too_rare": too_rare, "too_small": too_small, "kept": ~(too_rare | too_small)}
+        (threshold,) = column_quantiles(table.frame, ["monetary"], [quantile], table.counted().rows)["monetary"]
+    too_rare = f"frequency < {options.min_frequency}" if options.min_frequency > 1 else "false"
+    too_small = f"monetary < {number_literal(threshold - ROUNDING)}"
+    kept = f"NOT ({too_rare} OR {too_small})"
+    return {"threshold": number_literal(threshold), "too_rare": too_rare, "too_small": too_small, "kept": kept}
 
 
-def smooth(table: FeatureTable, options: PreparationOptions, rows: int) -> tuple[FeatureTable, dict[str, float]]:
+def smooth(table: FeatureTable, options: PreparationOptions) -> tuple[FeatureTable, dict[str, float]]:
     """Cap spending at a high percentile and put long-tailed features on a log scale. Also returns the caps."""
+    table = table.counted()
     percentiles = {"monetary": options.log_cap_percentile if options.log_monetary else options.cap_percentile}
     if options.log_avg_ticket:
         percentiles["avg_ticket"] = options.log_cap_percentile
-    quantiles = column_quantiles(table.frame, list(percentiles), [p / 100 for p in percentiles.values()], rows)
+    quantiles = column_quantiles(table.frame, list(percentiles), [p / 100 for p in percentiles.values()], table.rows)
     caps = {name: quantiles[name][i] for i, name in enumerate(percentiles)}
 
-    values = {name: F.col(name) for name in SPREAD_FEATURES} | {name: capped(name, cap) for name, cap in caps.items()}
+    values = {name: name for name in SPREAD_FEATURES} | {name: capped(name, cap) for name, cap in caps.items()}
     linear = () if options.log_monetary else ("monetary",)
-    return table.updated({name: v if name in linear else log_scale(v) for name, v in values.items()}), caps
+    return table.updated({name: sql if name in linear else log_scale(sql) for name, sql in values.items()}), caps
 
 
 def _is_flag(name: str) -> bool:
@@ -113,7 +114,7 @@ def _by_strength(correlations: Mapping[int, float]) -> list[int]:
 def target_correlations(table: FeatureTable, target: str) -> dict[str, float]:
     """Pearson correlations with ``target``, strongest first. Flags and constant features take no part."""
     moments = (
-        table.long(table.column(target).alias("target"))
+        table.long(F.col(table.column(target)).alias("target"))
         .groupBy("position")
         .agg(F.covar_pop("value", "target"), F.stddev_pop("value"), F.stddev_pop("target"))
         .collect()
@@ -133,13 +134,15 @@ def boost(table: FeatureTable, options: PreparationOptions) -> tuple[FeatureTabl
     if options.target is None or options.target_weight <= 0 or options.target_topk <= 0:
         return table, {}
     chosen = dict(list(target_correlations(table, options.target).items())[: options.target_topk])
-    return table.updated({name: table.column(name) * (1 + options.target_weight) for name in chosen}), chosen
+    multiplier = number_literal(1 + options.target_weight)
+    return table.updated({name: f"{table.column(name)} * {multiplier}" for name in chosen}), chosen
 
 
 def prepare(raw: FeatureTable, options: PreparationOptions = PreparationOptions()) -> Prepared:
     """Filter, smooth and boost, in that order: caps and correlations describe the kept customers only."""
-    is_kept = filter_verdicts(raw.frame, options)["kept"]
-    everyone, kept = raw.frame.agg(F.count("*"), F.count_if(is_kept)).first()
-    smoothed, caps = smooth(raw.where(is_kept), options, kept)
+    raw = raw.counted()
+    is_kept = F.expr(filter_verdicts(raw, options)["kept"])
+    is_filtered = options.min_frequency > 1 or options.drop_bottom_monetary_quantile > 0
+    smoothed, caps = smooth(raw.where(is_kept) if is_filtered else raw, options)
     table, boosted = boost(smoothed, options)
-    return Prepared(table, kept, raw.where(~is_kept), everyone - kept, caps, boosted)
+    return Prepared(table, replace(raw.where(~is_kept), rows=raw.rows - table.rows), caps, boosted)

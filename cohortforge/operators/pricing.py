@@ -5,15 +5,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.functions.text import number_literal
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.ordering import grouped_quantiles, running_total
 
 # How far an edge is lifted above its predecessor when many products share a price.
 EDGE_STEP = 1e-6
 
+_SOLD = "collect_list(struct(price, units)) FILTER (WHERE price IS NOT NULL)"
+
+
+def _price_of_unit(place: str) -> str:
+    return f"""aggregate(
+        sort_array({_SOLD}),
+        struct(0D AS price, 0L AS units),
+        (passed, item) -> IF(passed.units > {place}, passed, struct(item.price, passed.units + item.units AS units))
+    ).price"""
+
+
+# The basket measures that ``with_price_rank`` reads. The median is read off the invoice's own list, which costs far
+# less than a ``percentile`` buffer per invoice.
+RANK_MEASURES = {
+    "sold": _SOLD,
+    "median_price": f"({_price_of_unit('(sum(units) - 1) DIV 2')} + {_price_of_unit('sum(units) DIV 2')}) / 2",
+}
+
 
 @dataclass(frozen=True)
 class PriceBands:
@@ -23,9 +42,10 @@ class PriceBands:
     edges: list[float]
     products: int
 
-    def band_of(self, price: Column) -> Column:
-        """The band of a price, from 0. A price on an edge belongs to the band below it."""
-        return sum(((price > edge).cast("int") for edge in self.edges[1:-1]), F.lit(0))
+    @property
+    def band(self) -> str:
+        """SQL for the band of ``price``, from 0. A price on an edge belongs to the band below it."""
+        return " + ".join(["0", *(f"int(price > {number_literal(edge)})" for edge in self.edges[1:-1])])
 
 
 def price_bands(catalogue: DataFrame, count: int) -> PriceBands:
@@ -40,33 +60,24 @@ def price_bands(catalogue: DataFrame, count: int) -> PriceBands:
     return PriceBands(count, list(edges), products)
 
 
-def price_distribution(prices: DataFrame) -> DataFrame:
-    """The exact cumulative distribution of ``(price, lines)`` rows, one row per distinct price."""
-    counted = prices.groupBy("price").agg(F.sum("lines").alias("lines"))
-    running, total = running_total(counted, ["price"], F.col("lines"), "lines_at_or_below")
-    return running.withColumn("share_at_or_below", F.col("lines_at_or_below") / max(total, 1))
-
-
-def rank_measures() -> dict[str, Column]:
-    """The basket measures that ``with_price_rank`` reads."""
-    return {
-        "median_price": F.expr("percentile(price, 0.5, units)"),
-        "sold": F.expr("collect_list(struct(price, units)) FILTER (WHERE price IS NOT NULL)"),
-    }
+def price_distribution(prices: DataFrame) -> tuple[DataFrame, int]:
+    """The exact cumulative distribution of ``(price, lines)`` rows, and its number of distinct prices."""
+    counted = prices.groupBy("price").agg(F.expr("sum(lines) AS lines"))
+    running, rows, total = running_total(counted, ["price"], F.col("lines"), "lines_at_or_below")
+    return running.selectExpr("*", f"lines_at_or_below / {total or 1} AS share_at_or_below"), rows
 
 
 def with_price_rank(baskets: DataFrame) -> DataFrame:
     """The baskets with a line, each with ``price_rank``: the share of all lines priced at or below its median.
 
     The medians enter the price distribution as prices with no lines. That turns the inequality lookup into one
-    running sum and an equi-join. ``baskets`` is materialized and has the ``rank_measures``.
+    running sum and an equi-join. ``baskets`` is materialized and has the ``RANK_MEASURES``.
     """
     filled = baskets.where("item_count > 0")
     prices = filled.selectExpr("profile_copies", "inline(array_append(sold, struct(median_price AS price, 0L AS units)))")
-    distribution = price_distribution(prices.selectExpr("price", "units * profile_copies AS lines"))
+    distribution, rows = price_distribution(prices.selectExpr("price", "units * profile_copies AS lines"))
     ranks = distribution.selectExpr("price AS median_price", "share_at_or_below AS price_rank")
-    facts = filled.select("invoice_no", "customer_id", "counted", "median_price")
-    return lookup(facts, ranks, "median_price", rows=ranks.count())
+    return lookup(filled.select("invoice_no", "customer_id", "counted", "median_price"), ranks, "median_price", rows=rows)
 
 
 def price_rank_features(baskets: DataFrame, products: int) -> DataFrame:

@@ -14,10 +14,8 @@ SAMPLE_IDS = 10
 ISSUE_SCHEMA = "rule string, dropped bigint, sample_ids array<string>"
 DAILY_COUNTS = ("rows_received", "invalid_dates", "late_rows", "invalid_products", "missing_profiles")
 
-
-def issue_measures() -> dict[str, Column]:
-    """The basket measure that ``issue_report`` reads: the invoice's elements without a priced product."""
-    return {"unpriced": F.expr("collect_list(struct(position, product_id)) FILTER (WHERE price IS NULL)")}
+# The basket measure that ``issue_report`` reads: the invoice's elements without a priced product.
+ISSUE_MEASURES = {"unpriced": "collect_list(struct(position, product_id)) FILTER (WHERE price IS NULL)"}
 
 
 def _feed_issues(sales: DataFrame, invoices: DataFrame) -> list[tuple]:
@@ -37,7 +35,7 @@ def feed_report(sales: DataFrame, invoices: DataFrame) -> DataFrame:
 def issue_report(sales: DataFrame, baskets: DataFrame) -> DataFrame:
     """One row per cleaning rule that dropped anything, with the first ids it dropped.
 
-    ``baskets`` is materialized and has the ``issue_measures``.
+    ``baskets`` is materialized and has the ``ISSUE_MEASURES``.
     """
 
     def first_ids(rows: DataFrame, column: str, order: Column) -> list[str]:

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import is_finite
 from cohortforge.operators import cleaning
 from cohortforge.operators.joins import lookup
+from cohortforge.session import materialize_with
 
 PROFILE_COLUMNS = ("gender", "age", "payment_method")
 BASKET_KEYS = ("row_seq", "invoice_no", "customer_id", "invoice_date", "shopping_mall")
@@ -70,12 +71,12 @@ def transaction_lines(retail: Retail) -> DataFrame:
     return lines.select("row_seq", "position", *BASKET_KEYS[1:], "product_id", "category", "price", *PROFILE_COLUMNS)
 
 
-def baskets(retail: Retail, measures: Mapping[str, Column] | None = None) -> DataFrame:
+def baskets(retail: Retail, measures: Mapping[str, str] | None = None) -> DataFrame:
     """One row per clean invoice, whether or not any of its lines survive.
 
     ``item_count`` and ``invoice_amount`` cover the lines with a priced product and a complete customer profile.
     An invoice is ``counted`` towards visits and spending if it has such a line, a number and a mall.
-    ``measures`` are further aggregates over the invoice's list elements, which carry the catalogue's columns
+    ``measures`` are further SQL aggregates over the invoice's list elements, which carry the catalogue's columns
     (null for an unknown product).
     """
     invoices = cleaning.clean_invoices(retail.sales).select(*cleaning.INVOICE_COLUMNS)
@@ -83,7 +84,7 @@ def baskets(retail: Retail, measures: Mapping[str, Column] | None = None) -> Dat
     totals = elements.groupBy(*BASKET_KEYS).agg(
         F.expr("coalesce(sum(units), 0) AS priced_units"),
         F.expr("sum(price * units) AS priced_amount"),
-        *(measure.alias(name) for name, measure in (measures or {}).items()),
+        *(F.expr(f"{sql} AS {name}") for name, sql in (measures or {}).items()),
     )
     return (
         retail.with_customers(totals, retail.known_customers, "left")
@@ -99,3 +100,9 @@ def baskets(retail: Retail, measures: Mapping[str, Column] | None = None) -> Dat
 def latest_date(invoices: DataFrame) -> date | None:
     """The date that recency is measured from: the latest of any clean invoice, counted or not."""
     return invoices.agg(F.max("invoice_date")).first()[0]
+
+
+def store_dated(invoices: DataFrame) -> tuple[DataFrame, date | None]:
+    """Materialize the invoices, and find their ``latest_date`` on the way."""
+    stored, found = materialize_with(invoices, latest=F.max("invoice_date").cast("string"))
+    return stored, found["latest"] and date.fromisoformat(found["latest"])

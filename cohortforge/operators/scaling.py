@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import PreparationOptions
+from cohortforge.functions.text import number_literal
 from cohortforge.operators.feature_table import FeatureTable, column_names, per_feature
 from cohortforge.operators.ordering import grouped_quantiles
 from cohortforge.operators.points import Points
-from cohortforge.operators.preparation import Prepared
 
 # A smaller spread is rounding noise on a constant feature.
 LEAST_SPREAD = 1e-12
@@ -40,7 +40,7 @@ class Scaler:
     def vector(self) -> Column:
         """The scaled features of a wide row, as one array."""
         entries = (
-            "0D" if constant else _scaled(f"`{column}`", f"double('{centre!r}')", f"double('{scale!r}')")
+            "0D" if constant else _scaled(f"`{column}`", number_literal(centre), number_literal(scale))
             for column, centre, scale, constant in zip(column_names(self.names), self.centres, self.scales, self.constant)
         )
         return F.expr(f"array({', '.join(entries)})")
@@ -49,8 +49,8 @@ class Scaler:
         """``customer_id`` and the scaled ``vector``."""
         return table.frame.select("customer_id", self.vector().alias("vector"))
 
-    def points(self, table: FeatureTable, count: int | None = None) -> Points:
-        return Points.of(self.vectors(table), len(self.names), count)
+    def points(self, table: FeatureTable) -> Points:
+        return Points.of(self.vectors(table), len(self.names), table.rows)
 
     def long(self, table: FeatureTable) -> DataFrame:
         """The table's long form with ``center``, ``scale`` and ``scaled``."""
@@ -69,14 +69,14 @@ def fit_standard(table: FeatureTable) -> Scaler:
     return Scaler(list(table.names), list(means), scales, constant)
 
 
-def fit_robust(table: FeatureTable, rows: int) -> Scaler:
+def fit_robust(table: FeatureTable) -> Scaler:
     """Median and interquartile range of every feature. Without such a range, values are only shifted."""
-    found = dict(grouped_quantiles(table.long(), "position", "value", [0.25, 0.5, 0.75], rows).collect())
+    found = dict(grouped_quantiles(table.long(), "position", "value", [0.25, 0.5, 0.75], table.counted().rows).collect())
     quartiles = [found.get(position, (0.0, 0.0, 0.0)) for position in range(len(table.names))]
     scales = [upper - lower if upper - lower >= LEAST_SPREAD else 1.0 for lower, _, upper in quartiles]
     return Scaler(list(table.names), [median for _, median, _ in quartiles], scales, [False] * len(scales))
 
 
-def fit(prepared: Prepared, options: PreparationOptions) -> Scaler:
+def fit(table: FeatureTable, options: PreparationOptions) -> Scaler:
     """The scaler that the options ask for."""
-    return fit_robust(prepared.table, prepared.customers) if options.robust_scale else fit_standard(prepared.table)
+    return fit_robust(table) if options.robust_scale else fit_standard(table)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import distance_chunks, entries_where, run_starts, squared_norms, to_matrix
@@ -21,8 +21,9 @@ from cohortforge.session import task_slots
 
 BLOCK_POINTS = 16_384
 STRIP_POINTS = 65_536
-# A mean over this many random customers has a standard error below 0.01, and of about 0.003 on usual data.
-SCORED_POINTS = 10_000
+# A mean is taken over at least this many random customers, and over enough for this standard error.
+FEWEST_SCORED = 3000
+STANDARD_ERROR = 0.004
 # A matrix product can't resolve a squared distance below this share of the squared extent; those are measured again.
 RESOLUTION = 1e-8
 _HOSTS_AT_ONCE = 512
@@ -107,10 +108,18 @@ def silhouettes(labelled: DataFrame, count: int, share: float = 1.0, seed: int =
 def mean_silhouettes(labelled: DataFrame, count: int, seed: int) -> dict[int, float]:
     """The mean silhouette of each labelling that has one, by its place in ``labels``.
 
-    Beyond ``SCORED_POINTS`` customers, that many are drawn and measured against everyone, so the work is linear.
+    Random customers are measured against everyone, so the work is linear. Should their scores scatter too widely for
+    ``STANDARD_ERROR``, more are drawn.
     """
-    scores = silhouettes(labelled, count, min(SCORED_POINTS / max(count, 1), 1.0), seed)
-    return dict(scores.groupBy("labelling").agg(F.expr("round(avg(silhouette), 10)")).collect())
+
+    def estimate(size: float) -> list[Row]:
+        scores = silhouettes(labelled, count, min(size / max(count, 1), 1.0), seed).groupBy("labelling")
+        return scores.agg(F.expr("round(avg(silhouette), 10) AS mean"), F.expr("var_pop(silhouette) AS variance")).collect()
+
+    found = estimate(FEWEST_SCORED)
+    variance = max((row.variance for row in found), default=0)
+    needed = variance / (STANDARD_ERROR**2 + variance / max(count, 1))
+    return {row.labelling: row.mean for row in (estimate(needed) if needed > FEWEST_SCORED else found)}
 
 
 def mean_silhouette(frame: DataFrame, label: str, count: int, seed: int) -> float | None:

@@ -97,6 +97,14 @@ def map_groups(
     return dealt.sortWithinPartitions(key, *order).groupBy(key).applyInArrow(run, struct)
 
 
+def _fillers(source: DataFrame, lacking: DataFrame) -> Iterator[str]:
+    """SQL for the columns that only ``source`` has. Runs of null texts or arrays are very slow to convert to Arrow."""
+    for name, kind in source.dtypes:
+        if name not in lacking.columns:
+            empty = "array()" if kind.startswith("array") else "''" if kind in ("string", "binary") else "NULL"
+            yield f"CAST({empty} AS {kind}) AS {name}"
+
+
 def map_meetings(
     hosts: DataFrame,
     guests: DataFrame,
@@ -122,7 +130,9 @@ def map_meetings(
         if table.num_rows:
             yield from kernel(table, chain(arrived, batches))
 
-    everyone = hosts.selectExpr("*", "false AS _guest").unionByName(guests.selectExpr("*", "true AS _guest"), True)
+    everyone = hosts.selectExpr("*", "false AS _guest", *_fillers(guests, hosts)).unionByName(
+        guests.selectExpr("*", "true AS _guest", *_fillers(hosts, guests))
+    )
     return map_groups(everyone, key, groups, meet, schema, ["_guest"])
 
 

@@ -35,7 +35,7 @@ def explode_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_issue_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count what each cleaning rule drops, with sample ids, and append that to the issue log."""
     inputs = read_retail(spark, data_dir)
-    baskets = retail.baskets(inputs, quality.issue_measures())
+    baskets = retail.baskets(inputs, quality.ISSUE_MEASURES)
     needed = baskets.select("row_seq", "customer_id", "priced_units", "profile_copies", "unpriced")
     issues = quality.issue_report(inputs.sales, materialize(needed))
     ResultFolder.at(spark, out_dir, "etl_issue_log").log_issues(issues)

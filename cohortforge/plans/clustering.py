@@ -9,6 +9,7 @@ from cohortforge.config import ClusterOptions
 from cohortforge.models import selection, spectral
 from cohortforge.models.density import density_labels
 from cohortforge.models.mixture import Mixture, fit_mixtures
+from cohortforge.models.selection import component_weights
 from cohortforge.operators.centres import assign, label_means, numbered, settle
 from cohortforge.operators.points import Points, uniform_sample
 from cohortforge.plans.inputs import read_points, read_vectors
@@ -98,10 +99,6 @@ def assign_noise_to_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("customer_id", "cluster", "cluster >= 0 AND NOT cluster <=> persona AS assigned", "distance")
 
 
-def component_weights(spark: SparkSession, mixture: Mixture) -> DataFrame:
-    return small_frame(spark, enumerate(mixture.weights), "component int, weight double").coalesce(1)
-
-
 def _parameters(mixture: Mixture) -> tuple[list, list, list]:
     return mixture.weights.tolist(), mixture.means.tolist(), mixture.covariances.tolist()
 

@@ -9,8 +9,8 @@ from cohortforge.config import FeatureOptions
 from cohortforge.operators import feature_blocks as blocks
 from cohortforge.operators import features, snapshots
 from cohortforge.operators.feature_table import FeatureTable
-from cohortforge.operators.retail import baskets, latest_date
-from cohortforge.plans.inputs import read_retail
+from cohortforge.operators.retail import Retail, baskets
+from cohortforge.plans.inputs import dated_baskets, read_retail
 from cohortforge.session import concurrently, materialize
 from cohortforge.sources.results import ResultFolder
 
@@ -22,16 +22,10 @@ def _per_visitor(spark: SparkSession, data_dir: str, block: blocks.Block) -> Dat
     return blocks.summarise(baskets(read_retail(spark, data_dir), block.measures).where("counted"), block)
 
 
-def per_buyer(spark: SparkSession, data_dir: str, *wanted: blocks.Block) -> DataFrame:
+def per_buyer(retail: Retail, *wanted: blocks.Block) -> DataFrame:
     """The blocks' features for every customer with a line."""
     measures = {name: measure for block in wanted for name, measure in block.measures.items()}
-    return blocks.summarise(baskets(read_retail(spark, data_dir), measures), *wanted)
-
-
-def dated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baskets' dates and amounts, stored, because the reference date must be read from them first."""
-    columns = ("customer_id", "invoice_date", "invoice_amount", "item_count", "counted")
-    return materialize(baskets(read_retail(spark, data_dir)).select(*columns))
+    return blocks.summarise(baskets(retail, measures), *wanted)
 
 
 def _buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +36,14 @@ def _buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, tenure, number of visits and total spend of every customer."""
-    invoices = dated_baskets(spark, data_dir)
-    return blocks.summarise(invoices.where("counted"), blocks.recency(latest_date(invoices)), blocks.spending())
+    invoices, today = dated_baskets(spark, data_dir)
+    return blocks.summarise(invoices.where("counted"), blocks.recency(today), blocks.spending())
 
 
 def recent_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend in the last 90 days, and the recent part of their spend and visits."""
-    invoices = dated_baskets(spark, data_dir)
-    recent = blocks.recent_activity(latest_date(invoices), OPTIONS.recent_days)
+    invoices, today = dated_baskets(spark, data_dir)
+    recent = blocks.recent_activity(today, OPTIONS.recent_days)
     return blocks.summarise(invoices.where("counted"), recent)
 
 
@@ -77,15 +71,16 @@ def seasonality_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's grouped category shares, favourite category and variety."""
-    mix = per_buyer(spark, data_dir, blocks.category_mix(OPTIONS)).withColumnRenamed("top_category_no", "top_category")
+    mix = per_buyer(read_retail(spark, data_dir), blocks.category_mix(OPTIONS)).withColumnRenamed("top_category_no", "top_category")
     return mix.withColumn("top_category", F.lit(list(OPTIONS.categories))[F.col("top_category")])
 
 
 def top_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's favourite category as flags: one for each of the three most common, one for the rest."""
-    mix = per_buyer(spark, data_dir, blocks.category_mix(OPTIONS))
+    mix = per_buyer(read_retail(spark, data_dir), blocks.category_mix(OPTIONS))
     favourites = materialize(mix.select("customer_id", "top_category_no"))
-    return FeatureTable.select(favourites, features.favourite_flags(favourites, OPTIONS)).long().drop("position")
+    flags = features.favourite_flags(features.census(favourites, "top_category_no"), OPTIONS)
+    return FeatureTable.select(favourites, flags).long().drop("position")
 
 
 def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +91,8 @@ def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and one flag per gender for each buying customer."""
     buyers = materialize(_buyer_profiles(spark, data_dir).select("customer_id", "gender", "age"))
-    return FeatureTable.select(buyers, {"age": F.col("age"), **features.gender_flags(buyers)}).long().drop("position")
+    flags = features.gender_flags(features.census(buyers, "gender"))
+    return FeatureTable.select(buyers, {"age": "age", **flags}).long().drop("position")
 
 
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,8 +114,8 @@ def monthly_rfm_snapshots(
 
     The table is partitioned by snapshot date, and a run replaces only the months that it computes.
     """
-    invoices = dated_baskets(spark, data_dir)
-    days = snapshots.month_ends(latest_date(invoices), months)
+    invoices, today = dated_baskets(spark, data_dir)
+    days = snapshots.month_ends(today, months)
     history = snapshots.rfm_snapshots(invoices, days, OPTIONS.recent_days)
     results = ResultFolder.at(spark, out_dir, "monthly_rfm_snapshots")
     return results.replace_partitions("rfm_snapshots", history, "snapshot_date").where(F.col("snapshot_date").isin(days))

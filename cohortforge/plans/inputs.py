@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.vectors import is_usable
+from cohortforge.operators.feature_table import FeatureTable
+from cohortforge.operators.features import build_features
 from cohortforge.operators.points import Points
-from cohortforge.operators.retail import Retail
-from cohortforge.sources.tables import VECTOR_WIDTH, read_table
+from cohortforge.operators.preparation import prepare
+from cohortforge.operators.retail import Retail, baskets, store_dated
+from cohortforge.sources.tables import VECTOR_WIDTH, read_table, table_path
+
+RETAIL_TABLES = ("invoices", "shoppers", "products")
+
+
+def retail_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in RETAIL_TABLES]
 
 
 def read_retail(spark: SparkSession, data_dir: str) -> Retail:
-    return Retail(*(read_table(spark, data_dir, name) for name in ("invoices", "shoppers", "products")))
+    return Retail(*(read_table(spark, data_dir, name) for name in RETAIL_TABLES))
+
+
+def dated_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
+    """The baskets' dates and amounts, stored, and the reference date."""
+    columns = ("customer_id", "invoice_date", "invoice_amount", "item_count", "counted")
+    return store_dated(baskets(read_retail(spark, data_dir)).select(*columns))
+
+
+def default_model_input(spark: SparkSession, data_dir: str) -> FeatureTable:
+    """The unscaled features of the default run: every customer, spend capped, spreads on a log scale."""
+    return prepare(build_features(read_retail(spark, data_dir)).table).table
 
 
 def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

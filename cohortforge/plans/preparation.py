@@ -12,11 +12,11 @@ from cohortforge.operators import feature_blocks as blocks
 from cohortforge.operators import preparation, scaling
 from cohortforge.operators.feature_table import per_feature
 from cohortforge.operators.features import build_features
-from cohortforge.operators.points import Points
 from cohortforge.operators.preparation import Prepared, capped, log_scale, prepare
+from cohortforge.operators.retail import Retail
 from cohortforge.plans.features import per_buyer
-from cohortforge.plans.inputs import read_retail
-from cohortforge.session import concurrently, materialize, small_frame
+from cohortforge.plans.inputs import default_model_input, read_retail
+from cohortforge.session import concurrently, materialize_counted, small_frame
 from cohortforge.sources.results import ResultFolder
 
 DEFAULTS = PreparationOptions()
@@ -28,42 +28,30 @@ SPEND_PROBABILITIES = (0.1, 0.25, 0.5, 0.75, 0.985, 0.995)
 SKETCH_ACCURACY = 10_000
 
 
-def default_model_input(spark: SparkSession, data_dir: str) -> Prepared:
-    """The unscaled features of the default run: every customer, spend capped, spreads on a log scale."""
-    return prepare(build_features(read_retail(spark, data_dir)).table)
-
-
-def default_points(spark: SparkSession, data_dir: str) -> Points:
-    """The scaled features of the default run."""
-    prepared = default_model_input(spark, data_dir)
-    return scaling.fit_standard(prepared.table).points(prepared.table, prepared.customers)
-
-
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = per_buyer(spark, data_dir, blocks.spending(), blocks.basket_sizes())
+    customers = per_buyer(read_retail(spark, data_dir), blocks.spending(), blocks.basket_sizes())
     return customers.select("customer_id", "monetary", "avg_ticket")
 
 
 def filter_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark the customers with a single visit or in the lowest tenth of spend, and set them aside with their features."""
     options = FILTERED_RUN.preparation
-    raw = build_features(read_retail(spark, data_dir)).table.frame
-    verdicts = preparation.filter_verdicts(raw, options)
+    raw = build_features(read_retail(spark, data_dir)).table
+    verdicts = {name: F.expr(sql) for name, sql in preparation.filter_verdicts(raw, options).items()}
+    dropped = raw.where(~verdicts["kept"]).counted()
     results = ResultFolder.at(spark, out_dir, "filter_customers")
-    dropped = raw.where(~verdicts["kept"])
-    count = dropped.count()
-    results.write_if_any("filtered_out", dropped, count)
-    results.write_document("customer_filter", preparation.describe_filter(options, count))
-    return raw.select("customer_id", F.col("frequency").cast("long"), "monetary").withColumns(verdicts)
+    results.write_if_any("filtered_out", dropped.frame, dropped.rows)
+    results.write_document("customer_filter", preparation.describe_filter(options, dropped.rows))
+    return raw.frame.selectExpr("customer_id", "bigint(frequency) AS frequency", "monetary").withColumns(verdicts)
 
 
 def winsorize_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend and average ticket capped at high percentiles, on the plain and on the log scale."""
-    spend = materialize(_spend(spark, data_dir))
+    spend, rows = materialize_counted(_spend(spark, data_dir))
     probabilities = [DEFAULTS.cap_percentile / 100, DEFAULTS.log_cap_percentile / 100]
-    caps = preparation.column_quantiles(spend, ["monetary", "avg_ticket"], probabilities, spend.count())
-    logged = {f"{name}_log": log_scale(capped(name, log_cap)) for name, (_, log_cap) in caps.items()}
-    return spend.withColumns({"monetary_capped": capped("monetary", caps["monetary"][0]), **logged})
+    caps = preparation.column_quantiles(spend, ["monetary", "avg_ticket"], probabilities, rows)
+    logged = (f"{log_scale(capped(name, log_cap))} AS {name}_log" for name, (_, log_cap) in caps.items())
+    return spend.selectExpr("*", f"{capped('monetary', caps['monetary'][0])} AS monetary_capped", *logged)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +72,7 @@ def write_model_input(results: ResultFolder, prepared: Prepared) -> None:
     concurrently(
         results.spark,
         lambda: results.write_table("features", prepared.table.frame),
-        lambda: results.write_if_any("filtered_out", prepared.filtered_out.frame, prepared.filtered_out_count),
+        lambda: results.write_if_any("filtered_out", prepared.filtered_out.frame, prepared.filtered_out.rows),
     )
 
 
@@ -97,7 +85,7 @@ def log_smoothed_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their correlation with each recent-spending target and mark those that get boosted."""
-    table = default_model_input(spark, data_dir).table
+    table = default_model_input(spark, data_dir)
     rows = (
         (target, feature, r, rank, rank <= DEFAULTS.target_topk)
         for target in TARGETS
@@ -106,32 +94,38 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "target string, feature string, r double, rank int, selected boolean")
 
 
+def export_features(retail: Retail, results: ResultFolder, options: RunOptions) -> Prepared:
+    """The first half of a run: write its model input, log what cleaning dropped, and record the weighting."""
+    build = build_features(retail, options.features)
+    prepared, _ = concurrently(
+        results.spark, lambda: prepare(build.table, options.preparation), lambda: results.log_issues(build.issues())
+    )
+    write_model_input(results, prepared)
+    results.write_document("target_weighting", preparation.describe_weighting(options.preparation, prepared.boosted))
+    return prepared
+
+
 def export_weighted_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: RunOptions = RECIPES["target_weighted"]
 ) -> DataFrame:
     """Write the features of a run with those most tied to recent spending boosted, and record which they are."""
     results = ResultFolder.at(spark, out_dir, "export_weighted_features", options.output_format)
-    build = build_features(read_retail(spark, data_dir), options.features)
-    prepared = prepare(build.table, options.preparation)
-    concurrently(spark, lambda: write_model_input(results, prepared), lambda: results.log_issues(build.issues()))
-    weighting = preparation.describe_weighting(options.preparation, prepared.boosted)
-    results.write_document("target_weighting", weighting)
-
-    multipliers = [weighting["multiplier"] if name in prepared.boosted else 1.0 for name in prepared.table.names]
-    return prepared.table.long().select("customer_id", "feature", per_feature(multipliers).alias("multiplier"), "value")
+    prepared = export_features(read_retail(spark, data_dir), results, options)
+    weight = float(options.preparation.target_weight)
+    multiplier = per_feature([1 + weight if name in prepared.boosted else 1.0 for name in prepared.table.names])
+    return prepared.table.long().select("customer_id", "feature", multiplier.alias("multiplier"), "value")
 
 
 def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model input, before and after scaling each feature to mean 0 and deviation 1."""
-    table = default_model_input(spark, data_dir).table
+    table = default_model_input(spark, data_dir)
     return scaling.fit_standard(table).long(table).select("customer_id", "feature", "value", "scaled")
 
 
 def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model input scaled by median and interquartile range, which extreme accounts can't distort."""
-    prepared = default_model_input(spark, data_dir)
-    scaler = scaling.fit_robust(prepared.table, prepared.customers)
-    return scaler.long(prepared.table).select("customer_id", "feature", "center", "scale", "scaled")
+    table = default_model_input(spark, data_dir)
+    return scaling.fit_robust(table).long(table).select("customer_id", "feature", "center", "scale", "scaled")
 
 
 def write_feature_config(
@@ -140,7 +134,7 @@ def write_feature_config(
     """Record all that it takes to reproduce a run's model input: dates, edges, filter, caps and scaler."""
     build = build_features(read_retail(spark, data_dir), options.features)
     prepared = prepare(build.table, options.preparation)
-    scaler = scaling.fit(prepared, options.preparation)
+    scaler = scaling.fit(prepared.table, options.preparation)
     document = {
         "options": asdict(options),
         **build.describe(),
@@ -150,8 +144,8 @@ def write_feature_config(
     ResultFolder.at(spark, out_dir, "write_feature_config").write_document("feature_config", document)
 
     caps = (prepared.caps.get(name) for name in ("monetary", "avg_ticket"))
-    run = (build.reference_date, prepared.customers, prepared.filtered_out_count, *caps)
-    statistics = zip(scaler.names, scaler.centres, scaler.scales) if prepared.customers else []
+    run = (build.reference_date, prepared.table.rows, prepared.filtered_out.rows, *caps)
+    statistics = zip(scaler.names, scaler.centres, scaler.scales) if prepared.table.rows else []
     return small_frame(
         spark,
         ((name, position, centre, scale, *run) for position, (name, centre, scale) in enumerate(statistics)),

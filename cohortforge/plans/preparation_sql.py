@@ -1,7 +1,8 @@
 """The preparation jobs stated in plain DuckDB SQL. The tests compare each job with its statement."""
 
 from cohortforge.operators.preparation import SPREAD_FEATURES
-from cohortforge.plans.features_sql import FEATURES
+from cohortforge.plans.deliveries_sql import LOADED_CUSTOMERS, LOADED_PRODUCTS, LOADED_SALES
+from cohortforge.plans.features_sql import FEATURES, feature_steps
 
 _SPEND = """
 spend AS (SELECT customer_id, frequency::BIGINT AS frequency, monetary, avg_ticket FROM wide),
@@ -50,6 +51,22 @@ SELECT customer_id, monetary, avg_ticket, least(monetary, quantile_cont(monetary
     ln(1 + greatest(least(avg_ticket, quantile_cont(avg_ticket, 0.985) OVER ()), 0)) AS avg_ticket_log
 FROM spend"""
 
+DEFAULT_FEATURES = f"WITH {DEFAULT_INPUT} SELECT customer_id, feature, value FROM smoothed"
+
+_FIRST_LISTINGS = """
+    SELECT customer_id, first(gender ORDER BY listing) AS gender, first(age ORDER BY listing) AS age
+    FROM lines GROUP BY ALL"""
+
+DELIVERED_FEATURES = f"""
+WITH invoices AS (
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_seq, NULL AS received_at, *
+    FROM ({LOADED_SALES}) WHERE status = 'ok'
+),
+shoppers AS (SELECT customer_id, gender, age, payment_method, (file_name, line_no) AS listing FROM ({LOADED_CUSTOMERS})),
+products AS (SELECT product_id, category, price FROM ({LOADED_PRODUCTS})),
+{feature_steps(_FIRST_LISTINGS)}, {DEFAULT_SMOOTHING}
+SELECT customer_id, feature, value FROM smoothed"""
+
 LOG_SMOOTHED_FEATURES = f"WITH {_FILTERED_INPUT} SELECT customer_id, feature, value FROM smoothed"
 
 TARGET_CORRELATIONS = f"WITH {DEFAULT_INPUT}, {_CORRELATIONS} SELECT * FROM correlations"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.features import build_features
 from cohortforge.operators.points import Points
 from cohortforge.operators.retail import Retail
-from cohortforge.plans.inputs import read_retail
+from cohortforge.plans.inputs import read_retail, retail_paths
 from cohortforge.plans.run import ModelInput, Run, fit_repeats, publish
 from cohortforge.session import concurrently, small_frame
 from cohortforge.sources import files
@@ -42,12 +43,13 @@ class Attempt:
     number: int
 
     @classmethod
-    def begin(cls, retail: Retail, results: ResultFolder, options: RunOptions = RunOptions()) -> Attempt:
+    def begin(
+        cls, retail: Retail, paths: Iterable[str], results: ResultFolder, options: RunOptions = RunOptions()
+    ) -> Attempt:
+        """Register a new start on the inputs ``retail``, which were read from ``paths``."""
         if options.clustering.algorithm not in ("kmeans", "minibatch"):
             raise ValueError("only a k-means search can be resumed")
-        sources = [files.stamps(table) for table in (retail.sales, retail.shoppers, retail.products)]
-        if not all(sources):
-            raise ValueError("only a run that reads its tables straight from files can be resumed")
+        sources = [files.stamps(results.spark, path) for path in paths]
         fingerprint = hashlib.sha256(repr((options, sources)).encode()).hexdigest()[:24]
         number = 1 + len(files.matching(results.spark, results.path(f"work/{fingerprint}/meta/attempt_*.json")))
         attempt = cls(retail, results, options, fingerprint, number)
@@ -69,7 +71,7 @@ class Attempt:
             work.write_tables({"features": made.features.frame, "filtered_out": made.filtered_out})
             work.write_document("model_input", made.description)
         description = work.read_document("model_input")
-        features = FeatureTable(work.read_table("features"), tuple(description["features"]))
+        features = FeatureTable(work.read_table("features"), tuple(description["features"]), description["kept_customers"])
         return ModelInput(features, work.read_table("filtered_out"), description)
 
     @cached_property
@@ -121,8 +123,8 @@ def segment_run_resume(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns each K's centres and scores, and which start fitted it.
     """
     results = ResultFolder.at(spark, out_dir, "segment_run_resume")
-    Attempt.begin(read_retail(spark, data_dir), results).step()
-    fits = Attempt.begin(read_retail(spark, data_dir), results).finish()
+    Attempt.begin(read_retail(spark, data_dir), retail_paths(data_dir), results).step()
+    fits = Attempt.begin(read_retail(spark, data_dir), retail_paths(data_dir), results).finish()
     best_k = selection.best_by_silhouette({k: fit["scores"] for k, fit in fits.items()})
     return small_frame(
         spark,

@@ -13,11 +13,9 @@ from cohortforge.operators import snapshots
 from cohortforge.operators.centres import assign, numbered, restored
 from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.preparation import log_scale
-from cohortforge.operators.retail import latest_date
 from cohortforge.operators.scaling import Scaler, fit_standard
 from cohortforge.plans.clustering import KMEANS, SEGMENTS
-from cohortforge.plans.features import dated_baskets
-from cohortforge.plans.preparation import default_model_input
+from cohortforge.plans.inputs import dated_baskets, default_model_input
 from cohortforge.session import materialize
 from cohortforge.sources.results import ResultFolder
 
@@ -29,7 +27,7 @@ MIGRATION_FEATURES = ("recency_days", "frequency", "monetary")
 def score_with_model(model: dict, customers: FeatureTable) -> DataFrame:
     """Each customer's ``cluster`` and ``distance`` under a saved model. A flag that the customers lack counts as 0."""
     scaler = Scaler(**model["scaler"])
-    features = {name: customers.column(name) if name in customers.names else F.lit(0) for name in scaler.names}
+    features = {name: customers.column(name) if name in customers.names else "0" for name in scaler.names}
     return assign(scaler.vectors(FeatureTable.select(customers.frame, features)), restored(model["centres"]))
 
 
@@ -38,7 +36,7 @@ def score_new_customers(
 ) -> DataFrame:
     """Fit scaler and segments on the established customers, save them, and place the new customers from the saved copy."""
     results = ResultFolder.at(spark, out_dir, "score_new_customers")
-    customers = default_model_input(spark, data_dir).table
+    customers = default_model_input(spark, data_dir)
     is_new = F.col("tenure_days") <= NEW_FOR_DAYS
     scaler = fit_standard(customers.where(~is_new))
     established = scaler.points(customers.where(~is_new))
@@ -60,12 +58,12 @@ def segment_migration(
     options: ClusterOptions = KMEANS,
 ) -> DataFrame:
     """Learn value segments as of ``months`` ago and place today's customers in them. Writes the flows between them."""
-    invoices = dated_baskets(spark, data_dir)
-    days = snapshots.month_ends(latest_date(invoices), months + 1)[::months]
+    invoices, today = dated_baskets(spark, data_dir)
+    days = snapshots.month_ends(today, months + 1)[::months]
     if not days:
         raise ValueError("there are no valid invoices to take snapshots of")
     history = materialize(snapshots.rfm_snapshots(invoices, days, FeatureOptions.recent_days))
-    features = {name: log_scale(F.col(name)) for name in MIGRATION_FEATURES}
+    features = {name: log_scale(name) for name in MIGRATION_FEATURES}
     earlier, later = (FeatureTable.select(history.where(F.col("snapshot_date") == day), features) for day in days)
 
     scaler = fit_standard(earlier)

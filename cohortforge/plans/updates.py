@@ -42,7 +42,7 @@ def merge_sales_delivery(spark: SparkSession, data_dir: str, out_dir: str | None
     unseen = materialize(cleaning.clean_invoices(delivery).join(known, F.expr("invoice_no <=> known_no"), "anti"))
     concurrently(
         spark,
-        lambda: invoices.upsert(unseen.withColumn("source", F.lit("delivery"))),
+        lambda: invoices.upsert(unseen.withColumn("source", F.lit("delivery")), invoices.version() + 1),
         lambda: results.log_issues(quality.feed_report(delivery, unseen)),
     )
     return invoices.read()
@@ -63,7 +63,7 @@ def upsert_customer_profiles(spark: SparkSession, data_dir: str, out_dir: str |
         .where(f"NOT stored <=> {profile}")
         .selectExpr("customer_id", *PROFILE_COLUMNS, "IF(stored IS NULL, 'inserted', 'updated') AS change")
     )
-    master.upsert(changes)
+    master.upsert(changes, master.version() + 1)
     outcomes = changes.select("customer_id", "change")
     return master.read().join(outcomes, "customer_id", "left").fillna({"change": "unchanged"})
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,11 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def stamps(table: DataFrame) -> list[tuple[str, int, int]]:
-    """Path, size and time of last change of each file that a table reads."""
-    located = (_locate(table.sparkSession, unquote(uri)) for uri in sorted(table.inputFiles()))
-    statuses = (system.getFileStatus(location) for system, location in located)
-    return [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses]
+def stamps(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of last change of every file at or below the paths that match a glob pattern."""
+    found = []
+    for path in matching(spark, pattern):
+        system, location = _locate(spark, path)
+        listing = system.listFiles(location, True)
+        while listing.hasNext():
+            status = listing.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -55,5 +60,9 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
     except ValueError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()

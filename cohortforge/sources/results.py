@@ -59,12 +59,11 @@ class ResultFolder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.load(self.path(name), self.format, **(CSV_OPTIONS if self.format == "csv" else {}))
 
-    def empty_table(self, name: str) -> None:
-        self.write_if_any(name, small_frame(self.spark, [], "superseded boolean"), 0)
-
-    def write_or_empty_document(self, name, document):
-        if document or self.read_document(name):
-            self.write_document(name, document or {})
+    def retire(self, name: str) -> None:
+        """Empty the table or document of this name, if an earlier run has left one."""
+        self.write_if_any(name, small_frame(self.spark, [], "retired boolean"), 0)
+        if self.read_document(name):
+            self.write_document(name, {})
 
     def keyed_table(self, name: str, key: str, schema: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, schema)

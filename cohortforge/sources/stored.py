@@ -7,7 +7,6 @@ are never removed here; those before the latest full one are no longer read.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,49 +33,48 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
-    def _parts(self, up_to: float = math.inf) -> list[tuple[int, str]]:
+    def _parts(self) -> list[tuple[int, str]]:
         """The latest complete full version and the changes after it."""
         names = (marker.split("/")[-2].split("-") for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
-        parts = sorted((int(version), kind) for version, kind in names if int(version) <= up_to)
+        parts = sorted((int(version), kind) for version, kind in names)
         return parts[max((place for place, part in enumerate(parts) if part[1] == _FULL), default=0) :]
 
     def version(self) -> int:
         """The latest complete version; -1 for a table that was never written."""
         return max(self._parts(), default=(-1,))[0]
 
-    def read(self, version: float = math.inf) -> DataFrame:
-        """The table as it was at ``version``, by default the latest."""
-        folders = [self._folder(*part) for part in self._parts(version)]
+    def read(self) -> DataFrame:
+        """The table as it is now. Later updates don't change the returned frame."""
+        folders = [self._folder(*part) for part in self._parts()]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         table = self.spark.read.schema(self.schema).parquet(folders[0])
         if len(folders) == 1:
             return table
         changes = self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(*folders[1:])
-        dated = changes.withColumn("folder", F.col("_metadata.file_path"))
-        return self._changed(table, changes, first_per_key(dated, self.key, F.desc("folder")))
+        latest = first_per_key(changes.withColumn("file", F.col("_metadata.file_path")), self.key, F.desc("file"))
+        untouched = table.join(changes.selectExpr(f"{self.key} AS touched"), F.expr(f"{self.key} <=> touched"), "anti")
+        return untouched.unionByName(latest.where("NOT deleted").select(table.columns))
 
-    def _changed(self, table: DataFrame, touched: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = table.join(touched.selectExpr(f"{self.key} AS touched"), F.expr(f"{self.key} <=> touched"), "anti")
-        return untouched.unionByName(changes.where("NOT deleted").select(table.columns))
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        schema = self.schema if kind == _FULL else f"{self.schema}, deleted boolean"
+        rows.to(struct_of(schema)).write.parquet(self._folder(version, kind), "overwrite")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table, as the next or the given version. Does nothing if that version exists."""
-        latest = self.version()
-        if version is None or version > latest:
-            folder = self._folder(latest + 1 if version is None else version, _FULL)
-            rows.to(struct_of(self.schema)).write.parquet(folder, "overwrite")
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table as of ``version``, unless the table has reached that version."""
+        if version > self.version():
+            self._write(rows, version, _FULL)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, as the next or the given version. Does nothing if that version exists.
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace ``rows`` as of ``version``, unless the table has reached that version.
 
         If the rows have a column ``deleted``, it marks the keys to remove.
         """
         parts = self._parts()
-        latest = parts[-1][0] if parts else -1
         changes = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        changes = changes.to(struct_of(f"{self.schema}, deleted boolean"))
-        if not 0 < len(parts) <= MOST_CHANGE_SETS:
-            self.replace(self._changed(self.read(), changes, changes), version)
-        elif version is None or version > latest:
-            changes.write.parquet(self._folder(latest + 1 if version is None else version, _CHANGES), "overwrite")
+        if not parts:
+            self._write(changes.where("NOT deleted"), version, _FULL)
+        elif version > parts[-1][0]:
+            self._write(changes, version, _CHANGES)
+            if len(parts) >= MOST_CHANGE_SETS:
+                self._write(self.read(), version, _FULL)

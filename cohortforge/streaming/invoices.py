@@ -30,11 +30,16 @@ def stream_clean_invoices(
     feed = stream_table(spark, data_dir, "invoices", files_per_batch)
     first_copy = F.min_by(F.struct(*feed.drop("invoice_no").columns), "row_seq").alias("first_copy")
     winners = cleaning.dated_rows(feed).groupBy("invoice_no").agg(first_copy).select("invoice_no", "first_copy.*")
-    drain(
-        results,
-        clean_invoices=each_batch(winners, invoices.upsert),
-        undated_rows=cleaning.undated_rows(feed).writeStream.format("parquet").option("path", results.path("quarantine/undated")),
-    )
+    undated = cleaning.undated_rows(feed).writeStream.format("parquet").option("path", results.path("quarantine/undated"))
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > invoices.version():
+            invoices.upsert(rows, batch_id)
+        else:
+            # The table has this batch already, but the aggregation's state only advances if the rows are read.
+            rows.write.save(format="noop", mode="append")
+
+    drain(results, clean_invoices=each_batch(winners, process), undated_rows=undated)
     return invoices.read()
 
 

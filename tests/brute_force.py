@@ -6,6 +6,12 @@ from collections import Counter
 import numpy as np
 
 
+def standardised(table, by=None):
+    known = np.asarray(table if by is None else by)
+    varies = np.ptp(known, axis=0) > 0
+    return (np.asarray(table) - known.mean(axis=0)) / np.where(varies, known.std(axis=0), np.inf)
+
+
 def euclidean_matrix(vectors):
     return np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
 
@@ -100,11 +106,19 @@ def kmeans(vectors, k, starts=20):
     return min((start() for _ in range(starts)), key=lambda fit: fit[0])
 
 
-def spectral_coordinates(distances, gamma):
+def assert_good_kmeans(vectors, labels, k, settled=0.99, excess=1.05):
+    """No cluster is empty, nearly all points are nearest to their own mean, and an independent fit isn't much tighter."""
+    assert sorted(set(labels)) == list(range(k))
+    means = cluster_means(vectors, labels)
+    assert (nearest_centres(vectors, means)[0] == labels).mean() >= settled
+    assert ((vectors - means[labels]) ** 2).sum() <= excess * kmeans(vectors, k)[0]
+
+
+def spectral_labels(distances, gamma, k):
     affinities = np.exp(-gamma * distances**2)
     np.fill_diagonal(affinities, 0)
     roots = np.sqrt(affinities.sum(axis=1))[:, None]
-    return np.linalg.eigh(affinities / roots / roots.T)[1][:, ::-1] / roots
+    return kmeans(np.linalg.eigh(affinities / roots / roots.T)[1][:, -k:] / roots, k)[1]
 
 
 def mixture_posteriors(vectors, weights, means, covariances):
@@ -128,6 +142,16 @@ def mixture_from(vectors, posteriors, diagonal=False):
     return posteriors.mean(axis=0), [np.average(vectors, 0, shares) for shares in posteriors.T], covariances
 
 
+def assert_converged_mixture(vectors, weights, means, covariances, diagonal=False):
+    """The mixture beats one Gaussian and gains little from another iteration. Returns its ``mixture_posteriors``."""
+    posteriors, likelihood = mixture_posteriors(vectors, weights, means, covariances)
+    single = mixture_posteriors(vectors, *mixture_from(vectors, np.ones((len(vectors), 1)), diagonal))[1]
+    following = mixture_posteriors(vectors, *mixture_from(vectors, posteriors, diagonal))[1]
+    assert math.isclose(sum(weights), 1)
+    assert single < likelihood and following - likelihood < 0.05 * len(vectors)
+    return posteriors, likelihood
+
+
 def reachability_matrix(distances, min_samples):
     cores = np.sort(distances, axis=1)[:, min(min_samples, len(distances) - 1)]
     return np.maximum(distances, np.maximum.outer(cores, cores))

@@ -1,9 +1,11 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
+from cohortforge.operators import affinity, cells, ordering, points, silhouette, tasks
 from cohortforge.session import build_session
+from cohortforge.sources import stored
+from tests import builders
 
 
 @pytest.fixture(scope="session")
@@ -11,12 +13,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    # A task may be tried twice, as on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -29,19 +31,36 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return builders.write_tables(
+        tmp_path_factory.mktemp("odd"),
+        **builders.odd_retail(),
+        export_lines=builders.odd_deliveries(),
+        shopper_vectors=builders.odd_vectors(),
+    )
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return builders.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
-def configured(spark):
-    """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def scope(settings):
-        before = {key: spark.conf.get(key) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return scope
+def as_if_large(spark, monkeypatch):
+    """Lower every size limit, so that small tables take the paths meant for large ones."""
+    monkeypatch.setattr(ordering, "MOST_BUFFERED_VALUES", 2)
+    monkeypatch.setattr(tasks, "FAN_IN", 4)
+    monkeypatch.setattr(points, "FEWEST_POINTS_PER_PART", 10)
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", 12)
+    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 70)
+    monkeypatch.setattr(affinity, "PAIRS_PER_TILE", 500)
+    monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

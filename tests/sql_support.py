@@ -20,6 +20,11 @@ def run_sql(data_dir, sql):
     return connection.sql(sql).to_arrow_table()
 
 
+def feature_matrix(data_dir, sql):
+    """A statement's long feature table with one row per customer, in order of id, and one column per feature."""
+    return run_sql(data_dir, sql).to_pandas().pivot(index="customer_id", columns="feature", values="value")
+
+
 def _sorted_rows(table):
     def comparable(value):
         return value.timestamp() if isinstance(value, datetime) else value
