@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, fields
 from typing import Any
 
-METRICS = ("euclidean", "cosine", "correlation")
+METRICS = ("euclidean", "manhattan", "cosine", "correlation")
 TARGETS = ("monetary_recent_ratio", "recent_90d_monetary")
 OUTPUT_FORMATS = ("parquet", "csv")
 

@@ -33,9 +33,9 @@ def generator(*seeds: int) -> np.random.Generator:
     return np.random.default_rng([len(seeds), *(int(seed) % 2**64 for seed in seeds)])
 
 
-def chunks(rows: int, width: int) -> Iterator[slice]:
-    """Slices of ``rows`` that keep a matrix ``width`` wide near ``CHUNK_ENTRIES``."""
-    step = max(CHUNK_ENTRIES // max(width, 1), 64)
+def chunks(rows: int, width: int, fewest: int = 64) -> Iterator[slice]:
+    """Slices of ``rows``, each of ``fewest`` or more, that keep a matrix ``width`` wide near ``CHUNK_ENTRIES``."""
+    step = max(CHUNK_ENTRIES // max(width, 1), fewest)
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 

@@ -1,13 +1,18 @@
-"""The supported distances. Each is a rising function of the Euclidean distance between suitably mapped vectors."""
+"""The supported distances.
+
+Searches prune by Euclidean geometry. Each distance is therefore a rising function of a length between mapped vectors
+that is never below the Euclidean one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from cohortforge.functions.arrays import squared_norms
+from cohortforge.functions.arrays import chunks, distance_chunks, squared_norms
 
 # Angular distances are rounded to this many decimals, so that multiples of one vector tie.
 ANGULAR_DECIMALS = 12
@@ -15,17 +20,17 @@ ANGULAR_DECIMALS = 12
 
 @dataclass(frozen=True)
 class Metric:
-    """``euclidean``, ``cosine`` (1 minus cosine similarity) or ``correlation`` (cosine of centred vectors)."""
+    """``euclidean``, ``manhattan``, ``cosine`` (1 minus the similarity) or ``correlation`` (cosine once centred)."""
 
     name: str
 
     @property
     def is_angular(self) -> bool:
-        return self.name != "euclidean"
+        return self.name in ("cosine", "correlation")
 
     @property
     def tie_width(self) -> float:
-        """Squared Euclidean distances further apart than this are never reported as equal."""
+        """Squared lengths further apart than this are never reported as equal."""
         return 4 * 10.0**-ANGULAR_DECIMALS if self.is_angular else 0.0
 
     def mapped(self, vectors: np.ndarray) -> np.ndarray:
@@ -38,8 +43,18 @@ class Metric:
         shrunk = vectors / np.where(largest > 0, largest, 1.0)
         return shrunk / np.sqrt(np.maximum(squared_norms(shrunk), 1.0))[:, None]
 
+    def squares(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The squared lengths between matching mapped vectors, accurate to rounding."""
+        return np.abs(left - right).sum(axis=-1) ** 2 if self.name == "manhattan" else squared_norms(left - right)
+
+    def square_chunks(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The squared lengths from slices of ``left`` to all of ``right``, as accurate as a matrix product."""
+        if self.name == "manhattan":
+            return ((rows, self.squares(left[rows, None], right)) for rows in chunks(len(left), right.size, fewest=1))
+        return distance_chunks(left, right)
+
     def distance(self, squares: np.ndarray) -> np.ndarray:
-        """The distance that belongs to squared Euclidean distances between mapped vectors."""
+        """The distances that belong to squared lengths."""
         return np.round(squares / 2, ANGULAR_DECIMALS) if self.is_angular else np.sqrt(squares)
 
     def identities(self, mapped: np.ndarray) -> pa.Array:

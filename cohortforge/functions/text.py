@@ -18,16 +18,6 @@ _DAY_MONTH_YEAR = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/(?:{_PLAUSIBLE_YEAR})\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def text_literal(text: str) -> str:
-    """SQL for any text. Written as bytes, it needs no escaping and is safe from variable substitution."""
-    return f"string(X'{text.encode().hex()}')"
-
-
-def number_literal(number: float) -> str:
-    """SQL for exactly this double, finite or not."""
-    return f"double('{float(number)!r}')"
-
-
 def trim(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's own ``trim`` strips only plain spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

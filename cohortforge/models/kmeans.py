@@ -19,7 +19,9 @@ from functools import partial, reduce
 
 import numpy as np
 
+from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import chunks, generator, nearest, squared_norms
+from cohortforge.operators.centres import CentresFit, means_or, measure_fits, settle
 from cohortforge.operators.points import Points, lowest_lots
 from cohortforge.operators.tasks import Summary, add_arrays
 
@@ -28,28 +30,8 @@ SAMPLE_POINTS = 2048
 SAMPLE_POINTS_PER_CLUSTER = 256
 # A start has converged once at most this share of the points changes cluster in a pass.
 SETTLED_SHARE = 0.001
-
-
-@dataclass(frozen=True)
-class KMeansFit:
-    """Centres, and of the points nearest to each: their mean, their number and their summed squared distances."""
-
-    centres: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
-    errors: np.ndarray
-
-    @property
-    def sse(self) -> float:
-        return float(self.errors.sum())
-
-    def labels(self, vectors: np.ndarray) -> np.ndarray:
-        return nearest(vectors[:, : self.centres.shape[1]], self.centres)[0]
-
-    def require_filled(self) -> KMeansFit:
-        if not self.sizes.all():
-            raise ValueError(f"{len(self.sizes)} segments need at least {len(self.sizes)} distinct vectors")
-        return self
+# A point differs from a centre only by rounding if they are nearer than this share of the centres' magnitude.
+ROUNDING = 1e-11
 
 
 def _labels(vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -87,8 +69,7 @@ def _converge_on_sample(vectors: np.ndarray, weights: np.ndarray, starts: np.nda
     running, before = np.arange(len(starts)), -1
     for _ in range(iterations):
         sums, labels = cluster_sums(vectors, starts[running], weighted)
-        masses = sums[..., -1:]
-        starts[running] = np.where(masses > 0, sums[..., :-1] / np.maximum(masses, 1), starts[running])
+        starts[running] = means_or(starts[running], sums[..., :-1], sums[..., -1])
         moving = (labels != before).any(axis=0)
         running, before = running[moving], labels[:, moving]
         if not len(running):
@@ -96,16 +77,16 @@ def _converge_on_sample(vectors: np.ndarray, weights: np.ndarray, starts: np.nda
     return starts
 
 
-def seeded_starts(
-    points: Points, widths: Mapping[int, int], seed: int, starts: int, max_iterations: int
-) -> dict[int, np.ndarray]:
-    """For each K in ``widths``, ``starts`` sets of centres in the first ``widths[K]`` dimensions."""
+def seeded_starts(points: Points, widths: Mapping[int, int], options: ClusterOptions) -> dict[int, np.ndarray]:
+    """For each K in ``widths``, the centres of every start, in the first ``widths[K]`` dimensions."""
+    points.require(1, "k-means")
     mean, covariance = points.moments
-    variance, count = np.trace(covariance) or 1.0, points.count
-    size = max(SAMPLE_POINTS, SAMPLE_POINTS_PER_CLUSTER * max(widths))
+    variance = np.trace(covariance) or 1.0
+    share = max(SAMPLE_POINTS, SAMPLE_POINTS_PER_CLUSTER * max(options.kmax, *widths)) / points.count
+    seed, starts, iterations = options.seed, options.starts, options.max_iterations
 
     def chance(vectors: np.ndarray) -> np.ndarray:
-        return size / count * (1 + squared_norms(vectors - mean) / variance) / 2
+        return share * (1 + squared_norms(vectors - mean) / variance) / 2
 
     def work(sample: int, vectors: np.ndarray, weights: np.ndarray) -> dict:
         found = {}
@@ -113,7 +94,7 @@ def seeded_starts(
             centred = vectors[:, :width] - mean[:width]
             if own := range((sample + k) % SAMPLES, starts, SAMPLES):
                 seeds = np.stack([_spread_seeds(centred, weights, k, generator(seed, k, start)) for start in own])
-                found[k, sample] = _converge_on_sample(centred, weights, seeds, max_iterations) + mean[:width]
+                found[k, sample] = _converge_on_sample(centred, weights, seeds, iterations) + mean[:width]
         return found
 
     found = points.on_samples(SAMPLES, chance, work, seed)
@@ -121,94 +102,90 @@ def seeded_starts(
 
 
 @dataclass(frozen=True)
-class Standing:
-    """What a pass over all points found out about the starts of one K."""
+class Standings:
+    """The starts of one K from best to worst: their centres, their clusters' means, and how many points moved."""
 
     centres: np.ndarray
     means: np.ndarray
-    sizes: np.ndarray
-    errors: np.ndarray
     moved: np.ndarray
 
-    def ranking(self) -> np.ndarray:
-        """The starts from best to worst: fewest empty clusters, then least squared error."""
-        return np.lexsort((self.errors.sum(axis=1), (self.sizes == 0).sum(axis=1)))
 
-    def best(self) -> KMeansFit:
-        """The best start, with its clusters numbered by falling size."""
-        start = self.ranking()[0]
-        order = np.lexsort((self.centres[start, :, 0], -self.sizes[start]))
-        return KMeansFit(*(part[start, order] for part in (self.centres, self.means, self.sizes, self.errors)))
-
-
-def measure_starts(
+def rank_starts(
     points: Points, starts: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
-) -> dict[int, Standing]:
-    """One pass that assigns every point under every start, and counts those that ``earlier`` centres had elsewhere."""
+) -> dict[int, Standings]:
+    """One pass that ranks starts by empty clusters and then by squared error. Moves count from ``earlier`` centres."""
     mean = points.moments[0]
 
     def tally(vectors: np.ndarray, k: int) -> Summary:
         origin = mean[: starts[k].shape[2]]
         centred = vectors[:, : len(origin)] - origin
-        values = np.column_stack([centred, squared_norms(centred), np.ones(len(centred))])
-        sums, labels = cluster_sums(centred, starts[k] - origin, values)
-        return sums, (labels != (_labels(centred, earlier[k] - origin) if k in earlier else -1)).sum(axis=0)
+        sums, labels = cluster_sums(centred, starts[k] - origin, np.column_stack([centred, np.ones(len(centred))]))
+        before = _labels(centred, earlier[k] - origin) if k in earlier else -1
+        return sums, (labels != before).sum(axis=0)
 
     def tally_block(vectors: np.ndarray) -> Summary:
         per_k = ((tally(vectors[rows], k) for rows in chunks(len(vectors), k * len(starts[k]))) for k in starts)
         return tuple(part for tallies in per_k for part in reduce(add_arrays, tallies))
 
-    def standing(centres: np.ndarray, totals: np.ndarray, moved: np.ndarray) -> Standing:
-        origin = mean[: centres.shape[2]]
-        sums, squares, sizes = totals[..., :-2], totals[..., -2], totals[..., -1:]
-        means = np.where(sizes > 0, origin + sums / np.maximum(sizes, 1), centres)
-        errors = squares + ((sizes * (centres - origin) - 2 * sums) * (centres - origin)).sum(axis=2)
-        return Standing(centres, means, sizes[..., 0].astype(np.int64), np.maximum(errors, 0), moved)
+    def standings(centres: np.ndarray, totals: np.ndarray, moved: np.ndarray) -> Standings:
+        origin, sums, sizes = mean[: centres.shape[2]], totals[..., :-1], totals[..., -1]
+        centred = centres - origin
+        # The squared error, less the points' summed squares, which all starts have in common.
+        errors = ((sizes[..., None] * centred - 2 * sums) * centred).sum(axis=(1, 2))
+        order = np.lexsort((errors, (sizes == 0).sum(axis=1)))
+        return Standings(centres[order], origin + means_or(centred, sums, sizes)[order], moved[order])
 
     found = points.total(tally_block)
-    return {k: standing(starts[k], *found[2 * i : 2 * i + 2]) for i, k in enumerate(starts)}
+    return {k: standings(starts[k], *found[2 * i : 2 * i + 2]) for i, k in enumerate(starts)}
 
 
-def _race(points: Points, starts: Mapping[int, np.ndarray], max_iterations: int) -> dict[int, KMeansFit]:
-    fits, earlier = {}, {}
+def _race(points: Points, starts: Mapping[int, np.ndarray], max_iterations: int) -> dict[int, np.ndarray]:
+    """For each K, the centres of the start that outlasts the others."""
+    winners, earlier = {}, {}
     for _ in range(max_iterations):
-        standings = measure_starts(points, starts, earlier)
+        ranked = rank_starts(points, starts, earlier)
         starts, earlier = {}, {}
-        for k, standing in standings.items():
-            fits[k] = standing.best()
-            leaders = standing.ranking()[: math.ceil(len(standing.centres) / 2)]
-            if (standing.moved[leaders] > SETTLED_SHARE * points.count).any():
-                starts[k], earlier[k] = standing.means[leaders], standing.centres[leaders]
+        for k, standings in ranked.items():
+            winners[k], half = standings.centres[0], math.ceil(len(standings.centres) / 2)
+            if standings.moved[:half].max() > SETTLED_SHARE * points.count:
+                starts[k], earlier[k] = standings.means[:half], standings.centres[:half]
         if not starts:
             break
-    return fits
+    return winners
+
 
+def _by_size(fit: CentresFit) -> CentresFit:
+    order = np.lexsort((fit.centres[:, 0], -fit.sizes))
+    return CentresFit(fit.centres[order], fit.means[order], fit.sizes[order], fit.errors[order])
 
-def fill_empty_clusters(points: Points, fit: KMeansFit, max_iterations: int) -> KMeansFit:
+
+def _filled(points: Points, fit: CentresFit, max_iterations: int) -> CentresFit:
     """Move centres without members to the remotest points, for as long as some point lies apart from all centres."""
     k, width = fit.centres.shape
+
+    def remotest(centres: np.ndarray, _: int, vectors: np.ndarray) -> Summary:
+        return lowest_lots(1, (-nearest(vectors[:, :width], centres)[1], vectors[:, :width]))
+
     for _ in range(k):
         if fit.sizes.all():
             break
-        kept = fit.centres[:-1]
-        (closeness,), (remotest,) = points.reduce(
-            lambda _, vectors: lowest_lots(1, (-nearest(vectors[:, :width], kept)[1], vectors[:, :width])),
-            partial(lowest_lots, 1),
-        )
-        if -closeness <= 1e-9 * np.abs(kept).max():
+        kept = np.delete(fit.centres, fit.sizes.argmin(), axis=0)
+        (closeness,), outlier = points.reduce(partial(remotest, kept), partial(lowest_lots, 1))
+        if -closeness <= ROUNDING * np.abs(kept).max():
             break
-        fit = _race(points, {k: np.vstack([kept, remotest])[None]}, max_iterations)[k]
+        fit = settle(points, np.vstack([kept, outlier]), max_iterations)
     return fit
 
 
-def fit_kmeans(
-    points: Points, ks: Iterable[int], seed: int, starts: int, max_iterations: int, nested: bool = False
-) -> dict[int, KMeansFit]:
-    """The best of ``starts`` fits for each K. With ``nested``, K clusters are sought in the first K dimensions only.
+def finished_fits(points: Points, winners: Mapping[int, np.ndarray], max_iterations: int) -> dict[int, CentresFit]:
+    """The winners measured exactly, largest cluster first. One is empty only with fewer than K distinct vectors."""
+    fits = zip(winners, measure_fits(points, list(winners.values())))
+    return {k: _by_size(_filled(points, fit, max_iterations)) for k, fit in fits}
 
-    A cluster is empty only if there are fewer than K distinct vectors.
-    """
-    points.require(1, "k-means")
-    widths = {k: min(k, points.width) if nested else points.width for k in ks}
-    fits = _race(points, seeded_starts(points, widths, seed, starts, max_iterations), max_iterations)
-    return {k: fill_empty_clusters(points, fit, max_iterations) for k, fit in fits.items()}
+
+def fit_kmeans(
+    points: Points, ks: Iterable[int], options: ClusterOptions, nested: bool = False
+) -> dict[int, CentresFit]:
+    """The best fit for each K. With ``nested``, K clusters are sought in the first K dimensions only."""
+    starts = seeded_starts(points, {k: min(k, points.width) if nested else points.width for k in ks}, options)
+    return finished_fits(points, _race(points, starts, options.max_iterations), options.max_iterations)

@@ -11,15 +11,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import generator, squared_norms
-from cohortforge.models.kmeans import (
-    SAMPLES,
-    KMeansFit,
-    cluster_sums,
-    fill_empty_clusters,
-    measure_starts,
-    seeded_starts,
-)
+from cohortforge.models.kmeans import SAMPLES, cluster_sums, finished_fits, rank_starts, seeded_starts
+from cohortforge.operators.centres import CentresFit
 from cohortforge.operators.points import Points
 
 BATCHES_PER_JOB = 8
@@ -53,21 +48,19 @@ def _train(points: Points, teams: dict[tuple, Learners], batch_size: int, *seeds
     return points.on_samples(SAMPLES, lambda vectors: np.full(len(vectors), chance), work, *seeds)
 
 
-def fit_minibatch(
-    points: Points, ks: Iterable[int], seed: int, starts: int, max_passes: int, batch_size: int
-) -> dict[int, KMeansFit]:
-    """The best of ``starts`` fits for each K. No start sees more than ``max_passes`` times the number of points."""
-    points.require(1, "k-means")
+def fit_minibatch(points: Points, ks: Iterable[int], options: ClusterOptions) -> dict[int, CentresFit]:
+    """The best fit for each K. No start sees more than ``max_iterations`` times the number of points."""
+    seeded = seeded_starts(points, dict.fromkeys(ks, points.width), options)
     mean, covariance = points.moments
-    seeded = seeded_starts(points, dict.fromkeys(ks, points.width), seed, starts, max_passes)
     teams = {
         (k, task): (centres[task::SAMPLES] - mean, 0)
         for k, centres in seeded.items()
         for task in range(min(SAMPLES, len(centres)))
     }
     learning = dict(teams)
-    for job in range(math.ceil(max_passes * max(points.count / (BATCHES_PER_JOB * batch_size), 1))):
-        for key, (centres, received) in _train(points, learning, batch_size, seed, job).items():
+    jobs_per_pass = max(points.count / (BATCHES_PER_JOB * options.batch_size), 1)
+    for job in range(math.floor(options.max_iterations * jobs_per_pass)):
+        for key, (centres, received) in _train(points, learning, options.batch_size, options.seed, job).items():
             shifts = np.average(squared_norms(centres - teams[key][0]), axis=1, weights=received[..., 0])
             teams[key] = learning[key] = (centres, received)
             if shifts.max() <= SETTLED_SHIFT * np.trace(covariance):
@@ -76,5 +69,5 @@ def fit_minibatch(
             break
 
     learned = {k: np.concatenate([team[0] for key, team in teams.items() if key[0] == k]) + mean for k in seeded}
-    standings = measure_starts(points, learned, {})
-    return {k: fill_empty_clusters(points, standing.best(), max_passes) for k, standing in standings.items()}
+    winners = {k: standings.centres[0] for k, standings in rank_starts(points, learned, {}).items()}
+    return finished_fits(points, winners, options.max_iterations)

@@ -114,7 +114,7 @@ def fit_mixtures(points: Points, ks: Iterable[int], options: ClusterOptions) ->
     """For each K, the likeliest of the mixtures that grow from ``mixture_starts`` k-means solutions."""
     widths = dict.fromkeys(ks, points.width)
     points.require(max(widths), f"a mixture of {max(widths)} components")
-    seeded = seeded_starts(points, widths, options.seed, options.mixture_starts, options.max_iterations)
+    seeded = seeded_starts(points, widths, replace(options, starts=options.mixture_starts))
     seeds = [centres for starts in seeded.values() for centres in starts]
     latest = _initial(points, seeds, options.mixture_covariance == "diag", options.mixture_ridge)
     pending = dict(enumerate(latest))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from cohortforge.config import ClusterOptions
 from cohortforge.models import spectral
 from cohortforge.models.density import density_labels
-from cohortforge.models.kmeans import KMeansFit, fit_kmeans
+from cohortforge.models.kmeans import fit_kmeans
 from cohortforge.models.minibatch import fit_minibatch
 from cohortforge.models.mixture import Mixture, fit_mixtures
 from cohortforge.models.pca import plane_view
-from cohortforge.operators.centres import assign, label_means
+from cohortforge.operators.centres import CentresFit, assign, label_means
 from cohortforge.operators.points import Points
 from cohortforge.operators.silhouette import mean_silhouettes
 from cohortforge.session import materialize, small_frame
@@ -34,7 +34,7 @@ class Segmentation:
     settings: dict
     best_k: int | None = None
     scores: Scores = field(default_factory=dict)
-    models: Mapping[int, KMeansFit | Mixture] = field(default_factory=dict)
+    models: Mapping[int, CentresFit | Mixture] = field(default_factory=dict)
 
     @property
     def labels(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Segmentation:
         return self.settings | {"best_k": self.best_k, "scores": [{"k": k, **s} for k, s in self.scores.items()]}
 
 
-def _labellings(points: Points, models: Iterable[KMeansFit | Mixture]) -> DataFrame:
+def _labellings(points: Points, models: Iterable[CentresFit | Mixture]) -> DataFrame:
     models = list(models)
 
     def label(vectors: np.ndarray) -> dict:
@@ -72,19 +72,19 @@ def best_by_silhouette(scores: Scores) -> int:
     return max(scored, key=lambda k: scores[k]["silhouette"])
 
 
-def fit_centres(points: Points, ks: Iterable[int], options: ClusterOptions) -> dict[int, KMeansFit]:
+def fit_centres(points: Points, ks: Iterable[int], options: ClusterOptions) -> dict[int, CentresFit]:
     """K-means for each K, by full passes or by mini-batches."""
-    terms = (points, ks, options.seed, options.starts, options.max_iterations)
-    return fit_minibatch(*terms, options.batch_size) if options.algorithm == "minibatch" else fit_kmeans(*terms)
+    fit = fit_minibatch if options.algorithm == "minibatch" else fit_kmeans
+    return fit(points, ks, options)
 
 
-def score_centres(points: Points, fits: Mapping[int, KMeansFit], seed: int) -> Scores:
+def score_centres(points: Points, fits: Mapping[int, CentresFit], seed: int) -> Scores:
     """Squared error and silhouette of each fit."""
     silhouettes = _silhouettes(_labellings(points, fits.values()), points.count, fits, seed)
     return {k: {"sse": fit.sse, **silhouettes[k]} for k, fit in fits.items()}
 
 
-def choose_centres(points: Points, fits: Mapping[int, KMeansFit], scores: Scores, algorithm: str) -> Segmentation:
+def choose_centres(points: Points, fits: Mapping[int, CentresFit], scores: Scores, algorithm: str) -> Segmentation:
     k = best_by_silhouette(scores)
     best = fits[k]
     labelled = points.extend(lambda vectors: {"cluster": best.labels(vectors)}, "cluster int")
@@ -122,8 +122,9 @@ def search_mixtures(points: Points, options: ClusterOptions) -> Segmentation:
         scores = {k: scores[k] | silhouettes[k] for k in fits}
         unscored = all(score["silhouette"] is None for score in scores.values())
         best_k = options.kmin if unscored else best_by_silhouette(scores)
-    settings = {"algorithm": "mixture", "criterion": options.mixture_criterion, "weights": fits[best_k].weights.tolist()}
-    return Segmentation(materialize(mixture_memberships(points, fits[best_k])), settings, best_k, scores, fits)
+    best = fits[best_k]
+    settings = {"algorithm": "mixture", "criterion": options.mixture_criterion, "weights": best.weights.tolist()}
+    return Segmentation(materialize(mixture_memberships(points, best)), settings, best_k, scores, fits)
 
 
 def spectral_gamma(points: Points, options: ClusterOptions) -> float:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import PRODUCT_ERROR, chunks, entries_where, nearest, squared_distances, squared_norms
 from cohortforge.functions.metrics import Metric
-from cohortforge.operators.centres import numbered, settle
+from cohortforge.operators.centres import settle
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.points import Points, parts_for
 from cohortforge.session import materialize, materialize_counted, small_frame
@@ -106,7 +106,7 @@ def _strung_together(pivots: np.ndarray) -> np.ndarray:
 def _pivots(points: Points) -> np.ndarray:
     wanted = min(math.ceil(points.count / POINTS_PER_CELL), 4 * math.isqrt(points.count), MOST_CELLS)
     drawn = np.unique(points.sample(wanted), axis=0)
-    return _strung_together(settle(points, numbered(drawn), 1)[1].vectors)
+    return _strung_together(settle(points, drawn, max_iterations=1).means)
 
 
 def search_space(points: Points, metric: Metric, k: int) -> SearchSpace:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import distances, nearest, sums_by, to_matrix
 from cohortforge.operators.points import Points
-from cohortforge.operators.tasks import Summary, add_columns
+from cohortforge.operators.tasks import add_columns
 
 # Centres are a model that every task holds.
 MOST_CENTRES = 100_000
@@ -32,6 +33,33 @@ class Centres:
         return {"clusters": self.clusters.tolist(), "vectors": self.vectors.tolist()}
 
 
+@dataclass(frozen=True)
+class CentresFit:
+    """Centres, and of the points nearest to each: their mean, their number and their summed squared distances."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    errors: np.ndarray
+
+    @property
+    def sse(self) -> float:
+        return float(self.errors.sum())
+
+    def labels(self, vectors: np.ndarray) -> np.ndarray:
+        return nearest(vectors[:, : self.centres.shape[1]], self.centres)[0]
+
+    def require_filled(self) -> CentresFit:
+        if not self.sizes.all():
+            raise ValueError(f"{len(self.sizes)} segments need at least {len(self.sizes)} distinct vectors")
+        return self
+
+
+def means_or(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The clusters' means. A centre without members stays where it is."""
+    return np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
+
+
 def numbered(vectors: np.ndarray) -> Centres:
     return Centres(np.arange(len(vectors)), vectors)
 
@@ -45,7 +73,8 @@ def collect_centres(frame: DataFrame, width: int) -> Centres:
     rows = frame.select("cluster", "centre").orderBy("cluster").take(MOST_CENTRES + 1)
     if len(rows) > MOST_CENTRES:
         raise ValueError(f"over {MOST_CENTRES} labels are too many to be segments")
-    return Centres(np.array([row.cluster for row in rows], int), np.array([row.centre for row in rows]).reshape(-1, width))
+    vectors = np.array([row.centre for row in rows]).reshape(-1, width)
+    return Centres(np.array([row.cluster for row in rows], int), vectors)
 
 
 def label_means(frame: DataFrame, label: str, width: int) -> Centres:
@@ -55,14 +84,14 @@ def label_means(frame: DataFrame, label: str, width: int) -> Centres:
 
 
 def assign(
-    frame: DataFrame, centres: Centres, given: str | None = None, measured_to: Centres | None = None
+    frame: DataFrame, centres: Centres, given: str | None = None, measured_to: np.ndarray | None = None
 ) -> DataFrame:
     """Add ``cluster``, that of the nearest centre with ties to the smaller, and the ``distance`` to its centre.
 
     A row whose column ``given`` names a cluster keeps that one. ``measured_to`` are other places for the same centres,
     to measure the distance to. Without any centre every row is noise.
     """
-    places = (measured_to or centres).vectors
+    places = centres.vectors if measured_to is None else measured_to
     if not len(centres):
         return frame.withColumns({"cluster": F.lit(NOISE), "distance": F.lit(None).cast("double")})
 
@@ -77,27 +106,29 @@ def assign(
     return add_columns(frame, place, "cluster int, distance double")
 
 
-def settle(points: Points, start: Centres, max_iterations: int) -> tuple[Centres, Centres]:
-    """Plain k-means until no point changes its centre. A centre without members stays where it is.
+def measure_fits(points: Points, candidates: Sequence[np.ndarray]) -> list[CentresFit]:
+    """One pass that gives every point to its nearest centre in each set. Narrow centres see the first dimensions."""
 
-    Returns the centres that made the last assignment and the means of that assignment. They are equal unless the
-    iterations ran out: sums repeat bit for bit, so equal assignments give equal means.
-    """
+    def tally(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        seen = vectors[:, : centres.shape[1]]
+        chosen, gaps = nearest(seen, centres)
+        return sums_by(chosen, np.column_stack([seen, gaps**2, np.ones(len(seen))]), len(centres))
+
+    def fit(centres: np.ndarray, totals: np.ndarray) -> CentresFit:
+        sums, errors, sizes = totals[:, :-2], totals[:, -2], totals[:, -1].astype(np.int64)
+        return CentresFit(centres, means_or(centres, sums, sizes), sizes, errors)
 
-    def means_around(centres: np.ndarray) -> np.ndarray:
-        def tally(vectors: np.ndarray) -> Summary:
-            chosen, _ = nearest(vectors, centres)
-            return np.bincount(chosen, minlength=len(centres))[:, None], sums_by(chosen, vectors, len(centres))
+    return list(map(fit, candidates, points.total(lambda vectors: tuple(tally(vectors, c) for c in candidates))))
 
-        sizes, sums = points.total(tally)
-        return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
 
-    before = after = start.vectors
+def settle(points: Points, start: np.ndarray, max_iterations: int) -> CentresFit:
+    """Plain k-means until no point changes its centre. Sums repeat bit for bit, so the means then equal the centres."""
     for _ in range(max_iterations):
-        before, after = after, means_around(after)
-        if np.array_equal(before, after):
+        (fit,) = measure_fits(points, [start])
+        if np.array_equal(fit.means, start):
             break
-    return Centres(start.clusters, before), Centres(start.clusters, after)
+        start = fit.means
+    return fit
 
 
 def spread_around_centres(frame: DataFrame, label: str) -> DataFrame:

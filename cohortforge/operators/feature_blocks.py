@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import FeatureOptions
-from cohortforge.functions.text import text_literal
+from cohortforge.functions.literals import date_literal, text_literal
 from cohortforge.operators.pricing import PriceBands
 
 # Added to the denominator of a ratio, so that a customer without spending or gaps gets 0.
@@ -42,10 +42,6 @@ def summarise(baskets: DataFrame, *blocks: Block) -> DataFrame:
     return baskets.where("item_count > 0").groupBy("customer_id").agg(*aggregates)
 
 
-def _day(day: date | None) -> str:
-    return f"DATE'{day}'" if day else "CAST(NULL AS DATE)"
-
-
 def _total(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms) or '0'})"
 
@@ -60,7 +56,7 @@ def _units_where(condition: str) -> str:
 
 def recency(reference_date: date | None) -> Block:
     """Days since the last and since the first visit."""
-    today = _day(reference_date)
+    today = date_literal(reference_date)
     return Block({"recency_days": f"datediff({today}, {_LAST_DAY})", "tenure_days": f"datediff({today}, {_FIRST_DAY})"})
 
 
@@ -103,7 +99,7 @@ def purchase_gaps() -> Block:
 
 def recent_activity(reference_date: date | None, days: int) -> Block:
     """Spend in the last ``days`` days, and the recent part of all spend and visits."""
-    recent = f"counted AND datediff({_day(reference_date)}, invoice_date) <= {days}"
+    recent = f"counted AND datediff({date_literal(reference_date)}, invoice_date) <= {days}"
     recent_spend = f"coalesce(sum(invoice_amount) FILTER (WHERE {recent}), 0D)"
     return Block(
         {

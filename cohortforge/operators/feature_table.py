@@ -31,7 +31,7 @@ def column_names(names: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """``frame`` has ``customer_id`` and then one double column for each of ``names``. ``rows`` is its size, if known."""
+    """``frame`` has ``customer_id`` and a double column for each of ``names``. ``rows`` is its size, if known."""
 
     frame: DataFrame
     names: tuple[str, ...]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortforge.config import FeatureOptions
-from cohortforge.functions.text import text_literal
+from cohortforge.functions.literals import text_literal
 from cohortforge.operators import feature_blocks as blocks
 from cohortforge.operators import pricing, quality
 from cohortforge.operators.feature_table import FeatureTable

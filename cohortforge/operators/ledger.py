@@ -6,11 +6,12 @@ so a displaced copy leaves no trace, not even in rounding.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.functions.literals import date_literal
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.retail import Retail, baskets, latest_date
 from cohortforge.session import materialize_counted
@@ -27,7 +28,8 @@ RECENT_SCHEMA = "customer_id string, reference_date date, recent_frequency bigin
 def post(ledger: KeyedTable, arrivals: Retail) -> None:
     """Enter the arriving invoices that are new, or that came earlier in the feed than the stored copy."""
     version = ledger.version() + 1
-    entries = baskets(arrivals).select("invoice_no", "row_seq", "customer_id", "invoice_date", "invoice_amount", "counted")
+    columns = ("invoice_no", "row_seq", "customer_id", "invoice_date", "invoice_amount", "counted")
+    entries = baskets(arrivals).select(*columns)
     if version == 0:
         entries = entries.withColumn("displaced_customer_id", F.lit(None).cast("string"))
     else:
@@ -55,7 +57,7 @@ def _values(entries: DataFrame) -> DataFrame:
 
 
 def _catch_up(values: KeyedTable, ledger: KeyedTable) -> None:
-    """Bring ``values`` to the ledger's version. If it is one behind, only the customers touched since are recomputed."""
+    """Bring ``values`` to the ledger's version. From one behind, only the touched customers are recomputed."""
     reached, version, entries = values.version(), ledger.version(), ledger.read()
     if reached < 0 or reached < version - 1:
         values.replace(_values(entries), version)
@@ -82,8 +84,11 @@ def as_rfm(values: DataFrame, reference_date: date | None) -> DataFrame:
 
 def recent_spend(entries: DataFrame, days: int) -> DataFrame:
     """Visits and spend per customer over the ``days`` days up to the ledger's latest date."""
-    today = latest_date(entries) or date.today()
-    recent = _values(entries.where(F.col("invoice_date") >= today - timedelta(days)))
+    today = latest_date(entries)
+    recent = _values(entries.where(f"invoice_date >= date_sub({date_literal(today)}, {days})"))
     return recent.selectExpr(
-        "customer_id", f"DATE'{today}' AS reference_date", "frequency AS recent_frequency", "monetary AS recent_90d_monetary"
+        "customer_id",
+        f"{date_literal(today)} AS reference_date",
+        "frequency AS recent_frequency",
+        "monetary AS recent_90d_monetary",
     )

@@ -1,4 +1,4 @@
-"""Nearest neighbours of every point, exactly or at a measured recall, and the weighted graph built from them.
+"""The nearest neighbours of every point, exactly or at a measured recall.
 
 A point first gets a radius from its own shard that is sure to hold enough others. It then visits the shards with a
 cell inside that radius, and the shards' answers are merged.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,12 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import (
     chunks,
-    distance_chunks,
     entries_where,
     groups_of,
     nearest,
     places_in_runs,
-    squared_distances,
     squared_norms,
     to_matrix,
     whole,
@@ -31,12 +30,13 @@ from cohortforge.functions.arrays import (
 from cohortforge.functions.metrics import Metric
 from cohortforge.operators.cells import Cells, SearchSpace, search_space
 from cohortforge.operators.points import Points
-from cohortforge.operators.tasks import Batches, Summary, add_columns, map_groups, map_meetings, reduce_partitions
+from cohortforge.operators.tasks import Batches, Summary, map_groups, map_meetings, reduce_partitions
 from cohortforge.session import small_frame
 
 LISTS_SCHEMA = (
     "customer_id string, shard int, neighbors array<struct<distance: double, neighbor_id: string, neighbor_shard: int>>"
 )
+_VISIT_SCHEMA = "shard int, customer_id string, vector array<double>, cell int, radius double"
 
 # A point's radius comes from this many points around its pivot, per neighbour sought.
 SCOUTED_PER_NEIGHBOR = 16
@@ -46,74 +46,77 @@ FEWEST_SCOUTED = 512
 TARGET_RECALL = 0.95
 TRIAL_POINTS = 256
 
-# A smaller distance is that between equal vectors.
-LEAST_DISTANCE = 1e-9
-
-
-def _plan_visits(cells: Cells, metric: Metric, k: int, reach: float, _: int, batches: Batches) -> Iterator[dict]:
-    """Give each point of a shard its radius, and send it to the shards within ``reach`` times that."""
-    table = pa.Table.from_batches(batches).sort_by("customer_id")
-    ids, vectors, homes = whole(table["customer_id"]), to_matrix(table["vector"]), table["cell"].to_numpy()
-    limits = np.full(len(vectors), np.inf)
-    for cell, residents in groups_of(homes) if len(vectors) > k else ():
-        around = np.argsort(squared_norms(vectors - cells.pivots[cell]))[: max(SCOUTED_PER_NEIGHBOR * k, FEWEST_SCOUTED)]
-        for rows, squares in distance_chunks(vectors[residents], vectors[around]):
-            squares.partition(k, axis=1)
-            limits[residents[rows]] = squares[:, k]
-    radii = np.sqrt(limits + 2 * cells.slack + metric.tie_width)
-    for rows, wanted in cells.within(vectors, homes, reach * radii):
-        sent, shards = cells.shards_with(wanted)
-        sent += rows.start
-        yield dict(shard=shards, customer_id=ids.take(sent), vector=vectors[sent], cell=homes[sent], radius=radii[sent])
-
-
-def _candidates(squares: np.ndarray, limits: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """The entries within their row's limit. A row with far too many first has its limit lowered, in place."""
-    rows, columns = entries_where(squares <= limits[:, None])
-    crowded = np.flatnonzero(np.bincount(rows) > 2 * k)
-    if not len(crowded):
-        return rows, columns
-    limits[crowded] = np.partition(squares[crowded], k, axis=1)[:, k] + margin
-    return entries_where(squares <= limits[:, None])
-
-
-def _answer(cells: Cells, metric: Metric, k: int, reach: float, hosts: pa.Table, guests: Batches) -> Iterator[dict]:
-    """Tell each guest its up to ``k`` nearest hosts within its radius."""
-    hosts = hosts.sort_by("customer_id")
-    ids, targets, shard = whole(hosts["customer_id"]), to_matrix(hosts["vector"]), hosts["shard"][0]
-    residents = dict(groups_of(hosts["cell"].to_numpy()))
-    for batch in guests:
-        vectors, radii = to_matrix(batch["vector"]), batch["radius"].to_numpy()
-        itself = pc.index_in(batch["customer_id"], ids).fill_null(-1).to_numpy()
-        # At home the search is always complete, so that no point ends with too few neighbours.
-        reached = radii * np.where(itself >= 0, 1.0, reach)
-        wanted = cells.gaps(vectors, batch["cell"].to_numpy(), list(residents)) <= reached[:, None]
+
+@dataclass(frozen=True)
+class _Search:
+    """The two steps of a search. Away from home, a point looks only at cells within ``reach`` times its radius."""
+
+    cells: Cells
+    metric: Metric
+    k: int
+    reach: float
+
+    def _limits(self, squares: np.ndarray) -> np.ndarray:
+        """Squared radii that surely hold the ``k`` nearest in each row of squared lengths, besides the point itself."""
+        return np.partition(squares, self.k, axis=1)[:, self.k] + 2 * self.cells.slack + self.metric.tie_width
+
+    def plan_visits(self, _: int, batches: Batches) -> Iterator[dict]:
+        """Give each point of a shard its radius, and send it to the shards that it reaches."""
+        members = pa.concat_batches(batches).sort_by("customer_id")
+        vectors, homes = to_matrix(members["vector"]), members["cell"].to_numpy()
+        radii, scouted = np.full(len(vectors), np.inf), max(SCOUTED_PER_NEIGHBOR * self.k, FEWEST_SCOUTED)
+        for cell, residents in groups_of(homes) if len(vectors) > self.k else ():
+            around = np.argsort(squared_norms(vectors - self.cells.pivots[cell]))[:scouted]
+            for rows, squares in self.metric.square_chunks(vectors[residents], vectors[around]):
+                radii[residents[rows]] = np.sqrt(self._limits(squares))
+        for rows, wanted in self.cells.within(vectors, homes, self.reach * radii):
+            sent, shards = self.cells.shards_with(wanted)
+            visitors = members[rows].take(sent)
+            yield dict(zip(visitors.schema.names, visitors.columns), shard=shards, radius=radii[rows][sent])
+
+    def _candidates(self, hosts: pa.Table, guests: pa.RecordBatch, reach: np.ndarray) -> np.ndarray:
+        """Two rows of indices: the guests, and the hosts within their radius."""
+        targets, residents = to_matrix(hosts["vector"]), dict(groups_of(hosts["cell"].to_numpy()))
+        vectors, radii = to_matrix(guests["vector"]), guests["radius"].to_numpy()
+        wanted = self.cells.gaps(vectors, guests["cell"].to_numpy(), list(residents)) <= (reach * radii)[:, None]
         limits, pairs = radii**2, [np.empty((2, 0), np.int64)]
-        for askers, members in zip(map(np.flatnonzero, wanted.T), residents.values()):
-            for rows, squares in distance_chunks(vectors[askers], targets[members]):
-                own_limits = limits[askers[rows]]
-                row, column = _candidates(squares, own_limits, k, 2 * cells.slack + metric.tie_width)
-                limits[askers[rows]] = own_limits
-                pairs.append((askers[rows][row], members[column]))
-
-        asker, target = np.concatenate(pairs, axis=1)
-        asker, target = asker[target != itself[asker]], target[target != itself[asker]]
-        distance = np.empty(len(asker))
-        for rows in chunks(len(asker), 4 * vectors.shape[1]):
-            distance[rows] = metric.distance(squared_norms(vectors[asker[rows]] - targets[target[rows]]))
-        order = np.lexsort((target, distance, asker))
-        best = order[places_in_runs(asker[order]) < k]
-        found = pa.StructArray.from_arrays(
-            [distance[best], ids.take(target[best]), pa.repeat(shard, len(best))],
-            ["distance", "neighbor_id", "neighbor_shard"],
-        )
-        answered = np.union1d(asker[best], np.flatnonzero(itself >= 0))
-        offsets = np.append(np.searchsorted(asker[best], answered), len(best))
-        yield {
-            "customer_id": batch["customer_id"].take(answered),
-            "shard": np.where(itself[answered] >= 0, shard.as_py(), -1),
-            "neighbors": pa.ListArray.from_arrays(offsets, found),
-        }
+        for callers, members in zip(map(np.flatnonzero, wanted.T), residents.values()):
+            for rows, squares in self.metric.square_chunks(vectors[callers], targets[members]):
+                askers = callers[rows]
+                row, column = entries_where(squares <= limits[askers, None])
+                # A cell with far more candidates than are needed gives a tighter radius.
+                if len(crowded := np.flatnonzero(np.bincount(row) > 2 * self.k)):
+                    limits[askers[crowded]] = self._limits(squares[crowded])
+                    row, column = entries_where(squares <= limits[askers, None])
+                pairs.append((askers[row], members[column]))
+        return np.concatenate(pairs, axis=1)
+
+    def answer(self, hosts: pa.Table, batches: Batches) -> Iterator[dict]:
+        """Tell each guest its up to ``k`` nearest hosts within its radius."""
+        hosts = hosts.sort_by("customer_id")
+        ids, targets, shard = whole(hosts["customer_id"]), to_matrix(hosts["vector"]), hosts["shard"][0]
+        for guests in batches:
+            itself = pc.index_in(guests["customer_id"], ids).fill_null(-1).to_numpy()
+            # At home the search is always complete, so that no point ends with too few neighbours.
+            pairs = self._candidates(hosts, guests, np.where(itself >= 0, 1.0, self.reach))
+            asker, target = pairs[:, pairs[1] != itself[pairs[0]]]
+            vectors, distance = to_matrix(guests["vector"]), np.empty(len(asker))
+            for rows in chunks(len(asker), 4 * vectors.shape[1]):
+                distance[rows] = self.metric.distance(self.metric.squares(vectors[asker[rows]], targets[target[rows]]))
+
+            order = np.lexsort((target, distance, asker))
+            best = order[places_in_runs(asker[order]) < self.k]
+            found = pa.StructArray.from_arrays(
+                [distance[best], ids.take(target[best]), pa.repeat(shard, len(best))],
+                ["distance", "neighbor_id", "neighbor_shard"],
+            )
+            counts = np.bincount(asker[best], minlength=guests.num_rows)
+            answered = np.flatnonzero((counts > 0) | (itself >= 0))
+            yield {
+                "customer_id": guests["customer_id"].take(answered),
+                "shard": np.where(itself[answered] >= 0, shard.as_py(), -1),
+                "neighbors": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts[answered])), found),
+            }
 
 
 def _sufficient_reach(space: SearchSpace, seed: int) -> float:
@@ -121,7 +124,8 @@ def _sufficient_reach(space: SearchSpace, seed: int) -> float:
 
     It is measured on the true neighbours of a few trial points, found in one pass.
     """
-    trials, cells, count = space.points.sample(TRIAL_POINTS, seed), space.cells, space.k + 1
+    trials = space.points.sample(TRIAL_POINTS, seed)
+    cells, metric, count = space.cells, space.metric, space.k + 1
 
     def closest(*found: Summary) -> Summary:
         squares, homes = (np.concatenate(side, axis=1) for side in zip(*found))
@@ -129,15 +133,15 @@ def _sufficient_reach(space: SearchSpace, seed: int) -> float:
         return np.take_along_axis(squares, kept, 1), np.take_along_axis(homes, kept, 1)
 
     def measure(batch: pa.RecordBatch) -> Summary:
-        squares = squared_distances(trials, to_matrix(batch["vector"]))
+        squares = np.concatenate([part for _, part in metric.square_chunks(trials, to_matrix(batch["vector"]))])
         kept = np.argpartition(squares, min(count, batch.num_rows) - 1, axis=1)[:, :count]
         return closest((np.take_along_axis(squares, kept, 1), batch["cell"].to_numpy()[kept]))
 
     members = space.members.select("vector", "cell").coalesce(space.shards)
     squares, homes = reduce_partitions(members, space.shards, partial(map, measure), closest)
     gaps = np.take_along_axis(cells.gaps(trials, nearest(trials, cells.pivots)[0]), homes, 1)
-    needed = np.quantile(gaps / np.sqrt(squares[:, -1:] + cells.slack), TARGET_RECALL)
-    return float(np.clip(math.ceil(100 * needed) / 100, 0.01, 1))
+    needed = np.quantile(np.maximum(gaps, 0) / np.sqrt(squares[:, -1:] + cells.slack), TARGET_RECALL)
+    return min((math.floor(100 * needed) + 1) / 100, 1.0)
 
 
 def member_neighbors(space: SearchSpace, seed: int | None = None) -> DataFrame:
@@ -146,22 +150,17 @@ def member_neighbors(space: SearchSpace, seed: int | None = None) -> DataFrame:
     With a ``seed`` the search is approximate: it leaves out the cells at the rim of the radius.
     """
     reach = 1.0 if seed is None or space.shards == 1 else _sufficient_reach(space, seed)
-    terms = (space.cells, space.metric, space.k, reach)
-    visits = map_groups(
-        space.members,
-        "shard",
-        space.shards,
-        partial(_plan_visits, *terms),
-        "shard int, customer_id string, vector array<double>, cell int, radius double",
-    )
-    answers = map_meetings(space.members, visits, "shard", space.shards, partial(_answer, *terms), LISTS_SCHEMA)
+    search = _Search(space.cells, space.metric, space.k, reach)
+    visits = map_groups(space.members, "shard", space.shards, search.plan_visits, _VISIT_SCHEMA)
+    answers = map_meetings(space.members, visits, "shard", space.shards, search.answer, LISTS_SCHEMA)
     return answers.groupBy("customer_id").agg(
         F.expr("max(shard) AS shard"),
         F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {space.k}) AS neighbors"),
     )
 
 
-def _all_neighbors(points: Points, metric: str, k: int, seed: int | None) -> DataFrame:
+def neighbor_lists(points: Points, metric: str, k: int, seed: int | None = None) -> DataFrame:
+    """``member_neighbors`` for all points."""
     if not points.count:
         return small_frame(points.spark, [], LISTS_SCHEMA)
     space = search_space(points, Metric(metric), k)
@@ -170,10 +169,8 @@ def _all_neighbors(points: Points, metric: str, k: int, seed: int | None) -> Dat
 
 def nearest_neighbors(points: Points, metric: str, k: int, seed: int | None = None) -> DataFrame:
     """One row per point and ``rank`` from 1 to ``k``, with ``neighbor_id`` and ``distance``. Exact without a seed."""
-    lists = _all_neighbors(points, metric, k, seed)
-    return lists.selectExpr("customer_id", "posexplode(neighbors) AS (place, found)").selectExpr(
-        "customer_id", "place + 1 AS rank", "found.neighbor_id", "found.distance"
-    )
+    entries = neighbor_lists(points, metric, k, seed).selectExpr("customer_id", "posexplode(neighbors)")
+    return entries.selectExpr("customer_id", "pos + 1 AS rank", "col.neighbor_id", "col.distance")
 
 
 def distance_at_rank(rank: int) -> str:
@@ -183,40 +180,4 @@ def distance_at_rank(rank: int) -> str:
 
 def core_distances(points: Points, metric: str, k: int) -> DataFrame:
     """Each point's exact distance to its ``k``-th nearest other."""
-    return _all_neighbors(points, metric, k, None).selectExpr("customer_id", f"{distance_at_rank(k)} AS core_distance")
-
-
-def _calibrated_weights(distances: np.ndarray, total: float) -> np.ndarray:
-    """Weights that decay from 1 at each row's least positive distance, at the rate that makes them sum to ``total``.
-
-    The logarithm of the sum is convex in the rate, so Newton's steps approach it from below.
-    """
-    least = np.where(distances > LEAST_DISTANCE, distances, np.inf).min(axis=1, keepdims=True)
-    excess = np.maximum(distances - np.where(least < np.inf, least, 0), 0)
-    weights = np.ones_like(excess)
-    saturated = (excess == 0).sum(axis=1) >= total
-    weights[saturated] = excess[saturated] == 0
-    while len(rows := np.flatnonzero(~saturated & (weights.sum(axis=1) > total * (1 + 1e-10)))):
-        sums = weights[rows].sum(axis=1)
-        step = np.log(sums / total) * sums / (weights[rows] * excess[rows]).sum(axis=1)
-        weights[rows] *= np.exp(-step[:, None] * excess[rows])
-    return weights
-
-
-def with_weights(lists: DataFrame, neighborhood: int) -> DataFrame:
-    """Add ``weights``, how strongly each point holds to its neighbours given its local density (McInnes et al. 2018)."""
-
-    def weigh(batch: pa.RecordBatch) -> dict:
-        distances = batch["neighbors"].flatten().field("distance").to_numpy().reshape(batch.num_rows, -1)
-        return {"weights": _calibrated_weights(distances, math.log2(neighborhood))}
-
-    return add_columns(lists.where("size(neighbors) > 0"), weigh, "weights array<double>")
-
-
-def fuzzy_graph(points: Points, metric: str, neighborhood: int) -> DataFrame:
-    """One row per pair of which either lists the other, weighted by the chance that either holds to the other."""
-    lists = with_weights(_all_neighbors(points, metric, neighborhood - 1, None), neighborhood)
-    directed = lists.selectExpr("customer_id", "inline(arrays_zip(neighbors.neighbor_id, weights)) AS (other, w)")
-    return directed.groupBy(
-        F.expr("least(customer_id, other) AS customer_a"), F.expr("greatest(customer_id, other) AS customer_b")
-    ).agg((1 - F.product(1 - F.col("w"))).alias("weight"))
+    return neighbor_lists(points, metric, k).selectExpr("customer_id", f"{distance_at_rank(k)} AS core_distance")

@@ -6,21 +6,22 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.session import materialize, materialize_with
+from cohortforge.session import materialize
 
-# One task may sort this many rows, or keep a counter for this many values as Spark's exact ``percentile`` does.
+# Spark's exact ``percentile`` keeps one counter per distinct value of a group. Up to this many are safe.
 MOST_BUFFERED_VALUES = 250_000
 
 
 class Running(NamedTuple):
-    """A table with a running sum, its number of rows, and the sum's end value (None without rows)."""
+    """A table with a running sum, its number of rows, and the sum's end value."""
 
     frame: DataFrame
     rows: int
-    total: int | None
+    total: int
 
 
 def first_per_key(rows: DataFrame, key: str | Sequence[str], *order: Column | str) -> DataFrame:
@@ -40,18 +41,15 @@ def _cut_into_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 def running_total(frame: DataFrame, order: Sequence[str], weight: Column, name: str) -> Running:
     """Add the running sum of an integer ``weight`` in the given order.
 
-    Unless the rows are few, each range of the order is summed on its own and the sums of earlier ranges are added.
+    Each range of the order is summed on its own, and the sums of the earlier ranges are added.
     """
-    stored, found = materialize_with(frame, rows=F.count("*"), total=F.sum(weight))
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    if found["rows"] <= MOST_BUFFERED_VALUES:
-        return Running(stored.withColumn(name, F.sum(weight).over(so_far)), **found)
-
-    ranged = _cut_into_ranges(stored, order)
-    sums = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    before = list(accumulate((sums.get(i, 0) for i in range(max(sums))), initial=0))
-    running = F.lit(before)[F.col("_range")] + F.sum(weight).over(so_far.partitionBy("_range"))
-    return Running(ranged.withColumn(name, running).drop("_range"), **found)
+    ranged = _cut_into_ranges(frame, order)
+    ranges = ranged.groupBy("_range").agg(F.sum(weight), F.count("*")).collect()
+    sums = {number: total for number, total, _ in ranges}
+    before = list(accumulate((sums.get(number, 0) for number in range(max(sums, default=0) + 1)), initial=0))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.lit(np.array(before, np.int64))[F.col("_range")] + F.sum(weight).over(so_far)
+    return Running(ranged.withColumn(name, running).drop("_range"), sum(rows for *_, rows in ranges), before[-1])
 
 
 def grouped_quantiles(

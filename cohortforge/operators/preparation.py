@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import PreparationOptions
-from cohortforge.functions.text import number_literal
+from cohortforge.functions.literals import number_literal
 from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.ordering import grouped_quantiles
 

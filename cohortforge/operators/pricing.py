@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.text import number_literal
+from cohortforge.functions.literals import number_literal
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.ordering import grouped_quantiles, running_total
 
@@ -19,11 +19,12 @@ _SOLD = "collect_list(struct(price, units)) FILTER (WHERE price IS NOT NULL)"
 
 
 def _price_of_unit(place: str) -> str:
-    return f"""aggregate(
+    """SQL for the price of an invoice's unit at ``place``, counted from 0 for the cheapest."""
+    counted_off = f"""aggregate(
         sort_array({_SOLD}),
         struct(0D AS price, 0L AS units),
-        (passed, item) -> IF(passed.units > {place}, passed, struct(item.price, passed.units + item.units AS units))
-    ).price"""
+        (passed, item) -> IF(passed.units > {place}, passed, struct(item.price, passed.units + item.units AS units)))"""
+    return f"IF(max(units) = 1, sort_array(({_SOLD}).price)[int({place})], {counted_off}.price)"
 
 
 # The basket measures that ``with_price_rank`` reads. The median is read off the invoice's own list, which costs far
@@ -74,10 +75,12 @@ def with_price_rank(baskets: DataFrame) -> DataFrame:
     running sum and an equi-join. ``baskets`` is materialized and has the ``RANK_MEASURES``.
     """
     filled = baskets.where("item_count > 0")
-    prices = filled.selectExpr("profile_copies", "inline(array_append(sold, struct(median_price AS price, 0L AS units)))")
+    unsold_median = "struct(median_price AS price, 0L AS units)"
+    prices = filled.selectExpr("profile_copies", f"inline(array_append(sold, {unsold_median}))")
     distribution, rows = price_distribution(prices.selectExpr("price", "units * profile_copies AS lines"))
     ranks = distribution.selectExpr("price AS median_price", "share_at_or_below AS price_rank")
-    return lookup(filled.select("invoice_no", "customer_id", "counted", "median_price"), ranks, "median_price", rows=rows)
+    medians = filled.select("invoice_no", "customer_id", "counted", "median_price")
+    return lookup(medians, ranks, "median_price", rows=rows)
 
 
 def price_rank_features(baskets: DataFrame, products: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.config import PreparationOptions
-from cohortforge.functions.text import number_literal
+from cohortforge.functions.literals import number_literal
 from cohortforge.operators.feature_table import FeatureTable, column_names, per_feature
 from cohortforge.operators.ordering import grouped_quantiles
 from cohortforge.operators.points import Points
@@ -22,9 +22,9 @@ from cohortforge.operators.points import Points
 LEAST_SPREAD = 1e-12
 
 
-def _scaled(value: str, centre: str, scale: str) -> str:
+def _scaled(column: str, centre: str, scale: str) -> str:
     """SQL for a scaled value. Overflow gives 0, so that models only ever see finite numbers."""
-    scaled = f"({value} - {centre}) / {scale}"
+    scaled = f"(`{column}` - {centre}) / {scale}"
     return f"IF(abs({scaled}) < double('inf'), {scaled}, 0D)"
 
 
@@ -39,10 +39,8 @@ class Scaler:
 
     def vector(self) -> Column:
         """The scaled features of a wide row, as one array."""
-        entries = (
-            "0D" if constant else _scaled(f"`{column}`", number_literal(centre), number_literal(scale))
-            for column, centre, scale, constant in zip(column_names(self.names), self.centres, self.scales, self.constant)
-        )
+        terms = zip(column_names(self.names), map(number_literal, self.centres), map(number_literal, self.scales))
+        entries = ("0D" if constant else _scaled(*term) for term, constant in zip(terms, self.constant))
         return F.expr(f"array({', '.join(entries)})")
 
     def vectors(self, table: FeatureTable) -> DataFrame:
@@ -71,7 +69,8 @@ def fit_standard(table: FeatureTable) -> Scaler:
 
 def fit_robust(table: FeatureTable) -> Scaler:
     """Median and interquartile range of every feature. Without such a range, values are only shifted."""
-    found = dict(grouped_quantiles(table.long(), "position", "value", [0.25, 0.5, 0.75], table.counted().rows).collect())
+    rows = table.counted().rows
+    found = dict(grouped_quantiles(table.long(), "position", "value", [0.25, 0.5, 0.75], rows).collect())
     quartiles = [found.get(position, (0.0, 0.0, 0.0)) for position in range(len(table.names))]
     scales = [upper - lower if upper - lower >= LEAST_SPREAD else 1.0 for lower, _, upper in quartiles]
     return Scaler(list(table.names), [median for _, median, _ in quartiles], scales, [False] * len(scales))

@@ -7,11 +7,12 @@ tile, whose task sums the distances from each scored customer to each group. Sin
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import distance_chunks, entries_where, run_starts, squared_norms, to_matrix
@@ -34,26 +35,36 @@ _SUMS_SCHEMA = (
 )
 
 
-def _distance_sums(vectors: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each vector's summed distances to the runs of ``others`` that begin at ``starts``."""
+def _distance_sums(vectors: np.ndarray, others: np.ndarray, copies: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each vector's summed distances to all copies of ``others``, for the runs of them that begin at ``starts``."""
     sums = np.empty((len(vectors), len(starts)))
     blurred = RESOLUTION * squared_norms(others - others.mean(axis=0)).max()
+    repeated = np.flatnonzero(copies > 1)
     for rows, squares in distance_chunks(vectors, others):
         if squares.min() < blurred:
             row, column = entries_where(squares < blurred)
             squares[row, column] = squared_norms(vectors[rows][row] - others[column])
-        sums[rows] = np.add.reduceat(np.sqrt(squares, out=squares), starts, axis=1)
+        lengths = np.sqrt(squares, out=squares)
+        lengths[:, repeated] *= copies[repeated]
+        sums[rows] = np.add.reduceat(lengths, starts, axis=1)
     return sums
 
 
+def _distinct_hosts(hosts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct labels and vectors, with equal labels side by side, and how many hosts have each."""
+    labels, vectors = to_matrix(hosts["labels"]), to_matrix(hosts["vector"])
+    rows = np.column_stack([labels, vectors])
+    _, firsts, copies = np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True, return_counts=True)
+    return labels[firsts].astype(np.int64), vectors[firsts], copies
+
+
 def _sum_tile(hosts: pa.Table, guests: Batches) -> Iterator[dict]:
     """For each guest and each group of each labelling: how many hosts are in it, and their summed distance."""
-    labels = to_matrix(hosts["labels"])
-    order = np.lexsort(labels.T)
-    others, labels = to_matrix(hosts["vector"])[order], labels[order]
-    tagged = labels.astype(np.int64) * labels.shape[1] + np.arange(labels.shape[1])
-    tags, slots, members = np.unique(tagged, return_inverse=True, return_counts=True)
-    group, labelling = np.divmod(tags, labels.shape[1])
+    labels, others, copies = _distinct_hosts(hosts)
+    labellings = labels.shape[1]
+    tags, slots = np.unique(labels * labellings + np.arange(labellings), return_inverse=True)
+    group, labelling = np.divmod(tags, labellings)
+    groups = {"labelling": labelling, "group": group, "members": np.bincount(slots.ravel(), copies.repeat(labellings))}
     runs = np.cumsum(np.diff(slots, axis=0, prepend=-1).any(axis=1))
     for batch in guests:
         vectors = to_matrix(batch["vector"])
@@ -61,29 +72,28 @@ def _sum_tile(hosts: pa.Table, guests: Batches) -> Iterator[dict]:
         for first in range(0, len(others), _HOSTS_AT_ONCE):
             part = slice(first, first + _HOSTS_AT_ONCE)
             starts = run_starts(runs[part])
-            for own_slots, sums in zip(slots[part][starts], _distance_sums(vectors, others[part], starts).T):
-                totals[own_slots] += sums
-        repeated = {"labelling": labelling, "group": group, "members": members}
-        yield {"customer_id": batch["customer_id"], "labels": batch["labels"], "total": totals.T} | {
-            name: np.tile(values, (len(vectors), 1)) for name, values in repeated.items()
-        }
+            for own, sums in zip(slots[part][starts], _distance_sums(vectors, others[part], copies[part], starts).T):
+                totals[own] += sums
+        described = {name: np.tile(values, (len(vectors), 1)) for name, values in groups.items()}
+        yield {"customer_id": batch["customer_id"], "labels": batch["labels"], "total": totals.T, **described}
 
 
-def silhouettes(labelled: DataFrame, count: int, share: float = 1.0, seed: int = 0) -> DataFrame:
-    """Exact ``a``, ``b``, ``nearest`` and ``silhouette`` per ``labelling`` for a random ``share`` of the customers.
+def silhouettes(labelled: DataFrame, count: int, lots: tuple[float, float] = (0, 1), seed: int = 0) -> DataFrame:
+    """Exact ``a``, ``b``, ``nearest`` and ``silhouette`` per ``labelling``, for the customers in a range of ``lots``.
 
     ``labelled`` is a stored table of ``count`` rows with ``customer_id``, ``vector`` and ``labels``, an array with
     the customer's group in each labelling. ``b`` is null if a labelling has only one group.
     """
     labelled = labelled.select("customer_id", "vector", "labels")
     blocks = max(math.ceil(count / BLOCK_POINTS), 2)
-    strips = max(math.ceil(share * count / STRIP_POINTS), math.ceil(task_slots(labelled.sparkSession) / blocks))
+    scored = (lots[1] - lots[0]) * count
+    strips = max(math.ceil(scored / STRIP_POINTS), math.ceil(task_slots(labelled.sparkSession) / blocks))
     # Blocks follow the labels, so each holds few groups and adds few sums.
     hosts = labelled.repartitionByRange(blocks, F.hash("labels"), F.hash("customer_id")).selectExpr(
         "*", f"spark_partition_id() * {strips} AS first_tile"
     )
     hosts = hosts.selectExpr(*labelled.columns, f"explode(sequence(first_tile, first_tile + {strips - 1})) AS tile")
-    guests = labelled.where(lot(seed) < share).selectExpr(
+    guests = labelled.where((lot(seed) >= lots[0]) & (lot(seed) < lots[1])).selectExpr(
         "*", f"explode(sequence(pmod(hash(customer_id), {strips}), {blocks * strips - 1}, {strips})) AS tile"
     )
     sums = map_meetings(hosts, guests, "tile", blocks * strips, _sum_tile, _SUMS_SCHEMA)
@@ -111,15 +121,20 @@ def mean_silhouettes(labelled: DataFrame, count: int, seed: int) -> dict[int, fl
     Random customers are measured against everyone, so the work is linear. Should their scores scatter too widely for
     ``STANDARD_ERROR``, more are drawn.
     """
-
-    def estimate(size: float) -> list[Row]:
-        scores = silhouettes(labelled, count, min(size / max(count, 1), 1.0), seed).groupBy("labelling")
-        return scores.agg(F.expr("round(avg(silhouette), 10) AS mean"), F.expr("var_pop(silhouette) AS variance")).collect()
-
-    found = estimate(FEWEST_SCORED)
-    variance = max((row.variance for row in found), default=0)
-    needed = variance / (STANDARD_ERROR**2 + variance / max(count, 1))
-    return {row.labelling: row.mean for row in (estimate(needed) if needed > FEWEST_SCORED else found)}
+    moments = defaultdict(lambda: np.zeros(3))
+
+    def draw(*lots: float) -> None:
+        scores = silhouettes(labelled, count, lots, seed).groupBy("labelling")
+        for labelling, *sums in scores.agg(*(F.expr(f"sum(pow(silhouette, {power}))") for power in range(3))).collect():
+            moments[labelling] += sums
+
+    drawn = FEWEST_SCORED / max(count, FEWEST_SCORED)
+    draw(0, drawn)
+    variance = max((squares / n - (total / n) ** 2 for n, total, squares in moments.values()), default=0)
+    needed = variance / (variance + max(count, 1) * STANDARD_ERROR**2)
+    if needed > drawn:
+        draw(drawn, round(needed, 6))
+    return {labelling: round(float(total / n), 10) for labelling, (n, total, _) in moments.items()}
 
 
 def mean_silhouette(frame: DataFrame, label: str, count: int, seed: int) -> float | None:

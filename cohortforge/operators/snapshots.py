@@ -46,4 +46,5 @@ def rfm_snapshots(baskets: DataFrame, days: Sequence[date], recent_days: int) ->
             sum(IF({age} BETWEEN 0 AND {recent_days}, invoice_amount, 0D)) AS recent_90d_monetary)"""
 
     history = F.expr(f"array({', '.join(map(snapshot, days))}) AS history")
-    return baskets.where("counted").groupBy("customer_id").agg(history).select(F.inline("history")).where("frequency > 0")
+    histories = baskets.where("counted").groupBy("customer_id").agg(history)
+    return histories.select(F.inline("history")).where("frequency > 0")

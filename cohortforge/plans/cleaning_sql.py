@@ -18,7 +18,9 @@ def list_elements(source: str) -> str:
     SELECT * EXCLUDE (element), {trimmed("element")} AS product_id
     FROM (
         SELECT * EXCLUDE (parts), unnest(parts) AS element, generate_subscripts(parts, 1)::INT - 1 AS position
-        FROM (SELECT *, coalesce(string_split(translate(product_id_list, '"''', ''), ','), [NULL]) AS parts FROM {source})
+        FROM (
+            SELECT *, coalesce(string_split(translate(product_id_list, '"''', ''), ','), [NULL]) AS parts FROM {source}
+        )
     )"""
 
 
@@ -47,7 +49,8 @@ CLEAN_INVOICES = f"WITH {CLEANING} SELECT * EXCLUDE (received_at) FROM clean"
 
 REJECTED_INVOICES = f"""
 WITH {CLEANING}
-SELECT row_seq, invoice_no, invoice_date, 'invalid_date' AS reason, NULL::BIGINT AS kept_row_seq, NULL::BOOL AS conflicts
+SELECT row_seq, invoice_no, invoice_date, 'invalid_date' AS reason,
+    NULL::BIGINT AS kept_row_seq, NULL::BOOL AS conflicts
 FROM dated WHERE day IS NULL
 UNION ALL
 SELECT d.row_seq, d.invoice_no, d.invoice_date, 'duplicate_invoice', c.row_seq,

@@ -10,7 +10,7 @@ from cohortforge.models import selection, spectral
 from cohortforge.models.density import density_labels
 from cohortforge.models.mixture import Mixture, fit_mixtures
 from cohortforge.models.selection import component_weights
-from cohortforge.operators.centres import assign, label_means, numbered, settle
+from cohortforge.operators.centres import Centres, assign, label_means, numbered, settle
 from cohortforge.operators.points import Points, uniform_sample
 from cohortforge.plans.inputs import read_points, read_vectors
 from cohortforge.session import small_frame
@@ -31,16 +31,22 @@ DENSITY = ClusterOptions("density")
 _MATRIX = "array<array<double>>"
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = SEGMENTS, options: ClusterOptions = KMEANS) -> DataFrame:
+def kmeans_clusters(
+    spark: SparkSession, data_dir: str, k: int = SEGMENTS, options: ClusterOptions = KMEANS
+) -> DataFrame:
     """Every customer's k-means segment, and their distance to its mean."""
     points = read_points(spark, data_dir)
     fit = selection.fit_centres(points, [k], options)[k].require_filled()
-    placed = assign(points.frame, numbered(fit.centres), measured_to=numbered(fit.means))
+    placed = assign(points.frame, numbered(fit.centres), measured_to=fit.means)
     return placed.select("customer_id", "cluster", "distance")
 
 
 def minibatch_kmeans_centres(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENTS, options: ClusterOptions = MINIBATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = SEGMENTS,
+    options: ClusterOptions = MINIBATCH,
 ) -> DataFrame:
     """Learn centres from small random batches and write every customer's cluster. Returns the centres."""
     points = read_points(spark, data_dir)
@@ -88,15 +94,17 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, max_iterations: int =
     start = label_means(points.frame, "persona", points.width)
     if not len(start):
         return small_frame(spark, [], "customer_id string, persona int, cluster int, distance double")
-    assigning, means = settle(points, start, max_iterations)
-    return assign(points.frame, assigning, measured_to=means).select("customer_id", "persona", "cluster", "distance")
+    fit = settle(points, start.vectors, max_iterations)
+    placed = assign(points.frame, Centres(start.clusters, fit.centres), measured_to=fit.means)
+    return placed.select("customer_id", "persona", "cluster", "distance")
 
 
 def assign_noise_to_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer without a persona to the one with the nearest mean; the others keep theirs."""
     vectors = read_vectors(spark, data_dir)
     placed = assign(vectors, label_means(vectors, "persona", VECTOR_WIDTH), given="persona")
-    return placed.selectExpr("customer_id", "cluster", "cluster >= 0 AND NOT cluster <=> persona AS assigned", "distance")
+    assigned = "cluster >= 0 AND cluster IS DISTINCT FROM persona AS assigned"
+    return placed.selectExpr("customer_id", "cluster", assigned, "distance")
 
 
 def _parameters(mixture: Mixture) -> tuple[list, list, list]:
@@ -121,7 +129,8 @@ def mixture_components(spark: SparkSession, data_dir: str, out_dir: str | None =
 def mixture_bic_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full-covariance mixtures for each K with their BIC. Writes the scores and the winner's weights."""
     found = selection.search_mixtures(read_points(spark, data_dir), MIXTURE)
-    tables = {"k_scores": found.score_table(), "mixture_components": component_weights(spark, found.models[found.best_k])}
+    weights = component_weights(spark, found.models[found.best_k])
+    tables = {"k_scores": found.score_table(), "mixture_components": weights}
     ResultFolder.at(spark, out_dir, "mixture_bic_search").write_tables(tables)
     return small_frame(
         spark,

@@ -54,7 +54,8 @@ FROM (
         WHEN header IS NULL OR NOT list_has_all(header, {list(REQUIRED_COLUMNS[kind])}) THEN 'bad_header'
         WHEN len(fields) > len(header) OR NOT regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*') THEN 'malformed'
         ELSE 'ok' END AS status
-    FROM (SELECT DISTINCT *, {_fields("line_text")} AS fields FROM export_lines) LEFT JOIN ({_HEADERS}) USING (file_name)
+    FROM (SELECT DISTINCT *, {_fields("line_text")} AS fields FROM export_lines)
+    LEFT JOIN ({_HEADERS}) USING (file_name)
     WHERE starts_with(file_name, '{kind}_') AND line_no > 1 AND line_text <> ''
 )"""
 

@@ -71,8 +71,9 @@ def seasonality_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's grouped category shares, favourite category and variety."""
-    mix = per_buyer(read_retail(spark, data_dir), blocks.category_mix(OPTIONS)).withColumnRenamed("top_category_no", "top_category")
-    return mix.withColumn("top_category", F.lit(list(OPTIONS.categories))[F.col("top_category")])
+    mix = per_buyer(read_retail(spark, data_dir), blocks.category_mix(OPTIONS))
+    named = mix.withColumn("top_category_no", F.lit(list(OPTIONS.categories))[F.col("top_category_no")])
+    return named.withColumnRenamed("top_category_no", "top_category")
 
 
 def top_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +119,5 @@ def monthly_rfm_snapshots(
     days = snapshots.month_ends(today, months)
     history = snapshots.rfm_snapshots(invoices, days, OPTIONS.recent_days)
     results = ResultFolder.at(spark, out_dir, "monthly_rfm_snapshots")
-    return results.replace_partitions("rfm_snapshots", history, "snapshot_date").where(F.col("snapshot_date").isin(days))
+    table = results.replace_partitions("rfm_snapshots", history, "snapshot_date")
+    return table.where(F.col("snapshot_date").isin(days))

@@ -23,7 +23,8 @@ gaps AS (
     SELECT customer_id, coalesce(avg(gap), 0) AS mean_gap_days, coalesce(stddev_pop(gap), 0) AS std_gap_days,
         std_gap_days / (mean_gap_days + 1e-9) AS cv_gap
     FROM (
-        SELECT customer_id, invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS gap
+        SELECT customer_id,
+            invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS gap
         FROM (SELECT DISTINCT customer_id, invoice_date FROM visits)
     ) GROUP BY customer_id
 ),
@@ -34,7 +35,8 @@ recent AS (
     FROM aged GROUP BY customer_id
 ),
 malls AS (
-    SELECT customer_id, coalesce(avg((mall = 'MK')::INT), 0) AS mk_share, coalesce(avg((mall = 'TKO')::INT), 0) AS tko_share,
+    SELECT customer_id,
+        coalesce(avg((mall = 'MK')::INT), 0) AS mk_share, coalesce(avg((mall = 'TKO')::INT), 0) AS tko_share,
         coalesce(avg((mall = 'ST')::INT), 0) AS st_share, coalesce(avg((mall = 'CYB')::INT), 0) AS cyb_share
     FROM (SELECT *, if(shopping_mall IN ('MK', 'TKO', 'ST', 'CYB'), shopping_mall, NULL) AS mall FROM visits)
     GROUP BY ALL
@@ -65,13 +67,15 @@ payments AS (
     SELECT customer_id, coalesce(avg((method = 'Cash')::INT), 0) AS pay_cash_share,
         coalesce(avg((method = 'Credit Card')::INT), 0) AS pay_credit_share, 1 - pay_cash_share AS noncash_share
     FROM (
-        SELECT *, if(payment_method IN ('Mobile Payment', 'Credit Card', 'Cash'), payment_method, NULL) AS method FROM lines
+        SELECT *, if(payment_method IN ('Mobile Payment', 'Credit Card', 'Cash'), payment_method, NULL) AS method
+        FROM lines
     ) GROUP BY customer_id
 ),
 demographics AS (
     SELECT customer_id, 'age' AS feature, age::DOUBLE AS value FROM buyers
     UNION ALL
-    SELECT customer_id, 'gender_' || flag, (gender = flag)::DOUBLE FROM buyers, (SELECT DISTINCT gender AS flag FROM buyers)
+    SELECT customer_id, 'gender_' || flag, (gender = flag)::DOUBLE
+    FROM buyers, (SELECT DISTINCT gender AS flag FROM buyers)
 )"""
 
 # The order of the features; the two prefixes stand for their flags.
@@ -131,8 +135,10 @@ SELECT customer_id, 'weekend', avg((isodow(invoice_date) >= 6)::INT) FROM visits
 MONTHLY_RFM_SNAPSHOTS = f"""
 WITH {CLEANING},
 month_ends AS (
-    SELECT last_day((SELECT max(invoice_date) FROM clean) - to_months(back::INT)) AS snapshot_date FROM range(12) months(back)
+    SELECT last_day((SELECT max(invoice_date) FROM clean) - to_months(back::INT)) AS snapshot_date
+    FROM range(12) months(back)
 )
 SELECT snapshot_date, customer_id, (snapshot_date - max(invoice_date))::INT AS recency_days, count(*) AS frequency,
-    sum(invoice_amount) AS monetary, sum(if(snapshot_date - invoice_date <= 90, invoice_amount, 0)) AS recent_90d_monetary
+    sum(invoice_amount) AS monetary,
+    sum(if(snapshot_date - invoice_date <= 90, invoice_amount, 0)) AS recent_90d_monetary
 FROM visits JOIN month_ends ON invoice_date <= snapshot_date GROUP BY snapshot_date, customer_id"""

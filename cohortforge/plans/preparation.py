@@ -34,7 +34,7 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mark the customers with a single visit or in the lowest tenth of spend, and set them aside with their features."""
+    """Mark the customers with a single visit or in the lowest tenth of spend, and write their features."""
     options = FILTERED_RUN.preparation
     raw = build_features(read_retail(spark, data_dir)).table
     verdicts = {name: F.expr(sql) for name, sql in preparation.filter_verdicts(raw, options).items()}

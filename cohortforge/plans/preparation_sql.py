@@ -17,7 +17,9 @@ kept_features AS (SELECT * FROM features WHERE customer_id IN (SELECT customer_i
 def smoothing(source: str, capped: list[str], probability: float, logged: list[str]) -> str:
     """Common table expressions for ``caps`` and for ``smoothed``, the capped and log-scaled long table."""
     return f"""
-caps AS (SELECT feature, quantile_cont(value, {probability}) AS cap FROM {source} WHERE feature IN {capped} GROUP BY ALL),
+caps AS (
+    SELECT feature, quantile_cont(value, {probability}) AS cap FROM {source} WHERE feature IN {capped} GROUP BY ALL
+),
 smoothed AS (
     SELECT customer_id, feature, position,
         if(feature IN {[*SPREAD_FEATURES, *logged]}, ln(1 + greatest(least(value, cap), 0)), least(value, cap)) AS value
@@ -62,7 +64,9 @@ WITH invoices AS (
     SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_seq, NULL AS received_at, *
     FROM ({LOADED_SALES}) WHERE status = 'ok'
 ),
-shoppers AS (SELECT customer_id, gender, age, payment_method, (file_name, line_no) AS listing FROM ({LOADED_CUSTOMERS})),
+shoppers AS (
+    SELECT customer_id, gender, age, payment_method, (file_name, line_no) AS listing FROM ({LOADED_CUSTOMERS})
+),
 products AS (SELECT product_id, category, price FROM ({LOADED_PRODUCTS})),
 {feature_steps(_FIRST_LISTINGS)}, {DEFAULT_SMOOTHING}
 SELECT customer_id, feature, value FROM smoothed"""
@@ -92,7 +96,8 @@ FROM smoothed JOIN quartiles USING (feature)"""
 
 FEATURE_CONFIG = f"""
 WITH {_FILTERED_INPUT}
-SELECT feature, position, avg(value) AS scaler_center, if(min(value) = max(value), 1, stddev_pop(value)) AS scaler_scale,
+SELECT feature, position, avg(value) AS scaler_center,
+    if(min(value) = max(value), 1, stddev_pop(value)) AS scaler_scale,
     (SELECT max(invoice_date) FROM clean) AS reference_date, count(*) AS kept_customers,
     (SELECT count(*) FROM verdicts WHERE NOT kept) AS filtered_out_count,
     (SELECT cap FROM caps WHERE feature = 'monetary') AS monetary_cap,

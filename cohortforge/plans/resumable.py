@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.config import RunOptions
 from cohortforge.models import selection
 from cohortforge.models.embedding import embed
-from cohortforge.models.kmeans import KMeansFit
+from cohortforge.operators.centres import CentresFit
 from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.features import build_features
 from cohortforge.operators.points import Points
@@ -71,7 +71,8 @@ class Attempt:
             work.write_tables({"features": made.features.frame, "filtered_out": made.filtered_out})
             work.write_document("model_input", made.description)
         description = work.read_document("model_input")
-        features = FeatureTable(work.read_table("features"), tuple(description["features"]), description["kept_customers"])
+        names, rows = tuple(description["features"]), description["kept_customers"]
+        features = FeatureTable(work.read_table("features"), names, rows)
         return ModelInput(features, work.read_table("filtered_out"), description)
 
     @cached_property
@@ -99,7 +100,8 @@ class Attempt:
         if ks:
             fits = selection.fit_centres(self.space[0], ks, clustering)
             for k, scores in selection.score_centres(self.space[0], fits, clustering.seed).items():
-                self.work.write_document(f"fit_{k}", {"attempt": self.number, "model": asdict(fits[k]), "scores": scores})
+                fit = {"attempt": self.number, "model": asdict(fits[k]), "scores": scores}
+                self.work.write_document(f"fit_{k}", fit)
         return bool(ks)
 
     def finish(self) -> dict[int, dict]:
@@ -108,7 +110,7 @@ class Attempt:
             pass
         finished = self.finished_fits()
         if (self.results.read_document("run") or {}).get("fingerprint") != self.fingerprint:
-            fits = {k: KMeansFit(*map(np.array, fit["model"].values())) for k, fit in finished.items()}
+            fits = {k: CentresFit(*map(np.array, fit["model"].values())) for k, fit in finished.items()}
             scores = {k: fit["scores"] for k, fit in finished.items()}
             points, embedding = self.space
             chosen = selection.choose_centres(points, fits, scores, self.options.clustering.algorithm)

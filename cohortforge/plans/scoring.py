@@ -34,19 +34,19 @@ def score_with_model(model: dict, customers: FeatureTable) -> DataFrame:
 def score_new_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SEGMENTS, options: ClusterOptions = KMEANS
 ) -> DataFrame:
-    """Fit scaler and segments on the established customers, save them, and place the new customers from the saved copy."""
+    """Fit scaler and segments on the established customers, save them, and place the new ones by the saved copy."""
     results = ResultFolder.at(spark, out_dir, "score_new_customers")
     customers = default_model_input(spark, data_dir)
     is_new = F.col("tenure_days") <= NEW_FOR_DAYS
     scaler = fit_standard(customers.where(~is_new))
     established = scaler.points(customers.where(~is_new))
     fit = fit_centres(established, [k], options)[k].require_filled()
-    means = numbered(fit.means)
-    results.write_document("model", {"scaler": asdict(scaler), "centres": means.describe()})
+    results.write_document("model", {"scaler": asdict(scaler), "centres": numbered(fit.means).describe()})
 
-    known = assign(established.frame, numbered(fit.centres), measured_to=means).withColumn("is_new", F.lit(False))
-    new = score_with_model(results.read_document("model"), customers.where(is_new)).withColumn("is_new", F.lit(True))
-    return results.write_table("labels", known.unionByName(new).select("customer_id", "is_new", "cluster", "distance"))
+    known = assign(established.frame, numbered(fit.centres), measured_to=fit.means)
+    new = score_with_model(results.read_document("model"), customers.where(is_new))
+    everyone = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return results.write_table("labels", everyone.select("customer_id", "is_new", "cluster", "distance"))
 
 
 def segment_migration(

@@ -49,8 +49,9 @@ def merge_sales_delivery(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def upsert_customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Let each customer's last delivered row replace their stored profile. Returns all profiles with their ``change``."""
-    master = ResultFolder.at(spark, out_dir, "customer_profiles").keyed_table("customers", "customer_id", PROFILE_SCHEMA)
+    """Let each customer's last delivered row replace their stored profile. Returns all with their ``change``."""
+    results = ResultFolder.at(spark, out_dir, "upsert_customer_profiles")
+    master = results.keyed_table("customers", "customer_id", PROFILE_SCHEMA)
     delivery, _ = concurrently(
         spark,
         lambda: _delivered(spark, data_dir, "customers"),

@@ -23,7 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs repeat some hundred generated classes, more than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Arrow batches are limited by their number of rows. A limit in bytes would have every row measured.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -78,7 +81,7 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: readers skip the columns they don't need, and Spark knows its size."""
+    """Like ``materialize``, but as Parquet, so that Spark knows the true size instead of carrying an estimate on."""
     path = fresh_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,6 +4,7 @@ from cohortforge.plans.cleaning_sql import CLEANING, list_elements
 from cohortforge.plans.vectors_sql import POINTS
 
 CLEAN_INVOICES = f"WITH {CLEANING} SELECT * FROM clean"
+UNDATED_ROWS = f"WITH {CLEANING} SELECT * EXCLUDE (day) FROM dated WHERE day IS NULL"
 
 CUSTOMER_VALUES = f"""
 WITH {CLEANING}

@@ -30,7 +30,8 @@ def stream_clean_invoices(
     feed = stream_table(spark, data_dir, "invoices", files_per_batch)
     first_copy = F.min_by(F.struct(*feed.drop("invoice_no").columns), "row_seq").alias("first_copy")
     winners = cleaning.dated_rows(feed).groupBy("invoice_no").agg(first_copy).select("invoice_no", "first_copy.*")
-    undated = cleaning.undated_rows(feed).writeStream.format("parquet").option("path", results.path("quarantine/undated"))
+    quarantine = results.path("quarantine/undated")
+    undated = cleaning.undated_rows(feed).writeStream.format("parquet").option("path", quarantine)
 
     def process(rows: DataFrame, batch_id: int) -> None:
         if batch_id > invoices.version():

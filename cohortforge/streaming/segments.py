@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,12 @@ def stream_assign_segments(
                 f"quarantine/vectors/batch={batch_id}": rows.where(~usable),
             }
         ).values()
-        arrivals = placed.where("cluster >= 0").groupBy("cluster").agg(
+        arrivals = placed.groupBy("cluster").agg(
             F.expr("count(*) AS customers"),
             F.expr("sum(distance) AS total_distance"),
             F.expr("count_if(persona >= 0 AND persona != cluster) AS moved"),
         )
-        add_to_totals(sizes, arrivals, batch_id)
+        add_to_totals(sizes, arrivals.where("cluster >= 0"), batch_id)
 
     drain(results, assignments=each_batch(stream_table(spark, data_dir, "shopper_vectors", files_per_batch), process))
     return sizes.read().selectExpr("cluster", "customers", "total_distance / customers AS mean_distance", "moved")
@@ -63,7 +65,7 @@ def stream_kmeans_centres(
     results = ResultFolder.at(spark, out_dir, "stream_kmeans_centres")
     learned = results.keyed_table("learned_centres", "cluster", LEARNED_SCHEMA)
     start = _persona_centres(results, data_dir).describe()
-    untrained = small_frame(spark, ((*centre, 0) for centre in zip(start["clusters"], start["vectors"])), LEARNED_SCHEMA)
+    untrained = small_frame(spark, zip(start["clusters"], start["vectors"], repeat(0)), LEARNED_SCHEMA)
     means = ", ".join(f"sum(centre[{i}] * customers) / sum(customers)" for i in range(VECTOR_WIDTH))
 
     def process(rows: DataFrame, batch_id: int) -> None:
@@ -73,5 +75,5 @@ def stream_kmeans_centres(
         centre = F.expr(f"IF(sum(customers) > 0, array({means}), any_value(centre)) AS centre")
         learned.replace(pooled.agg(centre, F.expr("sum(customers) AS customers")), batch_id)
 
-    drain(results, learned_centres=each_batch(stream_table(spark, data_dir, "shopper_vectors", files_per_batch), process))
+    drain(results, centres=each_batch(stream_table(spark, data_dir, "shopper_vectors", files_per_batch), process))
     return learned.read()

@@ -16,6 +16,10 @@ def euclidean_matrix(vectors):
     return np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
 
 
+def manhattan_matrix(vectors):
+    return np.array([np.abs(vectors - vector).sum(axis=1) for vector in vectors])
+
+
 def cosine_matrix(vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return np.array([1 - (units * unit).sum(axis=1) for unit in units])
@@ -107,7 +111,7 @@ def kmeans(vectors, k, starts=20):
 
 
 def assert_good_kmeans(vectors, labels, k, settled=0.99, excess=1.05):
-    """No cluster is empty, nearly all points are nearest to their own mean, and an independent fit isn't much tighter."""
+    """No cluster is empty, nearly all points are nearest to their own mean, and another fit isn't much tighter."""
     assert sorted(set(labels)) == list(range(k))
     means = cluster_means(vectors, labels)
     assert (nearest_centres(vectors, means)[0] == labels).mean() >= settled

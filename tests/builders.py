@@ -72,9 +72,9 @@ def odd_retail():
 
     def invoice(place):
         day = date(2025, 6, 28) - timedelta(pick.randrange(420))
-        dates = [f"{day:%d/%m/%Y}"] * 12 + [f" {day.day}/{day.month}/{day.year}\t"] * 4
+        dates = [f"{day:%d/%m/%Y}"] * 12 + [f"\u00a0{day.day}/{day.month}/{day.year}\t"] * 4
         dates += [None, "31/02/2025", "31/12/9999", str(day)]
-        elements = [row[0] for row in products] + ["", "p7", " P8　", "P9;P10", "'P11'"]
+        elements = [row[0] for row in products] + ["", "p7", " P8\u3000", "P9;P10", "'P11'"]
         basket = ",".join(third("P25", elements) for _ in range(pick.choice([1, 2, 2, 3, 4, 30])))
         return (
             place,
@@ -86,7 +86,8 @@ def odd_retail():
             datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(hours=pick.randrange(70)),
         )
 
-    return {"invoices": [invoice(i) for i in pick.sample(range(-50, 5000), 900)], "shoppers": shoppers, "products": products}
+    invoices = [invoice(place) for place in pick.sample(range(-50, 5000), 900)]
+    return {"invoices": invoices, "shoppers": shoppers, "products": products}
 
 
 def odd_deliveries():
@@ -96,9 +97,10 @@ def odd_deliveries():
     broken = ["", "P1", "P1,I1,C1,1/1/2025,MK,surplus", '"P1,P2', '"P1"x,I2', 'P"1,"I""3",NA,"null",', ",,,,"]
     customers = [csv_line(row) for row in retail["shoppers"]]
     customers += ["C1,M,33,Cash", "C1,M,33,Cash", "C2,F,forty,Cash", "C3,F, 4.1e1 ,Cash", "C70,F,1e999,", ",F,30,Cash"]
-    products = [csv_line(row) for row in retail["products"]] + ["P25,Toys,3", "P25,Toys,3", "P41,Toys,$4", "P42,Toys,1d"]
+    products = [csv_line(row) for row in retail["products"]]
+    products += ["P25,Toys,3", "P25,Toys,3", "P41,Toys,$4", "P42,Toys,1d"]
     return [
-        *file_lines("sales_1.csv", "﻿" + header, *sales[:500], *broken),
+        *file_lines("sales_1.csv", "\ufeff" + header, *sales[:500], *broken),
         *file_lines("sales_2.csv", header + ',"note, free",invoice_no', *sales[500:]) * 2,
         *file_lines("sales_3.csv", "invoice_no,customer_id", "I1,C1"),
         *file_lines("sales_4.csv", "", "I1,C1"),
@@ -114,7 +116,8 @@ def blobs(sizes, width=20, seed=0, spread=0.3):
     generator = np.random.default_rng(seed)
     labels = np.repeat(np.arange(len(sizes)), sizes)
     scales = np.where(np.arange(width) < 4, spread, spread / 8)
-    return generator.normal(size=(len(sizes), width))[labels] + generator.normal(0, scales, (len(labels), width)), labels
+    centres = generator.normal(size=(len(sizes), width))
+    return centres[labels] + generator.normal(0, scales, (len(labels), width)), labels
 
 
 def customer_ids(count):
@@ -131,7 +134,8 @@ def odd_vectors():
     vectors, labels = blobs([110, 80, 60, 40])
     generator = np.random.default_rng(1)
     extra = [*generator.normal(size=(20, 20)), *[vectors[0]] * 160, *(vectors[200] * i for i in (0, 0, 1, 2, 3))]
-    personas = [None if i % 5 == 0 else int(label) * 3 for i, label in enumerate(labels)] + [40] + [-1] * (len(extra) - 1)
+    personas = [None if i % 5 == 0 else int(label) * 3 for i, label in enumerate(labels)]
+    personas += [40] + [-1] * (len(extra) - 1)
     usable = [(vector.tolist(), persona) for vector, persona in zip([*vectors, *extra], personas)]
     unusable = [None, [], [1.0] * 19, [1.0] * 21, *([1.0] * 19 + [last] for last in (None, math.nan, -math.inf))]
     rows = usable + [(vector, 0) for vector in unusable]

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cohortforge.operators import affinity, cells, ordering, points, silhouette, tasks
+from cohortforge.operators import affinity, cells, components, ordering, points, silhouette, tasks
 from cohortforge.session import build_session
 from cohortforge.sources import stored
 from tests import builders
@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",
     }
@@ -58,6 +58,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(tasks, "FAN_IN", 4)
     monkeypatch.setattr(points, "FEWEST_POINTS_PER_PART", 10)
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 12)
+    monkeypatch.setattr(components, "FEW_POINTERS", 4)
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 70)
     monkeypatch.setattr(affinity, "PAIRS_PER_TILE", 500)
     monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 1)

@@ -10,7 +10,8 @@ from tests.builders import csv_line, odd_retail
 
 
 def options_of(line):
-    return cli.run_options(cli.build_parser().parse_args(f"segment --sales s --customers c --products p {line}".split()))
+    words = f"segment --sales s --customers c --products p {line}".split()
+    return cli.run_options(cli.build_parser().parse_args(words))
 
 
 def test_flags_spell_out_a_recipe():

@@ -36,6 +36,13 @@ def test_groups_that_no_neighbor_list_connects_are_bridged_exactly(spark, as_if_
     assert_minimum_tree(tree, customer_ids(len(vectors)), weights)
 
 
+def test_the_tree_under_the_manhattan_distance(spark):
+    vectors, _ = blobs([300, 200, 100], width=5)
+    tree = columns_of(reachability_tree(points_of(spark, vectors), 5, "manhattan"), "weight")
+    weights = brute_force.reachability_matrix(brute_force.manhattan_matrix(vectors), 5)
+    assert_minimum_tree(tree, customer_ids(len(vectors)), weights)
+
+
 def test_one_point_has_no_tree_and_two_have_an_edge(spark):
     assert reachability_tree(points_of(spark, [[1]]), 10).isEmpty()
     assert reachability_tree(points_of(spark, [[1], [4]]), 10).collect() == [("C00000", "C00001", 3)]
@@ -52,6 +59,13 @@ def test_labels_and_strengths_are_exact_where_no_weights_tie(spark, min_cluster_
     assert found["strength"] == pytest.approx(strengths)
 
 
+def test_edges_of_equal_weight_split_nothing(spark):
+    grid = np.array([(x, y) for x in range(12) for y in range(12)])
+    order = np.random.default_rng(0).permutation(2 * len(grid))
+    found = columns_of(density_labels(points_of(spark, np.vstack([grid, grid + 50])[order]), 4, min_samples=2))
+    assert brute_force.adjusted_rand(found["density_cluster"], order // len(grid)) == 1
+
+
 def test_noise_goes_to_the_nearest_mean(spark, odd_dir, out_dir):
     _, vectors, _ = usable_vectors(odd_dir)
     found = columns_of(clustering.density_clusters(spark, odd_dir, out_dir))
@@ -70,7 +84,8 @@ def test_the_exploration_lays_finer_groups_on_the_principal_plane(spark, data_di
     exact = brute_force.density_labels(brute_force.euclidean_matrix(vectors), 20, 10)
     assert brute_force.adjusted_rand(found["label"], exact) >= 0.95
     assert found["persona"].tolist() == personas.tolist()
-    assert np.cov(found["y"], found["x"]) == pytest.approx(np.diag(np.linalg.eigvalsh(np.cov(vectors.T))[-2:]), abs=1e-9)
+    variances = np.linalg.eigvalsh(np.cov(vectors.T))[-2:]
+    assert np.cov(found["y"], found["x"]) == pytest.approx(np.diag(variances), abs=1e-9)
 
 
 def test_membership_is_full_at_each_core_and_nil_for_noise(spark, tiny_dir):
@@ -79,6 +94,7 @@ def test_membership_is_full_at_each_core_and_nil_for_noise(spark, tiny_dir):
     assert {found["strength"][found["cluster"] == label].max() for label in set(found["cluster"]) - {-1}} == {1}
 
 
-@pytest.mark.parametrize("vectors", [blobs([20, 20])[0], blobs([150])[0], np.ones((100, 2))], ids=["few", "one", "equal"])
+@pytest.mark.parametrize("vectors", [blobs([20, 20])[0], blobs([150])[0], np.ones((100, 2))])
 def test_without_two_dense_groups_everything_is_noise(spark, vectors):
-    assert columns_of(density_labels(points_of(spark, vectors), 30, 10))["density_cluster"].tolist() == [-1] * len(vectors)
+    found = columns_of(density_labels(points_of(spark, vectors), 30, 10))
+    assert found["density_cluster"].tolist() == [-1] * len(vectors)

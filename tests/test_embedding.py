@@ -36,9 +36,11 @@ def test_components_and_projection_match_a_singular_value_decomposition(spark, o
     assert components["loading"] == pytest.approx(axes[:kept].ravel(), abs=1e-9)
     assert components["cumulative_ratio"][::20] == pytest.approx(np.cumsum(ratios)[:kept])
     projected = columns_of(embedding.pca_projection(spark, odd_dir, out_dir), "customer_id", "component")
-    assert projected["coordinate"] == pytest.approx(((vectors - vectors.mean(axis=0)) @ axes[:kept].T).ravel(), abs=1e-9)
+    expected = (vectors - vectors.mean(axis=0)) @ axes[:kept].T
+    assert projected["coordinate"] == pytest.approx(expected.ravel(), abs=1e-9)
     results = ResultFolder(spark, out_dir)
-    assert results.read_document("embedding")["components"] == len(results.read_table("coordinates").columns) - 1 == kept
+    assert results.read_document("embedding")["components"] == kept
+    assert len(results.read_table("coordinates").columns) == 1 + kept
 
 
 def test_a_large_shift_does_not_disturb_the_axes(spark):
@@ -59,12 +61,13 @@ def test_the_feature_plane_is_that_of_the_scaled_features(spark, tiny_dir):
     assert np.abs([plane["x"], plane["y"]]) == pytest.approx(np.abs(axes_by_svd(vectors)[0][:2] @ vectors.T), abs=1e-9)
 
 
-@pytest.mark.parametrize("metric", ["euclidean", "cosine", "correlation"])
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine", "correlation"])
 def test_neighbors_on_a_lattice_break_their_many_ties_by_id(spark, as_if_large, metric):
     vectors = np.random.default_rng(2).integers(-2, 3, (700, 4)).astype(float)
     vectors = vectors[vectors.std(axis=1) > 0]
     distances = {
         "euclidean": brute_force.euclidean_matrix(vectors),
+        "manhattan": brute_force.manhattan_matrix(vectors),
         "cosine": brute_force.cosine_matrix(vectors),
         "correlation": 1 - np.corrcoef(vectors),
     }[metric]
@@ -123,7 +126,8 @@ def test_the_embedding_keeps_cosine_neighbors_and_repeats(spark, data_dir, out_d
     assert ResultFolder(spark, out_dir).read_document("embedding")["neighbors"] == 50
 
     reversed_dir = write_tables(tmp_path, shopper_vectors=list(zip(ids[::-1], vectors[::-1].tolist())))
-    assert np.array_equal(columns_of(embedding.neighbor_embedding(spark, reversed_dir))["embedding"], found["embedding"])
+    again = columns_of(embedding.neighbor_embedding(spark, reversed_dir))
+    assert np.array_equal(again["embedding"], found["embedding"])
 
 
 def test_the_plane_keeps_euclidean_neighbors(spark, tiny_dir):

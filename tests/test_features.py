@@ -17,7 +17,12 @@ from cohortforge.sources.results import ISSUE_LOG, ResultFolder
 from tests.builders import feed, write_tables
 from tests.sql_support import run_sql
 
-SHOPPERS = [("A", "F", 30, "Cash"), ("B", "M", 41, "Gift Voucher"), ("N", "F", 52, "Credit Card"), ("U", "F", None, "Cash")]
+SHOPPERS = [
+    ("A", "F", 30, "Cash"),
+    ("B", "M", 41, "Gift Voucher"),
+    ("N", "F", 52, "Credit Card"),
+    ("U", "F", None, "Cash"),
+]
 PRODUCTS = [("book", "Books", 10.0), ("toy", "Toys", 20.0), ("rake", "Garden", 30.0), ("tv", "Electronics", 40.0)]
 SALES = feed(
     ("1", "A", "31/02/2025", "MK", "tv"),
@@ -56,10 +61,10 @@ def parsed(spark, parse, texts):
 
 
 def test_dates_are_day_month_year_and_nothing_else(spark):
-    valid = {"01/02/2025": date(2025, 2, 1), "　5/12/2025\t": date(2025, 12, 5), "29/2/2024": date(2024, 2, 29)}
+    valid = {"01/02/2025": date(2025, 2, 1), "\u30005/12/2025\t": date(2025, 12, 5), "29/2/2024": date(2024, 2, 29)}
     valid |= {"1/1/1678": date(1678, 1, 1), "31/12/2261": date(2261, 12, 31)}
-    invalid = ["29/2/2025", "13/13/2025", "0/1/2025", "2025-01-02", "05/12/25", "5/12/2025 10:00", "1/1/1677", "1/1/2262"]
-    invalid += ["١/1/2025", "1/ 1/2025", "001/1/2025", "", None]
+    invalid = ["29/2/2025", "13/13/2025", "0/1/2025", "2025-01-02", "05/12/25", "5/12/2025 10:00"]
+    invalid += ["1/1/1677", "1/1/2262", "\u0661/1/2025", "1/ 1/2025", "001/1/2025", "", None]
     assert parsed(spark, parse_date, [*valid, *invalid]) == valid | dict.fromkeys(invalid)
 
 
@@ -148,7 +153,8 @@ def test_rerunning_a_month_leaves_the_other_snapshots(spark, shop_dir, out_dir):
 def test_filtered_customers_are_written_with_their_raw_features(spark, shop_dir, out_dir):
     preparation.filter_customers(spark, shop_dir, out_dir)
     results = ResultFolder(spark, out_dir)
-    assert sorted(results.read_table("filtered_out").select("customer_id", "monetary").collect()) == [("B", 30), ("N", 0)]
+    dropped = results.read_table("filtered_out").select("customer_id", "monetary")
+    assert sorted(dropped.collect()) == [("B", 30), ("N", 0)]
     assert results.read_document("customer_filter")["filtered_out_count"] == 2
 
 

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import nearest
 from cohortforge.models.kmeans import fit_kmeans
 from cohortforge.plans import clustering
@@ -34,12 +35,13 @@ def test_five_clusters_are_as_tight_as_an_independent_fit(spark, request, tables
 
 def test_a_single_remote_account_is_found_though_starts_use_samples(spark):
     vectors = np.vstack([blobs([15_000, 15_000], width=4)[0], [[900.0] * 4]])
-    assert fit_kmeans(points_of(spark, vectors), [3], 42, 8, 600)[3].sizes[-1] == 1
+    assert fit_kmeans(points_of(spark, vectors), [3], ClusterOptions(starts=8))[3].sizes[-1] == 1
 
 
 def test_a_vector_that_every_sample_misses_still_fills_the_last_cluster(spark):
     vectors = [[0.0]] * 30_000 + [[10.0]] * 30_000 + [[0.001]]
-    assert fit_kmeans(points_of(spark, vectors), [3], 42, 1, 600)[3].sizes.tolist() == [30_000, 30_000, 1]
+    fit = fit_kmeans(points_of(spark, vectors), [3], ClusterOptions(starts=1))[3]
+    assert fit.sizes.tolist() == [30_000, 30_000, 1]
 
 
 @pytest.mark.parametrize("job", [clustering.kmeans_clusters, clustering.minibatch_kmeans_centres])

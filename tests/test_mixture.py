@@ -42,8 +42,8 @@ def test_diagonal_mixtures_are_scored_by_their_hard_labels(spark, odd_dir):
     distances = brute_force.euclidean_matrix(vectors)
     rows = clustering.mixture_silhouette_search(spark, odd_dir).collect()
     for row in rows:
-        covariances = [np.diag(variances) for variances in row.variances]
-        posteriors, _ = brute_force.assert_converged_mixture(vectors, row.weights, row.means, covariances, diagonal=True)
+        mixture = (row.weights, row.means, [np.diag(variances) for variances in row.variances])
+        posteriors, _ = brute_force.assert_converged_mixture(vectors, *mixture, diagonal=True)
         assert row.silhouette == pytest.approx(brute_force.mean_silhouette(distances, posteriors.argmax(axis=1)))
         assert row.chosen == (row is max(rows, key=lambda other: other.silhouette))
 

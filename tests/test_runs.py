@@ -201,8 +201,8 @@ def test_new_customers_are_placed_by_the_established_ones(spark, data_dir, out_d
 
 
 def test_customers_migrate_between_the_earlier_segments(spark, tiny_dir, out_dir):
-    history = run_sql(tiny_dir, MONTHLY_RFM_SNAPSHOTS).to_pandas().set_index(["snapshot_date", "customer_id"]).sort_index()
-    logs = np.log1p(history[list(scoring.MIGRATION_FEATURES)].clip(lower=0))
+    history = run_sql(tiny_dir, MONTHLY_RFM_SNAPSHOTS).to_pandas().set_index(["snapshot_date", "customer_id"])
+    logs = np.log1p(history[list(scoring.MIGRATION_FEATURES)].clip(lower=0)).sort_index()
     earlier, later = (logs.loc[day] for day in logs.index.levels[0][[-7, -1]])
     found = columns_of(scoring.segment_migration(spark, tiny_dir, out_dir))
     present = later.index.isin(earlier.index)

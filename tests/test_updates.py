@@ -79,7 +79,7 @@ def test_applying_the_same_rows_again_changes_nothing(spark, odd_dir, out_dir, j
     ],
     ids=["clean", "values", "recent", "issues"],
 )
-def test_a_stopped_invoice_stream_ends_as_if_all_came_at_once(spark, tmp_path, out_dir, monkeypatch, job, write, statement):
+def test_a_stopped_stream_ends_as_if_all_came_at_once(spark, tmp_path, out_dir, monkeypatch, job, write, statement):
     for table, rows in odd_retail().items():
         for number in range(3):
             deliver(tmp_path, table, number, rows[number::3])
