@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.text import parse_date, split_list, trim
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.ordering import first_per_key
-from cohortforge.session import materialize
+from cohortforge.session import materialize_counted, store
 
 INVOICE_COLUMNS = ("row_seq", "invoice_no", "customer_id", "invoice_date", "shopping_mall", "product_id_list")
 
@@ -35,34 +35,23 @@ def clean_invoices(sales: DataFrame) -> DataFrame:
 
 def rejected_invoices(sales: DataFrame) -> DataFrame:
     """The rows that cleaning drops, with the reason and, for a duplicate, whether it contradicts the kept copy."""
-    day = parse_date("invoice_date")
     # Wrapped in a struct, a null invoice number joins like any other.
-    copies = sales.where(day.isNotNull()).select(
-        F.struct("invoice_no").alias("number"),
+    numbered = sales.withColumn("number", F.struct("invoice_no"))
+    dated = numbered.withColumn("day", parse_date("invoice_date")).dropna(subset="day")
+    sendings = dated.groupBy("number").agg(F.min("row_seq").alias("kept_row_seq"), F.count("*").alias("sent"))
+    repeated, rows = materialize_counted(sendings.where("sent > 1"))
+    content = "struct(day, customer_id, shopping_mall, product_id_list) AS content"
+    described = dated.selectExpr("number", "row_seq", "invoice_date", content)
+    copies = store(lookup(described, repeated, "number", rows=rows))
+
+    kept = copies.where("row_seq = kept_row_seq").selectExpr("kept_row_seq", "content AS kept_content")
+    duplicates = lookup(copies.where("row_seq != kept_row_seq"), kept, "kept_row_seq").selectExpr(
         "row_seq",
+        "number.invoice_no",
         "invoice_date",
-        F.struct(day.alias("day"), "customer_id", "shopping_mall", "product_id_list").alias("content"),
-    )
-    kept = materialize(
-        copies.groupBy("number")
-        .agg(
-            F.min("row_seq").alias("kept_row_seq"),
-            F.min_by("content", "row_seq").alias("kept_content"),
-            F.count("*").alias("sent"),
-        )
-        .where("sent > 1")
-    )
-    duplicates = (
-        lookup(copies, kept, "number", rows=kept.count())
-        .where("row_seq != kept_row_seq")
-        .selectExpr(
-            "row_seq",
-            "number.invoice_no",
-            "invoice_date",
-            "'duplicate_invoice' AS reason",
-            "kept_row_seq",
-            "NOT content <=> kept_content AS conflicts",
-        )
+        "'duplicate_invoice' AS reason",
+        "kept_row_seq",
+        "NOT content <=> kept_content AS conflicts",
     )
     undated = undated_rows(sales).selectExpr("row_seq", "invoice_no", "invoice_date", "'invalid_date' AS reason")
     return duplicates.unionByName(undated, allowMissingColumns=True)

@@ -50,11 +50,11 @@ class Scaler:
     def points(self, table: FeatureTable) -> Points:
         return Points.of(self.vectors(table), len(self.names), table.rows)
 
-    def long(self, table: FeatureTable) -> DataFrame:
+    def long(self, table: FeatureTable, *carried: str) -> DataFrame:
         """The table's long form with ``center``, ``scale`` and ``scaled``."""
-        rows = table.long().withColumns({"center": per_feature(self.centres), "scale": per_feature(self.scales)})
+        statistics = {"center": per_feature(self.centres), "scale": per_feature(self.scales)}
         scaled = F.when(per_feature(self.constant), 0.0).otherwise(F.expr(_scaled("value", "center", "scale")))
-        return rows.withColumn("scaled", scaled)
+        return table.long(*carried).withColumns(statistics).withColumn("scaled", scaled)
 
 
 def fit_standard(table: FeatureTable) -> Scaler:

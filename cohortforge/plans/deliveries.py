@@ -23,11 +23,17 @@ def parse_delivery(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return deliveries.parse_lines(deliveries.lines_of_kind(read_table(spark, data_dir, "export_lines"), kind), kind)
 
 
+def _quarantine(parsed: DataFrame, kind: str) -> dict[str, DataFrame]:
+    return {
+        f"quarantine/{kind}": deliveries.unreadable_lines(parsed),
+        f"quarantine/{kind}_files": deliveries.unreadable_files(parsed),
+    }
+
+
 def _load(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     parsed = materialize(parse_delivery(spark, data_dir, kind))
-    ResultFolder.at(spark, out_dir, f"load_{kind}").write_tables(
-        {kind: deliveries.readable_rows(parsed), f"quarantine/{kind}": deliveries.unreadable_lines(parsed)}
-    )
+    tables = {kind: deliveries.readable_rows(parsed), **_quarantine(parsed, kind)}
+    ResultFolder.at(spark, out_dir, f"load_{kind}").write_tables(tables)
     return parsed.drop("rejected_text")
 
 
@@ -38,7 +44,7 @@ def retail_from_lines(lines: Mapping[str, DataFrame], results: ResultFolder) ->
         if lines[kind].isEmpty():
             raise FileNotFoundError(f"the delivery has no {kind} file")
         parsed = materialize(deliveries.parse_lines(lines[kind], kind))
-        results.write_table(f"quarantine/{kind}", deliveries.unreadable_lines(parsed))
+        results.write_tables(_quarantine(parsed, kind))
         return store(deliveries.in_file_order(deliveries.readable_rows(parsed)))
 
     tables = concurrently(results.spark, *(partial(load, kind) for kind in ("sales", "customers", "products")))

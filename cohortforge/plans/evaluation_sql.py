@@ -62,3 +62,15 @@ WITH {_MEANS}
 SELECT cluster, feature, mean, (mean - min(mean) OVER peers) / (max(mean) OVER peers - min(mean) OVER peers + 1e-9)
     AS normalized
 FROM means WHERE feature IN {RADAR_FEATURES} WINDOW peers AS (PARTITION BY feature)"""
+
+SEGMENT_TRAITS = f"""
+WITH {_MEANS},
+overall AS (
+    SELECT feature, position, avg(value) AS overall_mean, stddev_pop(value) AS spread FROM smoothed GROUP BY ALL
+),
+compared AS (
+    SELECT *, coalesce((mean - overall_mean) / nullif(spread, 0), 0) AS deviations FROM means NATURAL JOIN overall
+)
+SELECT cluster, (row_number() OVER strength)::INT AS rank, feature, mean, overall_mean, deviations
+FROM compared WINDOW strength AS (PARTITION BY cluster ORDER BY round(abs(deviations), 9) DESC, position)
+QUALIFY rank <= 5"""

@@ -128,6 +128,11 @@ def unreadable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").selectExpr("file_name", "line_no", "status", "rejected_text AS line_text")
 
 
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The files whose header lacks a required column, and how many lines that costs."""
+    return parsed.where("status = 'bad_header'").groupBy("file_name").agg(F.count("*").alias("lines"))
+
+
 def in_file_order(rows: DataFrame) -> DataFrame:
     """Replace file name and line number by one sortable ``row_seq``, as the cleaning operators expect."""
     return rows.withColumn("row_seq", F.struct("file_name", "line_no")).drop("file_name", "line_no")
