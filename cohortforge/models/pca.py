@@ -33,7 +33,7 @@ class Projection:
         return self.leading(needed if self.ratios.any() else 0)
 
     def coordinates(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this rounds every row alike, so equal vectors stay equal.
+        # Unlike a matrix product, this treats every row alike, so equal vectors stay equal.
         return np.einsum("ij,kj->ik", vectors - self.mean, self.axes)
 
     def describe(self) -> dict:

@@ -127,7 +127,8 @@ class Points:
 
     def require(self, least: int, purpose: str) -> None:
         if self.count < least:
-            raise ValueError(f"{purpose} needs at least {least} customers, but there are {self.count}")
+            needed = "one customer" if least == 1 else f"{least} customers"
+            raise ValueError(f"{purpose} needs at least {needed}, not {self.count}")
 
     def wide(self) -> DataFrame:
         """``customer_id`` and one column per dimension, as it suits a written table."""

@@ -34,7 +34,7 @@ class Retail:
     """The three inputs of the feature build.
 
     Delivered masters may list an id several times (``repeated_ids``); every listing then matches, and shoppers need
-    a ``row_seq``. Repeats are folded into a count of copies before any join, so they multiply weights, not rows.
+    a ``row_seq``. Equal listings are folded into a count before any join, so they multiply weights, not rows.
     """
 
     sales: DataFrame

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.arrays import distance_chunks, entries_where, run_starts, squared_norms, to_matrix
+from cohortforge.functions.arrays import chunks, distance_chunks, entries_where, squared_norms, to_matrix
 from cohortforge.operators.points import lot
 from cohortforge.operators.tasks import Batches, map_meetings
 from cohortforge.session import task_slots
@@ -50,32 +50,60 @@ def _distance_sums(vectors: np.ndarray, others: np.ndarray, copies: np.ndarray,
     return sums
 
 
-def _distinct_hosts(hosts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct labels and vectors, with equal labels side by side, and how many hosts have each."""
-    labels, vectors = to_matrix(hosts["labels"]), to_matrix(hosts["vector"])
-    rows = np.column_stack([labels, vectors])
-    _, firsts, copies = np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True, return_counts=True)
-    return labels[firsts].astype(np.int64), vectors[firsts], copies
-
-
-def _sum_tile(hosts: pa.Table, guests: Batches) -> Iterator[dict]:
-    """For each guest and each group of each labelling: how many hosts are in it, and their summed distance."""
-    labels, others, copies = _distinct_hosts(hosts)
-    labellings = labels.shape[1]
-    tags, slots = np.unique(labels * labellings + np.arange(labellings), return_inverse=True)
-    group, labelling = np.divmod(tags, labellings)
-    groups = {"labelling": labelling, "group": group, "members": np.bincount(slots.ravel(), copies.repeat(labellings))}
-    runs = np.cumsum(np.diff(slots, axis=0, prepend=-1).any(axis=1))
-    for batch in guests:
-        vectors = to_matrix(batch["vector"])
-        totals = np.zeros((len(tags), len(vectors)))
-        for first in range(0, len(others), _HOSTS_AT_ONCE):
+class _Block:
+    """A tile's hosts, with equal ones folded together and equal labels side by side.
+
+    ``groups`` describes every group of every labelling, in rising order, and ``slots`` has each host's places in it.
+    """
+
+    def __init__(self, hosts: pa.Table) -> None:
+        labels, vectors = to_matrix(hosts["labels"]), to_matrix(hosts["vector"])
+        rows, labellings = np.column_stack([labels, vectors]), labels.shape[1]
+        _, firsts, self.copies = np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True, return_counts=True)
+        tagged = labels[firsts].astype(np.int64) * labellings + np.arange(labellings)
+        tags, self.slots = np.unique(tagged, return_inverse=True)
+        members = np.bincount(self.slots.ravel(), self.copies.repeat(labellings))
+        self.groups = {"labelling": tags % labellings, "group": tags // labellings, "members": members}
+        self.vectors = vectors[firsts]
+
+    def totals(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's summed distance to the hosts of each group."""
+        totals = np.zeros((len(self.groups["group"]), len(vectors)))
+        for first in range(0, len(self.vectors), _HOSTS_AT_ONCE):
             part = slice(first, first + _HOSTS_AT_ONCE)
-            starts = run_starts(runs[part])
-            for own, sums in zip(slots[part][starts], _distance_sums(vectors, others[part], copies[part], starts).T):
-                totals[own] += sums
-        described = {name: np.tile(values, (len(vectors), 1)) for name, values in groups.items()}
-        yield {"customer_id": batch["customer_id"], "labels": batch["labels"], "total": totals.T, **described}
+            starts = np.flatnonzero(np.diff(self.slots[part], axis=0, prepend=-1).any(axis=1))
+            sums = _distance_sums(vectors, self.vectors[part], self.copies[part], starts)
+            for slots, run_sums in zip(self.slots[part][starts], sums.T):
+                totals[slots] += run_sums
+        return totals.T
+
+    def telling_groups(self, labels: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """For each guest, the places of the groups to report; a place may repeat.
+
+        Of a single labelling, only the first and the last group can continue in another block. The others are whole, so
+        the guest's own, the nearest and the largest say all that matters, however many there are.
+        """
+        groups, members = self.groups["group"], self.groups["members"]
+        if labels.shape[1] > 1:
+            return np.broadcast_to(np.arange(len(groups)), totals.shape)
+        own = np.searchsorted(groups[:-1], labels[:, 0])
+        means = np.where(labels == groups, np.inf, totals / members)
+        means[:, [0, -1]] = np.inf
+        return np.column_stack(np.broadcast_arrays(0, len(groups) - 1, own, means.argmin(axis=1), members.argmax()))
+
+
+def _sum_tile(hosts: pa.Table, batches: Batches) -> Iterator[dict]:
+    """For each guest and group: how many hosts are in the group, and their summed distance."""
+    block = _Block(hosts)
+    for guests in (batch[rows] for batch in batches for rows in chunks(len(batch), len(block.groups["group"]), 1024)):
+        totals = block.totals(to_matrix(guests["vector"]))
+        told = block.telling_groups(to_matrix(guests["labels"]), totals)
+        yield {
+            "customer_id": guests["customer_id"],
+            "labels": guests["labels"],
+            "total": np.take_along_axis(totals, told, axis=1),
+            **{name: values[told] for name, values in block.groups.items()},
+        }
 
 
 def silhouettes(labelled: DataFrame, count: int, lots: tuple[float, float] = (0, 1), seed: int = 0) -> DataFrame:
@@ -88,8 +116,8 @@ def silhouettes(labelled: DataFrame, count: int, lots: tuple[float, float] = (0,
     blocks = max(math.ceil(count / BLOCK_POINTS), 2)
     scored = (lots[1] - lots[0]) * count
     strips = max(math.ceil(scored / STRIP_POINTS), math.ceil(task_slots(labelled.sparkSession) / blocks))
-    # Blocks follow the labels, so each holds few groups and adds few sums.
-    hosts = labelled.repartitionByRange(blocks, F.hash("labels"), F.hash("customer_id")).selectExpr(
+    # Blocks are ranges of the labels, so most groups lie in one block.
+    hosts = labelled.repartitionByRange(blocks, "labels", F.hash("customer_id")).selectExpr(
         "*", f"spark_partition_id() * {strips} AS first_tile"
     )
     hosts = hosts.selectExpr(*labelled.columns, f"explode(sequence(first_tile, first_tile + {strips - 1})) AS tile")
@@ -98,9 +126,10 @@ def silhouettes(labelled: DataFrame, count: int, lots: tuple[float, float] = (0,
     )
     sums = map_meetings(hosts, guests, "tile", blocks * strips, _sum_tile, _SUMS_SCHEMA)
 
+    entries = "arrays_zip(labelling, group, members, total)"
     per_group = (
         sums.repartition("customer_id")
-        .selectExpr("customer_id", "labels", "inline(arrays_zip(labelling, group, members, total))")
+        .selectExpr("customer_id", "labels", f"inline(IF(size(labels) = 1, array_distinct({entries}), {entries}))")
         .groupBy("customer_id", "labelling", F.expr("labels[labelling] AS label"), "group")
         .agg(F.expr("sum(members) AS members"), F.expr("sum(total) AS total"))
     )

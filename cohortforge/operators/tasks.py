@@ -25,7 +25,7 @@ from cohortforge.session import struct_of, task_slots
 
 # No task, and no collect, receives more partial results than this.
 FAN_IN = 64
-PARTITIONS_PER_SLOT = 4
+GROUPS_PER_TASK = 4
 
 Batches = Iterator[pa.RecordBatch]
 Summary = tuple[np.ndarray, ...]
@@ -92,8 +92,8 @@ def map_groups(
             yield _batch(columns, arrow_schema)
 
     slots = task_slots(frame.sparkSession)
-    waves = min(max(groups // (slots * PARTITIONS_PER_SLOT), 1), PARTITIONS_PER_SLOT)
-    dealt = frame.repartitionById(max(min(groups, slots * waves), 1), F.col(key))
+    waves = math.ceil(groups / (slots * GROUPS_PER_TASK))
+    dealt = frame.repartitionById(min(groups, slots * waves), F.col(key))
     return dealt.sortWithinPartitions(key, *order).groupBy(key).applyInArrow(run, struct)
 
 

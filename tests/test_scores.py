@@ -7,7 +7,7 @@ from cohortforge.operators.agreement import agreement
 from cohortforge.plans import evaluation
 from cohortforge.session import small_frame
 from tests import brute_force
-from tests.builders import blobs, vector_rows, write_tables
+from tests.builders import blobs, columns_of, vector_rows, write_tables
 
 
 def test_the_estimate_from_a_sample_is_near_the_exact_mean(spark, tmp_path):
@@ -22,6 +22,15 @@ def test_the_estimate_from_a_sample_is_near_the_exact_mean(spark, tmp_path):
         assert row.silhouette == pytest.approx(exact, abs=0.02)
 
 
+def test_many_small_groups_across_many_blocks(spark, tmp_path, as_if_large):
+    vectors, labels = blobs([150, *[1, 2, 3, 7] * 30], spread=1)
+    folder = write_tables(tmp_path, shopper_vectors=vector_rows(vectors, (labels - 60).tolist()))
+    found = columns_of(evaluation.silhouette_by_customer(spark, folder))
+    expected = brute_force.silhouette_parts(brute_force.euclidean_matrix(vectors), labels - 60)
+    for name, values in zip(("a", "b", "nearest_persona", "silhouette"), expected):
+        assert found[name] == pytest.approx(values, abs=1e-9)
+
+
 @pytest.mark.parametrize("personas", [[4, 4, 4], [1, 2, 3], [None] * 3], ids=["one group", "all alone", "unlabelled"])
 def test_a_silhouette_needs_two_groups_and_a_pair(spark, tmp_path, personas):
     folder = write_tables(tmp_path, shopper_vectors=vector_rows(blobs([3])[0], personas))

@@ -52,6 +52,13 @@ def test_a_tiny_remote_group_gets_landmarks_of_its_own(spark):
     assert brute_force.adjusted_rand(labels_for(spark, vectors + 9 * planted[:, None], 3, gamma=0.5), planted) == 1
 
 
+def test_points_without_any_affinity_leave_the_groups_intact(spark):
+    vectors, planted = blobs([900, 700, 500], width=2)
+    strays = [[60, -60], [-200, 30], [500, 500]]
+    labels = labels_for(spark, np.vstack([vectors + 4 * planted[:, None], strays]), 3, gamma=0.5)
+    assert brute_force.adjusted_rand(labels[: len(planted)], planted) == 1
+
+
 def test_the_search_reports_every_k(spark, tiny_dir, out_dir):
     distances = brute_force.euclidean_matrix(usable_vectors(tiny_dir)[1])
     found = columns_of(clustering.spectral_k_search(spark, tiny_dir, out_dir), "k", "customer_id")
