@@ -147,6 +147,14 @@ def test_the_layout_unfolds_what_a_projection_cannot(spark):
     assert 1 - brute_force.trustworthiness(distances, laid_out) < (1 - projected) / 2
 
 
+@pytest.mark.parametrize("min_dist", [0.1, 0.6])
+def test_tight_groups_keep_about_the_asked_distance(spark, min_dist):
+    options = EmbeddingOptions("neighbors", min_dist=min_dist)
+    laid_out = columns_of(neighbor_embedding(points_of(spark, blobs([60] * 30)[0]), options))["vector"]
+    gaps = np.sort(brute_force.euclidean_matrix(laid_out))[:, 1]
+    assert min_dist / 3 < np.median(gaps) < 2 * min_dist
+
+
 @pytest.mark.parametrize("vectors", [[[1, 2]], [[1, 2], [2, 1]], [[1, 2]] * 80, [[0, 0]] * 70 + [[1, 2], [3, 1]]])
 def test_every_customer_gets_finite_coordinates(spark, vectors):
     found = columns_of(neighbor_embedding(points_of(spark, vectors), EmbeddingOptions("neighbors", dimensions=3)))
