@@ -46,6 +46,12 @@ FEWEST_SCOUTED = 512
 TARGET_RECALL = 0.95
 TRIAL_POINTS = 256
 
+# A task boils its candidates down to the best whenever it has gathered this many, however many of them tie.
+MOST_HELD_PAIRS = 4_000_000
+
+# Matching indices of guests and of hosts.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -74,12 +80,12 @@ class _Search:
             visitors = members[rows].take(sent)
             yield dict(zip(visitors.schema.names, visitors.columns), shard=shards, radius=radii[rows][sent])
 
-    def _candidates(self, hosts: pa.Table, guests: pa.RecordBatch, reach: np.ndarray) -> np.ndarray:
-        """Two rows of indices: the guests, and the hosts within their radius."""
+    def _candidates(self, hosts: pa.Table, guests: pa.RecordBatch, reach: np.ndarray) -> Iterator[Pairs]:
+        """Cell by cell, the guests and the hosts within their radius."""
         targets, residents = to_matrix(hosts["vector"]), dict(groups_of(hosts["cell"].to_numpy()))
         vectors, radii = to_matrix(guests["vector"]), guests["radius"].to_numpy()
         wanted = self.cells.gaps(vectors, guests["cell"].to_numpy(), list(residents)) <= (reach * radii)[:, None]
-        limits, pairs = radii**2, [np.empty((2, 0), np.int64)]
+        limits = radii**2
         for callers, members in zip(map(np.flatnonzero, wanted.T), residents.values()):
             for rows, squares in self.metric.square_chunks(vectors[callers], targets[members]):
                 askers = callers[rows]
@@ -88,8 +94,27 @@ class _Search:
                 if len(crowded := np.flatnonzero(np.bincount(row) > 2 * self.k)):
                     limits[askers[crowded]] = self._limits(squares[crowded])
                     row, column = entries_where(squares <= limits[askers, None])
-                pairs.append((askers[row], members[column]))
-        return np.concatenate(pairs, axis=1)
+                yield askers[row], members[column]
+
+    def _nearest(self, vectors: np.ndarray, targets: np.ndarray, found: Iterator[Pairs]) -> tuple[Pairs, np.ndarray]:
+        """Each vector's ``k`` nearest among the pairs, in order, and their distances."""
+
+        def best_of(held: list[Pairs]) -> tuple[Pairs, np.ndarray]:
+            asker, target = map(np.concatenate, zip(*held))
+            distance = np.empty(len(asker))
+            for rows in chunks(len(asker), 4 * vectors.shape[1]):
+                distance[rows] = self.metric.distance(self.metric.squares(vectors[asker[rows]], targets[target[rows]]))
+            order = np.lexsort((target, distance, asker))
+            best = order[places_in_runs(asker[order]) < self.k]
+            return (asker[best], target[best]), distance[best]
+
+        held, added = [(np.empty(0, np.int64),) * 2], 0
+        for pairs in found:
+            held.append(pairs)
+            added += len(pairs[0])
+            if added > MOST_HELD_PAIRS:
+                held, added = [best_of(held)[0]], 0
+        return best_of(held)
 
     def answer(self, hosts: pa.Table, batches: Batches) -> Iterator[dict]:
         """Tell each guest its up to ``k`` nearest hosts within its radius."""
@@ -98,19 +123,14 @@ class _Search:
         for guests in batches:
             itself = pc.index_in(guests["customer_id"], ids).fill_null(-1).to_numpy()
             # At home the search is always complete, so that no point ends with too few neighbours.
-            pairs = self._candidates(hosts, guests, np.where(itself >= 0, 1.0, self.reach))
-            asker, target = pairs[:, pairs[1] != itself[pairs[0]]]
-            vectors, distance = to_matrix(guests["vector"]), np.empty(len(asker))
-            for rows in chunks(len(asker), 4 * vectors.shape[1]):
-                distance[rows] = self.metric.distance(self.metric.squares(vectors[asker[rows]], targets[target[rows]]))
-
-            order = np.lexsort((target, distance, asker))
-            best = order[places_in_runs(asker[order]) < self.k]
+            candidates = self._candidates(hosts, guests, np.where(itself >= 0, 1.0, self.reach))
+            others = ((guest[host != itself[guest]], host[host != itself[guest]]) for guest, host in candidates)
+            (asker, target), distance = self._nearest(to_matrix(guests["vector"]), targets, others)
             found = pa.StructArray.from_arrays(
-                [distance[best], ids.take(target[best]), pa.repeat(shard, len(best))],
+                [distance, ids.take(target), pa.repeat(shard, len(target))],
                 ["distance", "neighbor_id", "neighbor_shard"],
             )
-            counts = np.bincount(asker[best], minlength=guests.num_rows)
+            counts = np.bincount(asker, minlength=guests.num_rows)
             answered = np.flatnonzero((counts > 0) | (itself >= 0))
             yield {
                 "customer_id": guests["customer_id"].take(answered),

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cohortforge.operators import affinity, cells, components, ordering, points, silhouette, tasks
+from cohortforge.operators import affinity, cells, components, neighbors, ordering, points, silhouette, tasks
 from cohortforge.session import build_session
 from cohortforge.sources import stored
 from tests import builders
@@ -59,6 +59,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(points, "FEWEST_POINTS_PER_PART", 10)
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 12)
     monkeypatch.setattr(components, "FEW_POINTERS", 4)
+    monkeypatch.setattr(neighbors, "MOST_HELD_PAIRS", 500)
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 70)
     monkeypatch.setattr(affinity, "PAIRS_PER_TILE", 500)
     monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 1)

@@ -77,6 +77,13 @@ def test_neighbors_on_a_lattice_break_their_many_ties_by_id(spark, as_if_large,
     assert found["distance"] == pytest.approx(np.take_along_axis(distances, nearest, 1).ravel(), abs=1e-9)
 
 
+def test_near_copies_and_a_remote_outlier_cost_no_precision(spark, as_if_large):
+    vectors = np.vstack([blobs([200, 200])[0], blobs([200], spread=1e-9)[0], np.full((1, 20), 1e9)])
+    found = columns_of(neighbors.core_distances(points_of(spark, vectors), "euclidean", 10))
+    expected = np.sort(brute_force.euclidean_matrix(vectors))[:, 10]
+    assert found["core_distance"] == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 @pytest.mark.parametrize("places, cores", [([3], [0]), ([0, 1, 5], [5, 4, 5]), ([2, 2], [0, 0])])
 def test_with_few_points_the_farthest_sets_the_core_distance(spark, places, cores):
     points = points_of(spark, [[place, 0] for place in places])
