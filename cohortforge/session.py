@@ -68,11 +68,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _observed(keep: Callable, frame: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    kept = keep(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return kept, observation.get
+
+
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize ``frame`` and compute some aggregates of it on the way, which saves a job of their own."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    return _observed(materialize, frame, aggregates)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -87,6 +91,16 @@ def store(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def store_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Store ``frame`` and compute some aggregates of it on the way."""
+    return _observed(store, frame, aggregates)
+
+
+def store_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    stored, found = store_with(frame, rows=F.count("*"))
+    return stored, found["rows"]
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
