@@ -43,6 +43,18 @@ def spare_names(frame: DataFrame, *wanted: str) -> list[str]:
     return [prefix + name for name in wanted]
 
 
+def with_costly_columns(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but a later filter uses the computed values.
+
+    Spark pushes a filter below projections by pasting in the whole derivation of each column, which repeats every
+    shared step. It doesn't push one below a generator, so the values pass through one that yields a single row.
+    """
+    (values,) = spare_names(frame, "values")
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = frame.withColumn(values, F.explode(F.array(record)))
+    return computed.withColumns({name: F.col(values)[name] for name in columns}).drop(values)
+
+
 def salt_count(frame: DataFrame) -> int:
     """Into how many pieces to cut a group so that even the whole table would spread evenly."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.columns import BLANKS, document_key, spare_names, text_or_empty
+from cohortforge.llm.columns import BLANKS, document_key, spare_names, text_or_empty, with_costly_columns
 
 
 def _lines() -> Column:
@@ -71,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     filled_lines = F.array_compact(F.transform(lines, lambda line, i: F.when(_content(line) != "", i)))
     all_windows = _indexes(F.size(numbers) - window + 1)
     staying = F.transform(F.array_except(_indexes(F.size(lines)), gone), lambda i: F.col(lines)[i])
-    return (
+    marked = (
         docs.withColumn(document, document_key())
         .join(found, document, "left")
         .withColumn(lines, _lines())
@@ -79,13 +79,11 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .withColumn(later, F.array_except(all_windows, F.coalesce(firsts, F.array())))
         .withColumn(spans, _merged_spans(F.col(later), F.col(numbers), window))
         .withColumn(gone, F.flatten(F.transform(spans, lambda span: F.sequence(span.first_line, span.last_line))))
-        .withColumns(
-            {
-                "text": F.when(F.size(gone) > 0, F.array_join(staying, "\n")).otherwise(F.col("text")),
-                "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
-                "n_removed_lines": F.size(gone).cast("long"),
-                "removed_spans": F.col(spans),
-            }
-        )
-        .drop(*working)
     )
+    outcome = {
+        "text": F.when(F.size(gone) > 0, F.array_join(staying, "\n")).otherwise(F.col("text")),
+        "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
+        "n_removed_lines": F.size(gone).cast("long"),
+        "removed_spans": F.col(spans),
+    }
+    return with_costly_columns(marked, outcome).drop(*working)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.columns import BLANKS, WORD, spare_names, text_or_empty, words_of
+from cohortforge.llm.columns import BLANKS, WORD, spare_names, text_or_empty, with_costly_columns, words_of
 
 
 class Rule(NamedTuple):
@@ -77,13 +77,14 @@ def _counts(text: Column, words: Column, lines: Column, windows: Column, stops:
         content = F.btrim(line, F.lit(BLANKS))
         return content.endswith("...") | content.endswith("…")
 
+    spellings = sorted({form for word in stops for form in (word.lower(), word.capitalize(), word.upper())})
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_letters": chars_without(r"[^\p{L}\p{M}]+"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stops)))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": _covered_words(windows),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -115,11 +116,8 @@ def apply_quality_rules(
     if unknown := {name for rule in rules for name in (rule.count, rule.per) if name and name not in counts}:
         raise ValueError(f"unknown counts {sorted(unknown)}; choose from {list(counts)}")
     failed = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in rules)).cast("array<string>"))
-    return (
-        docs.withColumns({words: words_of(text), lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-        .withColumn(windows, _sorted_windows(F.col(words)))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .drop(words, lines, windows)
-        .withColumn("failed_rules", failed)
-        .withColumn("kept", F.size("failed_rules") == 0)
-    )
+    parts = {words: words_of(text), lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
+    split = docs.withColumns(parts).withColumn(windows, _sorted_windows(F.col(words)))
+    counted = with_costly_columns(split, {name: count.cast("long") for name, count in counts.items()})
+    judged = counted.drop(words, lines, windows).withColumn("failed_rules", failed)
+    return judged.withColumn("kept", F.size("failed_rules") == 0)
