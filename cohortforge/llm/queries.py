@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.llm.columns import held_out
 from cohortforge.llm.exact_dedup import mark_exact_copies
+from cohortforge.llm.html_extraction import extract_main_text, fit_block_labeller
+from cohortforge.llm.language_id import fit_language_identifier, identify_languages
 from cohortforge.llm.licenses import scan_licenses
 from cohortforge.llm.line_dedup import remove_repeated_lines
+from cohortforge.llm.lm_scoring import score_documents
 from cohortforge.llm.mixing import plan_mix
+from cohortforge.llm.near_dedup import NearDedupOptions, mark_near_duplicates
+from cohortforge.llm.packing import pack_examples
 from cohortforge.llm.quality_rules import apply_quality_rules
 from cohortforge.sources.tables import table_path
 
 MIX = {"weights": (5, 2, 1), "scale": 1.5, "most_passes": 2}
+# Documents may be cut wherever more than a hundredth of a sequence would otherwise be padding.
+PACKING = {"end_id": 1, "most_padding": 20}
+TOKENIZER = "word_bpe_49k.json"
 # The notices and the rules that the reports also account for on their own.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 BASE_RULES = ("too_short", "repeated_words")
@@ -22,6 +33,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production tokenizer in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {TOKENIZER}, or set TOKENIZER_DIR")
+    return os.path.join(folder, TOKENIZER)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the texts equal to it but for white space stays."""
     marked = mark_exact_copies(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -34,6 +53,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "removed_spans")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model and under token counts; a fifth is held out."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", held_out(5).alias("held_out"))
+    scored = score_documents(docs, training=~F.col("held_out"), keep=("doc_id", "held_out"))
+    return scored["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -57,6 +83,34 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of the ids found there."""
+    sequences = pack_examples(read_documents(spark, data_dir), tokenizer_file(tokenizer_dir), **PACKING)
+    pieces = sequences.select("sequence_id", "ids", F.inline("segments"))
+    checksum = F.expr("crc32(substring(ids, 4 * offset + 1, 4 * length)) AS ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language and its probability; a third is held out from learning."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out(3).alias("held_out"))
+    predicted = identify_languages(docs.drop("lang"), fit_language_identifier(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies at a similarity of 0.85, and whether it is the one that stays."""
+    marked = mark_near_duplicates(read_documents(spark, data_dir), NearDedupOptions(threshold=0.85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, the rules that it fails, and whether it stays."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed")
