@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import Field, fields, is_dataclass, replace
 
@@ -26,7 +27,7 @@ from cohortforge.plans import (
     updates,
 )
 from cohortforge.plans.run import run_segmentation
-from cohortforge.session import build_session
+from cohortforge.session import LOCAL_FOLDER_VARIABLE, build_session
 from cohortforge.sources.deliveries import read_lines
 from cohortforge.sources.results import ResultFolder
 from cohortforge.sources.tables import read_path
@@ -140,10 +141,12 @@ def _run_on_retail(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = run_options(arguments)
     results = ResultFolder(spark, arguments.out_dir, options.output_format)
     paths = {name: getattr(arguments, name) for name in INPUTS}
+    per_sale = options.features.payment_per_sale
     if arguments.input_format == "csv":
-        retail = deliveries.retail_from_lines({name: read_lines(spark, path) for name, path in paths.items()}, results)
+        lines = {name: read_lines(spark, path) for name, path in paths.items()}
+        retail = deliveries.retail_from_lines(lines, results, per_sale)
     else:
-        retail = Retail(*(read_path(spark, path, INPUTS[name]) for name, path in paths.items()))
+        retail = Retail(*(read_path(spark, path, INPUTS[name], per_sale) for name, path in paths.items()))
 
     if arguments.command == "features":
         prepared = preparation.export_features(retail, results, options)
@@ -153,8 +156,9 @@ def _run_on_retail(spark: SparkSession, arguments: argparse.Namespace) -> None:
         resumable.Attempt.begin(retail, paths.values(), results, options).finish()
     else:
         run_segmentation(retail, results, options)
-    run = results.read_document("run")
-    print(f"Segmented {run['kept_customers']} customers into {results.root}")
+    published = results.latest_run()
+    run = published.read_document("run")
+    print(f"Segmented {run['kept_customers']} customers into {published.root}")
     print(f"  algorithm: {options.clustering.algorithm}, embedding: {options.embedding.method}")
     print(f"  best K: {run['clustering']['best_k']}")
     print(f"  silhouette: {run['silhouette_clustering']} where clustered, {run['silhouette_scaled']} in the features")
@@ -163,4 +167,5 @@ def _run_on_retail(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     command = _run_job if arguments.command == "job" else _run_on_retail
+    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, f"{arguments.out_dir}/scratch")
     command(build_session(), arguments)

@@ -53,6 +53,7 @@ class FeatureOptions(_Checked):
     clothing_categories: tuple[str, ...] = _option(("Clothing",), "the categories of clothing_share")
     cash_method: str = _option("Cash", "the method of pay_cash_share")
     credit_method: str = _option("Credit Card", "the method of pay_credit_share")
+    payment_per_sale: bool = _option(False, "take the payment method from each sale instead of from the customer")
     recent_days: int = _option(90, "the greatest age of a recent invoice", least=0)
     price_bins: int = _option(4, "the number of price bands", least=1)
     flagged_categories: int = _option(3, "how many favourite categories get a flag of their own", least=0)
@@ -89,6 +90,7 @@ class EmbeddingOptions(_Checked):
     neighbors: int = _option(50, "neighbors: the size of a neighbourhood, the customer included", least=2)
     min_dist: float = _option(0.1, "neighbors: how tightly neighbours are packed", least=0, most=1)
     metric: str = _option("cosine", "neighbors: the distance between customers", METRICS, flag="neighbor_metric")
+    search: str = _option("exact", "neighbors: find all, or 95 in 100", ("exact", "approximate"), flag="neighbor_search")
     seed: int = _option(42, "neighbors: the seed of the layout", flag="embedding_seed")
 
 
@@ -102,14 +104,19 @@ class ClusterOptions(_Checked):
     kmin: int = _option(3, "the fewest segments to try", least=1)
     kmax: int = _option(8, "the most segments to try", least=1)
     seed: int = _option(42, "the seed of the starts and samples")
+    silhouette: str = _option("estimate", "score random customers against everyone, or all", ("estimate", "exact"))
     starts: int = _option(50, "kmeans, minibatch: starts per K", least=1)
     max_iterations: int = _option(600, "kmeans, minibatch: the most passes per start", least=1)
+    tolerance: float = _option(1e-5, "kmeans: a start ends when a pass saves less than this share of its error", least=0)
     batch_size: int = _option(2048, "minibatch: customers per batch", least=1)
     mixture_covariance: str = _option("full", "mixture: the shape of a component", ("full", "diag"))
     mixture_starts: int = _option(5, "mixture: starts per K", least=1)
     mixture_ridge: float = _option(1e-6, "mixture: added to every variance", least=0)
     mixture_criterion: str = _option("bic", "mixture: what chooses K", ("bic", "silhouette"))
     spectral_gamma: float | None = _option(None, "spectral: the affinity's decay; else 1 / median distance", least=0)
+    spectral_kmin: int | None = _option(None, "spectral: the fewest segments to try; else kmin", least=1)
+    spectral_kmax: int | None = _option(None, "spectral: the most segments to try; else kmax", least=1)
+    spectral_solver: str = _option("exact", "spectral: use all affinities, or approximate", ("exact", "landmarks"))
     spectral_starts: int = _option(20, "spectral: k-means starts per K", least=1)
     min_cluster_size: int = _option(30, "density: the smallest segment", least=2)
     min_samples: int = _option(10, "density: the neighbour that measures a customer's isolation", least=1)
@@ -118,11 +125,13 @@ class ClusterOptions(_Checked):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.kmin > self.kmax:
+        if not self.ks:
             raise ValueError("kmin must not exceed kmax")
 
     @property
     def ks(self) -> range:
+        if self.algorithm == "spectral":
+            return range(self.spectral_kmin or self.kmin, (self.spectral_kmax or self.kmax) + 1)
         return range(self.kmin, self.kmax + 1)
 
 

@@ -11,6 +11,8 @@ import pyarrow as pa
 CHUNK_ENTRIES = 1 << 17
 # A squared distance from a matrix product errs by less than this share of the squared extent of its inputs.
 PRODUCT_ERROR = 1e-13
+# Directions with a smaller share of the largest eigenvalue hold only rounding noise.
+LEAST_EIGENVALUE = 1e-12
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -85,6 +87,13 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return best, distances(vectors, centres[best])
 
 
+def whitening(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues of a positive semidefinite matrix, and a basis in which it is the identity."""
+    values, vectors = np.linalg.eigh(matrix)
+    solid = values > LEAST_EIGENVALUE * values[-1]
+    return values[solid], vectors[:, solid] / np.sqrt(values[solid])
+
+
 def sums_by(labels: np.ndarray, vectors: np.ndarray, groups: int) -> np.ndarray:
     """The sum of the vectors with each label from 0 to ``groups - 1``."""
     return np.column_stack([np.bincount(labels, column, groups) for column in vectors.T])

@@ -1,157 +1,74 @@
 """K-means with many starts and for many K at once.
 
-Spark ML fits one start at a time, which would take 300 fits for a search. Here the starts share their passes:
-
-1. Each start is seeded and run to convergence on a weighted sample of bounded size (a lightweight coreset, Bachem
-   et al. 2018), which keeps the remote points that a uniform sample would miss.
-2. All starts then continue on all points. After each pass the worse half of every K's starts drops out, and the
-   best goes on until next to no point changes its cluster.
-
-The starts of one K travel together as an array indexed by start, cluster and dimension.
+Spark ML fits one start at a time, which would take 300 fits for a search. Here the starts share their passes. Each is
+seeded from all points and runs on all points until it has converged itself; only then are the starts compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 
 from cohortforge.config import ClusterOptions
-from cohortforge.functions.arrays import chunks, generator, nearest, squared_norms
+from cohortforge.functions.arrays import chunks, nearest, squared_norms
+from cohortforge.models.starts import cluster_sums, common_origin, spread_starts
 from cohortforge.operators.centres import CentresFit, means_or, measure_fits, settle
 from cohortforge.operators.points import Points, lowest_lots
 from cohortforge.operators.tasks import Summary, add_arrays
 
-SAMPLES = 8
-SAMPLE_POINTS = 2048
-SAMPLE_POINTS_PER_CLUSTER = 256
-# A start has converged once at most this share of the points changes cluster in a pass.
-SETTLED_SHARE = 0.001
 # A point differs from a centre only by rounding if they are nearer than this share of the centres' magnitude.
 ROUNDING = 1e-11
 
 
-def _labels(vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each vector's nearest centre under each start."""
-    scores = vectors @ starts.reshape(-1, starts.shape[2]).T
-    scores -= squared_norms(starts).ravel() / 2
-    return scores.reshape(len(vectors), *starts.shape[:2]).argmax(axis=2)
-
-
-def cluster_sums(vectors: np.ndarray, starts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``values`` summed per start and nearest centre, and the labels behind those sums."""
-    labels = _labels(vectors, starts)
-    count, k, _ = starts.shape
-    members = np.zeros((len(vectors), count * k))
-    np.put_along_axis(members, labels + k * np.arange(count), 1.0, axis=1)
-    return (members.T @ values).reshape(count, k, -1), labels
-
-
-def _spread_seeds(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few points drawn by squared distance, take the one that lowers the error most."""
-    norms = squared_norms(vectors)
-    chosen, gaps, odds = [], np.full(len(vectors), np.inf), weights
-    for trials in [1] + [2 + int(math.log(k))] * (k - 1):
-        ladder = np.cumsum(odds)
-        drawn = np.searchsorted(ladder, random.random(trials) * ladder[-1])
-        options = np.minimum(gaps, np.abs(norms[drawn, None] + norms - 2 * vectors[drawn] @ vectors.T))
-        best = (options @ weights).argmin()
-        chosen.append(drawn[best])
-        gaps, odds = options[best], options[best] * weights
-    return vectors[chosen]
-
-
-def _converge_on_sample(vectors: np.ndarray, weights: np.ndarray, starts: np.ndarray, iterations: int) -> np.ndarray:
-    weighted = np.column_stack([vectors * weights[:, None], weights])
-    running, before = np.arange(len(starts)), -1
-    for _ in range(iterations):
-        sums, labels = cluster_sums(vectors, starts[running], weighted)
-        starts[running] = means_or(starts[running], sums[..., :-1], sums[..., -1])
-        moving = (labels != before).any(axis=0)
-        running, before = running[moving], labels[:, moving]
-        if not len(running):
-            break
-    return starts
-
-
-def seeded_starts(points: Points, widths: Mapping[int, int], options: ClusterOptions) -> dict[int, np.ndarray]:
-    """For each K in ``widths``, the centres of every start, in the first ``widths[K]`` dimensions."""
-    points.require(1, "k-means")
-    mean, covariance = points.moments
-    variance = np.trace(covariance) or 1.0
-    share = max(SAMPLE_POINTS, SAMPLE_POINTS_PER_CLUSTER * max(options.kmax, *widths)) / points.count
-    seed, starts, iterations = options.seed, options.starts, options.max_iterations
-
-    def chance(vectors: np.ndarray) -> np.ndarray:
-        return share * (1 + squared_norms(vectors - mean) / variance) / 2
+class Standings(NamedTuple):
+    """By start: its clusters' means, how many are empty, the squared error around the means, and what they save."""
 
-    def work(sample: int, vectors: np.ndarray, weights: np.ndarray) -> dict:
-        found = {}
-        for k, width in widths.items():
-            centred = vectors[:, :width] - mean[:width]
-            if own := range((sample + k) % SAMPLES, starts, SAMPLES):
-                seeds = np.stack([_spread_seeds(centred, weights, k, generator(seed, k, start)) for start in own])
-                found[k, sample] = _converge_on_sample(centred, weights, seeds, iterations) + mean[:width]
-        return found
-
-    found = points.on_samples(SAMPLES, chance, work, seed)
-    return {k: np.concatenate([centres for key, centres in found.items() if key[0] == k]) for k in widths}
-
-
-@dataclass(frozen=True)
-class Standings:
-    """The starts of one K from best to worst: their centres, their clusters' means, and how many points moved."""
-
-    centres: np.ndarray
     means: np.ndarray
-    moved: np.ndarray
+    empty: np.ndarray
+    errors: np.ndarray
+    savings: np.ndarray
+
+    @property
+    def best(self) -> int:
+        return np.lexsort((self.errors, self.empty))[0]
 
 
-def rank_starts(
-    points: Points, starts: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
-) -> dict[int, Standings]:
-    """One pass that ranks starts by empty clusters and then by squared error. Moves count from ``earlier`` centres."""
-    mean = points.moments[0]
+def assess_starts(points: Points, starts: Mapping[int, np.ndarray]) -> dict[int, Standings]:
+    """One pass that gives every point to its nearest centre under every start of every K."""
+    origins = {k: common_origin(centres) for k, centres in starts.items()}
 
     def tally(vectors: np.ndarray, k: int) -> Summary:
-        origin = mean[: starts[k].shape[2]]
-        centred = vectors[:, : len(origin)] - origin
-        sums, labels = cluster_sums(centred, starts[k] - origin, np.column_stack([centred, np.ones(len(centred))]))
-        before = _labels(centred, earlier[k] - origin) if k in earlier else -1
-        return sums, (labels != before).sum(axis=0)
-
-    def tally_block(vectors: np.ndarray) -> Summary:
-        per_k = ((tally(vectors[rows], k) for rows in chunks(len(vectors), k * len(starts[k]))) for k in starts)
-        return tuple(part for tallies in per_k for part in reduce(add_arrays, tallies))
-
-    def standings(centres: np.ndarray, totals: np.ndarray, moved: np.ndarray) -> Standings:
-        origin, sums, sizes = mean[: centres.shape[2]], totals[..., :-1], totals[..., -1]
-        centred = centres - origin
-        # The squared error, less the points' summed squares, which all starts have in common.
-        errors = ((sizes[..., None] * centred - 2 * sums) * centred).sum(axis=(1, 2))
-        order = np.lexsort((errors, (sizes == 0).sum(axis=1)))
-        return Standings(centres[order], origin + means_or(centred, sums, sizes)[order], moved[order])
-
-    found = points.total(tally_block)
-    return {k: standings(starts[k], *found[2 * i : 2 * i + 2]) for i, k in enumerate(starts)}
-
-
-def _race(points: Points, starts: Mapping[int, np.ndarray], max_iterations: int) -> dict[int, np.ndarray]:
-    """For each K, the centres of the start that outlasts the others."""
-    winners, earlier = {}, {}
-    for _ in range(max_iterations):
-        ranked = rank_starts(points, starts, earlier)
-        starts, earlier = {}, {}
-        for k, standings in ranked.items():
-            winners[k], half = standings.centres[0], math.ceil(len(standings.centres) / 2)
-            if standings.moved[:half].max() > SETTLED_SHARE * points.count:
-                starts[k], earlier[k] = standings.means[:half], standings.centres[:half]
-        if not starts:
+        centred, centres = vectors[:, : len(origins[k])] - origins[k], starts[k] - origins[k]
+        counted = np.column_stack([centred, np.ones(len(centred))])
+        pieces = chunks(len(vectors), k * len(centres))
+        return reduce(add_arrays, (cluster_sums(centred[rows], centres, counted[rows]) for rows in pieces))
+
+    def standings(k: int, totals: np.ndarray, errors: np.ndarray) -> Standings:
+        centres, sizes = starts[k] - origins[k], totals[..., -1]
+        means = means_or(centres, totals[..., :-1], sizes)
+        shifts = squared_norms(means - centres)
+        savings = (sizes * shifts * (shifts > ROUNDING**2 * squared_norms(np.abs(means) + np.abs(origins[k])))).sum(1)
+        return Standings(origins[k] + means, (sizes == 0).sum(axis=1), np.maximum(errors - savings, 0), savings)
+
+    found = points.total(lambda vectors: tuple(part for k in starts for part in tally(vectors, k)))
+    return {k: standings(k, *found[2 * i : 2 * i + 2]) for i, k in enumerate(starts)}
+
+
+def converge_starts(points: Points, starts: Mapping[int, np.ndarray], options: ClusterOptions) -> dict[int, Standings]:
+    """Run every start until a pass saves at most ``tolerance`` of its squared error, whatever the others do."""
+    latest = assess_starts(points, starts)
+    for _ in range(options.max_iterations - 1):
+        running = {k: own.savings > options.tolerance * own.errors for k, own in latest.items()}
+        moving = {k: latest[k].means[rows] for k, rows in running.items() if rows.any()}
+        if not moving:
             break
-    return winners
+        for k, standings in assess_starts(points, moving).items():
+            for column, values in zip(latest[k], standings):
+                column[running[k]] = values
+    return latest
 
 
 def _by_size(fit: CentresFit) -> CentresFit:
@@ -187,5 +104,6 @@ def fit_kmeans(
     points: Points, ks: Iterable[int], options: ClusterOptions, nested: bool = False
 ) -> dict[int, CentresFit]:
     """The best fit for each K. With ``nested``, K clusters are sought in the first K dimensions only."""
-    starts = seeded_starts(points, {k: min(k, points.width) if nested else points.width for k in ks}, options)
-    return finished_fits(points, _race(points, starts, options.max_iterations), options.max_iterations)
+    starts = spread_starts(points, {k: min(k, points.width) if nested else points.width for k in ks}, options)
+    winners = {k: own.means[own.best] for k, own in converge_starts(points, starts, options).items()}
+    return finished_fits(points, winners, options.max_iterations)

@@ -1,23 +1,28 @@
 """Mini-batch k-means (Sculley 2010) for many starts and many K at once.
 
 A Spark job per batch would be all overhead. Each job therefore draws several batches for every task, and the task
-takes its share of the starts through them. Only the final comparison of the starts measures every point.
+takes its share of the starts through them. Successive jobs draw from successive random portions of the table, so
+a job's cost doesn't grow with it. Only the final comparison of the starts measures every point.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import cycle
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import generator, squared_norms
-from cohortforge.models.kmeans import SAMPLES, cluster_sums, finished_fits, rank_starts, seeded_starts
+from cohortforge.models.kmeans import assess_starts, finished_fits
+from cohortforge.models.starts import SAMPLES, cluster_sums, sampled_starts
 from cohortforge.operators.centres import CentresFit
 from cohortforge.operators.points import Points
 
 BATCHES_PER_JOB = 8
+PARTITIONS_PER_JOB = 8
 # Learning ends when a job moves the centres by a mean square below this share of the points' variance.
 SETTLED_SHIFT = 1e-4
 
@@ -36,31 +41,34 @@ def _learn(learners: Learners, batches: Iterable[np.ndarray]) -> Learners:
     return centres, received
 
 
-def _train(points: Points, teams: dict[tuple, Learners], batch_size: int, *seeds: int) -> dict[tuple, Learners]:
+def _train(
+    points: Points, portion: DataFrame, chance: float, teams: dict[tuple, Learners], batch_size: int, *seeds: int
+) -> dict[tuple, Learners]:
     """One job. ``teams`` is keyed by K and the number of the task that trains these starts, in centred coordinates."""
-    mean, chance = points.moments[0], BATCHES_PER_JOB * batch_size / points.count
+    mean = points.moments[0]
 
     def work(sample: int, vectors: np.ndarray, _: np.ndarray) -> dict:
         shuffled = generator(*seeds, sample).permutation(vectors) - mean
         batches = np.split(shuffled, range(batch_size, len(shuffled), batch_size))
         return {(k, task): _learn(team, batches) for (k, task), team in teams.items() if task == sample}
 
-    return points.on_samples(SAMPLES, lambda vectors: np.full(len(vectors), chance), work, *seeds)
+    return points.on_samples(SAMPLES, lambda vectors: np.full(len(vectors), chance), work, *seeds, portion=portion)
 
 
 def fit_minibatch(points: Points, ks: Iterable[int], options: ClusterOptions) -> dict[int, CentresFit]:
     """The best fit for each K. No start sees more than ``max_iterations`` times the number of points."""
-    seeded = seeded_starts(points, dict.fromkeys(ks, points.width), options)
+    seeded = sampled_starts(points, ks, options)
     mean, covariance = points.moments
     teams = {
         (k, task): (centres[task::SAMPLES] - mean, 0)
         for k, centres in seeded.items()
         for task in range(min(SAMPLES, len(centres)))
     }
-    learning = dict(teams)
-    jobs_per_pass = max(points.count / (BATCHES_PER_JOB * options.batch_size), 1)
-    for job in range(math.floor(options.max_iterations * jobs_per_pass)):
-        for key, (centres, received) in _train(points, learning, options.batch_size, options.seed, job).items():
+    learning, portions = dict(teams), points.portions(PARTITIONS_PER_JOB)
+    jobs_per_pass = max(points.count / (BATCHES_PER_JOB * options.batch_size), len(portions))
+    for job, portion in zip(range(math.floor(options.max_iterations * jobs_per_pass)), cycle(portions)):
+        trained = _train(points, portion, len(portions) / jobs_per_pass, learning, options.batch_size, options.seed, job)
+        for key, (centres, received) in trained.items():
             shifts = np.average(squared_norms(centres - teams[key][0]), axis=1, weights=received[..., 0])
             teams[key] = learning[key] = (centres, received)
             if shifts.max() <= SETTLED_SHIFT * np.trace(covariance):
@@ -69,5 +77,5 @@ def fit_minibatch(points: Points, ks: Iterable[int], options: ClusterOptions) ->
             break
 
     learned = {k: np.concatenate([team[0] for key, team in teams.items() if key[0] == k]) + mean for k in seeded}
-    winners = {k: standings.centres[0] for k, standings in rank_starts(points, learned, {}).items()}
+    winners = {k: learned[k][standings.best] for k, standings in assess_starts(points, learned).items()}
     return finished_fits(points, winners, options.max_iterations)

@@ -13,7 +13,7 @@ import numpy as np
 
 from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import chunks, nearest, squared_norms
-from cohortforge.models.kmeans import seeded_starts
+from cohortforge.models.starts import sampled_starts
 from cohortforge.operators.points import Points
 from cohortforge.operators.tasks import Summary
 
@@ -26,12 +26,16 @@ LEAST_POSTERIOR = 1e-14
 
 @dataclass(frozen=True)
 class Mixture:
-    """``covariances`` holds a matrix per component or, for a diagonal mixture, a vector of variances."""
+    """``covariances`` holds a matrix per component or, for a diagonal mixture, a vector of variances.
+
+    ``converged`` is false for a fit that was still improving when its iterations ran out.
+    """
 
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
     log_likelihood: float = -math.inf
+    converged: bool = False
 
     @property
     def is_diagonal(self) -> bool:
@@ -112,9 +116,9 @@ def _iterate(points: Points, mixtures: Sequence[Mixture], ridge: float) -> list[
 
 def fit_mixtures(points: Points, ks: Iterable[int], options: ClusterOptions) -> dict[int, Mixture]:
     """For each K, the likeliest of the mixtures that grow from ``mixture_starts`` k-means solutions."""
-    widths = dict.fromkeys(ks, points.width)
-    points.require(max(widths), f"a mixture of {max(widths)} components")
-    seeded = seeded_starts(points, widths, replace(options, starts=options.mixture_starts))
+    ks = list(ks)
+    points.require(max(ks), f"a mixture of {max(ks)} components")
+    seeded = sampled_starts(points, ks, replace(options, starts=options.mixture_starts))
     seeds = [centres for starts in seeded.values() for centres in starts]
     latest = _initial(points, seeds, options.mixture_covariance == "diag", options.mixture_ridge)
     pending = dict(enumerate(latest))
@@ -124,6 +128,8 @@ def fit_mixtures(points: Points, ks: Iterable[int], options: ClusterOptions) ->
         for start, (scored, successor) in steps.items():
             if abs(scored.log_likelihood - latest[start].log_likelihood) >= SETTLED_GAIN * points.count:
                 latest[start], pending[start] = scored, successor
+            else:
+                latest[start] = replace(latest[start], converged=True)
         if not pending:
             break
-    return {k: max((fit for fit in latest if len(fit.means) == k), key=lambda fit: fit.log_likelihood) for k in widths}
+    return {k: max((fit for fit in latest if len(fit.means) == k), key=lambda fit: fit.log_likelihood) for k in ks}

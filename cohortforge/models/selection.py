@@ -16,7 +16,7 @@ from cohortforge.models.kmeans import fit_kmeans
 from cohortforge.models.minibatch import fit_minibatch
 from cohortforge.models.mixture import Mixture, fit_mixtures
 from cohortforge.models.pca import plane_view
-from cohortforge.operators.centres import CentresFit, assign, label_means
+from cohortforge.operators.centres import CentresFit, fill_labels
 from cohortforge.operators.points import Points
 from cohortforge.operators.silhouette import mean_silhouettes
 from cohortforge.session import materialize, small_frame
@@ -24,6 +24,7 @@ from cohortforge.session import materialize, small_frame
 EXPLORED_CLUSTER_SIZE = 20
 
 Scores = Mapping[int, Mapping[str, float | None]]
+_SCORE_TYPES = {"scored_customers": "bigint", "converged": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,14 @@ class Segmentation:
 
     def score_table(self) -> DataFrame:
         """One row per K with its scores and whether it was ``chosen``."""
-        columns = "".join(f"{name} double, " for name in self.scores[self.best_k])
+        columns = "".join(f"{name} {_SCORE_TYPES.get(name, 'double')}, " for name in self.scores[self.best_k])
         rows = ((k, *scores.values(), k == self.best_k) for k, scores in self.scores.items())
         return small_frame(self.frame.sparkSession, rows, f"k int, {columns}chosen boolean").coalesce(1)
 
+    def outcome(self, k: int, *names: str) -> tuple:
+        """The named scores of one K, and whether it was chosen."""
+        return *(self.scores[k][name] for name in names), k == self.best_k
+
     def describe(self) -> dict:
         return self.settings | {"best_k": self.best_k, "scores": [{"k": k, **s} for k, s in self.scores.items()]}
 
@@ -59,9 +64,9 @@ def _labellings(points: Points, models: Iterable[CentresFit | Mixture]) -> DataF
     return materialize(points.extend(label, "labels array<int>"))
 
 
-def _silhouettes(labelled: DataFrame, count: int, ks: Iterable[int], seed: int) -> Scores:
-    found = mean_silhouettes(labelled, count, seed)
-    return {k: {"silhouette": found.get(place)} for place, k in enumerate(ks)}
+def _silhouettes(labelled: DataFrame, count: int, ks: Iterable[int], options: ClusterOptions) -> Scores:
+    found = mean_silhouettes(labelled, count, options.silhouette, options.seed)
+    return {k: found[place]._asdict() for place, k in enumerate(ks)}
 
 
 def best_by_silhouette(scores: Scores) -> int:
@@ -78,23 +83,31 @@ def fit_centres(points: Points, ks: Iterable[int], options: ClusterOptions) -> d
     return fit(points, ks, options)
 
 
-def score_centres(points: Points, fits: Mapping[int, CentresFit], seed: int) -> Scores:
+def score_centres(points: Points, fits: Mapping[int, CentresFit], options: ClusterOptions) -> Scores:
     """Squared error and silhouette of each fit."""
-    silhouettes = _silhouettes(_labellings(points, fits.values()), points.count, fits, seed)
+    silhouettes = _silhouettes(_labellings(points, fits.values()), points.count, fits, options)
     return {k: {"sse": fit.sse, **silhouettes[k]} for k, fit in fits.items()}
 
 
-def choose_centres(points: Points, fits: Mapping[int, CentresFit], scores: Scores, algorithm: str) -> Segmentation:
-    k = best_by_silhouette(scores)
+def best_filled(fits: Mapping[int, CentresFit], scores: Scores) -> int:
+    """The K with the highest silhouette among the fits without an empty cluster."""
+    return best_by_silhouette({k: scores[k] for k, fit in fits.items() if fit.sizes.all()})
+
+
+def choose_centres(
+    points: Points, fits: Mapping[int, CentresFit], scores: Scores, options: ClusterOptions
+) -> Segmentation:
+    k = best_filled(fits, scores)
     best = fits[k]
     labelled = points.extend(lambda vectors: {"cluster": best.labels(vectors)}, "cluster int")
-    return Segmentation(materialize(labelled), {"algorithm": algorithm}, k, scores, fits)
+    settings = {"algorithm": options.algorithm, "silhouette_mode": options.silhouette}
+    return Segmentation(materialize(labelled), settings, k, scores, fits)
 
 
 def search_centres(points: Points, options: ClusterOptions) -> Segmentation:
     """The k-means fit with the highest silhouette."""
     fits = fit_centres(points, options.ks, options)
-    return choose_centres(points, fits, score_centres(points, fits, options.seed), options.algorithm)
+    return choose_centres(points, fits, score_centres(points, fits, options), options)
 
 
 def mixture_memberships(points: Points, mixture: Mixture) -> DataFrame:
@@ -114,16 +127,21 @@ def component_weights(spark: SparkSession, mixture: Mixture) -> DataFrame:
 def search_mixtures(points: Points, options: ClusterOptions) -> Segmentation:
     """The mixture with the lowest BIC or the highest silhouette. Without any silhouette, the smallest K wins."""
     fits = fit_mixtures(points, options.ks, options)
-    scores = {k: {"log_likelihood": fit.log_likelihood, "bic": fit.bic(points.count)} for k, fit in fits.items()}
+    settings = {"algorithm": "mixture", "criterion": options.mixture_criterion}
+    scores = {
+        k: {"log_likelihood": fit.log_likelihood, "bic": fit.bic(points.count), "converged": fit.converged}
+        for k, fit in fits.items()
+    }
     if options.mixture_criterion == "bic":
         best_k = min(scores, key=lambda k: scores[k]["bic"])
     else:
-        silhouettes = _silhouettes(_labellings(points, fits.values()), points.count, fits, options.seed)
+        silhouettes = _silhouettes(_labellings(points, fits.values()), points.count, fits, options)
+        settings["silhouette_mode"] = options.silhouette
         scores = {k: scores[k] | silhouettes[k] for k in fits}
         unscored = all(score["silhouette"] is None for score in scores.values())
         best_k = options.kmin if unscored else best_by_silhouette(scores)
     best = fits[best_k]
-    settings = {"algorithm": "mixture", "criterion": options.mixture_criterion, "weights": best.weights.tolist()}
+    settings["weights"] = best.weights.tolist()
     return Segmentation(materialize(mixture_memberships(points, best)), settings, best_k, scores, fits)
 
 
@@ -134,11 +152,13 @@ def spectral_gamma(points: Points, options: ClusterOptions) -> float:
 def search_spectral(points: Points, options: ClusterOptions) -> Segmentation:
     """The spectral clustering with the highest silhouette. Its frame keeps the ``labels`` of every K."""
     gamma = spectral_gamma(points, options)
-    labelled = materialize(spectral.spectral_labellings(points, options.ks, gamma, options))
-    scores = _silhouettes(labelled, points.count, options.ks, options.seed)
+    labelled, report = spectral.spectral_labellings(points, options.ks, gamma, options)
+    labelled = materialize(labelled)
+    scores = _silhouettes(labelled, points.count, options.ks, options)
     k = best_by_silhouette(scores)
     chosen = labelled.withColumn("cluster", F.col("labels")[options.ks.index(k)])
-    return Segmentation(chosen, {"algorithm": "spectral", "gamma": gamma}, k, scores)
+    settings = {"algorithm": "spectral", "gamma": gamma, **report, "silhouette_mode": options.silhouette}
+    return Segmentation(chosen, settings, k, scores)
 
 
 def find_dense_groups(points: Points, options: ClusterOptions) -> Segmentation:
@@ -152,7 +172,7 @@ def find_dense_groups(points: Points, options: ClusterOptions) -> Segmentation:
     if options.keep_noise:
         labelled = found.withColumn("cluster", F.col("density_cluster"))
     else:
-        labelled = materialize(assign(found, label_means(found, "density_cluster", points.width), "density_cluster"))
+        labelled = materialize(fill_labels(found, "density_cluster", points.width))
     return Segmentation(labelled, {"algorithm": "density", **settings})
 
 

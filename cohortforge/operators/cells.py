@@ -22,7 +22,7 @@ from cohortforge.operators.joins import lookup
 from cohortforge.operators.points import Points, parts_for
 from cohortforge.session import materialize, materialize_counted, small_frame
 
-POINTS_PER_CELL = 200
+POINTS_PER_CELL = 64
 MOST_CELLS = 32_768
 POINTS_PER_SHARD = 16_384
 
@@ -52,6 +52,18 @@ class Cells:
         to_plane = (squares - squared_norms(vectors - self.pivots[homes])[:, None]) / (2 * spans)
         return np.maximum(to_plane, np.sqrt(np.maximum(squares, 0)) - self.radii[cells])
 
+    def gaps_to_members(self, vectors: np.ndarray, homes: np.ndarray, cell: int, members: np.ndarray) -> np.ndarray:
+        """A tighter bound than ``gaps``, for a task that holds ``members`` of one cell.
+
+        Few cells border on a given home. The plane between the two pivots is therefore pushed on until it touches
+        a member, which takes one row of distances per home instead of one per point.
+        """
+        pivot, (distinct, home) = self.pivots[cell], np.unique(homes, return_inverse=True)
+        margins = (squared_distances(self.pivots[distinct], members) - squared_norms(members - pivot)).min(axis=1)
+        spans = np.sqrt(squared_norms(self.pivots[distinct] - pivot) + self.slack)
+        to_plane = squared_norms(vectors - pivot) - squared_norms(vectors - self.pivots[homes])
+        return (to_plane + margins[home] - 4 * self.slack) / (2 * spans[home])
+
     def within(self, vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For successive slices of the points, which cells may reach into their radius."""
         for rows in chunks(len(vectors), len(self.pivots)):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import distances, nearest, sums_by, to_matrix
 from cohortforge.operators.points import Points
-from cohortforge.operators.tasks import add_columns
+from cohortforge.operators.tasks import Batches, add_columns, map_meetings
+from cohortforge.session import materialize_counted, task_slots
 
-# Centres are a model that every task holds.
+# A task holds at most so many centres.
 MOST_CENTRES = 100_000
 NOISE = -1
 
@@ -77,10 +80,23 @@ def collect_centres(frame: DataFrame, width: int) -> Centres:
     return Centres(np.array([row.cluster for row in rows], int), vectors)
 
 
-def label_means(frame: DataFrame, label: str, width: int) -> Centres:
-    """The mean ``vector`` of each value of ``label`` from 0 up."""
+def _mean_table(frame: DataFrame, label: str, width: int) -> DataFrame:
     mean = F.expr(f"array({', '.join(f'avg(vector[{i}])' for i in range(width))}) AS centre")
-    return collect_centres(frame.where(f"{label} >= 0").groupBy(F.col(label).alias("cluster")).agg(mean), width)
+    return frame.where(f"{label} >= 0").groupBy(F.col(label).alias("cluster")).agg(mean)
+
+
+def label_means(frame: DataFrame, label: str, width: int) -> Centres:
+    """The mean ``vector`` of each value of ``label`` from 0 up, as a model that every task can hold."""
+    return collect_centres(_mean_table(frame, label, width), width)
+
+
+def _place(centres: Centres, given: str | None, places: np.ndarray, batch: pa.RecordBatch) -> dict:
+    vectors = to_matrix(batch["vector"])
+    chosen, _ = nearest(vectors, centres.vectors)
+    if given:
+        labels = batch[given].fill_null(NOISE).to_numpy()
+        chosen = np.where(labels >= 0, np.searchsorted(centres.clusters, labels), chosen)
+    return {"cluster": centres.clusters[chosen], "distance": distances(vectors, places[chosen])}
 
 
 def assign(
@@ -94,16 +110,34 @@ def assign(
     places = centres.vectors if measured_to is None else measured_to
     if not len(centres):
         return frame.withColumns({"cluster": F.lit(NOISE), "distance": F.lit(None).cast("double")})
+    return add_columns(frame, partial(_place, centres, given, places), "cluster int, distance double")
 
-    def place(batch: pa.RecordBatch) -> dict:
-        vectors = to_matrix(batch["vector"])
-        chosen, _ = nearest(vectors, centres.vectors)
-        if given:
-            labels = batch[given].fill_null(NOISE).to_numpy()
-            chosen = np.where(labels >= 0, np.searchsorted(centres.clusters, labels), chosen)
-        return {"cluster": centres.clusters[chosen], "distance": distances(vectors, places[chosen])}
 
-    return add_columns(frame, place, "cluster int, distance double")
+def fill_labels(frame: DataFrame, label: str, width: int) -> DataFrame:
+    """``assign`` to the means of ``label`` itself, however many labels there are.
+
+    Means too many for one task stay in a table, cut into blocks. A labelled row goes to the block of its own mean.
+    Any other visits each block and keeps the best answer.
+    """
+    means, count = materialize_counted(_mean_table(frame, label, width))
+    if count <= MOST_CENTRES:
+        return assign(frame, collect_centres(means, width), label)
+
+    def answer(hosts: pa.Table, batches: Batches) -> Iterator[dict]:
+        hosts = hosts.sort_by("cluster")
+        centres = Centres(hosts["cluster"].to_numpy(), to_matrix(hosts["centre"]))
+        for batch in batches:
+            yield {"customer_id": batch["customer_id"], **_place(centres, label, centres.vectors, batch)}
+
+    blocks, strips = math.ceil(count / MOST_CENTRES), task_slots(frame.sparkSession)
+    tiles = f"explode(sequence(pmod(hash(cluster), {blocks}), {blocks * strips - 1}, {blocks})) AS tile"
+    visited = f"explode(IF({label} >= 0, array(pmod(hash({label}), {blocks})), sequence(0, {blocks - 1}))) AS block"
+    guests = frame.selectExpr("customer_id", "vector", label, visited)
+    guests = guests.withColumn("tile", F.expr(f"block + {blocks} * pmod(hash(customer_id), {strips})"))
+    schema = "customer_id string, cluster int, distance double"
+    answers = map_meetings(means.selectExpr("*", tiles), guests, "tile", blocks * strips, answer, schema)
+    best = answers.groupBy("customer_id").agg(F.expr("min(struct(distance, cluster)) AS best"))
+    return frame.join(best.select("customer_id", "best.cluster", "best.distance"), "customer_id")
 
 
 def measure_fits(points: Points, candidates: Sequence[np.ndarray]) -> list[CentresFit]:

@@ -142,6 +142,18 @@ def category_mix(options: FeatureOptions) -> Block:
     )
 
 
+def payment_mix(options: FeatureOptions) -> Block:
+    """The shares of the lines paid in cash, by credit card and not in cash, for baskets with their own method."""
+
+    def lines(*methods: str) -> str:
+        paid = (f"payment_method = {text_literal(name)}" for name in methods if name in options.payment_methods)
+        return f"sum(IF({' OR '.join(paid) or 'false'}, item_count, 0))"
+
+    listed = lines(*options.payment_methods)
+    cash, credit = _share(lines(options.cash_method), listed), _share(lines(options.credit_method), listed)
+    return Block({"pay_cash_share": cash, "pay_credit_share": credit, "noncash_share": f"1 - {cash}"})
+
+
 def price_band_shares(bands: PriceBands) -> Block:
     """The share of each price band among the units bought."""
     return Block(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -18,6 +18,7 @@ from cohortforge.operators.feature_table import FeatureTable
 from cohortforge.operators.retail import Retail, baskets, store_dated
 from cohortforge.session import materialize
 
+# Every flag becomes a column of the wide table, and Spark can't plan many more columns than this.
 MOST_FLAG_GROUPS = 5000
 
 # The features that open every feature table, in order. Shares and flags that depend on options or data follow.
@@ -120,6 +121,8 @@ def build_features(retail: Retail, options: FeatureOptions = FeatureOptions()) -
     The feed is reduced once to a stored table with a row per invoice. The price ranks, the issue report and the
     per-customer aggregates are all read from that table.
     """
+    retail = replace(retail, payment_per_sale=options.payment_per_sale)
+    payments = blocks.payment_mix(options) if options.payment_per_sale else blocks.Block({})
     bands = pricing.price_bands(retail.catalogue, options.price_bins)
     malls, categories = blocks.mall_shares(options), blocks.category_mix(options)
     band_shares = blocks.price_band_shares(bands)
@@ -135,12 +138,13 @@ def build_features(retail: Retail, options: FeatureOptions = FeatureOptions()) -
         categories,
         malls,
         band_shares,
+        payments,
     )
     # Aggregates that keep a set per customer get no generated code, so they are kept apart from the plain sums.
     gaps = blocks.summarise(invoices, blocks.purchase_gaps())
     ranks = pricing.price_rank_features(invoices, bands.products)
     joined = sums.join(gaps, "customer_id").join(ranks, "customer_id", "left")
-    customers = materialize(joined.join(profile_features(retail, options), "customer_id"))
+    customers = materialize(joined.join(profile_features(retail, options).drop(*payments.features), "customer_id"))
 
     groups = census(customers, "gender", "top_category_no")
     features = {

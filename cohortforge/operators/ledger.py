@@ -1,12 +1,13 @@
 """Keeping customer values current as feed rows arrive, in any order and any number of times.
 
-The ledger stores the priced, winning copy of every invoice. Customer rows are recomputed from it rather than adjusted,
-so a displaced copy leaves no trace, not even in rounding.
+The ledger stores the priced, winning copy of every invoice, and the copy that it displaced. Each of its versions thus
+tells what to add to and take from the sums per customer and day, and the other tables follow it version by version.
+An update reads only the buckets of the invoices, customers or days that it touches.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,65 +15,95 @@ from pyspark.sql import functions as F
 from cohortforge.functions.literals import date_literal
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.retail import Retail, baskets, latest_date
-from cohortforge.session import materialize_counted
-from cohortforge.sources.stored import KeyedTable
+from cohortforge.session import store
+from cohortforge.sources.results import ResultFolder
+from cohortforge.sources.stored import KeyedTable, hash_buckets
 
-LEDGER_SCHEMA = (
-    "invoice_no string, row_seq bigint, customer_id string, invoice_date date, invoice_amount double, "
-    "counted boolean, displaced_customer_id string, version bigint"
-)
-VALUE_SCHEMA = "customer_id string, first_date date, last_date date, frequency bigint, monetary double"
-RECENT_SCHEMA = "customer_id string, reference_date date, recent_frequency bigint, recent_90d_monetary double"
+DAYS_PER_BUCKET = 32
+# Invoice numbers that differ only in so many last characters share a bucket, as a till's latest ones arrive together.
+RUNNING_DIGITS = 4
 
+# The customer is null for an invoice that isn't a visit. Such an invoice can still be the latest.
+_SALE = "customer_id string, invoice_date date, amount double"
+_DAY = "invoice_date date, visits bigint, amount double"
 
-def post(ledger: KeyedTable, arrivals: Retail) -> None:
-    """Enter the arriving invoices that are new, or that came earlier in the feed than the stored copy."""
-    version = ledger.version() + 1
-    columns = ("invoice_no", "row_seq", "customer_id", "invoice_date", "invoice_amount", "counted")
-    entries = baskets(arrivals).select(*columns)
-    if version == 0:
-        entries = entries.withColumn("displaced_customer_id", F.lit(None).cast("string"))
-    else:
-        # Wrapped in a struct, a null invoice number joins like any other.
-        entries, rows = materialize_counted(entries.withColumn("number", F.struct("invoice_no")))
-        stored = ledger.read().selectExpr(
-            "struct(invoice_no) AS number", "row_seq AS stored_seq", "customer_id AS displaced_customer_id"
-        )
-        rivals = lookup(stored, entries.select("number"), "number", "semi", rows=rows)
-        entries = entries.join(rivals, "number", "left").where("stored_seq IS NULL OR row_seq < stored_seq")
-    ledger.upsert(entries.withColumn("version", F.lit(version)), version)
-
-
-def _values(entries: DataFrame) -> DataFrame:
-    return (
-        entries.where("counted")
-        .groupBy("customer_id")
-        .agg(
-            F.min("invoice_date").alias("first_date"),
-            F.max("invoice_date").alias("last_date"),
-            F.count("*").alias("frequency"),
-            F.sum("invoice_amount").alias("monetary"),
-        )
+
+def invoice_table(results: ResultFolder, name: str, schema: str) -> KeyedTable:
+    series = f"left(invoice_no, length(invoice_no) - {RUNNING_DIGITS})"
+    return results.keyed_table(name, "invoice_no", schema, hash_buckets(results.spark, series))
+
+
+def ledger_table(results: ResultFolder) -> KeyedTable:
+    return invoice_table(results, "ledger", f"invoice_no string, row_seq bigint, {_SALE}, displaced struct<{_SALE}>")
+
+
+def value_table(results: ResultFolder) -> KeyedTable:
+    """Each customer's totals, and as ``days`` the sums behind them, which the calendar bounds."""
+    totals = "customer_id string, first_date date, last_date date, frequency bigint, monetary double"
+    buckets = hash_buckets(results.spark, "customer_id")
+    return results.keyed_table("customer_values", "customer_id", f"{totals}, days array<struct<{_DAY}>>", buckets)
+
+
+def daily_table(results: ResultFolder) -> KeyedTable:
+    period = f"floor(unix_date(invoice_date) / {DAYS_PER_BUCKET})"
+    return results.keyed_table("daily_spend", "customer_id, invoice_date", f"customer_id string, {_DAY}", period)
+
+
+def recent_table(results: ResultFolder) -> KeyedTable:
+    schema = "customer_id string, reference_date date, recent_frequency bigint, recent_90d_monetary double"
+    return results.keyed_table("recent_spend", "customer_id", schema, hash_buckets(results.spark, "customer_id"))
+
+
+def first_copies(invoices: KeyedTable, arrivals: DataFrame, *remembered: str) -> DataFrame:
+    """The arriving invoices that are new, or that came earlier in the feed than the stored copy.
+
+    ``displaced`` holds the ``remembered`` columns of that copy.
+    """
+    if invoices.version() < 0:
+        return arrivals.withColumn("displaced", F.lit(None))
+    # Wrapped in a struct, a null invoice number joins like any other.
+    arrivals = store(arrivals.withColumn("number", F.struct("invoice_no")))
+    stored = invoices.read(invoices.buckets_of(arrivals)).select(
+        F.struct("invoice_no").alias("number"), F.col("row_seq").alias("rival"), F.struct(*remembered).alias("displaced")
     )
+    rivals = stored.join(arrivals, "number", "semi")
+    return arrivals.join(rivals, "number", "left").where("rival IS NULL OR row_seq < rival")
+
+
+def post(ledger: KeyedTable, arrivals: Retail) -> None:
+    """Enter the arrivals as the ledger's next version. Rows that it has seen before change nothing."""
+    visitor = "IF(counted, customer_id, NULL) AS customer_id"
+    sales = baskets(arrivals).selectExpr("invoice_no", "row_seq", visitor, "invoice_date", "invoice_amount AS amount")
+    ledger.upsert(first_copies(ledger, sales, "customer_id", "invoice_date", "amount"), ledger.version() + 1)
+
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "invoice_date").agg(*(F.sum(name).alias(name) for name in ("visits", "amount")))
 
-def _catch_up(values: KeyedTable, ledger: KeyedTable) -> None:
-    """Bring ``values`` to the ledger's version. From one behind, only the touched customers are recomputed."""
-    reached, version, entries = values.version(), ledger.version(), ledger.read()
-    if reached < 0 or reached < version - 1:
-        values.replace(_values(entries), version)
-    elif reached < version:
-        parties = F.explode(F.array("customer_id", "displaced_customer_id")).alias("customer_id")
-        touched, rows = materialize_counted(entries.where(f"version = {version}").select(parties).dropna().distinct())
-        current = _values(lookup(entries, touched, "customer_id", "semi", rows=rows))
-        changes = touched.join(current, "customer_id", "left").withColumn("deleted", F.isnull("frequency"))
-        values.upsert(changes, version)
+
+def _daily_changes(ledger: KeyedTable, version: int) -> DataFrame:
+    gained = "struct(customer_id, invoice_date, 1L AS visits, amount)"
+    lost = "struct(displaced.customer_id, displaced.invoice_date, -1L AS visits, -displaced.amount AS amount)"
+    return _by_day(ledger.written_at(version).selectExpr(f"inline(array({gained}, {lost}))").dropna(subset="invoice_date"))
 
 
 def refresh_values(values: KeyedTable, ledger: KeyedTable, arrivals: Retail) -> None:
     """Post the arrivals and update the purchase dates, visits and spend of the customers whom they affect."""
     post(ledger, arrivals)
-    _catch_up(values, ledger)
+    for version in range(values.version() + 1, ledger.version() + 1):
+        days = _daily_changes(ledger, version).dropna(subset="customer_id")
+        if version:
+            days = store(days)
+            known = values.read(values.buckets_of(days)).join(days, "customer_id", "semi")
+            days = _by_day(days.unionByName(known.select("customer_id", F.inline("days"))))
+        totals = days.groupBy("customer_id").agg(
+            F.expr("min(invoice_date) FILTER (WHERE visits > 0) AS first_date"),
+            F.expr("max(invoice_date) FILTER (WHERE visits > 0) AS last_date"),
+            F.expr("sum(visits) AS frequency"),
+            F.expr("sum(amount) FILTER (WHERE visits > 0) AS monetary"),
+            F.expr("collect_list(struct(invoice_date, visits, amount)) FILTER (WHERE visits > 0) AS days"),
+        )
+        values.upsert(totals.withColumn("deleted", F.col("frequency") == 0), version)
 
 
 def as_rfm(values: DataFrame, reference_date: date | None) -> DataFrame:
@@ -82,13 +113,38 @@ def as_rfm(values: DataFrame, reference_date: date | None) -> DataFrame:
     return values.select("customer_id", *ages, "frequency", "monetary")
 
 
-def recent_spend(entries: DataFrame, days: int) -> DataFrame:
-    """Visits and spend per customer over the ``days`` days up to the ledger's latest date."""
-    today = latest_date(entries)
-    recent = _values(entries.where(f"invoice_date >= date_sub({date_literal(today)}, {days})"))
-    return recent.selectExpr(
-        "customer_id",
-        f"{date_literal(today)} AS reference_date",
-        "frequency AS recent_frequency",
-        "monetary AS recent_90d_monetary",
+def _window(daily: KeyedTable, days: int) -> tuple[DataFrame, date | None]:
+    """The visits of the ``days`` days up to the latest date, and that date. Older buckets aren't opened."""
+    today = next(filter(None, (latest_date(daily.read([bucket])) for bucket in reversed(daily.buckets()))), None)
+    if today is None:
+        return daily.read([]), None
+    first, last = ((day - date(1970, 1, 1)).days // DAYS_PER_BUCKET for day in (today - timedelta(days), today))
+    recent = f"customer_id IS NOT NULL AND invoice_date >= date_sub({date_literal(today)}, {days})"
+    return daily.read(range(first, last + 1)).where(recent), today
+
+
+def refresh_recent(recent: KeyedTable, daily: KeyedTable, ledger: KeyedTable, arrivals: Retail, days: int) -> None:
+    """Post the arrivals and update visits and spend over the last ``days`` days.
+
+    Every row is written anew when the latest date moves. Otherwise only those of the affected customers are.
+    """
+    post(ledger, arrivals)
+    for version in range(daily.version() + 1, ledger.version() + 1):
+        changes = store(_daily_changes(ledger, version))
+        key = F.struct("customer_id", "invoice_date")
+        touched = changes.select(key.alias("touched"))
+        known = daily.read(daily.buckets_of(changes)).join(touched, key == F.col("touched"), "semi")
+        daily.upsert(_by_day(changes.unionByName(known)).withColumn("deleted", F.col("visits") == 0), version)
+
+    window, today = _window(daily, days)
+    stamped = recent.read().select("reference_date").first() if recent.version() == version - 1 else None
+    if stamped == (today,):
+        customers = store(changes.select("customer_id").dropna().distinct())
+        window = lookup(window, customers, "customer_id", "semi").unionByName(customers, allowMissingColumns=True)
+    totals = window.groupBy("customer_id").agg(
+        F.expr(f"{date_literal(today)} AS reference_date"),
+        F.expr("sum(visits) AS recent_frequency"),
+        F.expr("sum(amount) AS recent_90d_monetary"),
+        F.expr("count(visits) = 0 AS deleted"),
     )
+    (recent.upsert if stamped == (today,) else recent.replace)(totals, version)

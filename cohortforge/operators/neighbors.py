@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,7 @@ _VISIT_SCHEMA = "shard int, customer_id string, vector array<double>, cell int,
 SCOUTED_PER_NEIGHBOR = 16
 FEWEST_SCOUTED = 512
 
-# The approximate search is tuned to find this share of the true neighbours of this many trial points.
-TARGET_RECALL = 0.95
+# An approximate search is tuned on the true neighbours of this many trial points.
 TRIAL_POINTS = 256
 
 # A task boils its candidates down to the best whenever it has gathered this many, however many of them tie.
@@ -53,6 +53,13 @@ MOST_HELD_PAIRS = 4_000_000
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+class Approximation(NamedTuple):
+    """Asks for a search that leaves out the cells at the rim of the radius and so finds only ``recall`` of all."""
+
+    seed: int
+    recall: float = 0.95
+
+
 @dataclass(frozen=True)
 class _Search:
     """The two steps of a search. Away from home, a point looks only at cells within ``reach`` times its radius."""
@@ -83,10 +90,14 @@ class _Search:
     def _candidates(self, hosts: pa.Table, guests: pa.RecordBatch, reach: np.ndarray) -> Iterator[Pairs]:
         """Cell by cell, the guests and the hosts within their radius."""
         targets, residents = to_matrix(hosts["vector"]), dict(groups_of(hosts["cell"].to_numpy()))
-        vectors, radii = to_matrix(guests["vector"]), guests["radius"].to_numpy()
-        wanted = self.cells.gaps(vectors, guests["cell"].to_numpy(), list(residents)) <= (reach * radii)[:, None]
+        vectors, homes, radii = to_matrix(guests["vector"]), guests["cell"].to_numpy(), guests["radius"].to_numpy()
+        wanted = self.cells.gaps(vectors, homes, list(residents)) <= (reach * radii)[:, None]
         limits = radii**2
-        for callers, members in zip(map(np.flatnonzero, wanted.T), residents.values()):
+        for callers, (cell, members) in zip(map(np.flatnonzero, wanted.T), residents.items()):
+            if not len(callers):
+                continue
+            gaps = self.cells.gaps_to_members(vectors[callers], homes[callers], cell, targets[members])
+            callers = callers[gaps <= np.sqrt(limits[callers])]
             for rows, squares in self.metric.square_chunks(vectors[callers], targets[members]):
                 askers = callers[rows]
                 row, column = entries_where(squares <= limits[askers, None])
@@ -139,8 +150,8 @@ class _Search:
             }
 
 
-def _sufficient_reach(space: SearchSpace, seed: int) -> float:
-    """The part of their radius within which points must visit cells to find ``TARGET_RECALL`` of their neighbours.
+def _sufficient_reach(space: SearchSpace, seed: int, recall: float) -> float:
+    """The part of their radius within which points must visit cells to find ``recall`` of their neighbours.
 
     It is measured on the true neighbours of a few trial points, found in one pass.
     """
@@ -160,16 +171,13 @@ def _sufficient_reach(space: SearchSpace, seed: int) -> float:
     members = space.members.select("vector", "cell").coalesce(space.shards)
     squares, homes = reduce_partitions(members, space.shards, partial(map, measure), closest)
     gaps = np.take_along_axis(cells.gaps(trials, nearest(trials, cells.pivots)[0]), homes, 1)
-    needed = np.quantile(np.maximum(gaps, 0) / np.sqrt(squares[:, -1:] + cells.slack), TARGET_RECALL)
+    needed = np.quantile(np.maximum(gaps, 0) / np.sqrt(squares[:, -1:] + cells.slack), recall)
     return min((math.floor(100 * needed) + 1) / 100, 1.0)
 
 
-def member_neighbors(space: SearchSpace, seed: int | None = None) -> DataFrame:
-    """Each member's ``k`` nearest others, by distance and then id, in the form of ``LISTS_SCHEMA``.
-
-    With a ``seed`` the search is approximate: it leaves out the cells at the rim of the radius.
-    """
-    reach = 1.0 if seed is None or space.shards == 1 else _sufficient_reach(space, seed)
+def member_neighbors(space: SearchSpace, approximation: Approximation | None = None) -> DataFrame:
+    """Each member's ``k`` nearest others, by distance and then id, in the form of ``LISTS_SCHEMA``."""
+    reach = _sufficient_reach(space, *approximation) if approximation else 1.0
     search = _Search(space.cells, space.metric, space.k, reach)
     visits = map_groups(space.members, "shard", space.shards, search.plan_visits, _VISIT_SCHEMA)
     answers = map_meetings(space.members, visits, "shard", space.shards, search.answer, LISTS_SCHEMA)
@@ -179,17 +187,17 @@ def member_neighbors(space: SearchSpace, seed: int | None = None) -> DataFrame:
     )
 
 
-def neighbor_lists(points: Points, metric: str, k: int, seed: int | None = None) -> DataFrame:
+def neighbor_lists(points: Points, metric: str, k: int, approximation: Approximation | None = None) -> DataFrame:
     """``member_neighbors`` for all points."""
     if not points.count:
         return small_frame(points.spark, [], LISTS_SCHEMA)
     space = search_space(points, Metric(metric), k)
-    return space.with_copies(member_neighbors(space, seed))
+    return space.with_copies(member_neighbors(space, approximation))
 
 
-def nearest_neighbors(points: Points, metric: str, k: int, seed: int | None = None) -> DataFrame:
-    """One row per point and ``rank`` from 1 to ``k``, with ``neighbor_id`` and ``distance``. Exact without a seed."""
-    entries = neighbor_lists(points, metric, k, seed).selectExpr("customer_id", "posexplode(neighbors)")
+def nearest_neighbors(points: Points, metric: str, k: int, approximation: Approximation | None = None) -> DataFrame:
+    """One row per point and ``rank`` from 1 to ``k``, with ``neighbor_id`` and ``distance``."""
+    entries = neighbor_lists(points, metric, k, approximation).selectExpr("customer_id", "posexplode(neighbors)")
     return entries.selectExpr("customer_id", "pos + 1 AS rank", "col.neighbor_id", "col.distance")
 
 

@@ -84,6 +84,12 @@ def grouped_quantiles(
     return ranked.groupBy(key, "_size").agg(F.array(*map(quantile, probabilities)).alias("quantiles")).drop("_size")
 
 
+def value_at_rank(frame: DataFrame, key: str, value: str, rank: int) -> DataFrame:
+    """``(key, value)``: the ``rank``-th smallest value, from 1, of each non-null key that has so many."""
+    ranked = _rank_within_groups(frame.groupBy(key, value).agg(F.count("*").alias("_count")), key, value)
+    return ranked.where(f"_through - _count < {rank} AND {rank} <= _through").select(key, value)
+
+
 def _rank_within_groups(counted: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``_through``, the group's count up to and including each value, and ``_size``, its whole count."""
     ranged = _cut_into_ranges(counted, [key, value])

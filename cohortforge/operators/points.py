@@ -23,7 +23,7 @@ from cohortforge.operators.tasks import (
     map_partitions,
     reduce_partitions,
 )
-from cohortforge.session import materialize
+from cohortforge.session import fresh_folder, materialize
 
 POINTS_PER_PARTITION = 65_536
 # Small tables are still cut into this many parts, as long as each part keeps this many points.
@@ -164,12 +164,28 @@ class Points:
 
         return self.reduce(draw, partial(lowest_lots, size))[1]
 
+    def portions(self, partitions: int) -> list[DataFrame]:
+        """The blocks as equally large random samples of about so many partitions, each readable without the others."""
+        count = max(self.partitions // partitions, 1)
+        if count == 1:
+            return [self.blocks]
+        path = fresh_folder(self.spark, "portions")
+        self.blocks.selectExpr("*", f"shiftright(block, 32) % {count} AS portion").write.parquet(path, None, "portion")
+        stored = self.spark.read.parquet(path)
+        return [stored.where(f"portion = {number}") for number in range(count)]
+
     def on_samples(
-        self, samples: int, chance: PerVector, work: Callable[[int, np.ndarray, np.ndarray], dict], *seeds: int
+        self,
+        samples: int,
+        chance: PerVector,
+        work: Callable[[int, np.ndarray, np.ndarray], dict],
+        *seeds: int,
+        portion: DataFrame | None = None,
     ) -> dict:
         """Draw independent samples, run ``work(sample number, vectors, weights)`` on each in a task, join the results.
 
-        A point enters each sample with its ``chance`` and then has the inverse of that as its weight.
+        A point enters each sample with its ``chance`` and then has the inverse of that as its weight. Given one of
+        the ``portions``, only its points are read.
         """
 
         def draw(batches: Batches) -> Iterator[dict]:
@@ -185,6 +201,7 @@ class Points:
             weighted = np.concatenate([piece for _, piece in _unpack(batches)])
             yield {"result": pickle.dumps(work(sample, weighted[:, :-1], weighted[:, -1]))}
 
-        drawn = map_partitions(self.blocks, draw, "sample int, block bigint, vectors binary")
+        blocks = self.blocks if portion is None else portion
+        drawn = map_partitions(blocks, draw, "sample int, block bigint, vectors binary")
         results = map_groups(drawn, "sample", samples, run, "result binary", ["block"]).collect()
         return dict(sorted(item for row in results for item in pickle.loads(row.result).items()))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import is_finite, parse_date
 from cohortforge.operators import cleaning
 from cohortforge.operators.retail import PROFILE_COLUMNS, Retail
-from cohortforge.session import concurrently, small_frame
+from cohortforge.session import concurrently, materialize_with, small_frame
 
 SAMPLE_IDS = 10
 ISSUE_SCHEMA = "rule string, dropped bigint, sample_ids array<string>"
@@ -16,10 +16,14 @@ DAILY_COUNTS = ("rows_received", "invalid_dates", "late_rows", "invalid_products
 
 # The basket measure that ``issue_report`` reads: the invoice's elements without a priced product.
 ISSUE_MEASURES = {"unpriced": "collect_list(struct(position, product_id)) FILTER (WHERE price IS NULL)"}
+_ONE_LINE = ("1L AS lines", "struct(row_seq, position) AS place")
 
 
 def _feed_issues(sales: DataFrame, invoices: DataFrame) -> list[tuple]:
-    received, dated = sales.agg(F.count("*"), F.count(parse_date("invoice_date"))).first()
+    """Rows are counted by their date text first, so only one column is read and each text is parsed once."""
+    texts = sales.groupBy("invoice_date").count()
+    readable = F.when(parse_date("invoice_date").isNotNull(), F.col("count"))
+    received, dated = texts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(readable))).first()
     return [("invalid_date", received - dated, []), ("duplicate_invoice", dated - invoices.count(), [])]
 
 
@@ -32,28 +36,39 @@ def feed_report(sales: DataFrame, invoices: DataFrame) -> DataFrame:
     return _issue_table(sales, _feed_issues(sales, invoices))
 
 
+def _loss(lines: DataFrame, rule: str, column: str) -> tuple:
+    """The dropped ``lines`` in total, and the first ids in ``column`` by their ``place`` in the feed."""
+    per_id = lines.groupBy(column).agg(F.sum("lines").alias("lines"), F.min("place").alias("place"))
+    stored, found = materialize_with(per_id, lines=F.sum("lines"))
+    return rule, found["lines"], [row[column] for row in stored.dropna(subset=column).orderBy("place").take(SAMPLE_IDS)]
+
+
+def _report(sales: DataFrame, invoices: DataFrame, unpriced: DataFrame, unprofiled: DataFrame) -> DataFrame:
+    issues, *losses = concurrently(
+        sales.sparkSession,
+        lambda: _feed_issues(sales, invoices),
+        lambda: _loss(unpriced, "invalid_product", "product_id"),
+        lambda: _loss(unprofiled, "missing_profile", "customer_id"),
+    )
+    return _issue_table(sales, issues + losses)
+
+
 def issue_report(sales: DataFrame, baskets: DataFrame) -> DataFrame:
     """One row per cleaning rule that dropped anything, with the first ids it dropped.
 
-    ``baskets`` is materialized and has the ``ISSUE_MEASURES``.
+    ``baskets`` is stored and has the ``ISSUE_MEASURES``.
     """
+    unpriced = baskets.select("row_seq", F.inline("unpriced")).selectExpr("product_id", *_ONE_LINE)
+    unprofiled = baskets.where("profile_copies IS NULL AND priced_units > 0")
+    unprofiled = unprofiled.selectExpr("customer_id", "priced_units AS lines", "row_seq AS place")
+    return _report(sales, baskets, unpriced, unprofiled)
 
-    def first_ids(rows: DataFrame, column: str, order: Column) -> list[str]:
-        seen = rows.dropna(subset=column).groupBy(column).agg(F.min(order).alias("first_seen"))
-        return [row[column] for row in seen.orderBy("first_seen").take(SAMPLE_IDS)]
 
-    unpriced = baskets.select("row_seq", F.inline("unpriced"))
-    unprofiled = baskets.where("profile_copies IS NULL AND priced_units > 0")
-    losses = baskets.selectExpr("sum(size(unpriced))", "sum(priced_units) FILTER (WHERE profile_copies IS NULL)")
-    issues, (without_product, without_profile), product_ids, customer_ids = concurrently(
-        sales.sparkSession,
-        lambda: _feed_issues(sales, baskets),
-        losses.first,
-        lambda: first_ids(unpriced, "product_id", F.struct("row_seq", "position")),
-        lambda: first_ids(unprofiled, "customer_id", F.col("row_seq")),
-    )
-    issues += [("invalid_product", without_product, product_ids), ("missing_profile", without_profile, customer_ids)]
-    return _issue_table(sales, issues)
+def line_report(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same report from the stored ``listed_lines``. Every invoice has an element at position 0."""
+    rules = ("invalid_product", "missing_profile")
+    dropped = (lines.where(F.col("status") == rule).selectExpr("*", *_ONE_LINE) for rule in rules)
+    return _report(sales, lines.where("position = 0"), *dropped)
 
 
 def unmatched_ids(retail: Retail) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.text import is_finite
 from cohortforge.operators import cleaning
 from cohortforge.operators.joins import lookup
-from cohortforge.session import materialize_with
+from cohortforge.session import store_with
 
 PROFILE_COLUMNS = ("gender", "age", "payment_method")
 BASKET_KEYS = ("row_seq", "invoice_no", "customer_id", "invoice_date", "shopping_mall")
@@ -35,21 +35,28 @@ class Retail:
 
     Delivered masters may list an id several times (``repeated_ids``); every listing then matches, and shoppers need
     a ``row_seq``. Equal listings are folded into a count before any join, so they multiply weights, not rows.
+    With ``payment_per_sale``, the feed has a ``payment_method`` that takes the place of the customer's.
     """
 
     sales: DataFrame
     shoppers: DataFrame
     products: DataFrame
     repeated_ids: bool = False
+    payment_per_sale: bool = False
 
     @property
     def catalogue(self) -> DataFrame:
         return catalogue_of(self.products, self.repeated_ids)
 
+    @property
+    def sale_attributes(self) -> tuple[str, ...]:
+        return ("payment_method",) if self.payment_per_sale else ()
+
     @property
     def profiles(self) -> DataFrame:
         """The shopper rows without a missing attribute."""
-        return self.shoppers.dropna(subset=["customer_id", *PROFILE_COLUMNS])
+        needed = [name for name in PROFILE_COLUMNS if name not in self.sale_attributes]
+        return self.shoppers.dropna(subset=["customer_id", *needed])
 
     @property
     def known_customers(self) -> DataFrame:
@@ -62,15 +69,21 @@ class Retail:
         return lookup(rows, customers, "customer_id", how, like=self.sales)
 
 
-def transaction_lines(retail: Retail) -> DataFrame:
-    """One row per unit sold, with its product and its customer's profile."""
+def transaction_lines(retail: Retail, how: str = "inner") -> DataFrame:
+    """One row per unit sold, with its product and its customer's profile. A ``left`` join keeps every list element."""
     invoices = cleaning.clean_invoices(retail.sales).select(*cleaning.INVOICE_COLUMNS)
-    profiled = retail.with_customers(invoices, retail.profiles.select("customer_id", *PROFILE_COLUMNS))
+    profiled = retail.with_customers(invoices, retail.profiles.select("customer_id", *PROFILE_COLUMNS), how)
     priced = retail.products.where(is_finite("price")).select("product_id", "category", "price")
-    lines = retail.with_products(cleaning.explode_product_lists(profiled), priced)
+    lines = retail.with_products(cleaning.explode_product_lists(profiled), priced, how)
     return lines.select("row_seq", "position", *BASKET_KEYS[1:], "product_id", "category", "price", *PROFILE_COLUMNS)
 
 
+def listed_lines(retail: Retail) -> DataFrame:
+    """Every list element as a line with a ``status``: ``kept``, or the cleaning rule that drops it."""
+    status = "CASE WHEN price IS NULL THEN 'invalid_product' WHEN gender IS NULL THEN 'missing_profile' ELSE 'kept' END"
+    return transaction_lines(retail, "left").withColumn("status", F.expr(status))
+
+
 def baskets(retail: Retail, measures: Mapping[str, str] | None = None) -> DataFrame:
     """One row per clean invoice, whether or not any of its lines survive.
 
@@ -79,22 +92,21 @@ def baskets(retail: Retail, measures: Mapping[str, str] | None = None) -> DataFr
     ``measures`` are further SQL aggregates over the invoice's list elements, which carry the catalogue's columns
     (null for an unknown product).
     """
-    invoices = cleaning.clean_invoices(retail.sales).select(*cleaning.INVOICE_COLUMNS)
+    invoices = cleaning.clean_invoices(retail.sales).select(*cleaning.INVOICE_COLUMNS, *retail.sale_attributes)
     elements = retail.with_products(cleaning.explode_product_lists(invoices), retail.catalogue, "left")
-    totals = elements.groupBy(*BASKET_KEYS).agg(
+    totals = elements.groupBy(*BASKET_KEYS, *retail.sale_attributes).agg(
         F.expr("coalesce(sum(units), 0) AS priced_units"),
         F.expr("sum(price * units) AS priced_amount"),
         *(F.expr(f"{sql} AS {name}") for name, sql in (measures or {}).items()),
     )
-    return (
-        retail.with_customers(totals, retail.known_customers, "left")
-        .selectExpr(
-            "* EXCEPT (priced_amount)",
-            "coalesce(priced_units * profile_copies, 0) AS item_count",
-            "priced_amount * profile_copies AS invoice_amount",
-        )
-        .selectExpr("*", "item_count > 0 AND invoice_no IS NOT NULL AND shopping_mall IS NOT NULL AS counted")
-    )
+    profiled = retail.with_customers(totals, retail.known_customers, "left")
+    if retail.payment_per_sale:
+        profiled = profiled.withColumn("profile_copies", F.expr("IF(payment_method IS NULL, NULL, profile_copies)"))
+    return profiled.selectExpr(
+        "* EXCEPT (priced_amount)",
+        "coalesce(priced_units * profile_copies, 0) AS item_count",
+        "priced_amount * profile_copies AS invoice_amount",
+    ).selectExpr("*", "item_count > 0 AND invoice_no IS NOT NULL AND shopping_mall IS NOT NULL AS counted")
 
 
 def latest_date(invoices: DataFrame) -> date | None:
@@ -103,6 +115,6 @@ def latest_date(invoices: DataFrame) -> date | None:
 
 
 def store_dated(invoices: DataFrame) -> tuple[DataFrame, date | None]:
-    """Materialize the invoices, and find their ``latest_date`` on the way."""
-    stored, found = materialize_with(invoices, latest=F.max("invoice_date").cast("string"))
+    """Store the invoices as Parquet, whose readers skip unused columns, and find their ``latest_date`` on the way."""
+    stored, found = store_with(invoices, latest=F.max("invoice_date").cast("string"))
     return stored, found["latest"] and date.fromisoformat(found["latest"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from cohortforge.session import task_slots
 
 BLOCK_POINTS = 16_384
 STRIP_POINTS = 65_536
-# A mean is taken over at least this many random customers, and over enough for this standard error.
+# An estimate is taken over at least this many random customers, and over enough for this standard error.
 FEWEST_SCORED = 3000
 STANDARD_ERROR = 0.004
 # A matrix product can't resolve a squared distance below this share of the squared extent; those are measured again.
@@ -144,11 +145,19 @@ def silhouettes(labelled: DataFrame, count: int, lots: tuple[float, float] = (0,
     return per_customer.where("is_defined").selectExpr("* EXCEPT (alone, is_defined)", score)
 
 
-def mean_silhouettes(labelled: DataFrame, count: int, seed: int) -> dict[int, float]:
-    """The mean silhouette of each labelling that has one, by its place in ``labels``.
+class MeanSilhouette(NamedTuple):
+    """A mean over ``scored_customers``. There is none with fewer than two groups or only groups of one."""
 
-    Random customers are measured against everyone, so the work is linear. Should their scores scatter too widely for
-    ``STANDARD_ERROR``, more are drawn.
+    silhouette: float | None = None
+    scored_customers: int = 0
+    standard_error: float | None = None
+
+
+def mean_silhouettes(labelled: DataFrame, count: int, mode: str, seed: int) -> dict[int, MeanSilhouette]:
+    """The mean silhouette of each labelling, by its place in ``labels``.
+
+    The mode ``exact`` scores every customer, which is quadratic work. The mode ``estimate`` measures random customers
+    against everyone, which is linear; should their scores scatter too widely for ``STANDARD_ERROR``, more are drawn.
     """
     moments = defaultdict(lambda: np.zeros(3))
 
@@ -157,15 +166,22 @@ def mean_silhouettes(labelled: DataFrame, count: int, seed: int) -> dict[int, fl
         for labelling, *sums in scores.agg(*(F.expr(f"sum(pow(silhouette, {power}))") for power in range(3))).collect():
             moments[labelling] += sums
 
-    drawn = FEWEST_SCORED / max(count, FEWEST_SCORED)
+    def variance_of(scored: float, total: float, squares: float) -> float:
+        return max(squares / scored - (total / scored) ** 2, 0)
+
+    def mean_of(scored: float, total: float, squares: float) -> MeanSilhouette:
+        error = math.sqrt(variance_of(scored, total, squares) * (1 / scored - 1 / count))
+        return MeanSilhouette(round(float(total / scored), 10), int(scored), round(error, 10))
+
+    drawn = 1.0 if mode == "exact" else FEWEST_SCORED / max(count, FEWEST_SCORED)
     draw(0, drawn)
-    variance = max((squares / n - (total / n) ** 2 for n, total, squares in moments.values()), default=0)
+    variance = max((variance_of(*sums) for sums in moments.values()), default=0)
     needed = variance / (variance + max(count, 1) * STANDARD_ERROR**2)
     if needed > drawn:
         draw(drawn, round(needed, 6))
-    return {labelling: round(float(total / n), 10) for labelling, (n, total, _) in moments.items()}
+    return defaultdict(MeanSilhouette, {labelling: mean_of(*sums) for labelling, sums in moments.items()})
 
 
-def mean_silhouette(frame: DataFrame, label: str, count: int, seed: int) -> float | None:
-    """The mean silhouette of one labelling; None with fewer than two groups or only groups of one."""
-    return mean_silhouettes(frame.withColumn("labels", F.array(label)), count, seed).get(0)
+def mean_silhouette(frame: DataFrame, label: str, count: int, mode: str, seed: int) -> MeanSilhouette:
+    """The mean silhouette of one labelling."""
+    return mean_silhouettes(frame.withColumn("labels", F.array(label)), count, mode, seed)[0]

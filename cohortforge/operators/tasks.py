@@ -112,10 +112,11 @@ def map_meetings(
     groups: int,
     kernel: Callable[[pa.Table, Batches], Iterable[dict]],
     schema: str,
+    order: Iterable[str] = (),
 ) -> DataFrame:
     """Run ``kernel(hosts, guests)`` for each numbered group that has hosts.
 
-    Unlike in a cogroup, only the hosts are held in memory. Any number of guests may stream past them.
+    Unlike in a cogroup, only the hosts are held in memory. Any number of guests may stream past them, in ``order``.
     """
 
     def meet(_: int, batches: Batches) -> Iterator[dict]:
@@ -133,7 +134,7 @@ def map_meetings(
     everyone = hosts.selectExpr("*", "false AS _guest", *_fillers(guests, hosts)).unionByName(
         guests.selectExpr("*", "true AS _guest", *_fillers(hosts, guests))
     )
-    return map_groups(everyone, key, groups, meet, schema, ["_guest"])
+    return map_groups(everyone, key, groups, meet, schema, ["_guest", *order])
 
 
 def add_arrays(left: Summary, right: Summary) -> Summary:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators import cleaning, quality, retail
 from cohortforge.plans.inputs import read_retail
-from cohortforge.session import concurrently, materialize
+from cohortforge.session import store
 from cohortforge.sources.results import ResultFolder
 from cohortforge.sources.tables import read_table
 
@@ -37,20 +37,20 @@ def etl_issue_log(spark: SparkSession, data_dir: str, out_dir: str | None = None
     inputs = read_retail(spark, data_dir)
     baskets = retail.baskets(inputs, quality.ISSUE_MEASURES)
     needed = baskets.select("row_seq", "customer_id", "priced_units", "profile_copies", "unpriced")
-    issues = quality.issue_report(inputs.sales, materialize(needed))
+    issues = quality.issue_report(inputs.sales, store(needed))
     ResultFolder.at(spark, out_dir, "etl_issue_log").log_issues(issues)
     return issues
 
 
 def transaction_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one row per unit sold, with product and customer attributes, and log the lines that were dropped."""
-    results = ResultFolder.at(spark, out_dir, "transaction_lines")
-    lines, _ = concurrently(
-        spark,
-        lambda: results.write_table("transaction_lines", retail.transaction_lines(read_retail(spark, data_dir))),
-        lambda: etl_issue_log(spark, data_dir, results.root),
-    )
-    return lines
+    """Write one row per unit sold, with product and customer attributes, and log the lines that were dropped.
+
+    One pass writes both: the table is partitioned by ``status``, and the units sold are its partition ``kept``.
+    """
+    results, inputs = ResultFolder.at(spark, out_dir, "transaction_lines"), read_retail(spark, data_dir)
+    lines = results.write_table("transaction_lines", retail.listed_lines(inputs), partition_by="status")
+    results.log_issues(quality.line_report(inputs.sales, lines))
+    return lines.where("status = 'kept'").drop("status")
 
 
 def unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:

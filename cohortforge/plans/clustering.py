@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cohortforge.models import selection, spectral
 from cohortforge.models.density import density_labels
 from cohortforge.models.mixture import Mixture, fit_mixtures
 from cohortforge.models.selection import component_weights
-from cohortforge.operators.centres import Centres, assign, label_means, numbered, settle
+from cohortforge.operators.centres import Centres, assign, fill_labels, label_means, numbered, settle
 from cohortforge.operators.points import Points, uniform_sample
 from cohortforge.plans.inputs import read_points, read_vectors
 from cohortforge.session import small_frame
@@ -64,7 +66,7 @@ def kmeans_k_search(
     found = selection.search_centres(read_points(spark, data_dir), options)
     tables = {"k_scores": found.score_table(), "labels": found.labels}
     ResultFolder.at(spark, out_dir, "kmeans_k_search").write_tables(tables)
-    rows = ((k, fit.centres.tolist(), *found.scores[k].values(), k == found.best_k) for k, fit in found.models.items())
+    rows = ((k, fit.centres.tolist(), *found.outcome(k, "sse", "silhouette")) for k, fit in found.models.items())
     return small_frame(spark, rows, f"k int, centres {_MATRIX}, sse double, silhouette double, chosen boolean")
 
 
@@ -75,14 +77,14 @@ def kmeans_sample_search_refit(
     sample_size: int = SEARCH_SAMPLE,
     options: ClusterOptions = KMEANS,
 ) -> DataFrame:
-    """Choose K on a random sample, then fit only that K on everyone. Returns each customer's cluster."""
+    """Choose K by the exact silhouettes of a random sample, then fit that K on everyone. Returns their clusters."""
     points = read_points(spark, data_dir)
     drawn = uniform_sample(points.frame, points.count, sample_size, options.seed)
     sample = Points.of(drawn, points.width, min(points.count, sample_size))
-    trial = selection.search_centres(sample, options)
+    trial = selection.search_centres(sample, replace(options, silhouette="exact"))
     ResultFolder.at(spark, out_dir, "kmeans_sample_search_refit").write_document("sample_search", trial.describe())
 
-    fit = selection.fit_centres(points, [trial.best_k], options)[trial.best_k]
+    fit = selection.fit_centres(points, [trial.best_k], options)[trial.best_k].require_filled()
     marks = sample.frame.selectExpr("customer_id", "true AS drawn")
     labels = assign(points.frame, numbered(fit.centres)).join(marks, "customer_id", "left")
     return labels.selectExpr("customer_id", "drawn IS TRUE AS in_sample", "cluster")
@@ -101,8 +103,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, max_iterations: int =
 
 def assign_noise_to_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer without a persona to the one with the nearest mean; the others keep theirs."""
-    vectors = read_vectors(spark, data_dir)
-    placed = assign(vectors, label_means(vectors, "persona", VECTOR_WIDTH), given="persona")
+    placed = fill_labels(read_vectors(spark, data_dir), "persona", VECTOR_WIDTH)
     assigned = "cluster >= 0 AND cluster IS DISTINCT FROM persona AS assigned"
     return placed.selectExpr("customer_id", "cluster", assigned, "distance")
 
@@ -134,7 +135,7 @@ def mixture_bic_search(spark: SparkSession, data_dir: str, out_dir: str | None =
     ResultFolder.at(spark, out_dir, "mixture_bic_search").write_tables(tables)
     return small_frame(
         spark,
-        ((k, *_parameters(fit), *found.scores[k].values(), k == found.best_k) for k, fit in found.models.items()),
+        ((k, *_parameters(fit), *found.outcome(k, "log_likelihood", "bic")) for k, fit in found.models.items()),
         f"k int, weights array<double>, means {_MATRIX}, covariances array<{_MATRIX}>, "
         "log_likelihood double, bic double, chosen boolean",
     )
@@ -147,7 +148,7 @@ def mixture_silhouette_search(spark: SparkSession, data_dir: str, out_dir: str |
     ResultFolder.at(spark, out_dir, "mixture_silhouette_search").write_tables(tables)
     return small_frame(
         spark,
-        ((k, *_parameters(fit), found.scores[k]["silhouette"], k == found.best_k) for k, fit in found.models.items()),
+        ((k, *_parameters(fit), *found.outcome(k, "silhouette")) for k, fit in found.models.items()),
         f"k int, weights array<double>, means {_MATRIX}, variances {_MATRIX}, silhouette double, chosen boolean",
     )
 
@@ -158,7 +159,7 @@ def spectral_clusters(
     """Every customer's spectral segment, and the bandwidth of the affinity."""
     points = read_points(spark, data_dir)
     gamma = selection.spectral_gamma(points, options)
-    labelled = spectral.spectral_labellings(points, [k], gamma, options)
+    labelled, _ = spectral.spectral_labellings(points, [k], gamma, options)
     return labelled.select("customer_id", F.col("labels")[0].alias("cluster"), F.lit(gamma).alias("gamma"))
 
 
@@ -172,7 +173,7 @@ def spectral_k_search(
     results.write_document("spectral_affinity", found.describe())
     labels = found.frame.select("customer_id", F.posexplode("labels").alias("place", "cluster"))
     # One row per K.
-    scored = labels.withColumn("k", F.col("place") + options.kmin).join(F.broadcast(found.score_table()), "k")
+    scored = labels.withColumn("k", F.col("place") + options.ks[0]).join(F.broadcast(found.score_table()), "k")
     gamma = F.lit(found.settings["gamma"]).alias("gamma")
     return scored.select("k", "customer_id", "cluster", gamma, "silhouette", "chosen")
 

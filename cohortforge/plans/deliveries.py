@@ -37,13 +37,13 @@ def _load(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) ->
     return parsed.drop("rejected_text")
 
 
-def retail_from_lines(lines: Mapping[str, DataFrame], results: ResultFolder) -> Retail:
+def retail_from_lines(lines: Mapping[str, DataFrame], results: ResultFolder, payment_per_sale: bool = False) -> Retail:
     """The inputs of a run from the lines of each kind of file. Unreadable lines and files are quarantined."""
 
     def load(kind: str) -> DataFrame:
         if lines[kind].isEmpty():
             raise FileNotFoundError(f"the delivery has no {kind} file")
-        parsed = materialize(deliveries.parse_lines(lines[kind], kind))
+        parsed = materialize(deliveries.parse_lines(lines[kind], kind, payment_per_sale))
         results.write_tables(_quarantine(parsed, kind))
         return store(deliveries.in_file_order(deliveries.readable_rows(parsed)))
 

@@ -92,8 +92,10 @@ def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and one flag per gender for each buying customer."""
     buyers = materialize(_buyer_profiles(spark, data_dir).select("customer_id", "gender", "age"))
-    flags = features.gender_flags(features.census(buyers, "gender"))
-    return FeatureTable.select(buyers, {"age": "age", **flags}).long().drop("position")
+    genders = buyers.agg(F.collect_set("gender")).scalar()
+    flags = buyers.withColumn("genders", genders).withColumn("flag", F.explode("genders"))
+    ages = buyers.selectExpr("customer_id", "'age' AS feature", "double(age) AS value")
+    return ages.union(flags.selectExpr("customer_id", "concat('gender_', flag)", "double(gender = flag)"))
 
 
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from cohortforge.operators.features import build_features
 from cohortforge.operators.points import Points
 from cohortforge.operators.preparation import prepare
 from cohortforge.operators.retail import Retail, baskets, store_dated
-from cohortforge.sources.tables import VECTOR_WIDTH, read_table, table_path
+from cohortforge.sources.tables import VECTOR_WIDTH, read_path, read_table, table_path
 
 RETAIL_TABLES = ("invoices", "shoppers", "products")
 
@@ -22,8 +22,8 @@ def retail_paths(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in RETAIL_TABLES]
 
 
-def read_retail(spark: SparkSession, data_dir: str) -> Retail:
-    return Retail(*(read_table(spark, data_dir, name) for name in RETAIL_TABLES))
+def read_retail(spark: SparkSession, data_dir: str, payment_per_sale: bool = False) -> Retail:
+    return Retail(*(read_path(spark, table_path(data_dir, name), name, payment_per_sale) for name in RETAIL_TABLES))
 
 
 def dated_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:

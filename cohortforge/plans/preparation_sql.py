@@ -73,6 +73,10 @@ SELECT customer_id, feature, value FROM smoothed"""
 
 LOG_SMOOTHED_FEATURES = f"WITH {_FILTERED_INPUT} SELECT customer_id, feature, value FROM smoothed"
 
+_LOG_SPEND = (["monetary"], 0.985, ["monetary"])
+LOG_SPEND_FEATURES = f"WITH {FEATURES}, {smoothing('features', *_LOG_SPEND)} SELECT * FROM smoothed"
+KEPT_LOG_SPEND_FEATURES = f"WITH {FEATURES}, {_SPEND}, {smoothing('kept_features', *_LOG_SPEND)} SELECT * FROM smoothed"
+
 TARGET_CORRELATIONS = f"WITH {DEFAULT_INPUT}, {_CORRELATIONS} SELECT * FROM correlations"
 
 WEIGHTED_FEATURES = f"""

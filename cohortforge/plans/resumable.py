@@ -28,6 +28,11 @@ from cohortforge.sources.results import ResultFolder
 FITS_PER_STEP = 3
 
 
+def _fits_and_scores(finished: dict[int, dict]) -> tuple[dict[int, CentresFit], selection.Scores]:
+    fits = {k: CentresFit(*map(np.array, fit["model"].values())) for k, fit in finished.items()}
+    return fits, {k: fit["scores"] for k, fit in finished.items()}
+
+
 @dataclass(frozen=True)
 class Attempt:
     """One start of a run.
@@ -99,7 +104,7 @@ class Attempt:
         ks = [k for k in clustering.ks if k not in finished][:FITS_PER_STEP]
         if ks:
             fits = selection.fit_centres(self.space[0], ks, clustering)
-            for k, scores in selection.score_centres(self.space[0], fits, clustering.seed).items():
+            for k, scores in selection.score_centres(self.space[0], fits, clustering).items():
                 fit = {"attempt": self.number, "model": asdict(fits[k]), "scores": scores}
                 self.work.write_document(f"fit_{k}", fit)
         return bool(ks)
@@ -108,12 +113,10 @@ class Attempt:
         """Fit what is left, publish unless this very run has been published, and return all fits."""
         while self.step():
             pass
-        finished = self.finished_fits()
-        if (self.results.read_document("run") or {}).get("fingerprint") != self.fingerprint:
-            fits = {k: CentresFit(*map(np.array, fit["model"].values())) for k, fit in finished.items()}
-            scores = {k: fit["scores"] for k, fit in finished.items()}
+        finished, published = self.finished_fits(), self.results.latest_run()
+        if not published or published.read_document("run").get("fingerprint") != self.fingerprint:
             points, embedding = self.space
-            chosen = selection.choose_centres(points, fits, scores, self.options.clustering.algorithm)
+            chosen = selection.choose_centres(points, *_fits_and_scores(finished), self.options.clustering)
             run = Run(self.options, self.inputs, points, embedding, chosen, fit_repeats(points, self.options))
             publish(self.results, run, fingerprint=self.fingerprint)
         return finished
@@ -127,9 +130,11 @@ def segment_run_resume(spark: SparkSession, data_dir: str, out_dir: str | None =
     results = ResultFolder.at(spark, out_dir, "segment_run_resume")
     Attempt.begin(read_retail(spark, data_dir), retail_paths(data_dir), results).step()
     fits = Attempt.begin(read_retail(spark, data_dir), retail_paths(data_dir), results).finish()
-    best_k = selection.best_by_silhouette({k: fit["scores"] for k, fit in fits.items()})
-    return small_frame(
-        spark,
-        ((k, fit["attempt"], fit["model"]["centres"], *fit["scores"].values(), k == best_k) for k, fit in fits.items()),
-        "k int, attempt int, centres array<array<double>>, sse double, silhouette double, chosen boolean",
+    models, scores = _fits_and_scores(fits)
+    best_k = selection.best_filled(models, scores)
+    rows = (
+        (k, fit["attempt"], fit["model"]["centres"], scores[k]["sse"], scores[k]["silhouette"], k == best_k)
+        for k, fit in fits.items()
     )
+    schema = "k int, attempt int, centres array<array<double>>, sse double, silhouette double, chosen boolean"
+    return small_frame(spark, rows, schema)

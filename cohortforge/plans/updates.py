@@ -16,6 +16,7 @@ from cohortforge.plans.inputs import read_retail
 from cohortforge.session import concurrently, materialize
 from cohortforge.sources.deliveries import in_file_order, readable_rows
 from cohortforge.sources.results import ResultFolder
+from cohortforge.sources.stored import hash_buckets
 from cohortforge.sources.tables import read_table
 
 MERGED_SCHEMA = (
@@ -33,12 +34,12 @@ def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def merge_sales_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add to the stored clean invoices the delivered ones with a number not seen before, and return the table."""
     results = ResultFolder.at(spark, out_dir, "merge_sales_delivery")
-    invoices = results.keyed_table("invoices", "invoice_no", MERGED_SCHEMA)
+    invoices = ledger.invoice_table(results, "invoices", MERGED_SCHEMA)
     clean = cleaning.clean_invoices(read_table(spark, data_dir, "invoices")).withColumn("source", F.lit("stored"))
     delivery, _ = concurrently(
         spark, lambda: _delivered(spark, data_dir, "sales"), lambda: invoices.replace(clean, version=0)
     )
-    known = invoices.read().selectExpr("invoice_no AS known_no")
+    known = invoices.read(invoices.buckets_of(delivery)).selectExpr("invoice_no AS known_no")
     unseen = materialize(cleaning.clean_invoices(delivery).join(known, F.expr("invoice_no <=> known_no"), "anti"))
     concurrently(
         spark,
@@ -49,24 +50,26 @@ def merge_sales_delivery(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def upsert_customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Let each customer's last delivered row replace their stored profile. Returns all with their ``change``."""
+    """Let each customer's last delivered row replace their stored profile.
+
+    Returns all profiles with their ``change`` against the shoppers table, which a repeat leaves the same.
+    """
     results = ResultFolder.at(spark, out_dir, "upsert_customer_profiles")
-    master = results.keyed_table("customers", "customer_id", PROFILE_SCHEMA)
+    master = results.keyed_table("customers", "customer_id", PROFILE_SCHEMA, hash_buckets(spark, "customer_id"))
+    shoppers = read_table(spark, data_dir, "shoppers").withColumn("age", F.col("age").cast("double"))
     delivery, _ = concurrently(
-        spark,
-        lambda: _delivered(spark, data_dir, "customers"),
-        lambda: master.replace(read_table(spark, data_dir, "shoppers"), version=0),
+        spark, lambda: _delivered(spark, data_dir, "customers"), lambda: master.replace(shoppers, version=0)
     )
     profile = f"struct({', '.join(PROFILE_COLUMNS)})"
-    changes = materialize(
-        first_per_key(delivery.dropna(subset="customer_id"), "customer_id", F.desc("row_seq"))
-        .join(master.read().selectExpr("customer_id", f"{profile} AS stored"), "customer_id", "left")
-        .where(f"NOT stored <=> {profile}")
-        .selectExpr("customer_id", *PROFILE_COLUMNS, "IF(stored IS NULL, 'inserted', 'updated') AS change")
-    )
+
+    def beside(profiles: DataFrame, earlier: DataFrame) -> DataFrame:
+        return profiles.join(earlier.selectExpr("customer_id", f"{profile} AS earlier"), "customer_id", "left")
+
+    latest = first_per_key(delivery.dropna(subset="customer_id"), "customer_id", F.desc("row_seq"))
+    changes = beside(latest, master.read(master.buckets_of(delivery))).where(f"NOT earlier <=> {profile}")
     master.upsert(changes, master.version() + 1)
-    outcomes = changes.select("customer_id", "change")
-    return master.read().join(outcomes, "customer_id", "left").fillna({"change": "unchanged"})
+    change = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {profile} THEN 'unchanged' ELSE 'updated' END"
+    return beside(master.read(), shoppers).selectExpr("customer_id", *PROFILE_COLUMNS, f"{change} AS change")
 
 
 def refresh_customer_rfm(
@@ -74,15 +77,18 @@ def refresh_customer_rfm(
 ) -> DataFrame:
     """Update the stored customer values with the rows received from ``since`` on; build them first if there are none.
 
-    Returns recency, tenure, frequency and spend, and each customer's frequency before the update.
+    Returns recency, tenure, frequency and spend, and each customer's frequency before the update. The version that
+    preceded each ``since`` is recorded, so a repeat returns the same rows.
     """
     results = ResultFolder.at(spark, out_dir, "refresh_customer_rfm")
-    entries = results.keyed_table("ledger", "invoice_no", ledger.LEDGER_SCHEMA)
-    values = results.keyed_table("customer_values", "customer_id", ledger.VALUE_SCHEMA)
+    entries, values = ledger.ledger_table(results), ledger.value_table(results)
     retail = read_retail(spark, data_dir)
     is_new = F.col("received_at") >= since
     if values.version() < 0:
         ledger.refresh_values(values, entries, replace(retail, sales=retail.sales.where(~is_new)))
-    earlier = values.read().selectExpr("customer_id", "frequency AS earlier_frequency")
+    preceding = f"before_{since.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
+    if results.read_document(preceding) is None:
+        results.write_document(preceding, {"version": values.version()})
+    earlier = values.read(**results.read_document(preceding)).selectExpr("customer_id", "frequency AS earlier_frequency")
     ledger.refresh_values(values, entries, replace(retail, sales=retail.sales.where(is_new)))
     return ledger.as_rfm(values.read(), latest_date(entries.read())).join(earlier, "customer_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "COHORTFORGE_LOCAL_DIR"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,14 +45,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    Only a single-machine session may go without the setting; it may name a folder in ``COHORTFORGE_LOCAL_DIR``.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None and (context.master == "local" or context.master.startswith("local[")):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortforge-")
+        raise RuntimeError(
+            f"set {CHECKPOINT_SETTING} to a folder that all executors share, or {LOCAL_FOLDER_VARIABLE} on one machine"
+        )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

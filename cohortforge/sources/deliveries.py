@@ -88,13 +88,14 @@ def _layouts(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return layouts.where(F.array_min("places") > 0).distinct()
 
 
-def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
+def parse_lines(lines: DataFrame, kind: str, payment_per_sale: bool = False) -> DataFrame:
     """One row per distinct non-empty data line, with its ``status`` and the typed columns of its kind of file.
 
     The status is ``bad_header`` if the file lacks a required column, ``malformed`` for surplus fields or broken
     quoting, else ``ok``. Lines that aren't ok have null columns and keep their text in ``rejected_text``.
+    With ``payment_per_sale``, sales files need a ``payment_method`` too.
     """
-    columns = REQUIRED_COLUMNS[kind]
+    columns = REQUIRED_COLUMNS[kind] + (("payment_method",) if payment_per_sale and kind == "sales" else ())
     layouts = materialize(_layouts(lines, columns))
     data = lines.where("line_no > 1 AND line_text != ''")
     placed = lookup(data.distinct(), layouts, "file_name", "left", rows=layouts.count(), like=data)

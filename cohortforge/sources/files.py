@@ -36,6 +36,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in system.globStatus(location) or []}
+
+
 def _plain(value: object) -> object:
     return value.tolist() if hasattr(value, "tolist") else str(value)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.session import concurrently, fresh_folder, small_frame
+from cohortforge.session import concurrently, fresh_folder
 from cohortforge.sources import files
 from cohortforge.sources.stored import KeyedTable
 
@@ -40,10 +40,25 @@ class ResultFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def _runs(self) -> list[int]:
+        paths = files.matching(self.spark, self.path("runs/" + "[0-9]" * 6))
+        return sorted(int(path.rpartition("/")[2]) for path in paths)
+
+    def _run(self, number: int) -> ResultFolder:
+        return replace(self, root=self.path(f"runs/{number:06d}"))
+
+    def next_run(self) -> ResultFolder:
+        """An unused folder for a run's results. They count once its document ``run`` is written."""
+        return self._run(max(self._runs(), default=0) + 1)
+
+    def latest_run(self) -> ResultFolder | None:
+        """The results of the last run that was completed."""
+        return next((run for run in map(self._run, reversed(self._runs())) if run.read_document("run")), None)
+
+    def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as read from its files, so that it isn't computed again."""
         options = CSV_OPTIONS if self.format == "csv" else {}
-        frame.write.save(self.path(name), self.format, "overwrite", **options)
+        frame.write.save(self.path(name), self.format, "overwrite", partition_by, **options)
         return self.spark.read.load(self.path(name), self.format, frame.schema, **options)
 
     def write_tables(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -59,14 +74,8 @@ class ResultFolder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.load(self.path(name), self.format, **(CSV_OPTIONS if self.format == "csv" else {}))
 
-    def retire(self, name: str) -> None:
-        """Empty the table or document of this name, if an earlier run has left one."""
-        self.write_if_any(name, small_frame(self.spark, [], "retired boolean"), 0)
-        if self.read_document(name):
-            self.write_document(name, {})
-
-    def keyed_table(self, name: str, key: str, schema: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, schema)
+    def keyed_table(self, name: str, key: str, schema: str, bucket: str = "0") -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key, schema, bucket)
 
     def replace_partitions(self, name: str, frame: DataFrame, column: str) -> DataFrame:
         """Replace the partitions of a Parquet table that ``frame`` has rows for, and return the whole table."""

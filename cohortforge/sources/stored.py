@@ -1,12 +1,14 @@
-"""Parquet tables that are kept current by key.
+"""Parquet tables that are kept current by key, at a cost in proportion to the buckets that an update touches.
 
-Plain Parquet can't be changed in place, so every update is a folder of its own, named by its version. A folder counts
-only once Spark has marked it complete: a stopped update leaves no trace, and a repeated one is skipped. Old versions
-are never removed here; those before the latest full one are no longer read.
+Plain Parquet can't be changed in place, so every update is a folder of its own, with a part for each bucket that it
+touches. A version counts only once its manifest, which lists every bucket's parts, has been written: a stopped update
+leaves no trace, and a repeated one is skipped. Nothing is ever removed here, so old versions stay readable.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,65 +18,118 @@ from cohortforge.operators.ordering import first_per_key
 from cohortforge.session import small_frame, struct_of
 from cohortforge.sources import files
 
-# After this many folders of changes the table is written in full again, which keeps reading cheap.
+# A bucket with more parts of changes than this has them merged, which keeps reading cheap.
 MOST_CHANGE_SETS = 8
-_FULL, _CHANGES = "full", "changes"
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.cohortforge.storedBuckets", 8
+
+# A folder below the table's path, and its size in bytes.
+Part = tuple[str, int]
+
+
+def hash_buckets(spark: SparkSession, value: str) -> str:
+    """SQL that deals the values of an expression to as many buckets as the session asks of a new table."""
+    return f"pmod(hash({value}), {int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with at most one row per value of ``key``. Null is a key like any other."""
+    """A table with at most one row per value of ``key``, one or several columns. Null is a key like any other.
+
+    ``bucket`` is SQL for an integer that follows from the key. A table keeps the one that it was first written with.
+    """
 
     spark: SparkSession
     path: str
     key: str
     schema: str
+    bucket: str = "0"
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
 
-    def _parts(self) -> list[tuple[int, str]]:
-        """The latest complete full version and the changes after it."""
-        names = (marker.split("/")[-2].split("-") for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
-        parts = sorted((int(version), kind) for version, kind in names)
-        return parts[max((place for place, part in enumerate(parts) if part[1] == _FULL), default=0) :]
+    def _manifest(self, version: int | None = None) -> dict:
+        if version is None:
+            paths = sorted(files.matching(self.spark, f"{self.path}/manifests/*.json"), reverse=True)
+        else:
+            paths = [self._manifest_path(version)]
+        complete = filter(None, (files.read_json(self.spark, path) for path in paths))
+        manifest = next(complete, {"version": -1, "bucket": self.bucket, "parts": {}})
+        return manifest | {"parts": {int(bucket): parts for bucket, parts in manifest["parts"].items()}}
 
     def version(self) -> int:
         """The latest complete version; -1 for a table that was never written."""
-        return max(self._parts(), default=(-1,))[0]
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later updates don't change the returned frame."""
-        folders = [self._folder(*part) for part in self._parts()]
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        table = self.spark.read.schema(self.schema).parquet(folders[0])
-        if len(folders) == 1:
-            return table
-        changes = self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(*folders[1:])
-        latest = first_per_key(changes.withColumn("file", F.col("_metadata.file_path")), self.key, F.desc("file"))
-        untouched = table.join(changes.selectExpr(f"{self.key} AS touched"), F.expr(f"{self.key} <=> touched"), "anti")
-        return untouched.unionByName(latest.where("NOT deleted").select(table.columns))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        schema = self.schema if kind == _FULL else f"{self.schema}, deleted boolean"
-        rows.to(struct_of(schema)).write.parquet(self._folder(version, kind), "overwrite")
+        return self._manifest()["version"]
+
+    def buckets(self) -> list[int]:
+        return sorted(self._manifest()["parts"])
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of these rows belong to."""
+        return [bucket for (bucket,) in rows.selectExpr(self._manifest()["bucket"]).distinct().collect()]
+
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        schema = f"{self.schema}, deleted boolean, written bigint"
+        if not parts:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder, _ in parts))
+
+    def _latest(self, parts: list[Part]) -> DataFrame:
+        return first_per_key(self._scan(parts), self.key.replace(" ", "").split(","), F.desc("written"))
+
+    def read(self, buckets: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
+        """The table or some of its buckets, now or at a version. Later updates don't change the returned frame."""
+        listed = self._manifest(version)["parts"]
+        wanted = [listed[bucket] for bucket in (listed if buckets is None else buckets) if bucket in listed]
+        table = self._scan([parts[0] for parts in wanted])
+        if changes := [part for parts in wanted for part in parts[1:]]:
+            touched = self._scan(changes).selectExpr(f"struct({self.key}) AS touched")
+            table = table.join(touched, F.expr(f"struct({self.key}) = touched"), "anti").union(self._latest(changes))
+        return table.where("NOT deleted").drop("deleted", "written")
+
+    def written_at(self, version: int) -> DataFrame:
+        """The rows that one version inserted or replaced."""
+        return self._scan(self._manifest(version)["written"]).where("NOT deleted").drop("deleted", "written")
+
+    def _write(self, rows: DataFrame, bucket: str, folder: str) -> dict[int, Part]:
+        placed = rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket")
+        placed.write.parquet(f"{self.path}/{folder}", "overwrite", "bucket")
+        sizes = Counter()
+        for path, size in files.sizes(self.spark, f"{self.path}/{folder}/bucket=*/*.parquet").items():
+            sizes[int(path.split("/")[-2].removeprefix("bucket="))] += size
+        return {number: (f"{folder}/bucket={number}", size) for number, size in sizes.items()}
+
+    def _compacted(self, crowded: dict[int, list[Part]], bucket: str, version: int) -> dict[int, list[Part]]:
+        """Merge each bucket's changes. Its first part is rewritten only once they have grown to half of its size."""
+        kept = {
+            number: parts[:1] if 2 * sum(size for _, size in parts[1:]) < parts[0][1] else []
+            for number, parts in crowded.items()
+        }
+        latest = self._latest([part for number, parts in crowded.items() for part in parts[len(kept[number]) :]])
+        needed = ~F.col("deleted") | F.expr(bucket).isin([number for number in kept if kept[number]])
+        merged = self._write(latest.where(needed), bucket, f"{version:010d}-merged")
+        return {number: [*parts, merged[number]] if number in merged else parts for number, parts in kept.items()}
+
+    def _commit(self, rows: DataFrame, version: int, whole: bool) -> None:
+        manifest = self._manifest()
+        if version <= manifest["version"]:
+            return
+        bucket, parts = manifest["bucket"], {} if whole else manifest["parts"]
+        marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
+        typed = marked.to(struct_of(f"{self.schema}, deleted boolean")).withColumn("written", F.expr(f"{version}L"))
+        written = self._write(typed, bucket, f"{version:010d}-changes")
+        parts |= {number: [*parts.get(number, []), part] for number, part in written.items()}
+        if crowded := {number: parts[number] for number in written if len(parts[number]) > MOST_CHANGE_SETS}:
+            parts = {number: own for number, own in (parts | self._compacted(crowded, bucket, version)).items() if own}
+        manifest = {"version": version, "bucket": bucket, "parts": parts, "written": list(written.values())}
+        files.write_json(self.spark, self._manifest_path(version), manifest)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``, unless the table has reached that version."""
-        if version > self.version():
-            self._write(rows, version, _FULL)
+        self._commit(rows, version, whole=True)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows`` as of ``version``, unless the table has reached that version.
 
         If the rows have a column ``deleted``, it marks the keys to remove.
         """
-        parts = self._parts()
-        changes = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        if not parts:
-            self._write(changes.where("NOT deleted"), version, _FULL)
-        elif version > parts[-1][0]:
-            self._write(changes, version, _CHANGES)
-            if len(parts) >= MOST_CHANGE_SETS:
-                self._write(self.read(), version, _FULL)
+        self._commit(rows, version, whole=False)

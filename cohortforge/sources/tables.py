@@ -24,10 +24,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` with the schema of the table ``name``."""
+def read_path(spark: SparkSession, path: str, name: str, payment_per_sale: bool = False) -> DataFrame:
+    """Read the Parquet file or folder at ``path`` with the schema of the table ``name``.
+
+    With ``payment_per_sale``, invoices have a ``payment_method`` too.
+    """
+    schema = SCHEMAS[name] + (", payment_method string" if payment_per_sale and name == "invoices" else "")
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"the {name} table is missing: {path}") from None

@@ -1,6 +1,7 @@
 """Streams over the sales feed.
 
 None uses a watermark: a sale counts however late it arrives, and a resend must be recognised after any time.
+Nor does any keep state in Spark; a batch looks up what it needs in the stored tables' buckets.
 """
 
 from __future__ import annotations
@@ -26,21 +27,16 @@ def stream_clean_invoices(
 ) -> DataFrame:
     """Keep a table of the first validly dated copy of every invoice, and quarantine rows without a valid date."""
     results = ResultFolder.at(spark, out_dir, "stream_clean_invoices")
-    invoices = results.keyed_table("clean_invoices", "invoice_no", CLEAN_SCHEMA)
+    invoices = ledger.invoice_table(results, "clean_invoices", CLEAN_SCHEMA)
     feed = stream_table(spark, data_dir, "invoices", files_per_batch)
-    first_copy = F.min_by(F.struct(*feed.drop("invoice_no").columns), "row_seq").alias("first_copy")
-    winners = cleaning.dated_rows(feed).groupBy("invoice_no").agg(first_copy).select("invoice_no", "first_copy.*")
     quarantine = results.path("quarantine/undated")
     undated = cleaning.undated_rows(feed).writeStream.format("parquet").option("path", quarantine)
 
     def process(rows: DataFrame, batch_id: int) -> None:
         if batch_id > invoices.version():
-            invoices.upsert(rows, batch_id)
-        else:
-            # The table has this batch already, but the aggregation's state only advances if the rows are read.
-            rows.write.save(format="noop", mode="append")
+            invoices.upsert(ledger.first_copies(invoices, cleaning.clean_invoices(rows)), batch_id)
 
-    drain(results, clean_invoices=each_batch(winners, process), undated_rows=undated)
+    drain(results, clean_invoices=each_batch(feed, process), undated_rows=undated)
     return invoices.read()
 
 
@@ -49,15 +45,14 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Keep every customer's first and last purchase date, number of visits and total spend current."""
     results = ResultFolder.at(spark, out_dir, "stream_customer_rfm")
-    entries = results.keyed_table("ledger", "invoice_no", ledger.LEDGER_SCHEMA)
-    values = results.keyed_table("customer_values", "customer_id", ledger.VALUE_SCHEMA)
+    entries, values = ledger.ledger_table(results), ledger.value_table(results)
     retail = read_retail(spark, data_dir)
 
     def process(rows: DataFrame, _: int) -> None:
         ledger.refresh_values(values, entries, replace(retail, sales=rows))
 
     drain(results, customer_values=each_batch(stream_table(spark, data_dir, "invoices", files_per_batch), process))
-    return values.read()
+    return values.read().drop("days")
 
 
 def stream_recent_spend(
@@ -69,13 +64,11 @@ def stream_recent_spend(
 ) -> DataFrame:
     """Keep each customer's visits and spend over the last ``days`` days current as the latest sales date advances."""
     results = ResultFolder.at(spark, out_dir, "stream_recent_spend")
-    entries = results.keyed_table("ledger", "invoice_no", ledger.LEDGER_SCHEMA)
-    recent = results.keyed_table("recent_spend", "customer_id", ledger.RECENT_SCHEMA)
+    entries, daily, recent = ledger.ledger_table(results), ledger.daily_table(results), ledger.recent_table(results)
     retail = read_retail(spark, data_dir)
 
-    def process(rows: DataFrame, batch_id: int) -> None:
-        ledger.post(entries, replace(retail, sales=rows))
-        recent.replace(ledger.recent_spend(entries.read(), days), batch_id)
+    def process(rows: DataFrame, _: int) -> None:
+        ledger.refresh_recent(recent, daily, entries, replace(retail, sales=rows), days)
 
     drain(results, recent_spend=each_batch(stream_table(spark, data_dir, "invoices", files_per_batch), process))
     return recent.read()

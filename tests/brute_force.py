@@ -118,11 +118,17 @@ def assert_good_kmeans(vectors, labels, k, settled=0.99, excess=1.05):
     assert ((vectors - means[labels]) ** 2).sum() <= excess * kmeans(vectors, k)[0]
 
 
-def spectral_labels(distances, gamma, k):
+def spectral_coordinates(distances, gamma, count):
+    """Dividing by the root of a tiny degree magnifies rounding, so the eigenvector equation is applied once more."""
     affinities = np.exp(-gamma * distances**2)
     np.fill_diagonal(affinities, 0)
     roots = np.sqrt(affinities.sum(axis=1))[:, None]
-    return kmeans(np.linalg.eigh(affinities / roots / roots.T)[1][:, -k:] / roots, k)[1]
+    values, vectors = np.linalg.eigh(affinities / roots / roots.T)
+    return (affinities @ (vectors[:, -count:] / roots) / roots**2 / values[-count:])[:, ::-1]
+
+
+def spectral_labels(distances, gamma, k):
+    return kmeans(spectral_coordinates(distances, gamma, k), k)[1]
 
 
 def mixture_posteriors(vectors, weights, means, covariances):

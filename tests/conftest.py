@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from cohortforge.models import hierarchy, spectrum
 from cohortforge.operators import affinity, cells, components, neighbors, ordering, points, silhouette, tasks
 from cohortforge.session import build_session
 from cohortforge.sources import stored
@@ -21,14 +22,20 @@ def spark(tmp_path_factory):
     return build_session("local[*,2]", settings)
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +69,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "MOST_HELD_PAIRS", 500)
     monkeypatch.setattr(silhouette, "BLOCK_POINTS", 70)
     monkeypatch.setattr(affinity, "PAIRS_PER_TILE", 500)
+    monkeypatch.setattr(hierarchy, "MERGES_PER_BAND", 6)
+    monkeypatch.setattr(spectrum, "TILE_POINTS", 16)
     monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield

@@ -42,17 +42,20 @@ def test_impossible_options_are_refused(options, values):
 def test_segmenting_csv_files(spark, tmp_path, out_dir, capsys):
     tables = odd_retail()
     files = {
-        "sales": ["Invoice no,Customer id,Invoice date,Shopping mall,Product id list"],
+        "sales": ["Invoice no,Customer id,Invoice date,Shopping mall,Product id list,Payment method"],
         "customers": ["Customer id,Gender,Age,Payment method", *map(csv_line, tables["shoppers"])],
         "products": ["Product id,Category,Price", *map(csv_line, tables["products"])],
     }
-    files["sales"] += [csv_line(row[1:6]) for row in tables["invoices"]]
+    files["sales"] += [csv_line([*row[1:6], ["Cash", "Credit Card"][row[0] % 2]]) for row in tables["invoices"]]
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     inputs = [f"--{name}={tmp_path / name}.csv" for name in files]
-    cli.main(["segment", *inputs, "--out-dir", out_dir, *"--kmin 4 --kmax 4 --robust-scale --resume".split()])
+    flags = "--kmin 4 --kmax 4 --robust-scale --resume --payment-per-sale"
+    cli.main(["segment", *inputs, "--out-dir", out_dir, *flags.split()])
     assert "best K: 4" in capsys.readouterr().out
-    assert ResultFolder(spark, out_dir).read_table("summary").count() == 4
+    assert ResultFolder(spark, out_dir).latest_run().read_table("summary").count() == 4
+    shares = ResultFolder(spark, out_dir).latest_run().read_table("labels").select("pay_cash_share")
+    assert any(0 < share < 1 for (share,) in shares.collect())
 
 
 def test_exporting_features_from_parquet(spark, odd_dir, out_dir):

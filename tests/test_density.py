@@ -3,12 +3,16 @@
 import numpy as np
 import pytest
 
+from cohortforge.models import hierarchy
 from cohortforge.models.density import density_labels
+from cohortforge.operators import centres
 from cohortforge.operators.spanning_tree import reachability_tree
 from cohortforge.plans import clustering, embedding
+from cohortforge.plans.vectors_sql import FILLED_PERSONAS
 from cohortforge.sources.results import ResultFolder
 from tests import brute_force
 from tests.builders import blobs, columns_of, customer_ids, points_of, usable_vectors
+from tests.sql_support import assert_matches_sql
 
 
 def assert_minimum_tree(tree, ids, weights):
@@ -48,9 +52,7 @@ def test_one_point_has_no_tree_and_two_have_an_edge(spark):
     assert reachability_tree(points_of(spark, [[1], [4]]), 10).collect() == [("C00000", "C00001", 3)]
 
 
-@pytest.mark.parametrize("min_cluster_size", [2, 7, 45])
-def test_labels_and_strengths_are_exact_where_no_weights_tie(spark, min_cluster_size):
-    vectors, _ = blobs([150, 120, 90, 60, 60, 30, 20, 10] * 2, width=2, spread=0.12)
+def assert_exact_labels(spark, vectors, min_cluster_size):
     edges = brute_force.spanning_tree(brute_force.euclidean_matrix(vectors))
     labels, strengths = brute_force.hdbscan(edges, min_cluster_size)
     found = columns_of(density_labels(points_of(spark, vectors), min_cluster_size, min_samples=1))
@@ -59,6 +61,27 @@ def test_labels_and_strengths_are_exact_where_no_weights_tie(spark, min_cluster_
     assert found["strength"] == pytest.approx(strengths)
 
 
+@pytest.mark.parametrize("min_cluster_size", [2, 7, 45])
+def test_labels_and_strengths_are_exact_where_no_weights_tie(spark, monkeypatch, min_cluster_size):
+    monkeypatch.setattr(hierarchy, "MERGES_PER_BAND", 120)
+    vectors, _ = blobs([150, 120, 90, 60, 60, 30, 20, 10] * 2, width=2, spread=0.12)
+    assert_exact_labels(spark, vectors, min_cluster_size)
+
+
+def test_labels_are_exact_on_the_paths_for_large_tables(spark, as_if_large):
+    assert_exact_labels(spark, blobs([30, 25, 20, 15], width=2, spread=0.12)[0], 3)
+
+
+def test_labels_are_exact_for_a_large_minimum_size(spark):
+    vectors, planted = blobs([1700, 1600, 100], width=2, spread=0.1)
+    assert_exact_labels(spark, vectors + planted[:, None], 1500)
+
+
+def test_more_means_than_a_task_holds_are_searched_in_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(centres, "MOST_CENTRES", 2)
+    assert_matches_sql(clustering.assign_noise_to_nearest(spark, odd_dir), odd_dir, FILLED_PERSONAS)
+
+
 def test_edges_of_equal_weight_split_nothing(spark):
     grid = np.array([(x, y) for x in range(12) for y in range(12)])
     order = np.random.default_rng(0).permutation(2 * len(grid))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from cohortforge.config import EmbeddingOptions
-from cohortforge.models import pca
+from cohortforge.functions.metrics import Metric
+from cohortforge.models import layout, pca
 from cohortforge.models.layout import neighbor_embedding
 from cohortforge.operators import neighbors
+from cohortforge.operators.cells import search_space
 from cohortforge.plans import embedding
 from cohortforge.plans.preparation_sql import DEFAULT_FEATURES
 from cohortforge.sources.results import ResultFolder
@@ -58,7 +60,7 @@ def test_equal_vectors_have_no_components(spark, tmp_path):
 def test_the_feature_plane_is_that_of_the_scaled_features(spark, tiny_dir):
     vectors = brute_force.standardised(feature_matrix(tiny_dir, DEFAULT_FEATURES))
     plane = columns_of(embedding.pca_plane_view(spark, tiny_dir))
-    assert np.abs([plane["x"], plane["y"]]) == pytest.approx(np.abs(axes_by_svd(vectors)[0][:2] @ vectors.T), abs=1e-9)
+    assert np.array([plane["x"], plane["y"]]) == pytest.approx(axes_by_svd(vectors)[0][:2] @ vectors.T, abs=1e-9)
 
 
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine", "correlation"])
@@ -137,6 +139,16 @@ def test_the_embedding_keeps_cosine_neighbors_and_repeats(spark, data_dir, out_d
     assert np.array_equal(again["embedding"], found["embedding"])
 
 
+@pytest.mark.parametrize("count", [300, 1700])
+def test_the_layout_learns_from_complete_neighborhoods_at_any_size(spark, count):
+    vectors, ids = np.random.default_rng(0).normal(size=(count, 8)), customer_ids(count)
+    space = search_space(points_of(spark, vectors), Metric("cosine"), 9)
+    edges = layout.weighted_edges(space, EmbeddingOptions("neighbors", neighbors=10))
+    nearest = brute_force.neighbor_order(brute_force.cosine_matrix(vectors))[:, :9]
+    expected = {frozenset((ids[point], ids[other])) for point, others in enumerate(nearest) for other in others}
+    assert set(map(frozenset, edges.select("customer_id", "neighbor_id").collect())) == expected
+
+
 def test_the_plane_keeps_euclidean_neighbors(spark, tiny_dir):
     _, vectors, personas = usable_vectors(tiny_dir)
     plane = columns_of(embedding.neighbor_plane_view(spark, tiny_dir))

@@ -1,6 +1,7 @@
 """The rules behind the features, on made-up rows few enough to work out by hand."""
 
 import math
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from cohortforge.config import FeatureOptions
 from cohortforge.functions.text import parse_date, parse_number
 from cohortforge.operators.feature_table import column_names
 from cohortforge.operators.features import build_features
+from cohortforge.operators.retail import listed_lines
 from cohortforge.plans import cleaning, features, preparation, pricing
 from cohortforge.plans.inputs import read_retail
 from cohortforge.plans.preparation_sql import CAPPED_SPEND
@@ -123,6 +125,30 @@ def test_another_taxonomy_changes_the_features(spark, shop_dir):
     assert_has(values, WEB=1, recent_90d_monetary=40, topcat_Garden=1, price_bin_0=1, **{"O'Hare": 0})
 
 
+def test_a_customer_who_pays_in_two_ways_gets_shares_by_line(spark, shop_dir):
+    retail = read_retail(spark, shop_dir)
+    methods = "map('1', 'Credit Card', '2', 'Cash', '3', 'Barter', '4', 'Cash')[invoice_no] AS payment_method"
+    retail = replace(retail, sales=retail.sales.selectExpr("*", methods))
+    table = build_features(retail, FeatureOptions(payment_per_sale=True)).table
+    customers = {row.customer_id: row for row in table.frame.collect()}
+    assert set(customers) == {"A", "B"}
+    assert_has(customers["A"], pay_cash_share=1 / 3, pay_credit_share=2 / 3, noncash_share=2 / 3, monetary=60)
+    assert_has(customers["B"], pay_cash_share=1, noncash_share=0)
+
+
+def test_the_line_table_and_its_log_come_from_one_pass(spark, shop_dir, out_dir, build, capsys):
+    assert cleaning.transaction_lines(spark, shop_dir, out_dir).count() == 6
+    logged = ResultFolder(spark, out_dir).read_table(ISSUE_LOG).drop("logged_at")
+    assert sorted(logged.collect()) == sorted(build.issues().collect())
+    listed_lines(read_retail(spark, shop_dir)).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(") == 1
+
+
+def test_feature_scans_read_only_their_own_columns_of_the_invoices(build, capsys):
+    build.baskets.select("invoice_amount").explain()
+    assert "ReadSchema: struct<invoice_amount:double>" in capsys.readouterr().out
+
+
 def test_equal_price_edges_are_lifted_apart(spark, tmp_path):
     folder = write_tables(tmp_path, products=[(str(i), "Toys", price) for i, price in enumerate([5.0] * 4 + [9.0])])
     edges = [row.edge for row in pricing.price_edges(spark, folder).collect()]

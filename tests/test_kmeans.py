@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from cohortforge.config import ClusterOptions
 from cohortforge.functions.arrays import nearest
-from cohortforge.models.kmeans import fit_kmeans
+from cohortforge.models import minibatch
+from cohortforge.models.kmeans import assess_starts, converge_starts, fit_kmeans
 from cohortforge.plans import clustering
 from cohortforge.sources.results import ResultFolder
 from tests import brute_force
@@ -33,12 +34,40 @@ def test_five_clusters_are_as_tight_as_an_independent_fit(spark, request, tables
     assert found["distance"] == pytest.approx(np.linalg.norm(vectors - means[found["cluster"]], axis=1), abs=1e-9)
 
 
-def test_a_single_remote_account_is_found_though_starts_use_samples(spark):
+def test_a_start_that_trails_at_first_wins_once_all_have_converged(spark):
+    vectors = np.random.default_rng(0).normal(np.repeat([0, 11, 20], 200), 1)[:, None]
+    points, starts = points_of(spark, vectors), {2: np.array([[[5.0], [20.0]], [[-3.0], [-2.0]]])}
+    first = assess_starts(points, starts)[2]
+    last = converge_starts(points, starts, ClusterOptions(tolerance=0.0))[2]
+    assert (first.best, last.best) == (0, 1)
+    for start, means, error in zip(starts[2], last.means, last.errors):
+        expected_error, _, expected_means = brute_force.lloyd(vectors, start)
+        assert (error, means) == (pytest.approx(expected_error), pytest.approx(expected_means))
+
+
+def test_a_fit_with_an_empty_cluster_is_never_chosen(spark, tmp_path):
+    folder = write_tables(tmp_path, shopper_vectors=vector_rows(np.repeat(blobs([2])[0], 20, axis=0)))
+    with pytest.raises(ValueError, match="too few customers differ"):
+        clustering.kmeans_sample_search_refit(spark, folder, options=ClusterOptions(kmax=4))
+    found = columns_of(clustering.kmeans_sample_search_refit(spark, folder, options=ClusterOptions(kmin=2, kmax=3)))
+    assert np.bincount(found["cluster"]).tolist() == [20, 20]
+
+
+def test_mini_batches_from_successive_portions_find_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(minibatch, "PARTITIONS_PER_JOB", 2)
+    vectors, planted = blobs([1500, 1000, 700])
+    points = points_of(spark, vectors)
+    assert [portion.count() for portion in points.portions(2)] == [2] * 4
+    fit = minibatch.fit_minibatch(points, [3], ClusterOptions(starts=4, batch_size=64))[3]
+    assert brute_force.adjusted_rand(fit.labels(vectors), planted) == 1
+
+
+def test_a_single_remote_account_is_found(spark):
     vectors = np.vstack([blobs([15_000, 15_000], width=4)[0], [[900.0] * 4]])
     assert fit_kmeans(points_of(spark, vectors), [3], ClusterOptions(starts=8))[3].sizes[-1] == 1
 
 
-def test_a_vector_that_every_sample_misses_still_fills_the_last_cluster(spark):
+def test_a_single_barely_different_vector_fills_the_last_cluster(spark):
     vectors = [[0.0]] * 30_000 + [[10.0]] * 30_000 + [[0.001]]
     fit = fit_kmeans(points_of(spark, vectors), [3], ClusterOptions(starts=1))[3]
     assert fit.sizes.tolist() == [30_000, 30_000, 1]

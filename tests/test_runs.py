@@ -14,7 +14,9 @@ from cohortforge.plans.inputs import read_retail, retail_paths
 from cohortforge.plans.preparation_sql import (
     DEFAULT_FEATURES,
     DELIVERED_FEATURES,
+    KEPT_LOG_SPEND_FEATURES,
     LOG_SMOOTHED_FEATURES,
+    LOG_SPEND_FEATURES,
     WEIGHTED_FEATURES,
 )
 from cohortforge.plans.resumable import Attempt
@@ -38,19 +40,21 @@ def assert_embeds(found, features):
     assert brute_force.trustworthiness(distances, found["embedding"]) >= 0.9
 
 
-def test_the_default_run_publishes_consistent_results(spark, tiny_dir, out_dir):
-    features = feature_matrix(tiny_dir, DEFAULT_FEATURES)
-    found = columns_of(recipes.segment_customers(spark, tiny_dir, out_dir))
+def test_the_default_run_publishes_consistent_results(spark, data_dir, out_dir):
+    features = feature_matrix(data_dir, DEFAULT_FEATURES)
+    found = columns_of(recipes.segment_customers(spark, data_dir, out_dir))
     assert_best_kmeans(brute_force.standardised(features), found["cluster"])
     for name in KEY_FEATURES:
         assert found[name] == pytest.approx(features[name].to_numpy())
 
-    results = ResultFolder(spark, out_dir)
+    results = ResultFolder(spark, out_dir).latest_run()
     run = results.read_document("run")
     distances = brute_force.euclidean_matrix(brute_force.standardised(features))
     assert run["complete"] and run["reference_date"].startswith("2025")
     assert run["silhouette_scaled"] == pytest.approx(brute_force.mean_silhouette(distances, found["cluster"]))
     assert [score["k"] for score in run["clustering"]["scores"]] == [3, 4, 5, 6, 7, 8]
+    assert run["silhouette_accuracy"]["mode"] == "estimate"
+    assert run["silhouette_accuracy"]["silhouette_scaled"]["scored_customers"] == len(features)
     summary = columns_of(results.read_table("summary"), "cluster")
     assert summary["customers"].tolist() == np.bincount(found["cluster"]).tolist()
     assert results.read_table("radar_profile").count() == 13 * run["clustering"]["best_k"]
@@ -58,16 +62,22 @@ def test_the_default_run_publishes_consistent_results(spark, tiny_dir, out_dir):
         assert results.read_table(name).count() == len(features)
 
 
-def test_a_rerun_leaves_nothing_of_the_earlier_run_but_its_log(spark, odd_dir, tiny_dir, out_dir):
+def test_a_rerun_replaces_the_earlier_run_only_once_it_is_complete(spark, odd_dir, tiny_dir, out_dir):
     results = ResultFolder(spark, out_dir)
     extras = replace(RECIPES["pca_mixture"], stability_seeds=1, neighbor_view=True, explore_density=True)
     customers = recipes.segment_customers(spark, odd_dir, out_dir, extras).count()
-    assert results.read_table("neighbor_view").count() == results.read_table("density_view").count() == customers
-    assert results.read_document("stability")
-
-    assert recipes.segment_customers(spark, tiny_dir, out_dir).count() == results.read_table("labels").count()
-    assert all(results.read_table(name).isEmpty() for name in ("neighbor_view", "density_view", "mixture_components"))
-    assert not results.read_document("stability")
+    first = results.latest_run()
+    assert first.read_table("neighbor_view").count() == first.read_table("density_view").count() == customers
+    assert first.read_document("stability")
+
+    # A run that stopped after its first table.
+    results.next_run().write_table("labels", spark.range(3))
+    assert results.latest_run() == first
+
+    customers = recipes.segment_customers(spark, tiny_dir, out_dir, RunOptions(clustering=ClusterOptions(kmax=3))).count()
+    latest = results.latest_run()
+    assert latest.read_table("labels").count() == customers
+    assert not Path(latest.path("neighbor_view")).exists() and not latest.read_document("stability")
     assert results.read_table(ISSUE_LOG).select("logged_at").distinct().count() == 2
 
 
@@ -86,45 +96,60 @@ def test_a_run_from_csv_lets_repeated_ids_multiply_lines(spark, odd_dir, out_dir
     found = columns_of(recipes.segment_customers_from_csv(spark, odd_dir, out_dir))
     assert_best_kmeans(brute_force.standardised(features), found["cluster"])
     results = ResultFolder(spark, out_dir, "csv")
-    written = np.array([row[1:] for row in sorted(results.read_table("features").collect())], float)
-    assert written == pytest.approx(features[results.read_document("run")["features"]].to_numpy(), abs=1e-9)
+    run = results.latest_run()
+    written = np.array([row[1:] for row in sorted(run.read_table("features").collect())], float)
+    assert written == pytest.approx(features[run.read_document("run")["features"]].to_numpy(), abs=1e-9)
     assert {row.status for row in results.read_table("quarantine/sales").collect()} == {"bad_header", "malformed"}
 
 
-def test_the_weighted_recipe(spark, tiny_dir, out_dir):
-    found = columns_of(recipes.segment_target_weighted(spark, tiny_dir, out_dir))
-    assert_embeds(found, feature_matrix(tiny_dir, WEIGHTED_FEATURES))
+def test_the_weighted_recipe(spark, data_dir, out_dir):
+    found = columns_of(recipes.segment_target_weighted(spark, data_dir, out_dir))
+    assert_embeds(found, feature_matrix(data_dir, WEIGHTED_FEATURES))
     assert_best_kmeans(found["embedding"], found["cluster"])
-    boosted = ResultFolder(spark, out_dir).read_document("run")["target_weighting"]["features"]
+    boosted = ResultFolder(spark, out_dir).latest_run().read_document("run")["target_weighting"]["features"]
     assert len(boosted) == 6 and boosted[0] == {"feature": "monetary_recent_ratio", "r": pytest.approx(1)}
 
 
-def test_the_minibatch_recipe(spark, tiny_dir, out_dir):
-    found = columns_of(recipes.segment_neighbor_minibatch(spark, tiny_dir, out_dir))
-    assert_embeds(found, feature_matrix(tiny_dir, LOG_SMOOTHED_FEATURES))
+def test_the_minibatch_recipe(spark, data_dir, out_dir):
+    found = columns_of(recipes.segment_neighbor_minibatch(spark, data_dir, out_dir))
+    assert_embeds(found, feature_matrix(data_dir, LOG_SMOOTHED_FEATURES))
     assert_best_kmeans(found["embedding"], found["cluster"], settled=0.95, excess=1.1)
-    dropped = ResultFolder(spark, out_dir).read_table("filtered_out").count()
-    assert dropped + len(found["cluster"]) == len(feature_matrix(tiny_dir, DEFAULT_FEATURES))
+    dropped = ResultFolder(spark, out_dir).latest_run().read_table("filtered_out").count()
+    assert dropped + len(found["cluster"]) == len(feature_matrix(data_dir, DEFAULT_FEATURES))
 
 
-def test_the_spectral_recipe(spark, tiny_dir):
-    found = columns_of(recipes.segment_neighbor_spectral(spark, tiny_dir))
+def test_the_spectral_recipe(spark, data_dir):
+    found = columns_of(recipes.segment_neighbor_spectral(spark, data_dir))
+    assert_embeds(found, feature_matrix(data_dir, KEPT_LOG_SPEND_FEATURES))
     distances, scores = brute_force.euclidean_matrix(found["embedding"]), found["silhouettes"][0]
+    low, high = np.percentile(distances[distances > 0], [48, 52])
+    assert low <= 1 / found["gamma"][0] <= high
     assert scores.max() == pytest.approx(brute_force.mean_silhouette(distances, found["cluster"]))
     exact = brute_force.spectral_labels(distances, found["gamma"][0], 3 + scores.argmax())
     assert brute_force.adjusted_rand(found["cluster"], exact) >= 0.9
 
 
-def test_the_mixture_recipe(spark, tiny_dir):
-    found = columns_of(recipes.segment_pca_mixture(spark, tiny_dir))
+def test_the_mixture_recipe(spark, data_dir):
+    found = columns_of(recipes.segment_pca_mixture(spark, data_dir))
     vectors, memberships = found["coordinates"], found["memberships"]
     assert found["cluster"].tolist() == memberships.argmax(axis=1).tolist()
     assert memberships.shape[1] == 3 + found["bics"][0].argmin()
-    brute_force.assert_converged_mixture(vectors, *brute_force.mixture_from(vectors, memberships))
+    _, likelihood = brute_force.assert_converged_mixture(vectors, *brute_force.mixture_from(vectors, memberships))
+    (count, width), k = vectors.shape, memberships.shape[1]
+    parameters = k - 1 + k * width + k * width * (width + 1) / 2
+    assert found["bics"][0].min() == pytest.approx(parameters * np.log(count) - 2 * likelihood, abs=0.2 * count)
+
+    features = feature_matrix(data_dir, LOG_SPEND_FEATURES)
+    variances = np.linalg.eigvalsh(np.cov(brute_force.standardised(features).T))[::-1]
+    assert variances[: width - 1].sum() <= 0.9 * variances.sum() < variances[:width].sum()
+    assert vectors.var(axis=0, ddof=1) == pytest.approx(variances[:width])
+    assert found["monetary"] == pytest.approx(features["monetary"].to_numpy())
 
 
-def test_the_density_recipe(spark, tiny_dir):
-    found = columns_of(recipes.segment_neighbor_density(spark, tiny_dir))
+def test_the_density_recipe(spark, data_dir):
+    found = columns_of(recipes.segment_neighbor_density(spark, data_dir))
+    assert_embeds(found, feature_matrix(data_dir, LOG_SPEND_FEATURES))
+    assert (np.bincount(found["cluster"] + 1)[1:] >= 40).all()
     exact = brute_force.density_labels(brute_force.euclidean_matrix(found["embedding"]), 40, 10)
     assert brute_force.adjusted_rand(found["cluster"], exact) >= 0.9
 
@@ -142,7 +167,7 @@ def test_recipes_are_compared_on_the_customers_that_both_segment(spark, odd_dir,
 
 def test_stability_scores_follow_from_the_labels(spark, tiny_dir, out_dir):
     found = columns_of(recipes.segment_stability_report(spark, tiny_dir, out_dir), "seed", "customer_id")
-    report = ResultFolder(spark, out_dir).read_document("stability")
+    report = ResultFolder(spark, out_dir).latest_run().read_document("stability")
     assert [repeat["seed"] for repeat in report["repeats"]] == [43, 44, 45]
     for repeat in report["repeats"]:
         own = found["seed"] == repeat["seed"]
@@ -157,9 +182,10 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tiny_dir, tmp_path, out_dir
     assert [(row.k, row.attempt) for row in rows] == [(3, 1), (4, 1), (5, 1), (6, 2), (7, 2), (8, 2)]
     resumed, unbroken = ResultFolder(spark, out_dir), ResultFolder(spark, str(tmp_path / "unbroken"))
     recipes.segment_customers(spark, tiny_dir, unbroken.root)
-    scores = unbroken.read_document("run")["clustering"]["scores"]
+    scores = unbroken.latest_run().read_document("run")["clustering"]["scores"]
     assert [(row.sse, row.silhouette) for row in rows] == [pytest.approx((s["sse"], s["silhouette"])) for s in scores]
-    assert np.array_equal(*(columns_of(results.read_table("labels"))["cluster"] for results in (resumed, unbroken)))
+    labels = (results.latest_run().read_table("labels") for results in (resumed, unbroken))
+    assert np.array_equal(*(columns_of(table)["cluster"] for table in labels))
     assert resumed.read_table(ISSUE_LOG).select("logged_at").distinct().count() == 1
 
 
@@ -173,15 +199,15 @@ def test_only_whole_work_on_the_same_inputs_and_options_is_reused(spark, tmp_pat
 
     first = begin()
     first.step()
-    assert results.read_document("run") is None
+    assert results.latest_run() is None
     # A fit cut off in the middle of its write.
     damaged = Path(first.work.path("meta/fit_4.json"))
     damaged.write_text(damaged.read_text()[:40])
     assert {k: fit["attempt"] for k, fit in begin().finish().items()} == {3: 1, 4: 2, 5: 1}
 
-    published = results.read_table("labels").inputFiles()
+    published = results.latest_run()
     begin().finish()
-    assert results.read_table("labels").inputFiles() == published
+    assert results.latest_run() == published
 
     assert not begin(replace(options, clustering=ClusterOptions(kmax=5, seed=1))).finished_fits()
     write_tables(tmp_path, **tables | {"invoices": tables["invoices"][1:]})

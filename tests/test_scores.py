@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from cohortforge.operators.agreement import agreement
+from cohortforge.operators.silhouette import mean_silhouette
 from cohortforge.plans import evaluation
 from cohortforge.session import small_frame
 from tests import brute_force
-from tests.builders import blobs, columns_of, vector_rows, write_tables
+from tests.builders import blobs, columns_of, points_of, vector_rows, write_tables
 
 
 def test_the_estimate_from_a_sample_is_near_the_exact_mean(spark, tmp_path):
@@ -22,6 +23,17 @@ def test_the_estimate_from_a_sample_is_near_the_exact_mean(spark, tmp_path):
         assert row.silhouette == pytest.approx(exact, abs=0.02)
 
 
+@pytest.mark.parametrize("count", [900, 4500])
+def test_the_mode_decides_who_is_scored_and_the_result_says_so(spark, count):
+    vectors, labels = blobs([count // 3] * 3, width=4)
+    frame = points_of(spark, vectors).frame.selectExpr("*", f"int(int(substr(customer_id, 2)) DIV {count // 3}) AS label")
+    expected = brute_force.mean_silhouette(brute_force.euclidean_matrix(vectors), labels)
+    assert mean_silhouette(frame, "label", count, "exact", 1) == (pytest.approx(expected), count, 0)
+    estimate = mean_silhouette(frame, "label", count, "estimate", 1)
+    assert (estimate.scored_customers < count) == (estimate.standard_error > 0) == (count == 4500)
+    assert abs(estimate.silhouette - expected) <= 4 * estimate.standard_error + 1e-9 < 0.02
+
+
 def test_many_small_groups_across_many_blocks(spark, tmp_path, as_if_large):
     vectors, labels = blobs([150, *[1, 2, 3, 7] * 30], spread=1)
     folder = write_tables(tmp_path, shopper_vectors=vector_rows(vectors, (labels - 60).tolist()))

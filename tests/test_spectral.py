@@ -6,15 +6,22 @@ import numpy as np
 import pytest
 
 from cohortforge.config import ClusterOptions
+from cohortforge.models.kmeans import fit_kmeans
+from cohortforge.models.selection import search_spectral
 from cohortforge.models.spectral import median_distance, spectral_labellings
 from cohortforge.plans import clustering, embedding
+from cohortforge.plans.preparation_sql import DEFAULT_FEATURES
 from cohortforge.sources.results import ResultFolder
 from tests import brute_force
 from tests.builders import blobs, columns_of, points_of, usable_vectors, vector_rows, write_tables
+from tests.sql_support import feature_matrix
 
+either_solver = pytest.mark.parametrize("solver", ["exact", "landmarks"])
 
-def labels_for(spark, vectors, k, gamma):
-    return columns_of(spectral_labellings(points_of(spark, vectors), [k], gamma, ClusterOptions()))["labels"][:, 0]
+
+def labels_for(spark, vectors, k, gamma, solver):
+    labelled, _ = spectral_labellings(points_of(spark, vectors), [k], gamma, ClusterOptions(spectral_solver=solver))
+    return columns_of(labelled)["labels"][:, 0]
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
@@ -40,22 +47,47 @@ def test_five_clusters_agree_with_the_exact_method(spark, request, tables):
     assert brute_force.adjusted_rand(found["cluster"], exact) >= 0.9
 
 
-def test_concentric_rings_come_apart(spark):
+@pytest.mark.parametrize("source", ["vectors", "odd vectors", "scaled features"])
+def test_every_k_agrees_with_the_exact_method(spark, data_dir, odd_dir, source):
+    if source == "scaled features":
+        vectors = brute_force.standardised(feature_matrix(data_dir, DEFAULT_FEATURES))
+    else:
+        vectors = usable_vectors(data_dir if source == "vectors" else odd_dir)[1]
+    found = search_spectral(points_of(spark, vectors), ClusterOptions("spectral"))
+    assert found.describe()["converged"] and found.describe()["residual"] <= 1e-5
+    exact = brute_force.spectral_coordinates(brute_force.euclidean_matrix(vectors), found.settings["gamma"], 8)
+    # Fine splits have many almost equally good k-means optima, so labels are comparable only from the same starts.
+    fits = fit_kmeans(points_of(spark, exact), range(3, 9), ClusterOptions(starts=20, tolerance=0.0), nested=True)
+    for (k, fit), labels in zip(fits.items(), columns_of(found.frame)["labels"].T, strict=True):
+        assert brute_force.adjusted_rand(labels, fit.labels(exact)) >= 0.9, k
+        brute_force.assert_good_kmeans(exact[:, :k], labels, k)
+
+
+def test_spectral_clustering_may_have_a_range_of_its_own():
+    assert ClusterOptions("spectral", spectral_kmin=5).ks == range(5, 9)
+    assert ClusterOptions("spectral", spectral_kmin=9, spectral_kmax=10).ks == range(9, 11)
+    assert ClusterOptions("kmeans", spectral_kmin=5).ks == range(3, 9)
+
+
+@either_solver
+def test_concentric_rings_come_apart(spark, solver):
     generator = np.random.default_rng(0)
     rings, angles = np.arange(3000) % 2, generator.uniform(0, math.tau, 3000)
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]) * generator.normal(1 + 2 * rings, 0.08)[:, None]
-    assert brute_force.adjusted_rand(labels_for(spark, vectors, 2, gamma=4), rings) == 1
+    assert brute_force.adjusted_rand(labels_for(spark, vectors, 2, 4, solver), rings) == 1
 
 
-def test_a_tiny_remote_group_gets_landmarks_of_its_own(spark):
+@either_solver
+def test_a_tiny_remote_group_is_found(spark, solver):
     vectors, planted = blobs([12_000, 8000, 4], width=3)
-    assert brute_force.adjusted_rand(labels_for(spark, vectors + 9 * planted[:, None], 3, gamma=0.5), planted) == 1
+    assert brute_force.adjusted_rand(labels_for(spark, vectors + 9 * planted[:, None], 3, 0.5, solver), planted) == 1
 
 
-def test_points_without_any_affinity_leave_the_groups_intact(spark):
+@either_solver
+def test_points_without_any_affinity_leave_the_groups_intact(spark, solver):
     vectors, planted = blobs([900, 700, 500], width=2)
     strays = [[60, -60], [-200, 30], [500, 500]]
-    labels = labels_for(spark, np.vstack([vectors + 4 * planted[:, None], strays]), 3, gamma=0.5)
+    labels = labels_for(spark, np.vstack([vectors + 4 * planted[:, None], strays]), 3, 0.5, solver)
     assert brute_force.adjusted_rand(labels[: len(planted)], planted) == 1
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from cohortforge.sources.results import ResultFolder
 from cohortforge.sources.stored import KeyedTable
 from cohortforge.sources.tables import table_path
 from cohortforge.streaming import final_states_sql, invoices, segments
+from cohortforge.streaming.batches import drain
 from tests import brute_force
 from tests.builders import columns_of, feed, odd_retail, odd_vectors, usable_vectors, write_rows
 from tests.sql_support import assert_matches_sql
@@ -41,7 +43,8 @@ def fail_once_after(monkeypatch, method, writes):
 
 def test_a_keyed_table_follows_a_dictionary(spark, out_dir, monkeypatch):
     monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 3)
-    table, pick, expected = KeyedTable(spark, out_dir, "name", "name string, value int"), random.Random(1), {}
+    table = KeyedTable(spark, out_dir, "name", "name string, value int", bucket="pmod(hash(name), 2)")
+    pick, expected = random.Random(1), {}
     for version in range(7):
         changes = [(name, version, pick.random() < 0.3) for name in pick.sample([None, *"abcde"], 3)]
         table.upsert(small_frame(spark, changes, "name string, value int, deleted boolean"), version)
@@ -51,6 +54,18 @@ def test_a_keyed_table_follows_a_dictionary(spark, out_dir, monkeypatch):
         assert dict(rows) == {name: value for name, value in expected.items() if value is not None}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_bucket(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 2)
+    table = KeyedTable(spark, out_dir, "id", "id bigint, value bigint")
+    table.upsert(spark.range(9000).selectExpr("id", "id AS value"), 0)
+    (first_file,) = table.read().inputFiles()
+    for version in (1, 2):
+        table.upsert(small_frame(spark, [(version, -1, version == 1)], f"{table.schema}, deleted boolean"), version)
+    assert first_file in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert sorted(table.read().where("id < 4").collect()) == [(0, 0), (2, -1), (3, 3)]
+    assert table.read(version=0).count() == 9000
+
+
 def test_a_half_written_or_repeated_version_leaves_no_trace(spark, out_dir):
     table = KeyedTable(spark, out_dir, "product_id", "product_id string, category string, price double")
     table.upsert(small_frame(spark, [("a", "Toys", 1.0)], table.schema), 0)
@@ -65,7 +80,7 @@ def test_a_half_written_or_repeated_version_leaves_no_trace(spark, out_dir):
     "job", [updates.merge_sales_delivery, updates.upsert_customer_profiles, updates.refresh_customer_rfm]
 )
 def test_applying_the_same_rows_again_changes_nothing(spark, odd_dir, out_dir, job):
-    first, second = (job(spark, odd_dir, out_dir).drop("change", "earlier_frequency").collect() for _ in range(2))
+    first, second = (job(spark, odd_dir, out_dir).collect() for _ in range(2))
     assert sorted(first, key=repr) == sorted(second, key=repr)
 
 
@@ -105,6 +120,42 @@ def test_a_displaced_copy_takes_its_customer_and_its_date_with_it(spark, tmp_pat
             assert [(row.customer_id, row[-1]) for row in found] == [(customer, 5.0)]
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (invoices.stream_customer_rfm, final_states_sql.CUSTOMER_VALUES),
+        (invoices.stream_recent_spend, final_states_sql.RECENT_SPEND),
+    ],
+    ids=["values", "recent"],
+)
+def test_batches_neither_read_nor_rewrite_untouched_buckets(spark, tmp_path, out_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(stored, "MOST_CHANGE_SETS", 2)
+    deliver(tmp_path, "shoppers", 0, [(f"C{number}", "F", 30, "Cash") for number in range(60)])
+    deliver(tmp_path, "products", 0, [("toy", "Toys", 5.0)])
+    history = [(f"I{number}0000", f"C{number}", f"1/{number % 12 + 1}/2024", "MK", "toy") for number in range(60)]
+    rows = feed(*history, *((f"I7000{number}", "C7", "1/12/2024", "MK", "toy") for number in range(1, 5)))
+    deliver(tmp_path, "invoices", 0, rows[:60])
+    job(spark, str(tmp_path), out_dir)
+
+    opened, scan = set(), KeyedTable._scan
+
+    def recording(table, parts):
+        opened.update((Path(table.path).name, Path(folder).name) for folder, _ in parts)
+        return scan(table, parts)
+
+    for number, row in enumerate(rows[60:], start=1):
+        deliver(tmp_path, "invoices", number, [row])
+    monkeypatch.setattr(KeyedTable, "_scan", recording)
+    monkeypatch.setattr(invoices, "drain", lambda *a, **writers: (drain(*a, **writers), monkeypatch.undo()))
+    assert_matches_sql(job(spark, str(tmp_path), out_dir, files_per_batch=1), tmp_path, statement)
+
+    for table in {"ledger", "customer_values", "daily_spend"} & set(os.listdir(out_dir)):
+        rewritten = {path.name for path in Path(out_dir, table).glob("*[1-9]-*/bucket=*")}
+        read = {bucket for name, bucket in opened if name == table}
+        assert len(list(Path(out_dir, table).glob("*0-changes/bucket=*"))) >= 8
+        assert len(rewritten) == 1 and len(read) <= (4 if table == "daily_spend" else 1)
+
+
 @pytest.fixture
 def vector_files(tmp_path):
     for number in range(3):
