@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.llm import stages
 from cohortforge.llm.queries import read_documents
-from cohortforge.session import build_session, store
+from cohortforge.session import LOCAL_FOLDER_VARIABLE, build_session, store
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -33,6 +34,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("out_dir", help="where to write the sequences; it must not exist yet")
+    parser.add_argument("out_dir", help="gets the table sequences, which must not exist yet")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.out_dir)
+    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, f"{arguments.out_dir}/scratch")
+    run(build_session(), arguments.data_dir).write.parquet(f"{arguments.out_dir}/sequences")
