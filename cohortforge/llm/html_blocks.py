@@ -60,9 +60,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``marks`` are its own entries of the path vector, ``path`` those of all elements down to it.
+    """``marks`` are its own entries of the path vector, ``path`` those down to it, and ``holds`` those within it.
 
     ``prose`` counts the characters outside links in it, and ``container`` is the section of the page that it lies in.
+    It contains the elements numbered from its own ``number`` to ``last``.
     """
 
     tag: str
@@ -74,6 +75,11 @@ class Element:
     prose: int = 0
     holds: int = 0
     container: Element | None = None
+    number: int = 0
+    last: int = 0
+
+    def contains(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last
 
 
 @dataclass(slots=True)
@@ -166,7 +172,10 @@ def _trace_paths(elements: list[Element], blocks: list[Block]) -> None:
     """An element that holds the headline or main part and most of the prose wraps the page, whatever it is called."""
     for block in blocks:
         block.element.prose += round(len(block.text) * (1 - block.link_share))
+    for number, element in enumerate(elements):
+        element.number = element.last = number
     for element in reversed(elements[1:]):
+        element.parent.last = max(element.parent.last, element.last)
         element.holds |= element.marks
         element.parent.prose += element.prose
         element.parent.holds |= element.holds

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -21,7 +21,7 @@ from cohortforge.llm.html_layouts import MAIN_MARK, LayoutMaker
 from cohortforge.llm.learning import Adam
 
 WORD_BUCKETS = 32
-SHAPE_ENTRIES = 9
+SHAPE_ENTRIES = 11
 # Stands in for real passages when there are no pages to learn from.
 _FILLER = "This made-up passage has ordinary words, a comma or two, and sentences that come to an end. " * 5
 
@@ -43,31 +43,31 @@ class BlockLabellerOptions:
     seed: int = 0
 
 
-def _shapes(blocks: list[Block]) -> list[tuple]:
+def _shapes(blocks: list[Block]) -> Iterator[tuple]:
     """Each block's length and links, and how its section of the page compares with the others."""
     prose = Counter()
     for block in blocks:
         if not block.element.path & BOILERPLATE:
             prose[block.element.container] += len(block.text) * (1 - block.link_share)
-    total = max(prose.total(), 1)
-    rows, previous = [], None
+    total, previous = max(prose.total(), 1), None
+    richest = max(prose, key=prose.get, default=None)
+    titled = [section for section in prose if section.holds & BIT["headline"]]
+    innermost_titled = max(titled, key=lambda section: section.number, default=None)
     for block in blocks:
         container = block.element.container
-        rows.append(
-            (
-                1.0,
-                math.log1p(min(len(block.text), 1000)) / 3 - 1,
-                block.link_share,
-                block.text[-1] in ".!?…",
-                prose[container] / total,
-                prose[container.parent] / total,
-                container is previous,
-                container.holds & BIT["headline"] > 0,
-                block.element.path & BOILERPLATE > 0,
-            )
+        yield (
+            1.0,
+            math.log1p(min(len(block.text), 1000)) / 3 - 1,
+            block.link_share,
+            block.text[-1] in ".!?…",
+            prose[container] / total,
+            prose[container.parent] / total,
+            container is previous,
+            container.holds & BIT["headline"] > 0,
+            *(section is not None and section.contains(container) for section in (richest, innermost_titled)),
+            block.element.path & BOILERPLATE > 0,
         )
         previous = container
-    return rows
 
 
 def block_vectors(pages: Sequence[list[Block]]) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from cohortforge.llm.html_blocks import ROLES
 
 # Begins each block of main text in a made-up page. It is a private-use character, to be removed before learning.
-MAIN_MARK = ""
+MAIN_MARK = "\ue000"
 
 # The element that a careful author would use for each role, and words typical of it.
 _FURNITURE = {
@@ -49,16 +49,18 @@ class LayoutMaker:
         tag, typical = _FURNITURE[role]
         pick, count = self._random.choice, self._random.randint
         if role == "comments":
-            shape = pick(["<p>{}</p>", "<article><p>{}</p></article>", '<div class="text">{}</div>', "<li>{}</li>"])
-            inner = "".join(shape.format(self._text(80)) for _ in range(count(1, 8)))
-            return self._wrapped(f"<h3>{self._text(2, typical)}</h3>" * count(0, 1) + inner, role, tag, False)
+            author = pick(["<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", ""]).format(self._text(2))
+            shapes = [f"<div>{author}<p>|</p></div>", "<article><p>|</p></article>", '<div class="text">|</div>']
+            shape = shapes[0] if unmarked else pick([*shapes, "<p>|</p>", "<li>|</li>"])
+            inner = "".join(self._text(80).join(shape.rsplit("|", 1)) for _ in range(count(1, 8)))
+            return self._wrapped(f"<h3>{self._text(2, typical)}</h3>" * count(0, 1) + inner, role, tag, unmarked)
         if role == "menu" or role in ("sidebar", "footer") and self._chance(0.4):
             shape = pick(['<li><a href="/">{}</a></li>', '<a href="/">{}</a> ', '<p><a href="/">{}</a></p>'])
             inner = "".join(shape.format(self._text(pick([1, 2, 8]), typical)) for _ in range(count(2, 7)))
         else:
             shapes = ["{}", "<p>{}</p>", "<h3>{}</h3>", "<li>{}</li>", *["<h1>{}</h1>"] * (role == "header")]
             shapes += [] if unmarked else ["<article>{}</article>", '<p class="text">{}</p>', "<td>{}</td>"]
-            longest = 12 if unmarked else pick([5, 20, 120])
+            longest = pick([5, 20, 40 if unmarked else 120])
             inner = " ".join(pick(shapes).format(self._text(longest, typical)) for _ in range(pick([1, 1, 2, 3])))
         return self._wrapped(inner, role, tag, unmarked)
 
@@ -92,7 +94,7 @@ class LayoutMaker:
 
     def page(self) -> str:
         """Some pages have no article, and some name none of their parts."""
-        unmarked = self._chance(0.25)
+        unmarked = self._chance(0.35)
 
         def some(*roles: str) -> str:
             chosen = [self._furniture(role, unmarked or self._chance(0.15)) for role in roles if self._chance(0.5)]
