@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.columns import BLANKS, document_key, spare_names, text_or_empty, with_costly_columns
+from cohortforge.session import store
 
 
 def _lines() -> Column:
@@ -66,7 +67,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("a window has at least one line")
     working = spare_names(docs, "document", "firsts", "lines", "numbers", "later", "spans", "gone")
     document, firsts, lines, numbers, later, spans, gone = working
-    found = _first_occurrences(docs, window).toDF(document, firsts)
+    # Joined as a stored table, adaptive execution can split the partition of a row that is repeated very often.
+    found = store(_first_occurrences(docs, window)).toDF(document, firsts)
 
     filled_lines = F.array_compact(F.transform(lines, lambda line, i: F.when(_content(line) != "", i)))
     all_windows = _indexes(F.size(numbers) - window + 1)
