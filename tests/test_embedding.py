@@ -143,10 +143,26 @@ def test_the_embedding_keeps_cosine_neighbors_and_repeats(spark, data_dir, out_d
 def test_the_layout_learns_from_complete_neighborhoods_at_any_size(spark, count):
     vectors, ids = np.random.default_rng(0).normal(size=(count, 8)), customer_ids(count)
     space = search_space(points_of(spark, vectors), Metric("cosine"), 9)
-    edges = layout.weighted_edges(space, EmbeddingOptions("neighbors", neighbors=10))
+    lists = layout.weighted_lists(space, EmbeddingOptions("neighbors", neighbors=10))
     nearest = brute_force.neighbor_order(brute_force.cosine_matrix(vectors))[:, :9]
-    expected = {frozenset((ids[point], ids[other])) for point, others in enumerate(nearest) for other in others}
-    assert set(map(frozenset, edges.select("customer_id", "neighbor_id").collect())) == expected
+    found = columns_of(lists.select("customer_id", "neighbors.neighbor_id"))
+    assert found["neighbor_id"].tolist() == np.array(ids)[nearest].tolist()
+
+
+def test_no_task_holds_all_edges_of_a_point_that_everyone_lists(spark, monkeypatch):
+    shell = np.random.default_rng(0).normal(size=(600, 60)).repeat(3, axis=0)
+    vectors = np.vstack([np.zeros(60), shell + np.random.default_rng(1).normal(0, 0.05, shell.shape)])
+    monkeypatch.setattr(layout, "MOST_SHARD_EDGES", 1500)
+    split, real = [], layout.split_shards
+    monkeypatch.setattr(layout, "split_shards", lambda *arguments: split.append(real(*arguments)) or split[0])
+
+    options = EmbeddingOptions("neighbors", neighbors=4, metric="euclidean")
+    laid_out = columns_of(neighbor_embedding(points_of(spark, vectors), options))["vector"]
+    edges = columns_of(split[0])
+    assert len(edges["shard"]) == 6 * len(vectors) and (edges["original"] == "C00000").sum() > 1500
+    assert np.bincount(edges["shard"]).max() <= 1500
+    closest = brute_force.neighbor_order(brute_force.euclidean_matrix(laid_out[1:]))[:, 0]
+    assert (closest // 3 == np.arange(len(shell)) // 3).mean() > 0.9
 
 
 def test_the_plane_keeps_euclidean_neighbors(spark, tiny_dir):
