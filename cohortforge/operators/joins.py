@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortforge.session import small_frame, task_slots
 
+FEW_ROWS = 5000
 SAMPLED_FRACTION = 0.01
 MOST_SALTED_KEYS = 10_000
 SALTS_PER_PARTITION = 4
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
     """Whether ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size comes from the counted ``rows`` if given, else from the statistics of the files behind the frame.
+    Without ``rows``, the size is that of the files behind the frame. With it, numbers count by the rows, and texts
+    and other values of varying width are measured, unless there are only a few rows.
     """
+    limit = _broadcast_limit(frame.sparkSession)
     if rows is None:
-        size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    else:
-        size = rows * frame._jdf.schema().defaultSize()
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = 8 * len(frame.columns) * rows
+    varying = [field.name for field in frame.schema if not isinstance(field.dataType, NumericType)]
+    if varying and rows > FEW_ROWS and size <= limit:
+        size += frame.agg(F.zeroifnull(F.sum(F.octet_length(F.struct(*varying).cast("string"))))).first()[0]
+    return size <= limit
 
 
 def lookup(
