@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, fields
 from typing import Any
 
-METRICS = ("euclidean", "manhattan", "cosine", "correlation")
+METRICS = ("euclidean", "manhattan", "chebyshev", "cosine", "correlation")
 TARGETS = ("monetary_recent_ratio", "recent_90d_monetary")
 OUTPUT_FORMATS = ("parquet", "csv")
 
@@ -90,7 +90,9 @@ class EmbeddingOptions(_Checked):
     neighbors: int = _option(50, "neighbors: the size of a neighbourhood, the customer included", least=2)
     min_dist: float = _option(0.1, "neighbors: how tightly neighbours are packed", least=0, most=1)
     metric: str = _option("cosine", "neighbors: the distance between customers", METRICS, flag="neighbor_metric")
-    search: str = _option("exact", "neighbors: find all, or 95 in 100", ("exact", "approximate"), flag="neighbor_search")
+    search: str = _option(
+        "exact", "neighbors: find all of them or nearly all", ("exact", "approximate"), flag="neighbor_search"
+    )
     seed: int = _option(42, "neighbors: the seed of the layout", flag="embedding_seed")
 
 
@@ -107,7 +109,7 @@ class ClusterOptions(_Checked):
     silhouette: str = _option("estimate", "score random customers against everyone, or all", ("estimate", "exact"))
     starts: int = _option(50, "kmeans, minibatch: starts per K", least=1)
     max_iterations: int = _option(600, "kmeans, minibatch: the most passes per start", least=1)
-    tolerance: float = _option(1e-5, "kmeans: a start ends when a pass saves less than this share of its error", least=0)
+    tolerance: float = _option(1e-5, "kmeans: a start ends when a pass saves at most this share of its error", least=0)
     batch_size: int = _option(2048, "minibatch: customers per batch", least=1)
     mixture_covariance: str = _option("full", "mixture: the shape of a component", ("full", "diag"))
     mixture_starts: int = _option(5, "mixture: starts per K", least=1)

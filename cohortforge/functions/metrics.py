@@ -18,9 +18,14 @@ from cohortforge.functions.arrays import chunks, distance_chunks, squared_norms
 ANGULAR_DECIMALS = 12
 
 
+def _diagonal(width: int) -> int:
+    """A power of two, which scales without rounding, that is at least the unit cube's diagonal."""
+    return 1 << ((width - 1).bit_length() + 1) // 2
+
+
 @dataclass(frozen=True)
 class Metric:
-    """``euclidean``, ``manhattan``, ``cosine`` (1 minus the similarity) or ``correlation`` (cosine once centred)."""
+    """One of ``config.METRICS``. ``cosine`` is 1 minus the similarity, and ``correlation`` that once centred."""
 
     name: str
 
@@ -28,6 +33,10 @@ class Metric:
     def is_angular(self) -> bool:
         return self.name in ("cosine", "correlation")
 
+    @property
+    def is_mapped(self) -> bool:
+        return self.is_angular or self.name == "chebyshev"
+
     @property
     def tie_width(self) -> float:
         """Squared lengths further apart than this are never reported as equal."""
@@ -35,6 +44,8 @@ class Metric:
 
     def mapped(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors as points of a Euclidean space. A vector without a direction stays at the origin."""
+        if self.name == "chebyshev":
+            return vectors / _diagonal(vectors.shape[1])
         if not self.is_angular:
             return vectors
         if self.name == "correlation":
@@ -45,11 +56,13 @@ class Metric:
 
     def squares(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The squared lengths between matching mapped vectors, accurate to rounding."""
+        if self.name == "chebyshev":
+            return (_diagonal(left.shape[-1]) * np.abs(left - right).max(axis=-1)) ** 2
         return np.abs(left - right).sum(axis=-1) ** 2 if self.name == "manhattan" else squared_norms(left - right)
 
     def square_chunks(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The squared lengths from slices of ``left`` to all of ``right``, as accurate as a matrix product."""
-        if self.name == "manhattan":
+        if self.name in ("manhattan", "chebyshev"):
             return ((rows, self.squares(left[rows, None], right)) for rows in chunks(len(left), right.size, fewest=1))
         return distance_chunks(left, right)
 

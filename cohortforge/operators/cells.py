@@ -123,7 +123,7 @@ def _pivots(points: Points) -> np.ndarray:
 
 def search_space(points: Points, metric: Metric, k: int) -> SearchSpace:
     """Arrange at least one point for searches under ``metric``."""
-    points = points.mapped(metric.mapped, points.width) if metric.is_angular else points
+    points = points.mapped(metric.mapped, points.width) if metric.is_mapped else points
     pivots = _pivots(points)
 
     def locate(vectors: np.ndarray) -> dict:

@@ -63,13 +63,14 @@ def test_the_feature_plane_is_that_of_the_scaled_features(spark, tiny_dir):
     assert np.array([plane["x"], plane["y"]]) == pytest.approx(axes_by_svd(vectors)[0][:2] @ vectors.T, abs=1e-9)
 
 
-@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine", "correlation"])
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "chebyshev", "cosine", "correlation"])
 def test_neighbors_on_a_lattice_break_their_many_ties_by_id(spark, as_if_large, metric):
     vectors = np.random.default_rng(2).integers(-2, 3, (700, 4)).astype(float)
     vectors = vectors[vectors.std(axis=1) > 0]
     distances = {
         "euclidean": brute_force.euclidean_matrix(vectors),
         "manhattan": brute_force.manhattan_matrix(vectors),
+        "chebyshev": np.abs(vectors[:, None] - vectors).max(axis=2),
         "cosine": brute_force.cosine_matrix(vectors),
         "correlation": 1 - np.corrcoef(vectors),
     }[metric]
