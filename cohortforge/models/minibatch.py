@@ -66,8 +66,9 @@ def fit_minibatch(points: Points, ks: Iterable[int], options: ClusterOptions) ->
     }
     learning, portions = dict(teams), points.portions(PARTITIONS_PER_JOB)
     jobs_per_pass = max(points.count / (BATCHES_PER_JOB * options.batch_size), len(portions))
+    chance = len(portions) / jobs_per_pass
     for job, portion in zip(range(math.floor(options.max_iterations * jobs_per_pass)), cycle(portions)):
-        trained = _train(points, portion, len(portions) / jobs_per_pass, learning, options.batch_size, options.seed, job)
+        trained = _train(points, portion, chance, learning, options.batch_size, options.seed, job)
         for key, (centres, received) in trained.items():
             shifts = np.average(squared_norms(centres - teams[key][0]), axis=1, weights=received[..., 0])
             teams[key] = learning[key] = (centres, received)

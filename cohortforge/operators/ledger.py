@@ -63,8 +63,8 @@ def first_copies(invoices: KeyedTable, arrivals: DataFrame, *remembered: str) ->
         return arrivals.withColumn("displaced", F.lit(None))
     # Wrapped in a struct, a null invoice number joins like any other.
     arrivals = store(arrivals.withColumn("number", F.struct("invoice_no")))
-    stored = invoices.read(invoices.buckets_of(arrivals)).select(
-        F.struct("invoice_no").alias("number"), F.col("row_seq").alias("rival"), F.struct(*remembered).alias("displaced")
+    stored = invoices.read(invoices.buckets_of(arrivals)).selectExpr(
+        "struct(invoice_no) AS number", "row_seq AS rival", f"struct({', '.join(remembered)}) AS displaced"
     )
     rivals = stored.join(arrivals, "number", "semi")
     return arrivals.join(rivals, "number", "left").where("rival IS NULL OR row_seq < rival")
@@ -84,7 +84,8 @@ def _by_day(rows: DataFrame) -> DataFrame:
 def _daily_changes(ledger: KeyedTable, version: int) -> DataFrame:
     gained = "struct(customer_id, invoice_date, 1L AS visits, amount)"
     lost = "struct(displaced.customer_id, displaced.invoice_date, -1L AS visits, -displaced.amount AS amount)"
-    return _by_day(ledger.written_at(version).selectExpr(f"inline(array({gained}, {lost}))").dropna(subset="invoice_date"))
+    signed = ledger.written_at(version).selectExpr(f"inline(array({gained}, {lost}))")
+    return _by_day(signed.dropna(subset="invoice_date"))
 
 
 def refresh_values(values: KeyedTable, ledger: KeyedTable, arrivals: Retail) -> None:

@@ -89,6 +89,7 @@ def refresh_customer_rfm(
     preceding = f"before_{since.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
     if results.read_document(preceding) is None:
         results.write_document(preceding, {"version": values.version()})
-    earlier = values.read(**results.read_document(preceding)).selectExpr("customer_id", "frequency AS earlier_frequency")
+    stored = values.read(version=results.read_document(preceding)["version"])
+    earlier = stored.selectExpr("customer_id", "frequency AS earlier_frequency")
     ledger.refresh_values(values, entries, replace(retail, sales=retail.sales.where(is_new)))
     return ledger.as_rfm(values.read(), latest_date(entries.read())).join(earlier, "customer_id", "left")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortforge.config import FeatureOptions
 from cohortforge.operators import cleaning, ledger, quality

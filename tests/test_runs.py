@@ -74,7 +74,8 @@ def test_a_rerun_replaces_the_earlier_run_only_once_it_is_complete(spark, odd_di
     results.next_run().write_table("labels", spark.range(3))
     assert results.latest_run() == first
 
-    customers = recipes.segment_customers(spark, tiny_dir, out_dir, RunOptions(clustering=ClusterOptions(kmax=3))).count()
+    plain = RunOptions(clustering=ClusterOptions(kmax=3))
+    customers = recipes.segment_customers(spark, tiny_dir, out_dir, plain).count()
     latest = results.latest_run()
     assert latest.read_table("labels").count() == customers
     assert not Path(latest.path("neighbor_view")).exists() and not latest.read_document("stability")

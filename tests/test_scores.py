@@ -26,7 +26,8 @@ def test_the_estimate_from_a_sample_is_near_the_exact_mean(spark, tmp_path):
 @pytest.mark.parametrize("count", [900, 4500])
 def test_the_mode_decides_who_is_scored_and_the_result_says_so(spark, count):
     vectors, labels = blobs([count // 3] * 3, width=4)
-    frame = points_of(spark, vectors).frame.selectExpr("*", f"int(int(substr(customer_id, 2)) DIV {count // 3}) AS label")
+    label = f"int(int(substr(customer_id, 2)) DIV {count // 3}) AS label"
+    frame = points_of(spark, vectors).frame.selectExpr("*", label)
     expected = brute_force.mean_silhouette(brute_force.euclidean_matrix(vectors), labels)
     assert mean_silhouette(frame, "label", count, "exact", 1) == (pytest.approx(expected), count, 0)
     estimate = mean_silhouette(frame, "label", count, "estimate", 1)
