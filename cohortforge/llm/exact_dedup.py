@@ -32,8 +32,9 @@ def mark_exact_copies(docs: DataFrame, most_filter_bytes: int = MOST_FILTER_BYTE
     rows that it denies go straight to the result; the others are grouped by their whole digest, so a false alarm
     costs time and never a document. The filter is at most ``most_filter_bytes`` large.
 
-    A null text counts as empty, and so equals every blank one. A null id loses ties. Of repeated rows exactly one
-    is kept. Texts of any length are hashed whole, and an empty table gives an empty result.
+    A null text counts as empty, and so equals every blank one. A null id loses ties. Of repeated rows exactly one is
+    kept. Texts of any length are hashed whole, and an empty table gives an empty result. An added column replaces an
+    input column of its name; all others pass through.
     """
     keys = with_text_columns(docs, lambda: lambda texts: {"key": _filter_keys(_digests(texts))}, "key long")
     repeats = filter_of_repeats(keys.select("key"), docs.count(), most_filter_bytes)

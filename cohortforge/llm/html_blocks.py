@@ -14,10 +14,12 @@ UNSEEN = frozenset(
 )
 INLINE = frozenset(
     """
-    a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike
-    strong sub sup time tt u var
+    a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span
+    strike strong sub sup time tt u var
     """.split()
 )
+# An inline end tag looks back so many open elements, which keeps heaps of unclosed tags from costing quadratic time.
+DEEPEST_INLINE_MATCH = 32
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS["tr"] = (*_ENDS["td"], "tr")
@@ -144,7 +146,8 @@ class _Splitter(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             # A stray inline end tag must not close the block around it.
-            if self._open[tag] and any(e.tag == tag for e in self._stack[max(self._frames[-1], len(self._stack) - 32) :]):
+            nearby = self._stack[max(self._frames[-1], len(self._stack) - DEEPEST_INLINE_MATCH) :]
+            if any(element.tag == tag for element in nearby):
                 self._close_through(tag)
         elif self._open[tag]:
             self._close_through(tag)

@@ -174,7 +174,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     Scripts, styles and hidden elements form no blocks. Every other block is judged in the light of all blocks before
     and after it. Nothing is shuffled. A page that is null, empty or without an article gives an empty text; broken
-    markup is read as far as it goes. Repeated rows get equal results, and an empty table gives an empty result.
+    markup is read as far as it goes. Repeated rows get equal results, and an empty table gives an empty result. An
+    added column replaces an input column of its name; all others pass through.
     """
 
     def extract(htmls: pa.Array) -> dict:

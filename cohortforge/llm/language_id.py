@@ -54,7 +54,8 @@ class LanguageIdentifier:
         data, starts, lengths = _padded(texts, self.window)
         stride = self.window - self.network.width + 1
         counts = lengths // stride + 1
-        windows = sliding_window_view(data, self.window)[np.repeat(starts, counts) + stride * ranges(0 * counts, counts)]
+        places = np.repeat(starts, counts) + stride * ranges(np.zeros_like(counts), counts)
+        windows = sliding_window_view(data, self.window)[places]
         letters = np.count_nonzero(windows >= ord("a"), axis=1) + 1e-6
         votes = np.add.reduceat(self.network.probabilities(windows) * letters[:, None], offsets_of(counts)[:-1])
         return {
@@ -92,7 +93,9 @@ def _training_sample(labelled: DataFrame, options: LanguageIdOptions) -> pa.Tabl
     return ranked.where(F.col("rank") <= quota).toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
-def fit_language_identifier(labelled: DataFrame, options: LanguageIdOptions = LanguageIdOptions()) -> LanguageIdentifier:
+def fit_language_identifier(
+    labelled: DataFrame, options: LanguageIdOptions = LanguageIdOptions()
+) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` alone, on a sample that ``options`` bounds; row order plays no part.
 
     Rows without a label or without a letter are passed over, and copies of a text count once. With more labels than
@@ -122,7 +125,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """Add ``lang_pred`` and ``lang_score``, that language's mean probability over all windows of the whole text.
 
     Only the text is read, and nothing is shuffled. A text that is null or has no letter is ``und`` with score 0. Ties
-    go to the language that sorts first. Repeated rows get equal results, and an empty table gives an empty result.
+    go to the language that sorts first. Repeated rows get equal results, and an empty table gives an empty result. An
+    added column replaces an input column of its name; all others pass through.
     """
     predicted = with_text_columns(docs, lambda: identifier, "lang_pred string, lang_score double")
     return predicted.withColumns(

@@ -118,8 +118,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     from 0. The expression after each ``SPDX-License-Identifier:`` is evaluated. ``licenses`` are the sorted labels of
     both. All statements in a text apply together, so ``restriction`` is that of the strictest, from 0 to 1.
 
-    A text without any, also a null or empty one, has empty lists and restriction 0, which is no grant of rights.
-    A malformed expression counts as an unknown licence. Texts of any length are scanned whole, repeated rows get
-    equal results, and an empty table gives an empty result.
+    A text without any, also a null or empty one, has empty lists and restriction 0, which is no grant of rights. A
+    malformed expression counts as an unknown licence. Texts of any length are scanned whole, repeated rows get equal
+    results, and an empty table gives an empty result. An added column replaces an input column of its name; all others
+    pass through.
     """
     return with_text_columns(docs, lambda: Scanner(notices), _SCHEMA)

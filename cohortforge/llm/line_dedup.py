@@ -58,10 +58,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     the white space around them. Blank lines form no windows; they go only where they lie inside a removed span.
     Adds ``n_lines`` (before), ``n_removed_lines`` and ``removed_spans`` (first and last line, counted from 0).
 
-    Null texts stay null and have no lines, like empty ones; texts of fewer lines than a window stay as they are, and
-    a text that loses every line becomes empty. Rows equal in id and text count as one document and get the same
-    result. Other rows that share an id are ordered by a hash of the text. The work on a text is linear in its length.
-    An empty table gives an empty result.
+    Null texts stay null and have no lines, like empty ones; texts of fewer lines than a window stay as they are, and a
+    text that loses every line becomes empty. Rows equal in id and text count as one document and get the same result.
+    Other rows that share an id are ordered by a hash of the text. The work on a text is linear in its length. An empty
+    table gives an empty result. An added column replaces an input column of its name; all others pass through.
     """
     if window < 1:
         raise ValueError("a window has at least one line")

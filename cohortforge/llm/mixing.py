@@ -115,14 +115,17 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_passes:
 
     Null is a source of its own, the last in order. Null and blank texts have size 0 and enter with the whole passes
     only. Ids may be null or repeat; repeated rows count separately. Documents are never cut, so a few very long ones
-    can keep a source from its target. An empty table gives an empty result.
+    can keep a source from its target. An empty table gives an empty result. An added column replaces an input column of
+    its name; all others pass through.
     """
     (plan,) = spare_names(docs, "plan")
     outputs = {name: F.col(plan)[name] for name in ("size", "source_size", "target", "copies")}
     return _with_plan(docs, weights, scale, most_passes, seed, plan).withColumns(outputs).drop(plan)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, scale: float = 1.0, most_passes: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, scale: float = 1.0, most_passes: int = 2, seed: int = 0
+) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it."""
     plan, copy = spare_names(docs, "plan", "copy")
     copies = F.explode(F.array_repeat(F.lit(0), F.col(plan)["copies"].cast("int")))

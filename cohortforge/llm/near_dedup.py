@@ -152,7 +152,8 @@ def mark_near_duplicates(docs: DataFrame, options: NearDedupOptions = NearDedupO
 
     Null and blank texts have empty sets, link with nothing and are kept. Null ids rank last. Rows equal in id and text
     count as one document and get the same result; other rows that share an id are separate documents. Texts of any
-    length are shingled whole, and an empty table gives an empty result.
+    length are shingled whole, and an empty table gives an empty result. An added column replaces an input column of its
+    name; all others pass through.
     """
     working = document, size, keeper = spare_names(docs, "document", "size", "keeper")
     joined = docs.withColumn(document, document_key()).join(_classes(docs, options).toDF(*working), document, "left")

@@ -107,8 +107,9 @@ def apply_quality_rules(
     space, and lines count only if they have a word. ``n_dup_lines`` are lines equal to an earlier one;
     ``n_repeat_words`` are words in a three-word window that occurs again, found exactly by sorting the windows.
 
-    A null text counts as empty: all counts are 0. A ratio without a denominator breaks no rule. Repeated rows get
-    equal results, long texts are counted whole, and an empty table gives an empty result.
+    A null text counts as empty: all counts are 0. A ratio without a denominator breaks no rule. Repeated rows get equal
+    results, long texts are counted whole, and an empty table gives an empty result. An added column replaces an input
+    column of its name; all others pass through.
     """
     words, lines, windows = spare_names(docs, "words", "lines", "windows")
     text = text_or_empty()

@@ -65,7 +65,8 @@ def test_odd_rows_give_the_same_plan_in_any_layout(spark):
         assert row.size == len(words_in(row.text))
         sizes[row.source] += row.size
     targets = reshared(sizes, 0.2)
-    assert all((row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source])) for row in found)
+    for row in found:
+        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
     assert abs(sum(row.size * row.copies for row in found if row.source == "hot") - targets["hot"]) <= 5.5
 
     again = plan_mix(frame_of(spark, rows[::-1]).coalesce(1), [5, 2, 1], scale=0.2).collect()

@@ -97,7 +97,8 @@ def test_the_prefix_filter_loses_no_link_and_proposes_few_others(spark):
 
 def test_pairs_meet_in_a_table_as_often_as_predicted():
     rng, halves = random.Random(0), 4
-    texts = [text for seed in range(1500) for text in (prose(seed, 94), prose(seed, 84) + " " + prose(rng.random(), 10))]
+    pairs = ((prose(seed, 94), f"{prose(seed, 84)} {prose(rng.random(), 10)}") for seed in range(1500))
+    texts = [text for pair in pairs for text in pair]
     keys = ShingleSets(pa.array([text.encode() for text in texts]), 5).half_keys(halves, seed=0)
     missed = (keys[0::2] == keys[1::2]).sum(axis=1) < 2
     assert missed.mean() == pytest.approx(miss_chance(0.8, halves), abs=0.04)
