@@ -25,6 +25,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     both = pairs
     for side in "ab":
         both = lookup(both, sets.select("node", "shingles").toDF(side, f"of_{side}"), side, like=pairs)
+    # The test of ``reaches``, rearranged so that the sets are intersected only once.
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     sizes = F.size("of_a").cast("long") + F.size("of_b")
     return both.where((threshold.denominator + threshold.numerator) * overlap >= threshold.numerator * sizes)["a", "b"]
@@ -46,27 +47,40 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return store(ranked.where(in_prefix).join(sets.select("node", "parity"), "node"))
 
 
+def _side(frame: DataFrame, name: str) -> DataFrame:
+    return frame.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "shingle"))
+
+
+def _may_link(size_b: Column, threshold: Fraction) -> Column:
+    """By what is left of both sides from their shingle on, and by their parities where both are known."""
+    size_a = F.col("size_a")
+    flips = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS))
+    return reaches(F.least("onward_a", "onward_b", F.shiftright(size_a + size_b - flips, 1)), size_a, size_b, threshold)
+
+
 def possible_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs ``(a, b)`` that include every link between sets of different ``component``, by prefix filtering.
 
     As in Xiao et al. (2008), two similar sets share a shingle among their rarest, and at the first such shingle
-    enough must be left of both. Shingles of common passages are rarely among the rarest. Components are paired
-    before their sets, so that the members of one component are never paired with each other.
+    enough must be left of both. Shingles of common passages are rarely among the rarest. Before anything is paired,
+    a set leaves each shingle at which even the smallest partner would need more of it; that removes the outer members
+    of a large family. A set then meets whole components first, so members of one are never paired with each other.
     """
+    onward, size, size_a, size_b = map(F.col, ("onward", "size", "size_a", "size_b"))
     prefixes = _prefixes(sets, threshold)
-
-    def side(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "shingle"))
-
     # Facing a set that is at least as large, a shorter prefix is enough.
-    smaller = side(prefixes.where(reaches(F.col("onward"), F.col("size"), F.col("size"), threshold)), "a")
-    others = side(store(prefixes.select("shingle", "component").distinct()), "b")
-    meetings = smaller.join(others, "shingle").where("component_a != component_b")
-    pairs = meetings.join(side(prefixes, "b"), ["shingle", "component_b"])
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    flips = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS))
-    most_overlap = F.least("onward_a", "onward_b", F.shiftright(size_a + size_b - flips, 1))
+    smaller = prefixes.where(reaches(onward, size, size, threshold))
+    smallest = store(smaller.groupBy("shingle").agg(F.min("size").alias("smallest")))
+    has_chance = (size >= F.col("smallest")) & reaches(onward, F.col("smallest"), size, threshold)
+    larger = store(prefixes.join(smallest, "shingle").where(has_chance).drop("smallest"))
+
+    components = larger.groupBy("shingle", "component").agg(
+        F.max("onward").alias("onward"),
+        F.min("size").alias("size"),
+        F.when(F.count("*") == 1, F.first("parity")).alias("parity"),
+    )
+    meetings = _side(smaller, "a").join(_side(store(components), "b"), "shingle").where("component_a != component_b")
+    meetings = meetings.where(_may_link(F.greatest(size_a, size_b), threshold)).drop("onward_b", "size_b", "parity_b")
     ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("node_a") < F.col("node_b")))
-    hopeful = pairs.where(ordered & reaches(most_overlap, size_a, size_b, threshold))
-    return hopeful.selectExpr("node_a AS a", "node_b AS b").distinct()
+    pairs = meetings.join(_side(larger, "b"), ["shingle", "component_b"]).where(ordered & _may_link(size_b, threshold))
+    return pairs.selectExpr("node_a AS a", "node_b AS b").distinct()
