@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -16,6 +16,7 @@ from cohortforge.llm.columns import spare_names, text_or_empty
 from cohortforge.session import struct_of
 
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -26,6 +27,11 @@ def utf8(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have the session cut Arrow batches at a few megabytes. Each is buffered several times outside the JVM's heap."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_bounds(sizes: np.ndarray, budget: int) -> list[tuple[int, int]]:
     """Cut rows into runs of about ``budget`` in size. A run exceeds it by less than its last row."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -37,6 +43,19 @@ def chunks(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def regrouped(batches: Iterable[pa.Array], budget: int) -> Iterator[pa.Array]:
+    """The same texts in chunks of one to two times ``budget`` bytes, however they were batched."""
+    held, size = [], 0
+    for chunk in (chunk for texts in batches for chunk in chunks(texts, budget)):
+        held.append(chunk)
+        size += chunk.nbytes
+        if size >= budget:
+            whole, held, size = pa.concat_arrays(held), [], 0
+            yield whole
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def with_text_columns(
     frame: DataFrame,
     make_kernel: Callable[[], Callable[[pa.Array], dict]],
@@ -56,10 +75,11 @@ def with_text_columns(
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
-        for texts in batches:
+        for texts in regrouped(batches, chunk_bytes):
             kernel = kernel or make_kernel()
-            yield pa.concat_arrays([as_struct(kernel(chunk)) for chunk in chunks(texts, chunk_bytes)])
+            yield as_struct(kernel(texts))
 
+    bound_text_batches(frame.sparkSession)
     (found,) = spare_names(frame, "found")
     # Spark would copy a deterministic call into every later filter on its result, and so run it twice.
     measured = frame.withColumn(found, F.arrow_udf(measure, struct).asNondeterministic()(utf8(source)))

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.arrays import generator
-from cohortforge.llm.batches import Words, chunks, list_column, offsets_of, utf8, with_text_columns
+from cohortforge.llm.batches import (
+    Words,
+    bound_text_batches,
+    chunks,
+    list_column,
+    offsets_of,
+    regrouped,
+    utf8,
+    with_text_columns,
+)
 from cohortforge.llm.columns import spare_names
 from cohortforge.llm.gru import END, GatedLanguageModel
 from cohortforge.llm.learning import Adam
@@ -60,10 +69,9 @@ def _token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def partial_counts(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for stream in chunks(batch["text"], STREAM_BYTES):
-                codes = np.concatenate([_token_codes(chunk)[0] for chunk in chunks(stream)])
-                yield dict(zip(("token", "count"), np.unique(codes, return_counts=True)))
+        for stream in regrouped((batch["text"] for batch in batches), STREAM_BYTES):
+            codes = np.concatenate([_token_codes(chunk)[0] for chunk in chunks(stream)])
+            yield dict(zip(("token", "count"), np.unique(codes, return_counts=True)))
 
     partial = map_partitions(texts, partial_counts, "token long, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
@@ -133,11 +141,10 @@ def _train_round(
         own, lexicon, tokens = model.copy(), fetch(), 0
         # The large epsilon keeps the steps of rare symbols as small as their evidence.
         optimiser = Adam(own.parameters, epsilon=1e-4)
-        for batch in batches:
-            for stream in chunks(batch["text"], STREAM_BYTES):
-                symbols = np.concatenate([lexicon.read(chunk)[0] for chunk in chunks(stream)])
-                own.learn(symbols, window, optimiser, rate)
-                tokens += len(symbols)
+        for stream in regrouped((batch["text"] for batch in batches), STREAM_BYTES):
+            symbols = np.concatenate([lexicon.read(chunk)[0] for chunk in chunks(stream)])
+            own.learn(symbols, window, optimiser, rate)
+            tokens += len(symbols)
         if tokens:
             yield tokens, *(tokens * value.astype(np.float64) for value in own.parameters.values())
 
@@ -203,6 +210,7 @@ def score_documents(
     repeat, and repeated rows count each time. Without training rows every token is unseen and the network untrained.
     An empty table gives an empty result.
     """
+    bound_text_batches(docs.sparkSession)
     texts = docs.where(training).select("doc_id", utf8().alias("text"))
     counts, totals = store_with(_count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*"))
     train_tokens = totals["tokens"] or 0

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import chunk_bounds, utf8
+from cohortforge.llm.batches import bound_text_batches, chunk_bounds, utf8
 from cohortforge.llm.tokens import Encoder, read_definition
 from cohortforge.llm.vector_packing import Limits, Piece, pack
 from cohortforge.operators.tasks import Batches, map_partitions
@@ -93,6 +93,7 @@ def pack_examples(
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
+    bound_text_batches(examples.sparkSession)
     definition = examples.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def sequences(batches: Batches) -> Iterator[tuple]:
