@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # As on a cluster, the workers can't import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
     }
     # A task may be tried twice, as on a cluster.
