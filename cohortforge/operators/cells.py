@@ -2,7 +2,7 @@
 
 Every point belongs to the cell of its nearest pivot. Neighbouring cells are strung together and cut into shards of
 equal size, the unit of work of one task; a crowded cell simply spans several shards. Only the list of cells travels
-to the tasks, and its length is capped.
+to the tasks, and its length is capped. A task cuts its own cells further, into patches.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from cohortforge.operators.joins import lookup
 from cohortforge.operators.points import Points, parts_for
 from cohortforge.session import materialize, materialize_counted, small_frame
 
-POINTS_PER_CELL = 64
+POINTS_PER_CELL = 200
+POINTS_PER_PATCH = 96
 MOST_CELLS = 32_768
 POINTS_PER_SHARD = 16_384
 
@@ -52,16 +53,19 @@ class Cells:
         to_plane = (squares - squared_norms(vectors - self.pivots[homes])[:, None]) / (2 * spans)
         return np.maximum(to_plane, np.sqrt(np.maximum(squares, 0)) - self.radii[cells])
 
-    def gaps_to_members(self, vectors: np.ndarray, homes: np.ndarray, cell: int, members: np.ndarray) -> np.ndarray:
-        """A tighter bound than ``gaps``, for a task that holds ``members`` of one cell.
+    def gaps_to_patches(self, vectors: np.ndarray, homes: np.ndarray, patches: Sequence[np.ndarray]) -> np.ndarray:
+        """A tighter bound than ``gaps``, for the task that holds these patches of points.
 
-        Few cells border on a given home. The plane between the two pivots is therefore pushed on until it touches
-        a member, which takes one row of distances per home instead of one per point.
+        The plane between a home's pivot and a patch's mean is pushed on until it touches the patch. That takes one row
+        of distances per home instead of one per point.
         """
-        pivot, (distinct, home) = self.pivots[cell], np.unique(homes, return_inverse=True)
-        margins = (squared_distances(self.pivots[distinct], members) - squared_norms(members - pivot)).min(axis=1)
-        spans = np.sqrt(squared_norms(self.pivots[distinct] - pivot) + self.slack)
-        to_plane = squared_norms(vectors - pivot) - squared_norms(vectors - self.pivots[homes])
+        distinct, home = np.unique(homes, return_inverse=True)
+        means, sizes = np.array([patch.mean(axis=0) for patch in patches]), [len(patch) for patch in patches]
+        members, pivots = np.concatenate(patches), self.pivots[distinct]
+        beyond = squared_distances(pivots, members) - squared_norms(members - means.repeat(sizes, axis=0))
+        margins = np.minimum.reduceat(beyond, np.cumsum(sizes) - sizes, axis=1)
+        to_plane = squared_distances(vectors, means) - squared_norms(vectors - self.pivots[homes])[:, None]
+        spans = np.sqrt(squared_distances(pivots, means) + self.slack)
         return (to_plane + margins[home] - 4 * self.slack) / (2 * spans[home])
 
     def within(self, vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -106,19 +110,20 @@ class SearchSpace:
         return results.unionByName(lookup(self.copies, shared, "stand_in").drop("stand_in"))
 
 
-def _strung_together(pivots: np.ndarray) -> np.ndarray:
-    """The pivots ordered so that near ones mostly follow each other: halved again and again along the main axis."""
-    if len(pivots) <= 2:
-        return pivots
-    centred = pivots - pivots.mean(axis=0)
+def patches_of(vectors: np.ndarray, rows: np.ndarray, most: int = POINTS_PER_PATCH) -> list[np.ndarray]:
+    """The rows halved along their main axis until no part has more than ``most``. Near parts follow each other."""
+    if len(rows) <= most:
+        return [rows]
+    centred = vectors[rows] - vectors[rows].mean(axis=0)
     along = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1])
-    return np.concatenate([_strung_together(pivots[half]) for half in np.array_split(along, 2)])
+    return [patch for half in np.array_split(along, 2) for patch in patches_of(vectors, rows[half], most)]
 
 
 def _pivots(points: Points) -> np.ndarray:
     wanted = min(math.ceil(points.count / POINTS_PER_CELL), 4 * math.isqrt(points.count), MOST_CELLS)
     drawn = np.unique(points.sample(wanted), axis=0)
-    return _strung_together(settle(points, drawn, max_iterations=1).means)
+    means = settle(points, drawn, max_iterations=1).means
+    return means[np.concatenate(patches_of(means, np.arange(len(means)), most=2))]
 
 
 def search_space(points: Points, metric: Metric, k: int) -> SearchSpace:

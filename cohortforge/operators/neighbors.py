@@ -29,7 +29,7 @@ from cohortforge.functions.arrays import (
     whole,
 )
 from cohortforge.functions.metrics import Metric
-from cohortforge.operators.cells import Cells, SearchSpace, search_space
+from cohortforge.operators.cells import Cells, SearchSpace, patches_of, search_space
 from cohortforge.operators.points import Points
 from cohortforge.operators.tasks import Batches, Summary, map_groups, map_meetings, reduce_partitions
 from cohortforge.session import small_frame
@@ -87,26 +87,30 @@ class _Search:
             visitors = members[rows].take(sent)
             yield dict(zip(visitors.schema.names, visitors.columns), shard=shards, radius=radii[rows][sent])
 
-    def _candidates(self, hosts: pa.Table, guests: pa.RecordBatch, reach: np.ndarray) -> Iterator[Pairs]:
-        """Cell by cell, the guests and the hosts within their radius."""
-        targets, residents = to_matrix(hosts["vector"]), dict(groups_of(hosts["cell"].to_numpy()))
+    def _candidates(
+        self, targets: np.ndarray, residents: dict[int, list[np.ndarray]], guests: pa.RecordBatch, reach: np.ndarray
+    ) -> Iterator[Pairs]:
+        """Patch by patch of each cell's ``residents``, the guests and the hosts within their radius."""
         vectors, homes, radii = to_matrix(guests["vector"]), guests["cell"].to_numpy(), guests["radius"].to_numpy()
         wanted = self.cells.gaps(vectors, homes, list(residents)) <= (reach * radii)[:, None]
         limits = radii**2
-        for callers, (cell, members) in zip(map(np.flatnonzero, wanted.T), residents.items()):
-            if not len(callers):
-                continue
-            gaps = self.cells.gaps_to_members(vectors[callers], homes[callers], cell, targets[members])
-            callers = callers[gaps <= np.sqrt(limits[callers])]
+
+        def pairs(callers: np.ndarray, members: np.ndarray) -> Iterator[Pairs]:
             for rows, squares in self.metric.square_chunks(vectors[callers], targets[members]):
                 askers = callers[rows]
                 row, column = entries_where(squares <= limits[askers, None])
-                # A cell with far more candidates than are needed gives a tighter radius.
-                if len(crowded := np.flatnonzero(np.bincount(row) > 2 * self.k)):
+                # A patch that alone has more candidates than are needed gives a tighter radius.
+                if len(crowded := np.flatnonzero(np.bincount(row) > self.k + 1)):
                     limits[askers[crowded]] = self._limits(squares[crowded])
                     row, column = entries_where(squares <= limits[askers, None])
                 yield askers[row], members[column]
 
+        for callers, patches in zip(map(np.flatnonzero, wanted.T), residents.values()):
+            if len(callers):
+                gaps = self.cells.gaps_to_patches(vectors[callers], homes[callers], [targets[own] for own in patches])
+                for gap, members in zip(gaps.T, patches):
+                    yield from pairs(callers[gap <= np.sqrt(limits[callers])], members)
+
     def _nearest(self, vectors: np.ndarray, targets: np.ndarray, found: Iterator[Pairs]) -> tuple[Pairs, np.ndarray]:
         """Each vector's ``k`` nearest among the pairs, in order, and their distances."""
 
@@ -131,10 +135,11 @@ class _Search:
         """Tell each guest its up to ``k`` nearest hosts within its radius."""
         hosts = hosts.sort_by("customer_id")
         ids, targets, shard = whole(hosts["customer_id"]), to_matrix(hosts["vector"]), hosts["shard"][0]
+        residents = {cell: patches_of(targets, rows) for cell, rows in groups_of(hosts["cell"].to_numpy())}
         for guests in batches:
             itself = pc.index_in(guests["customer_id"], ids).fill_null(-1).to_numpy()
             # At home the search is always complete, so that no point ends with too few neighbours.
-            candidates = self._candidates(hosts, guests, np.where(itself >= 0, 1.0, self.reach))
+            candidates = self._candidates(targets, residents, guests, np.where(itself >= 0, 1.0, self.reach))
             others = ((guest[host != itself[guest]], host[host != itself[guest]]) for guest, host in candidates)
             (asker, target), distance = self._nearest(to_matrix(guests["vector"]), targets, others)
             found = pa.StructArray.from_arrays(
