@@ -1,22 +1,18 @@
 """Comparing a job's result with a SQL statement run by DuckDB."""
 
 import math
-import os
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 
-from cohortforge.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(data_dir, sql):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = table_path(str(data_dir), name)
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(sql).to_arrow_table()
 
 
