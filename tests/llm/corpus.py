@@ -5,8 +5,6 @@ import re
 import string
 from collections import Counter
 
-import duckdb
-
 from cohortforge.session import small_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -69,9 +67,3 @@ def assert_rows_pass_through(found, rows, untouched=()):
     """Every input row is there once, and the extra columns in ``untouched`` still hold their own names."""
     assert Counter((row.doc_id, row.text) for row in found) == Counter(row[:2] for row in rows)
     assert all(row[name] == name for row in found for name in untouched)
-
-
-def run_sql(data_dir, sql):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_dir}/documents.parquet')")
-    return connection.sql(sql).to_arrow_table()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortforge.llm import bloom, queries, queries_sql
 from cohortforge.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from tests.llm.corpus import assert_rows_pass_through, document, frame_of, odd_rows, prose, run_sql, words_in
-from tests.sql_support import assert_same_rows
+from tests.llm.corpus import assert_rows_pass_through, document, frame_of, odd_rows, prose, words_in
+from tests.sql_support import assert_matches_sql
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_same_rows(queries.exact_copies(spark, data_dir).toArrow(), run_sql(data_dir, queries_sql.EXACT_COPIES))
+    assert_matches_sql(queries.exact_copies(spark, data_dir), data_dir, queries_sql.EXACT_COPIES)
 
 
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 20])

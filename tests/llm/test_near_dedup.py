@@ -12,17 +12,8 @@ from cohortforge.llm.minhash import ShingleSets, halves_needed, miss_chance
 from cohortforge.llm.near_dedup import mark_near_duplicates
 from cohortforge.llm.set_links import possible_links
 from cohortforge.session import small_frame
-from tests.llm.corpus import (
-    ascii_lower,
-    assert_rows_pass_through,
-    document,
-    frame_of,
-    odd_rows,
-    prose,
-    run_sql,
-    words_in,
-)
-from tests.sql_support import assert_same_rows
+from tests.llm.corpus import ascii_lower, assert_rows_pass_through, document, frame_of, odd_rows, prose, words_in
+from tests.sql_support import assert_matches_sql
 
 
 def shingles_in(text):
@@ -63,8 +54,7 @@ def tangled_texts():
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    expected = run_sql(data_dir, queries_sql.NEAR_DUPLICATE_CLASSES)
-    assert_same_rows(queries.near_duplicates(spark, data_dir).toArrow(), expected)
+    assert_matches_sql(queries.near_duplicates(spark, data_dir), data_dir, queries_sql.NEAR_DUPLICATE_CLASSES)
 
 
 def test_tangled_and_odd_rows_against_all_pairs(spark, as_if_large):
