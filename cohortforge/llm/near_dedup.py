@@ -65,7 +65,8 @@ def _sketches(docs: DataFrame, options: NearDedupOptions) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``(bucket, node, size, crowd)`` for the table keys that several nodes have, ``crowd`` being how many.
 
-    A table key can be shared only if both its halves are. Most nodes share no half, and so form no keys at all.
+    A table key can be shared only if both its halves are. Most nodes share no half, and so form no keys at all. Near
+    copies meet in most tables, so of the buckets that have just the same members only one is kept.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("slot", "half"))
     holders = halves.groupBy("slot", "half").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
@@ -76,8 +77,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     firsts = store(sharing.where("size(halves) > 1")).select("*", F.posexplode("halves").alias("slot", "first"))
     paired = firsts.withColumn("second", F.explode(F.slice("halves", F.col("slot") + 2, F.size("halves"))))
     members = paired.select(F.xxhash64("first", "second").alias("bucket"), "node", "size")
-    crowds = store(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return lookup(members, crowds, "bucket")
+    roll_call = F.struct(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("hash")).alias("roll_call")
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"), roll_call).where("crowd > 1")
+    distinct = crowds.groupBy("crowd", "roll_call").agg(F.min("bucket").alias("bucket"))
+    return lookup(members, store(distinct.drop("roll_call")), "bucket")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, count: int, options: NearDedupOptions) -> DataFrame:
