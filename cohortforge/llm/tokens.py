@@ -18,7 +18,7 @@ WORDS_PER_CALL = 256
 
 _SEPARATOR = "\n"
 # Covers each kind of ASCII white space, at both ends and beside letters, digits and punctuation.
-_PROBE = " It's 42,  or\tso.\r\n(ÉTÉ) \x0b -\x0c- 7 7 'll x\n"
+_PROBE = " It's 42,  or\tso.\r\n(ÉTÉ) \x0b -\x0c- 7 7 'll x\nE.g., McKay,who said: unforeseeable... OK.5 no!.\n"
 
 
 def _flat_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -26,11 +26,32 @@ def _flat_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.nd
     return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded], np.int64)
 
 
+def _respelled(texts: pa.Array, special_tokens: list[bytes]) -> pa.Array:
+    """The texts with fewer distinct words: in lower case, and with a space between a letter and a full stop or comma.
+
+    A capital stays if an accent may follow it, and all stays as it is if a special token may be involved.
+    """
+    joined = b" ".join([*texts.to_pylist(), b""])
+    lowered = joined.lower()
+    if any(token in lowered for token in special_tokens):
+        return texts
+    given, data = np.frombuffer(joined, np.uint8), np.frombuffer(lowered, np.uint8).copy()
+    before_accents = np.flatnonzero(given[1:] >= 128)
+    data[before_accents] = given[before_accents]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[data[marks - 1] - np.uint8(ord("a")) < 26]
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    buffers = (offsets + np.searchsorted(marks, offsets)).astype(np.int32), np.insert(data, marks, ord(" "))
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
 class Encoder:
     """Gives the ids that the tokenizer in the JSON ``definition`` gives, without added special tokens.
 
     A tokenizer that drops white space encodes each word on its own. The ids of words are then remembered, up to a
-    bound, and copied for every later use. Any other tokenizer reads the texts as they are.
+    bound, and copied for every later use. If it also folds case and splits off punctuation, words are respelled to
+    match, and those of plain letters go straight to its model. A probe text decides which of this a tokenizer allows;
+    any other reads the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -39,24 +60,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(*(_flat_ids(self._tokenizer, texts)[0] for texts in ([_PROBE], _PROBE.split())))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special_tokens = [token.content.encode().lower() for token in added]
+        expected, _ = _flat_ids(self._tokenizer, [_PROBE])
+        self._by_word = self._respell = np.array_equal(_flat_ids(self._tokenizer, _PROBE.split())[0], expected)
         if self._by_word:
             self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            self._forget()
+            self._respell = np.array_equal(self.encode(pa.array([_PROBE.encode()]))[0], expected)
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _remember(self, words: list[bytes]) -> None:
+    def _through_model(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and where each word's end."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            ids += [token.id for token in tokenize(word.decode())]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends, np.int64)
+
+    def _through_tokenizer(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         groups = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
         texts = [_SEPARATOR.encode().join([*group, b""]).decode(errors="replace") for group in groups]
         ids, _ = _flat_ids(self._tokenizer, texts)
         separators = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(separators) - np.arange(len(words))
-        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words))))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids[~separators]])
+        return ids[~separators], np.flatnonzero(separators) - np.arange(len(words))
+
+    def _remember(self, words: np.ndarray) -> np.ndarray:
+        """Encode new words, and return the numbers that they are known by from now on."""
+        plain = np.array([self._respell and word.isalpha() and word.islower() for word in words], bool)
+        numbers = np.empty(len(words), np.int64)
+        for chosen, encode in (plain, self._through_model), (~plain, self._through_tokenizer):
+            ids, ends = encode(words[chosen].tolist())
+            numbers[chosen] = len(self._numbers) + np.arange(len(ends))
+            self._numbers.update(zip(words[chosen], numbers[chosen].tolist()))
+            self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+            self._ids = np.concatenate([self._ids, ids])
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts laid end to end, and the offset of each text. Broken bytes read as U+FFFD."""
@@ -66,13 +109,13 @@ class Encoder:
 
         if len(self._numbers) > MOST_REMEMBERED_WORDS:
             self._forget()
+        texts = _respelled(texts, self._special_tokens) if self._respell else texts
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         coded = split.flatten().view(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._remember(distinct[new].tolist())
+        numbers[new] = self._remember(distinct[new])
 
         uses = coded.indices.to_numpy()
         starts = self._offsets[numbers]

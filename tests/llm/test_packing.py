@@ -27,9 +27,10 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokens, "MOST_REMEMBERED_WORDS", 30)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer, encoder = Tokenizer.from_file(path), tokens.Encoder(tokens.read_definition(path))
-    parts = [*" \n\t\x0b\x1c\x85  ́\x00.!7Σİé", "it", "'S", "<|endoftext|>", "\U0001f600", "ΟΔΟΣ"]
+    odd = [*" \n\t\x0b\x1c\x85\xa0\u2003\u0301\u030c\x00..,!7JAΣİé", "it", "'S", "\U0001f600", "ΟΔΟΣ"]
     rng = np.random.default_rng(0)
-    for size in [0, 1, *[25] * 30]:
+    for number, size in enumerate([0, 1, *[25] * 90]):
+        parts = odd + [[], ["<|endoftext|>"], ["<|ENDOFTEXT|>"]][number % 3]
         texts = ["".join(parts[i] for i in rng.integers(len(parts), size=rng.integers(size + 1))) for _ in range(9)]
         ids, offsets = encoder.encode(pa.array([text.encode() for text in ["skipped", *texts]])[1:])
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
