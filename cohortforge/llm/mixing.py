@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from cohortforge.llm.columns import salt_count, spare_names, text_or_empty, words_of
 from cohortforge.llm.knapsack import fit_budget
+from cohortforge.operators.joins import fits_broadcast
 from cohortforge.operators.ordering import running_total
-from cohortforge.session import small_frame, store
+from cohortforge.session import small_frame, store, store_with
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # A source's key is never null, and keys sort like the sources, with the unnamed one last.
 _NAMED, _UNNAMED = "+", "~"
 _DRAW_BITS = 40
+# Documents are counted and picked per length within a source.
+_LENGTH = ["source", "size"]
 
 
 def _source_key(source: Column) -> Column:
@@ -67,40 +70,67 @@ def _picks(histogram: DataFrame, seed: int) -> DataFrame:
     return histogram.groupBy("source").applyInArrow(fit, schema)
 
 
+def _handed_out(parts: DataFrame, order: str) -> DataFrame:
+    """Hand a length's ``picks`` to its parts in ``order``: each keeps the number that the earlier ones leave."""
+    earlier = F.sum("documents").over(Window.partitionBy(_LENGTH).orderBy(order)) - F.col("documents")
+    return parts.withColumn("picks", F.col("picks") - earlier)
+
+
+def _cutoffs(draws: DataFrame, bands: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per length with any picks: the highest draw picked, how many rows are ``tied`` at it, and the ``tied_picks``.
+
+    The counts tell in which band of draws the picks run out, so only the distinct draws of that band are sorted.
+    """
+    runs_out = F.col("picks").between(1, F.col("documents"))
+    last_bands = _handed_out(bands.join(picks.select(*_LENGTH, "picks"), _LENGTH), "band").where(runs_out)
+    counted = draws.groupBy(*_LENGTH, "band", "draw").agg(F.count("*").alias("documents"))
+    last_draws = _handed_out(counted.join(last_bands.drop("documents"), [*_LENGTH, "band"]), "draw").where(runs_out)
+    return last_draws.selectExpr(*_LENGTH, "draw AS cutoff", "documents AS tied", "picks AS tied_picks")
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Mark ``tied_picks`` of the equal rows of each length as ``picked``. They are ranked per input partition."""
+    rows = store(tied.withColumn("part", F.spark_partition_id()))
+    parts = rows.groupBy(*_LENGTH, "part").agg(F.count("*").alias("documents"), F.first("tied_picks").alias("picks"))
+    place = F.row_number().over(Window.partitionBy(*_LENGTH, "part").orderBy("draw"))
+    return rows.join(_handed_out(parts, "part"), [*_LENGTH, "part"]).withColumn("picked", place <= F.col("picks"))
+
+
 def _with_plan(docs: DataFrame, weights: Weights, scale: float, most_passes: int, seed: int, name: str) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, scale, most_passes) < 0:
         raise ValueError("give at least one weight; weights, scale and passes can't be negative")
-    working = spare_names(docs, "source", "size", "draw", "band", "share")
-    source, size, draw, band, share = working
-    drawn = docs.withColumns(
-        {
-            source: _source_key(F.col("source")),
-            size: F.size(words_of(text_or_empty())).cast("long"),
-            draw: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS),
-        }
-    ).withColumn(band, F.shiftright(F.col(draw) * salt_count(docs), _DRAW_BITS))
-
-    bands = store(drawn.groupBy(source, size, band).count().toDF("source", "size", "band", "documents"))
+    drawn = docs.select(
+        _source_key(F.col("source")).alias("source"),
+        F.size(words_of(text_or_empty())).cast("long").alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS).alias("draw"),
+        F.struct("*").alias("row"),
+    ).withColumn("band", F.shiftright(F.col("draw") * salt_count(docs), _DRAW_BITS))
+
+    draws = store(drawn.drop("row"))
+    bands = store(draws.groupBy(*_LENGTH, "band").agg(F.count("*").alias("documents")))
     sources = bands.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = _targets(store(_weighted(sources, weights)), scale, most_passes)
-    histogram = bands.groupBy("source", "size").agg(F.sum("documents").alias("documents")).join(targets, "source")
-
-    # The picks of a length go to its lowest draws. Each band of draws learns how many picks are left for it, so that
-    # documents are ranked within a band only and no length has to be sorted in one task.
-    earlier = F.sum("documents").over(Window.partitionBy("source", "size").orderBy("band")) - F.col("documents")
-    quota = F.struct("source_size", "target", "passes", (F.col("picks") - earlier).alias("picks"))
-    shares = bands.join(_picks(histogram, seed), ["source", "size"]).select("source", "size", "band", quota)
-
-    picked = F.row_number().over(Window.partitionBy(source, size, band).orderBy(draw)) <= F.col(share)["picks"]
-    plan = F.struct(
-        F.col(size).alias("size"),
-        F.col(share)["source_size"].alias("source_size"),
-        F.col(share)["target"].alias("target"),
-        (F.col(share)["passes"] + picked.cast("long")).alias("copies"),
+    histogram = bands.groupBy(_LENGTH).agg(F.sum("documents").alias("documents")).join(targets, "source")
+    picks = store(_picks(histogram, seed))
+    shares, found = store_with(
+        picks.drop("picks").join(_cutoffs(draws, bands, picks), _LENGTH, "left"),
+        rows=F.count("*"),
+        split_ties=F.count_if(F.col("tied_picks") < F.col("tied")),
     )
-    joined = drawn.join(shares.toDF(source, size, band, share), [source, size, band], "left")
-    return joined.withColumn(name, plan).drop(*working)
+
+    # The shares have a row per source and length. While they can be broadcast the texts stay where they are;
+    # beyond that, the bands salt the join.
+    if fits_broadcast(shares, found["rows"]):
+        joined = drawn.join(F.broadcast(shares), _LENGTH, "left")
+    else:
+        joined = drawn.join(store(bands.drop("documents").join(shares, _LENGTH)), [*_LENGTH, "band"], "left")
+    decided = joined.withColumn("picked", F.expr("(draw <= cutoff) IS TRUE"))
+    if found["split_ties"]:
+        undecided = F.expr("(draw = cutoff AND tied_picks < tied) IS TRUE")
+        decided = decided.where(~undecided).union(_break_ties(joined.where(undecided)).select(decided.columns))
+    copies = (F.col("passes") + F.col("picked").cast("long")).alias("copies")
+    return decided.select("row.*", F.struct("size", "source_size", "target", copies).alias(name))
 
 
 def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_passes: int = 2, seed: int = 0) -> DataFrame:
@@ -114,9 +144,9 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, most_passes:
     has at most sqrt(2n) lengths. The outcome doesn't depend on row order or partitioning.
 
     Null is a source of its own, the last in order. Null and blank texts have size 0 and enter with the whole passes
-    only. Ids may be null or repeat; repeated rows count separately. Documents are never cut, so a few very long ones
-    can keep a source from its target. An empty table gives an empty result. An added column replaces an input column of
-    its name; all others pass through.
+    only. Ids may be null or repeat. Rows equal in source, id and text count separately, and where only some of them
+    are needed it is open which. Documents are never cut, so a few very long ones can keep a source from its target.
+    An empty table gives an empty result. An added column replaces an input column of its name; all others pass through.
     """
     (plan,) = spare_names(docs, "plan")
     outputs = {name: F.col(plan)[name] for name in ("size", "source_size", "target", "copies")}

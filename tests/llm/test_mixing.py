@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortforge.llm import queries
 from cohortforge.llm.knapsack import closest_subset, fit_budget
@@ -80,5 +81,18 @@ def test_named_weights_repeat_and_leave_out_rows(spark):
     assert Counter(row.source for row in mixed.collect()) == {"a": 35, None: 25}
 
 
+def test_the_texts_are_not_shuffled(spark, data_dir, capsys):
+    mix_sources(queries.read_documents(spark, data_dir), **queries.MIX).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_just_enough_copies_of_one_row_are_picked_without_a_broadcast(spark, as_if_large):
+    rows = [document(1, prose(1, 10))] * 300 + [document(n, prose(n, 10), source="books") for n in range(2, 102)]
+    docs = frame_of(spark, rows, ["row", "part", "picked"]).withColumn("tags", F.create_map("source", "doc_id"))
+    mixed = mix_sources(docs, {"web": 13, "books": 7}, scale=0.5)
+    assert mixed.dtypes == docs.dtypes
+    assert Counter(row.source for row in mixed.collect()) == {"web": 130, "books": 70}
+
+
 def test_an_empty_table(spark):
     assert plan_mix(frame_of(spark, []), [1]).count() == 0
