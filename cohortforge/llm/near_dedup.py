@@ -83,9 +83,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(members, store(distinct.drop("roll_call")), "bucket")
 
 
+def _may_be_in(listed: DataFrame, count: int) -> Column:
+    """True for every ``document`` among the ``count`` listed ones, and by a Bloom filter for hardly any other."""
+    return filter_of(listed.select(F.xxhash64("document").alias("key")), count).passes(F.xxhash64("document"))
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, count: int, options: NearDedupOptions) -> DataFrame:
-    """The sets of the ``wanted`` nodes. A Bloom filter keeps the texts of nearly all others out of the shuffle."""
-    maybe = filter_of(wanted.select(F.xxhash64("document").alias("key")), count).passes(F.xxhash64("document"))
+    """The sets of the ``wanted`` nodes. The texts of nearly all others stay out of the shuffle."""
+    maybe = _may_be_in(wanted, count)
     texts = first_per_key(docs.where(maybe), "document", F.lit(0)).join(wanted, "document").select("node", "text")
 
     def shingle(texts: pa.Array) -> dict:
@@ -133,7 +138,7 @@ def _components(docs: DataFrame, nodes: DataFrame, options: NearDedupOptions) ->
 
 
 def _classes(docs: DataFrame, options: NearDedupOptions) -> DataFrame:
-    """``(document, size, keeper)`` for every distinct document key; the keeper is the smallest key of its class."""
+    """``(document, size, keeper, rows)`` per distinct document key; the keeper is the smallest key of its class."""
     keyed = docs.select(document_key().alias("document"), "text")
     sketches = store(_sketches(keyed, options))
     firsts = F.min("document").alias("document"), F.first("size").alias("size"), F.first("halves").alias("halves")
@@ -143,8 +148,9 @@ def _classes(docs: DataFrame, options: NearDedupOptions) -> DataFrame:
     placed = store(_with_components(nodes.select("node", "digest", "document"), _components(keyed, nodes, options)))
     keepers = store(placed.groupBy("component").agg(F.min("document").alias("keeper")))
     by_set = store(lookup(placed, keepers, "component").select("digest", "keeper"))
-    classed = lookup(sketches.select("document", "size", "digest").distinct(), by_set, "digest", "left", like=sketches)
-    return classed.select("document", "size", F.coalesce("keeper", "document").alias("keeper"))
+    documents = sketches.groupBy("document", "size", "digest").agg(F.count("*").alias("rows"))
+    classed = lookup(documents, by_set, "digest", "left", like=sketches)
+    return classed.select("document", "size", F.coalesce("keeper", "document").alias("keeper"), "rows")
 
 
 def mark_near_duplicates(docs: DataFrame, options: NearDedupOptions = NearDedupOptions()) -> DataFrame:
@@ -159,15 +165,21 @@ def mark_near_duplicates(docs: DataFrame, options: NearDedupOptions = NearDedupO
     name; all others pass through.
     """
     working = document, size, keeper = spare_names(docs, "document", "size", "keeper")
-    joined = docs.withColumn(document, document_key()).join(_classes(docs, options).toDF(*working), document, "left")
+    classes = _classes(docs, options).drop("rows").toDF(*working)
+    joined = docs.withColumn(document, document_key()).join(classes, document, "left")
     kept = F.col(keeper) == F.col(document)
     outcome = {"n_shingles": F.col(size), "component_id": F.col(keeper)["doc_id"], "kept": kept}
     return joined.withColumns(outcome).drop(*working)
 
 
 def drop_near_duplicates(docs: DataFrame, options: NearDedupOptions = NearDedupOptions()) -> DataFrame:
-    """The rows that ``mark_near_duplicates`` keeps, unchanged; of rows equal in id and text, only one."""
-    (document,) = spare_names(docs, "document")
-    copies = _classes(docs, options).where("document != keeper").select(F.col("document").alias(document))
-    distinct = first_per_key(docs.withColumn(document, document_key()), document, F.lit(0))
-    return distinct.join(copies, document, "anti").drop(document)
+    """The rows that ``mark_near_duplicates`` keeps, unchanged; of rows equal in id and text, only one.
+
+    Only rows that may have to go are shuffled. All others pass straight through.
+    """
+    surplus, count = store_counted(_classes(docs, options).where("document != keeper OR rows > 1"))
+    suspect = _may_be_in(surplus, count)
+    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    distinct = first_per_key(keyed.where(suspect), "document", F.lit(0))
+    cleared = distinct.join(surplus.where("document != keeper"), "document", "anti")
+    return keyed.where(~suspect).union(cleared).select("row.*")

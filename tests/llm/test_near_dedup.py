@@ -1,15 +1,16 @@
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortforge.llm import queries, queries_sql
+from cohortforge.llm import near_dedup, queries, queries_sql
 from cohortforge.llm.connected import connected_components
 from cohortforge.llm.minhash import ShingleSets, halves_needed, miss_chance
-from cohortforge.llm.near_dedup import mark_near_duplicates
+from cohortforge.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from cohortforge.llm.set_links import possible_links
 from cohortforge.session import small_frame
 from tests.llm.corpus import ascii_lower, assert_rows_pass_through, document, frame_of, odd_rows, prose, words_in
@@ -70,6 +71,14 @@ def test_tangled_and_odd_rows_against_all_pairs(spark, as_if_large):
         assert row.n_shingles == len(shingles_in(row.text))
 
 
+def test_false_alarms_of_the_filter_drop_no_document(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "filter_of", partial(near_dedup.filter_of, most_bytes=8))
+    originals = [document(100 + number, prose(2000 + number, 30)) for number in range(50)]
+    copies = [document(1000 + number, originals[number % 5][1]) for number in range(200)]
+    found = drop_near_duplicates(frame_of(spark, odd_rows() + originals + copies, ["_place", "row", "a.b"])).collect()
+    assert_rows_pass_through(found, {*odd_rows(), *originals}, ["_place", "row", "a.b"])
+
+
 def test_an_empty_table(spark):
     assert mark_near_duplicates(frame_of(spark, [])).collect() == []
 
