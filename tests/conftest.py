@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         # As on a cluster, the workers can't import the library from the working directory.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "ERROR",
@@ -77,3 +79,20 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def dealt_rows(spark, monkeypatch):
+    """The number of rows of each table that is shuffled to numbered tasks."""
+    kind, counts = type(spark.range(0)), []
+    deal = kind.repartitionById
+    monkeypatch.setattr(kind, "repartitionById", lambda frame, *how: counts.append(frame.count()) or deal(frame, *how))
+    return counts
+
+
+@pytest.fixture
+def checkpoints(spark):
+    """A function that lists the checkpoints written since the test began."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(folder.glob("*/rdd-*"))
+    return lambda: set(folder.glob("*/rdd-*")) - earlier

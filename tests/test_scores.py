@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortforge.operators import silhouette
 from cohortforge.operators.agreement import agreement
 from cohortforge.operators.silhouette import mean_silhouette
 from cohortforge.plans import evaluation
@@ -77,3 +78,19 @@ def test_agreement_matches_the_definitions(spark):
         assert customers == len(cases[name][0])
         assert ari == pytest.approx(brute_force.adjusted_rand(*cases[name]), abs=1e-9)
         assert nmi == pytest.approx(brute_force.normalised_information(*cases[name]), abs=1e-9)
+
+
+@pytest.mark.parametrize("open_groups", [2, 512])
+def test_a_customer_is_shuffled_twice_however_many_blocks_there_are(
+    spark, tmp_path, monkeypatch, dealt_rows, open_groups
+):
+    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 30)
+    monkeypatch.setattr(silhouette, "MOST_OPEN_GROUPS", open_groups)
+    monkeypatch.setattr(silhouette, "task_slots", lambda _: 1)
+    vectors, labels = blobs([150, *[1, 2, 3, 7] * 30], spread=1)
+    folder = write_tables(tmp_path, shopper_vectors=vector_rows(vectors, (labels - 60).tolist()))
+    found = columns_of(evaluation.silhouette_by_customer(spark, folder))
+    assert sum(dealt_rows) == 2 * len(vectors)
+    expected = brute_force.silhouette_parts(brute_force.euclidean_matrix(vectors), labels - 60)
+    for name, values in zip(("a", "b", "nearest_persona", "silhouette"), expected):
+        assert found[name] == pytest.approx(values, abs=1e-9)
