@@ -8,6 +8,7 @@ import pytest
 from cohortforge.config import EmbeddingOptions
 from cohortforge.functions.metrics import Metric
 from cohortforge.models import layout, pca
+from cohortforge.models.embedding import embed
 from cohortforge.models.layout import neighbor_embedding
 from cohortforge.operators import neighbors
 from cohortforge.operators.cells import search_space
@@ -196,3 +197,11 @@ def test_every_customer_gets_finite_coordinates(spark, vectors):
     found = columns_of(neighbor_embedding(points_of(spark, vectors), EmbeddingOptions("neighbors", dimensions=3)))
     assert found["vector"].shape == (len(vectors), 3)
     assert np.isfinite(found["vector"]).all()
+
+
+def test_an_embedding_shuffles_no_row_per_edge_and_keeps_only_its_result(spark, dealt_rows, checkpoints):
+    points = points_of(spark, blobs([250, 200])[0])
+    embedded, _ = embed(points, EmbeddingOptions("neighbors", metric="euclidean"))
+    assert max(dealt_rows) < 2 * points.count
+    assert len(checkpoints()) <= 3
+    assert embedded.frame.count() == len(points.sample(1000)) == points.count
