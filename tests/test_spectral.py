@@ -9,6 +9,7 @@ from cohortforge.config import ClusterOptions
 from cohortforge.models.kmeans import fit_kmeans
 from cohortforge.models.selection import search_spectral
 from cohortforge.models.spectral import median_distance, spectral_labellings
+from cohortforge.models.spectrum import exact_coordinates
 from cohortforge.plans import clustering, embedding
 from cohortforge.plans.preparation_sql import DEFAULT_FEATURES
 from cohortforge.sources.results import ResultFolder
@@ -106,3 +107,11 @@ def test_the_search_reports_every_k(spark, tiny_dir, out_dir):
 def test_too_few_points_fail_clearly(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 6 customers"):
         clustering.spectral_clusters(spark, write_tables(tmp_path, shopper_vectors=vector_rows(blobs([5])[0])))
+
+
+def test_products_shuffle_nothing_and_leave_no_tables_behind(spark, dealt_rows, checkpoints):
+    vectors, _ = blobs([700, 600, 500], spread=1)
+    _, report = exact_coordinates(points_of(spark, vectors), 0.2, 8, 42)
+    assert report["converged"] and report["products"] > 3
+    assert dealt_rows == [len(vectors)]
+    assert len(checkpoints()) <= 4
