@@ -121,3 +121,12 @@ def test_membership_is_full_at_each_core_and_nil_for_noise(spark, tiny_dir):
 def test_without_two_dense_groups_everything_is_noise(spark, vectors):
     found = columns_of(density_labels(points_of(spark, vectors), 30, 10))
     assert found["density_cluster"].tolist() == [-1] * len(vectors)
+
+
+def test_a_point_that_looks_for_a_bridge_is_not_copied_to_every_shard(spark, dealt_rows):
+    vectors = np.random.default_rng(3).normal(size=(1600, 20))
+    vectors[800:, 0] += 30
+    tree = columns_of(reachability_tree(points_of(spark, vectors), 5), "weight")
+    assert max(dealt_rows) <= len(vectors)
+    weights = brute_force.reachability_matrix(brute_force.euclidean_matrix(vectors), 5)
+    assert_minimum_tree(tree, customer_ids(len(vectors)), weights)
