@@ -9,7 +9,7 @@ from cohortforge import session
 from cohortforge.operators.joins import lookup
 from cohortforge.operators.ordering import grouped_quantiles, running_total
 from cohortforge.operators.points import Points, uniform_sample
-from cohortforge.operators.tasks import map_meetings
+from cohortforge.operators.tasks import map_meetings, reduce_partitions
 from cohortforge.plans import cleaning, features
 from cohortforge.sources.deliveries import read_lines
 from tests.builders import blobs, columns_of, points_of
@@ -122,3 +122,11 @@ def test_customer_aggregates_combine_before_their_shuffle(spark, tiny_dir, capsy
     plan = plan_of(features.basket_features(spark, tiny_dir), capsys)
     assert plan.count("hashpartitioning(") == 2
     assert plan.index("partial_stddev_samp") < plan.index("hashpartitioning(customer_id")
+
+
+def test_a_pass_over_some_dozen_partitions_collects_one_summary(spark, monkeypatch):
+    numbers, collected = spark.range(240, numPartitions=24), []
+    collect = type(numbers).collect
+    monkeypatch.setattr(type(numbers), "collect", lambda frame: collected.extend(collect(frame)) or collected)
+    total = reduce_partitions(numbers, 24, lambda batches: ((batch["id"].to_numpy().sum(),) for batch in batches))
+    assert (total, len(collected)) == ((sum(range(240)),), 1)
