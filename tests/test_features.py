@@ -8,13 +8,15 @@ import pytest
 
 from cohortforge.config import FeatureOptions
 from cohortforge.functions.text import parse_date, parse_number
+from cohortforge.operators import retail as retail_operators
 from cohortforge.operators.feature_table import column_names
 from cohortforge.operators.features import build_features
-from cohortforge.operators.retail import listed_lines
+from cohortforge.operators.joins import estimated_bytes
+from cohortforge.operators.retail import baskets, listed_lines
 from cohortforge.plans import cleaning, features, preparation, pricing
 from cohortforge.plans.inputs import read_retail
 from cohortforge.plans.preparation_sql import CAPPED_SPEND
-from cohortforge.session import small_frame
+from cohortforge.session import small_frame, task_slots
 from cohortforge.sources.results import ISSUE_LOG, ResultFolder
 from tests.builders import feed, write_tables
 from tests.sql_support import run_sql
@@ -193,3 +195,14 @@ def test_sketched_quantiles_are_within_a_thousandth_of_their_rank(spark, data_di
         low, high = math.floor((probability - 0.001) * count), math.ceil((probability + 0.001) * count)
         assert count == len(values)
         assert values[low - 1] - 1e-9 <= value <= values[high] + 1e-9
+
+
+@pytest.mark.parametrize("small_catalogue", [True, False])
+def test_a_larger_feed_is_totalled_by_more_tasks_with_the_same_result(spark, shop_dir, monkeypatch, small_catalogue):
+    retail, tasks = read_retail(spark, shop_dir), 3 * task_slots(spark)
+    expected = sorted(baskets(retail).collect(), key=lambda row: row.row_seq)
+    monkeypatch.setattr(retail_operators, "FEED_BYTES_PER_TASK", estimated_bytes(retail.sales) // tasks)
+    monkeypatch.setattr(retail_operators, "fits_broadcast", lambda _: small_catalogue)
+    spread = baskets(retail)
+    assert sorted(spread.collect(), key=lambda row: row.row_seq) == expected
+    assert spread.rdd.getNumPartitions() >= tasks
