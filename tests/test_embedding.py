@@ -205,3 +205,11 @@ def test_an_embedding_shuffles_no_row_per_edge_and_keeps_only_its_result(spark,
     assert max(dealt_rows) < 2 * points.count
     assert len(checkpoints()) <= 3
     assert embedded.frame.count() == len(points.sample(1000)) == points.count
+
+
+def test_a_layout_keeps_only_its_members_and_latest_blocks_on_disk(spark, monkeypatch, checkpoints):
+    points, held, real = points_of(spark, blobs([150, 100])[0]), [], layout.materialize
+    given = checkpoints()
+    monkeypatch.setattr(layout, "materialize", lambda frame: held.append(len(checkpoints() - given)) or real(frame))
+    assert neighbor_embedding(points, EmbeddingOptions("neighbors")).count() == points.count
+    assert held[1:] == [2] * layout.EXCHANGES
