@@ -115,3 +115,12 @@ def test_products_shuffle_nothing_and_leave_no_tables_behind(spark, dealt_rows,
     assert report["converged"] and report["products"] > 3
     assert dealt_rows == [len(vectors)]
     assert len(checkpoints()) <= 4
+
+
+def test_only_the_coordinates_outlast_the_solver(spark, checkpoints):
+    points = points_of(spark, blobs([60, 50], spread=1)[0])
+    points.sample(1)
+    given = checkpoints()
+    spectrum, _ = exact_coordinates(points, 0.2, 3, 42)
+    assert len(checkpoints() - given) == 1
+    assert spectrum.frame.count() == points.count
