@@ -94,3 +94,16 @@ def test_a_customer_is_shuffled_twice_however_many_blocks_there_are(
     expected = brute_force.silhouette_parts(brute_force.euclidean_matrix(vectors), labels - 60)
     for name, values in zip(("a", "b", "nearest_persona", "silhouette"), expected):
         assert found[name] == pytest.approx(values, abs=1e-9)
+
+
+def test_a_mean_packs_the_customers_once_for_all_draws_and_leaves_nothing_stored(spark, monkeypatch, checkpoints):
+    labelled = spark.range(300).selectExpr("string(id) AS customer_id", "array(sqrt(id)) AS vector", "int(id % 3) AS g")
+    packers, real = [], silhouette.pack_parts
+    monkeypatch.setattr(silhouette, "FEWEST_SCORED", 20)
+    monkeypatch.setattr(silhouette, "STANDARD_ERROR", 1e-9)
+    monkeypatch.setattr(silhouette, "pack_parts", lambda *given: packers.append(given[-1].__name__) or real(*given))
+    found = silhouette.mean_silhouette(labelled, "g", 300, "estimate", 0)
+    assert sorted(packers) == ["_block", "_strip", "_strip"]
+    assert not checkpoints()
+    distances = brute_force.euclidean_matrix(np.sqrt(np.arange(300))[:, None])
+    assert found.silhouette == pytest.approx(brute_force.mean_silhouette(distances, np.arange(300) % 3), abs=1e-9)
