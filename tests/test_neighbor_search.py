@@ -32,3 +32,14 @@ def test_the_screen_keeps_pairs_exactly_at_the_radius_and_few_beyond(scale, shif
             passed[caller, patch.start + target] = True
     assert passed[squares <= limits[:, None]].all()
     assert passed.sum() < 1.1 * 5 * len(limits)
+
+
+def test_the_points_of_a_far_patch_are_never_projected(monkeypatch):
+    vectors, patches = np.random.default_rng(2).normal(size=(60, 6)), [slice(0, 20), slice(20, 60)]
+    vectors[20:] += 100
+    other = Region(None, vectors, patches, np.array([vectors[patch].mean(axis=0) for patch in patches]))
+    screen, projected = Screen(Region(None, vectors[:20], patches[:1], other.means[:1]), np.ones(20), 500), []
+    place = screen._placed
+    monkeypatch.setattr(screen, "_placed", lambda some: projected.append(len(some)) or place(some))
+    assert [(patch, len(callers)) for patch, callers in screen.callers(other)] == [(patches[0], 20)]
+    assert projected == [20]
