@@ -5,7 +5,8 @@ import pytest
 
 from cohortforge.models import hierarchy
 from cohortforge.models.density import density_labels
-from cohortforge.operators import centres
+from cohortforge.operators import bridges, centres
+from cohortforge.operators.screening import Region, Screen
 from cohortforge.operators.spanning_tree import reachability_tree
 from cohortforge.plans import clustering, embedding
 from cohortforge.plans.vectors_sql import FILLED_PERSONAS
@@ -130,3 +131,12 @@ def test_a_point_that_looks_for_a_bridge_is_not_copied_to_every_shard(spark, dea
     assert max(dealt_rows) <= len(vectors)
     weights = brute_force.reachability_matrix(brute_force.euclidean_matrix(vectors), 5)
     assert_minimum_tree(tree, customer_ids(len(vectors)), weights)
+
+
+def test_a_search_for_bridges_skips_patches_without_a_stranger_dense_enough():
+    vectors, patches = np.random.default_rng(0).normal(size=(6, 3)), [slice(0, 2), slice(2, 4), slice(4, 6)]
+    region = Region(None, vectors, patches, vectors.reshape(3, 2, 3).mean(axis=1))
+    askers = bridges._Crowd(vectors, np.ones(6), np.array([0, 0, 0, 1, 1, 1]))
+    hosts = bridges._Crowd(vectors, np.array([1, 1, 1, 2.5, 1, 2]), np.array([0, 0, 0, -1, 0, -1]))
+    eligible = bridges._eligible(Screen(region, np.full(6, 4.0), 20), askers, region, hosts)
+    assert eligible.tolist() == [[False, False, True], [True] * 3, [True] * 3]
