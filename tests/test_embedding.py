@@ -12,6 +12,7 @@ from cohortforge.models.embedding import embed
 from cohortforge.models.layout import neighbor_embedding
 from cohortforge.operators import neighbors
 from cohortforge.operators.cells import search_space
+from cohortforge.operators.neighbor_graph import fuzzy_graph, with_weights
 from cohortforge.plans import embedding
 from cohortforge.plans.preparation_sql import DEFAULT_FEATURES
 from cohortforge.sources.results import ResultFolder
@@ -213,3 +214,16 @@ def test_a_layout_keeps_only_its_members_and_latest_blocks_on_disk(spark, monkey
     monkeypatch.setattr(layout, "materialize", lambda frame: held.append(len(checkpoints() - given)) or real(frame))
     assert neighbor_embedding(points, EmbeddingOptions("neighbors")).count() == points.count
     assert held[1:] == [2] * layout.EXCHANGES
+
+
+def test_the_graph_joins_both_directions_of_its_edges_in_bundles(spark, dealt_rows):
+    points = points_of(spark, np.vstack([blobs([250, 200])[0], np.ones((30, 20))]))
+    found = fuzzy_graph(points, "euclidean", 10).collect()
+    assert len(dealt_rows) == 2 and dealt_rows[1] < 10
+    misses = {}
+    for row in with_weights(neighbors.neighbor_lists(points, "euclidean", 9), 10).collect():
+        for neighbor, weight in zip(row.neighbors, row.weights):
+            pair = tuple(sorted([row.customer_id, neighbor.neighbor_id]))
+            misses[pair] = misses.get(pair, 1) * (1 - weight)
+    assert len(found) == len(misses)
+    assert {(a, b): 1 - weight for a, b, weight in found} == pytest.approx(misses, abs=1e-12)
