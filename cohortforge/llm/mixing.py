@@ -18,6 +18,9 @@ from cohortforge.session import small_frame, store, store_with
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Up to this size the shares are broadcast whatever the session's threshold, as the other way moves every text.
+MOST_SHARES_BYTES = 64 << 20
+
 # A source's key is never null, and keys sort like the sources, with the unnamed one last.
 _NAMED, _UNNAMED = "+", "~"
 _DRAW_BITS = 40
@@ -121,7 +124,7 @@ def _with_plan(docs: DataFrame, weights: Weights, scale: float, most_passes: int
 
     # The shares have a row per source and length. While they can be broadcast the texts stay where they are;
     # beyond that, the bands salt the join.
-    if fits_broadcast(shares, found["rows"]):
+    if fits_broadcast(shares, found["rows"], allowance=MOST_SHARES_BYTES):
         joined = drawn.join(F.broadcast(shares), _LENGTH, "left")
     else:
         joined = drawn.join(store(bands.drop("documents").join(shares, _LENGTH)), [*_LENGTH, "band"], "left")

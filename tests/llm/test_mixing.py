@@ -96,3 +96,15 @@ def test_just_enough_copies_of_one_row_are_picked_without_a_broadcast(spark, as_
 
 def test_an_empty_table(spark):
     assert plan_mix(frame_of(spark, []), [1]).count() == 0
+
+
+def test_the_texts_stay_in_place_under_a_low_broadcast_threshold(spark, capsys):
+    docs = frame_of(spark, [document(n, prose(n, 5 + n), source="ab"[n % 2]) for n in range(80)])
+    expected = Counter(row.doc_id for row in mix_sources(docs, [3, 1]).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        (mixed := mix_sources(docs, [3, 1])).explain()
+        assert Counter(row.doc_id for row in mixed.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
