@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortforge.config import ClusterOptions
+from cohortforge.functions import arrays
 from cohortforge.functions.arrays import nearest
 from cohortforge.models import minibatch
 from cohortforge.models.kmeans import assess_starts, converge_starts, fit_kmeans
@@ -133,3 +134,14 @@ def test_without_personas_there_is_nothing_to_start_from(spark, tmp_path):
     folder = write_tables(tmp_path, shopper_vectors=vector_rows(blobs([2])[0], [None, -1]))
     assert clustering.kmeans_warm_start(spark, folder).isEmpty()
     assert [row[1:] for row in clustering.assign_noise_to_nearest(spark, folder).collect()] == [(-1, False, None)] * 2
+
+
+@pytest.mark.parametrize("scale, shift", [(1, 0), (1, 1e9), (2.0**300, 0), (2.0**-300, 0)])
+def test_among_many_centres_only_close_calls_are_measured_in_double_precision(monkeypatch, scale, shift):
+    random, measured, real = np.random.default_rng(0), [], arrays.distance_chunks
+    centres = random.integers(-99, 99, (300, 5)).astype(float)
+    centres[200:210], centres[210:220] = centres[:10], centres[10:20] + 2.0**-20
+    vectors, centres = (shift + scale * side for side in (random.integers(-99, 99, (1000, 5)) + 0.0, centres))
+    monkeypatch.setattr(arrays, "distance_chunks", lambda left, right: measured.append(len(left)) or real(left, right))
+    assert nearest(vectors, centres)[0].tolist() == brute_force.nearest_centres(vectors, centres)[0].tolist()
+    assert 0 < sum(measured) < 150
