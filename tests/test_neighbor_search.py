@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from cohortforge.functions.metrics import Metric
 from cohortforge.operators import neighbors, screening
+from cohortforge.operators.cells import search_space
 from cohortforge.operators.screening import Region, Screen
 from tests import brute_force
 from tests.builders import columns_of, customer_ids, points_of
@@ -43,3 +45,12 @@ def test_the_points_of_a_far_patch_are_never_projected(monkeypatch):
     monkeypatch.setattr(screen, "_placed", lambda some: projected.append(len(some)) or place(some))
     assert [(patch, len(callers)) for patch, callers in screen.callers(other)] == [(patches[0], 20)]
     assert projected == [20]
+
+
+def test_a_few_copies_get_their_neighbours_without_all_lists_being_stored(spark, checkpoints):
+    vectors = np.vstack([np.ones((20, 4)), np.random.default_rng(3).normal(size=(60, 4))])
+    space = search_space(points_of(spark, vectors), Metric("euclidean"), 3)
+    lists, given = neighbors.member_neighbors(space), checkpoints()
+    found = columns_of(space.with_copies(lists).select("customer_id", "neighbors.distance"))
+    assert checkpoints() <= given
+    assert found["distance"] == pytest.approx(np.sort(brute_force.euclidean_matrix(vectors))[:, 1:4])
