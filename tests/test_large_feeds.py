@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortforge.operators import ordering, retail
-from cohortforge.plans import features
+from cohortforge.plans import features, pricing
 from tests.builders import feed, write_tables
 
 
@@ -51,3 +51,8 @@ def test_a_much_repeated_key_is_thinned_out_before_the_shuffle(spark, monkeypatc
     firsts = ordering.first_per_key_in_tasks(rows, "key", 23, "id")
     assert sorted(row.id for row in firsts.collect()) == list(range(52))
     assert (sorted_rows[0].count(), firsts.rdd.getNumPartitions()) == (52, 23)
+
+
+def test_a_large_catalogue_is_joined_in_bounded_tasks(shuffles_when_large, as_if_large):
+    shuffles = shuffles_when_large(pricing.price_band_shares)
+    assert {keys for keys in shuffles if keys.startswith("product_id")} == {"product_id, _salt, 23"}
