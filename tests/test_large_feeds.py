@@ -56,3 +56,8 @@ def test_a_much_repeated_key_is_thinned_out_before_the_shuffle(spark, monkeypatc
 def test_a_large_catalogue_is_joined_in_bounded_tasks(shuffles_when_large, as_if_large):
     shuffles = shuffles_when_large(pricing.price_band_shares)
     assert {keys for keys in shuffles if keys.startswith("product_id")} == {"product_id, _salt, 23"}
+
+
+def test_a_large_customer_master_is_joined_in_bounded_tasks(shuffles_when_large, as_if_large):
+    shuffles = shuffles_when_large(features.seasonality_features)
+    assert {keys for keys in shuffles if keys.startswith("customer_id, _salt")} == {"customer_id, _salt, 23"}
