@@ -61,3 +61,8 @@ def test_a_large_catalogue_is_joined_in_bounded_tasks(shuffles_when_large, as_if
 def test_a_large_customer_master_is_joined_in_bounded_tasks(shuffles_when_large, as_if_large):
     shuffles = shuffles_when_large(features.seasonality_features)
     assert {keys for keys in shuffles if keys.startswith("customer_id, _salt")} == {"customer_id, _salt, 23"}
+
+
+def test_basket_spreads_are_the_same_from_bounded_tasks(shuffles_when_large, as_if_large):
+    shuffles = shuffles_when_large(features.basket_features)
+    assert {"invoice_no, 23", "product_id, _salt, 23", "customer_id, _salt, 23"} <= set(shuffles)
