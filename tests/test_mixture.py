@@ -1,10 +1,12 @@
 """Gaussian mixtures against textbook expectation-maximisation."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from cohortforge.models import mixture
 from cohortforge.plans import clustering
 from cohortforge.sources.results import ResultFolder
 from tests import brute_force
@@ -58,3 +60,23 @@ def test_five_points_are_enough_even_if_some_are_equal(spark, tmp_path):
 def test_fewer_points_than_components_fail_clearly(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 5 customers"):
         clustering.mixture_components(spark, write_tables(tmp_path, shopper_vectors=vector_rows(blobs([4])[0])))
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_only_remote_points_are_taken_component_by_component(monkeypatch, diagonal):
+    vectors = 1e6 + np.vstack([blobs([700, 500], width=4, spread=1)[0], np.full((1, 4), 1e7)])
+    shape = np.ones(4) if diagonal else np.eye(4) + 0.5
+    guesses = [
+        mixture.Mixture(np.full(len(rows), 1 / len(rows)), vectors[rows], np.array([shape] * len(rows)))
+        for rows in ([0, -1], [1, 800, -1])
+    ]
+    taken, real = [], mixture._moments
+    monkeypatch.setattr(mixture, "_moments", lambda some, *rest: taken.append(len(some)) or real(some, *rest))
+    steps = mixture._iterate(SimpleNamespace(total=lambda kernel: kernel(vectors)), guesses, 1e-6)
+    assert taken == [1, 1]
+    for guess, (scored, successor) in zip(guesses, steps):
+        posteriors, densities = guess.posteriors(vectors)
+        expected = mixture._maximise(guess.means, *real(vectors, posteriors, guess.means, diagonal), 1e-6)
+        assert scored.log_likelihood == pytest.approx(densities.sum(), rel=1e-12)
+        for name in ("weights", "means", "covariances"):
+            assert getattr(successor, name) == pytest.approx(getattr(expected, name), abs=1e-9)
