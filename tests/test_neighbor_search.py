@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortforge.functions.metrics import Metric
-from cohortforge.operators import neighbors, screening
+from cohortforge.operators import cells, neighbors, screening
 from cohortforge.operators.cells import search_space
 from cohortforge.operators.screening import Region, Screen
 from tests import brute_force
@@ -54,3 +54,11 @@ def test_a_few_copies_get_their_neighbours_without_all_lists_being_stored(spark,
     found = columns_of(space.with_copies(lists).select("customer_id", "neighbors.distance"))
     assert checkpoints() <= given
     assert found["distance"] == pytest.approx(np.sort(brute_force.euclidean_matrix(vectors))[:, 1:4])
+
+
+def test_core_distances_of_many_copies_store_no_neighbour_lists(spark, monkeypatch, as_if_large):
+    vectors, stored, real = np.vstack([np.ones((20, 4)), np.eye(4), -np.eye(4)]), [], cells.materialize
+    monkeypatch.setattr(cells, "materialize", lambda frame: stored.extend(frame.columns) or real(frame))
+    found = columns_of(neighbors.core_distances(points_of(spark, vectors), "euclidean", 3))
+    assert found["core_distance"] == pytest.approx(np.sort(brute_force.euclidean_matrix(vectors))[:, 3])
+    assert "neighbors" not in stored
