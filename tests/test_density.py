@@ -5,7 +5,7 @@ import pytest
 
 from cohortforge.models import hierarchy
 from cohortforge.models.density import density_labels
-from cohortforge.operators import bridges, centres
+from cohortforge.operators import bridges, centres, spanning_tree
 from cohortforge.operators.screening import Region, Screen
 from cohortforge.operators.spanning_tree import reachability_tree
 from cohortforge.plans import clustering, embedding
@@ -140,3 +140,15 @@ def test_a_search_for_bridges_skips_patches_without_a_stranger_dense_enough():
     hosts = bridges._Crowd(vectors, np.array([1, 1, 1, 2.5, 1, 2]), np.array([0, 0, 0, -1, 0, -1]))
     eligible = bridges._eligible(Screen(region, np.full(6, 4.0), 20), askers, region, hosts)
     assert eligible.tolist() == [[False, False, True], [True] * 3, [True] * 3]
+
+
+def test_a_merge_joins_the_members_once_and_frees_those_of_the_merge_before(spark, monkeypatch, capsys):
+    vectors, scouted, freed = blobs([30] * 4, width=3, spread=0.01)[0], [], []
+    pick, free = spanning_tree.pick_scouts, spanning_tree.release
+    monkeypatch.setattr(spanning_tree, "pick_scouts", lambda rows: scouted.append(rows) or rows.explain() or pick(rows))
+    monkeypatch.setattr(spanning_tree, "release", lambda *frames: freed.extend(frames) or free(*frames))
+    tree = columns_of(reachability_tree(points_of(spark, vectors), 3), "weight")
+    assert "Join" not in capsys.readouterr().out
+    assert set() < set(scouted[:-1]) <= set(freed)
+    weights = brute_force.reachability_matrix(brute_force.euclidean_matrix(vectors), 3)
+    assert_minimum_tree(tree, customer_ids(len(vectors)), weights)
