@@ -1,11 +1,13 @@
 """How the work on a large feed is dealt out. The sales are made up, and the size limits lowered to suit them."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from cohortforge.operators import ordering, retail
 from cohortforge.plans import features, pricing
+from cohortforge.plans.inputs import read_retail
 from tests.builders import feed, write_tables
 
 
@@ -66,3 +68,24 @@ def test_a_large_customer_master_is_joined_in_bounded_tasks(shuffles_when_large,
 def test_basket_spreads_are_the_same_from_bounded_tasks(shuffles_when_large, as_if_large):
     shuffles = shuffles_when_large(features.basket_features)
     assert {"invoice_no, 23", "product_id, _salt, 23", "customer_id, _salt, 23"} <= set(shuffles)
+
+
+def test_a_catalogue_of_many_rows_is_not_broadcast_however_small_its_files(shuffles_when_large, monkeypatch):
+    monkeypatch.setattr(retail, "SMALL_MASTER_BYTES", 0)
+    monkeypatch.setattr(retail, "MOST_BROADCAST_ROWS", 5)
+    assert "product_id, _salt, 23" in shuffles_when_large(features.basket_features)
+
+
+def test_invoices_meet_only_the_irregular_ids_of_a_long_customer_master(spark, feed_dir, monkeypatch):
+    shop = read_retail(spark, feed_dir)
+    nameless = shop.sales.replace("C0", None, "customer_id")
+    shop = replace(shop, sales=nameless, shoppers=shop.shoppers.union(shop.shoppers.where("customer_id = 'C1'")))
+    shop = replace(shop, repeated_ids=True)
+    expected = retail.baskets(shop).orderBy("row_seq").collect()
+    monkeypatch.setattr(retail, "SMALL_MASTER_BYTES", 0)
+    monkeypatch.setattr(retail, "FEW_CUSTOMERS", 3)
+    found = retail.baskets(shop)
+    assert found.orderBy("row_seq").collect() == expected
+    copies = {row.customer_id: row.profile_copies for row in expected}
+    assert copies == {None: None, "C1": 2, "C2": 1, "C3": 1, "C4": None}
+    assert not any("shoppers" in path for path in found.inputFiles())
