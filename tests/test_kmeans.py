@@ -1,5 +1,7 @@
 """K-means in all its forms against an independent fit."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +10,9 @@ from hypothesis import strategies as st
 from cohortforge.config import ClusterOptions
 from cohortforge.functions import arrays
 from cohortforge.functions.arrays import nearest
-from cohortforge.models import minibatch
+from cohortforge.models import kmeans, minibatch
 from cohortforge.models.kmeans import assess_starts, converge_starts, fit_kmeans
+from cohortforge.models.starts import Tally
 from cohortforge.plans import clustering
 from cohortforge.sources.results import ResultFolder
 from tests import brute_force
@@ -145,3 +148,26 @@ def test_among_many_centres_only_close_calls_are_measured_in_double_precision(mo
     monkeypatch.setattr(arrays, "distance_chunks", lambda left, right: measured.append(len(left)) or real(left, right))
     assert nearest(vectors, centres)[0].tolist() == brute_force.nearest_centres(vectors, centres)[0].tolist()
     assert 0 < sum(measured) < 150
+
+
+@pytest.mark.parametrize("scale, shift, remote", [(1, 0, 9), (1, 1e6, 9), (1e-80, 0, 9), (1e80, 0, 9), (1, 0, 1e25)])
+def test_single_precision_moves_no_point_to_another_centre(scale, shift, remote):
+    random = np.random.default_rng(0)
+    vectors, starts = random.normal(size=(4000, 5)), random.normal(size=(20, 3, 5))
+    vectors[:2000, 0] *= 1e-7
+    starts[0], starts[1, 2] = np.outer([-1, 1, remote], np.eye(5)[0]), starts[1, 0]
+    vectors, starts = shift + scale * vectors, shift + scale * starts
+    for centres, totals, error in zip(starts, *Tally(vectors).sums(starts, np.full(5, shift))):
+        squares = arrays.squared_norms(vectors[:, None] - centres)
+        labels = squares.argmin(axis=1)
+        assert totals[:, -1].tolist() == np.bincount(labels, minlength=3).tolist()
+        assert totals[:, :-1] / scale == pytest.approx(arrays.sums_by(labels, vectors - shift, 3) / scale, abs=1e-8)
+        assert error / scale**2 == pytest.approx(squares.min(axis=1).sum() / scale**2, rel=1e-10)
+
+
+def test_a_pass_prepares_a_block_once_for_all_values_of_k(monkeypatch):
+    vectors, prepared = blobs([60, 60])[0], []
+    monkeypatch.setattr(kmeans, "Tally", lambda block: prepared.append(len(block)) or Tally(block))
+    one_block = SimpleNamespace(total=lambda kernel: kernel(vectors))
+    found = assess_starts(one_block, {k: vectors[None, :k] for k in (3, 4, 5)})
+    assert (list(found), prepared) == ([3, 4, 5], [120])
